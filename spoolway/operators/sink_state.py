@@ -67,16 +67,22 @@ def states_after(
         F.expr("max(position) AS position"),
         F.expr("min(step) AS step"),
     )
-    files = files.selectExpr("*", f"row_count > 0 AND closings = 0 AND NOT ({expired}) AS is_open")
     return (
         files.groupBy(sink.key)
         .agg(
-            F.expr("max(struct(file_num, is_open, row_count, size, ts, raw_name, numbered_names, step)) AS latest"),
+            F.expr("max(struct(file_num, closings, row_count, size, ts, raw_name, numbered_names, step)) AS latest"),
             F.expr("max(position) AS position"),
-            F.expr(f"min(IF(NOT is_open AND step < '{step}', step, NULL)) AS closed_since"),
+            F.expr(f"nullif(min(step), '{step}') AS held_since"),
         )
         .select("*", "latest.*")
-        .selectExpr(sink.key, "position", *_STATE_OF_FILE, "IF(is_open, step, NULL) AS open_since", "closed_since")
+        .selectExpr("*", f"row_count > 0 AND closings = 0 AND NOT ({expired}) AS is_open")
+        .selectExpr(
+            sink.key,
+            "position",
+            *_STATE_OF_FILE,
+            "IF(is_open, step, NULL) AS open_since",
+            "IF(is_open AND step = held_since, NULL, held_since) AS closed_since",
+        )
     )
 
 

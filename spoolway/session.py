@@ -18,9 +18,12 @@ _DEFAULTS = {
 }
 
 
-def build_session(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    local_cores: int | None = None, local_memory: str = "4g", options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
     builder = SparkSession.builder.appName("spoolway").config(map=_DEFAULTS)
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config("spark.driver.memory", local_memory)
     return builder.config(map=dict(options or {})).getOrCreate()
