@@ -17,13 +17,8 @@ from pyspark.sql import functions as F
 
 from spoolway.folders import pinned
 from spoolway.functions.paths import ColumnOrName
-from spoolway.settings import is_small, task_share
-
-CHUNK = "_chunk"
-# Bounds the list of cut points, and with it everything that is broadcast per chunk. Chunks grow instead.
-MAX_CUTS = 50_000
-_SAMPLES_PER_CHUNK = 16
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from spoolway.operators.chunks import CHUNK, Cuts, find_cuts
+from spoolway.settings import is_small
 
 
 class Running(NamedTuple):
@@ -88,15 +83,13 @@ def following(value: ColumnOrName) -> Running:
 class Ordered:
     """Rows that are in the order of the ``order`` columns within each value of the ``keys`` columns.
 
-    If some key is hot, ``rows`` has a ``_chunk`` column: 0 for the keys that are whole, and rising with
-    the order for the others. It is a pure function of the row, so a task that is run again finds the same
-    chunks.
+    If some key is hot, there are ``cuts`` and the rows have a ``_chunk`` column.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    chunk: Column | None = None
+    cuts: Cuts | None = None
     is_arranged: bool = False
 
     @classmethod
@@ -119,25 +112,25 @@ class Ordered:
         stream = cls(rows, tuple(keys), tuple(order))
         if not is_small(rows):
             rows = pinned(rows) if pin else rows
-            chunk, has_hot_row = _find_chunks(rows, stream.keys, stream.order, weight)
-            if has_hot_row and drop_repeats:
+            cuts = find_cuts(rows, keys, order, weight)
+            if cuts and cuts.has_hot_row and drop_repeats:
                 # No cut can part the copies of one row, but an aggregation merges them before the shuffle.
                 rows, drop_repeats = rows.dropDuplicates([*keys, *order]), False
-            stream = replace(stream, chunk=chunk).like(rows)
+            stream = replace(stream, cuts=cuts).like(rows)
         return stream._without_repeats() if drop_repeats else stream
 
     @property
     def is_split(self) -> bool:
-        return self.chunk is not None
+        return self.cuts is not None
 
     @property
     def groups(self) -> tuple[str, ...]:
         """The columns whose equal values must meet in one task."""
-        return (*self.keys, CHUNK) if self.is_split else self.keys
+        return (CHUNK, *self.keys) if self.is_split else self.keys
 
     def like(self, rows: DataFrame) -> Ordered:
         """Cut other rows with the same keys and order at the same points, without sampling again."""
-        return replace(self, rows=rows.withColumn(CHUNK, self.chunk) if self.is_split else rows, is_arranged=False)
+        return replace(self, rows=self.cuts.assign(rows) if self.is_split else rows, is_arranged=False)
 
     def where(self, condition: Column | str) -> Ordered:
         return replace(self, rows=self.rows.where(condition))
@@ -154,7 +147,7 @@ class Ordered:
 
     def hot_part(self) -> Ordered:
         """The rows of the keys that are cut."""
-        return self.where(f"{CHUNK} != 0")
+        return self.where(self.cuts.is_hot)
 
     def running(self, **values: Running) -> Ordered:
         """Add running values as columns. Successive calls share one shuffle and one sort."""
@@ -162,16 +155,8 @@ class Ordered:
         rows = self.rows.repartition(*self.groups)
         rows = rows.withColumns({name: value.inside(window) for name, value in values.items()})
         if self.is_split:
-            position = F.struct(*self.order)
-            chunks = Window.partitionBy(*self.keys).orderBy(CHUNK)
-            across = (
-                self.hot_part()
-                .rows.groupBy(*self.groups)
-                .agg(*(value.of_chunk(position).alias(f"_{name}") for name, value in values.items()))
-                .select(CHUNK, *(value.across(f"_{name}", chunks).alias(f"_{name}") for name, value in values.items()))
-            )
             rows = (
-                join_per_chunk(rows, across)
+                join_per_chunk(rows, self._across_chunks({f"_{name}": value for name, value in values.items()}))
                 .withColumns({name: value.merge(name, f"_{name}") for name, value in values.items()})
                 .drop(*(f"_{name}" for name in values))
             )
@@ -190,15 +175,28 @@ class Ordered:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
+    def _position(self) -> Column:
+        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+
+    def _across_chunks(self, values: dict[str, Running]) -> DataFrame:
+        """What the other chunks of its key contribute to each chunk. Only hot keys are read for this."""
+        chunks = Window.partitionBy(*self.keys).orderBy(CHUNK)
+        return pinned(
+            self.hot_part()
+            .rows.groupBy(*self.groups)
+            .agg(*(value.of_chunk(self._position()).alias(name) for name, value in values.items()))
+            .select(CHUNK, *(value.across(name, chunks).alias(name) for name, value in values.items()))
+        )
+
     def _without_repeats(self) -> Ordered:
-        position = F.struct(*self.order)
+        position = self._position()
         is_repeat = F.equal_null(position, F.lag(position).over(self._window()))
         rows = self.rows.repartition(*self.groups).withColumn("_is_repeat", is_repeat)
         return replace(self, rows=rows.where("NOT _is_repeat").drop("_is_repeat"))
 
 
 def join_per_chunk(rows: DataFrame, per_chunk: DataFrame) -> DataFrame:
-    """Attach a table with one row per chunk. It has at most ``2 * MAX_CUTS`` rows, so it is broadcast."""
+    """Attach a table with one row per chunk. It has at most ``MAX_CHUNKS`` rows, so it is broadcast."""
     return rows.join(F.broadcast(per_chunk), CHUNK, "left")
 
 
@@ -211,58 +209,3 @@ def mark_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     """Add a flag that is true on the last row of each key."""
     stream = Ordered.of(rows, keys, order, pin=True).running(**{name: following(F.struct(*order))})
     return stream.result().withColumn(name, F.isnull(name))
-
-
-def _find_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column | None
-) -> tuple[Column | None, bool]:
-    """Return the chunk expression, or None if no key is hot, and whether a single position is hot."""
-    size = rows.count() if weight is None else int(rows.agg(F.sum(weight)).first()[0] or 0)
-    chunk_rows = max(task_share(rows.sparkSession, size), size // MAX_CUTS + 1)
-    if size <= 2 * chunk_rows:
-        return None, False
-
-    place = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("position"))
-    step = min(_SAMPLES_PER_CHUNK, chunk_rows)
-    draws = F.floor((F.lit(1) if weight is None else weight) * (step / chunk_rows) + F.rand(0)).cast("int")
-    sample = (
-        rows.select(place.alias("place"), draws.alias("draws"))
-        .where("draws > 0")
-        .select(F.explode(F.array_repeat("place", "draws")).alias("place"))
-    )
-    # The sample has about step * MAX_CUTS rows at most. Every step-th one is a cut point, provided that
-    # its key also filled the whole stretch since the one before.
-    found = (
-        sample.agg(F.sort_array(F.collect_list("place")).alias("s"))
-        .selectExpr(
-            f"filter(s, (p, i) -> i > 0 AND i % {step} = 0 AND p.key = get(s, i - {step}).key) AS cuts",
-            f"size(filter(s, (p, i) -> p = get(s, i - {step}))) > 0 AS has_hot_row",
-        )
-        .select(F.slice("cuts", 1, MAX_CUTS).alias("cuts"), "has_hot_row")
-        .select(F.to_json("cuts", _JSON_OPTIONS).alias("text"), F.size("cuts").alias("size"), "has_hot_row")
-        .first()
-    )
-    if not found.size:
-        return None, found.has_hot_row
-    cuts_type = f"array<{sample.schema['place'].dataType.simpleString()}>"
-    cuts = F.sort_array(F.from_json(F.lit(found.text), cuts_type, _JSON_OPTIONS))
-    return _chunk_number(place, cuts, found.size), found.has_hot_row
-
-
-def _chunk_number(place: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search for the last cut point at or before the row.
-
-    A chunk has the number of the cut point that starts it; the first chunk of a hot key has the negated
-    number of the one that ends it. So numbers are unique across keys and rise within each.
-    """
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    def name_chunk(passed: Column) -> Column:
-        starts_at_cut = F.get(cuts, passed - 1)["key"] == place["key"]
-        ends_at_cut = F.get(cuts, passed)["key"] == place["key"]
-        return F.when(starts_at_cut, passed).when(ends_at_cut, -1 - passed).otherwise(0)
-
-    steps = F.lit([1 << power for power in reversed(range(cut_count.bit_length()))])
-    return F.coalesce(F.aggregate(steps, F.lit(0), advance, name_chunk), F.lit(0))

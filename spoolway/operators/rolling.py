@@ -68,9 +68,13 @@ class RollPolicy:
             raise ValueError("a limit per file must not be negative")
         if sum(limit > 0 for limit in limits) > 1:
             raise ValueError("set only one of rows_per_file, bytes_per_file and seconds_per_file")
-        if self.close_on_name_change and any(limits):
+        if self.close_on_name_change and self.has_limit:
             raise ValueError("files that are named by their rows cannot also have a limit")
 
+    @property
+    def has_limit(self) -> bool:
+        return bool(self.rows_per_file or self.bytes_per_file or self.seconds_per_file)
+
     @property
     def is_greedy(self) -> bool:
         """True if a cut cannot be found by counting alone, because it depends on the cut before."""
@@ -110,7 +114,7 @@ def roll(
         **{name: value for name, value in _WHEN_ABSENT.items() if name not in stream.rows.columns},
         **(policy.settings() if policy else {}),
     )
-    stream = _measure(stream, max(len(separator), 1), by_name)
+    stream = _measure(stream, policy, max(len(separator), 1))
     if policy is None or policy.is_greedy:
         stream = _number_greedily(stream, [*keep, *split_by])
     elif policy.rows_per_file:
@@ -129,27 +133,35 @@ def roll(
     return pack(stream, ["file_num", *split_by], firsts=firsts, lasts=["position", "closed_by"], sums=["size"])
 
 
-def _measure(stream: Ordered, separator_bytes: int, by_name: bool) -> Ordered:
-    """Count rows and bytes from the start of the open file, and flag the rows that open one regardless."""
+def _measure(stream: Ordered, policy: RollPolicy | None, separator_bytes: int) -> Ordered:
+    """Count rows and bytes from the start of the open file, and flag the rows that open one regardless.
+
+    Only what the policy needs is computed; the other running values are null.
+    """
     stream = stream.with_columns(
         _size="IF(is_marker, NULL, bigint(length(payload)))",
         _weight=f"IF(is_marker, 0L, length(payload) + {separator_bytes}L)",
         _ends_file="is_marker AND close_on_marker",
         _was_open="coalesce(state.open_rows > 0, false)",
-    ).running(
-        _rows=total(F.expr("int(NOT is_marker)")),
-        _bytes=total("_weight"),
-        _size_before=previous("_size"),
-        _after_marker=previous(F.expr("IF(is_marker AND NOT _ends_file, NULL, _ends_file)")),
-        **({"_name_before": previous(F.expr("IF(is_marker, NULL, raw_name)"))} if by_name else {}),
+        **dict.fromkeys(("_rows", "_bytes", "_size_before"), "bigint(NULL)"),
     )
-    renamed = "NOT raw_name <=> coalesce(_name_before, state.raw_name)" if by_name else "false"
-    return stream.with_columns(
+    running, must_open = {}, "false"
+    if policy is None or policy.rows_per_file:
+        running["_rows"] = total(F.expr("int(NOT is_marker)"))
+    if policy is None or policy.bytes_per_file:
+        running |= {"_bytes": total("_weight"), "_size_before": previous("_size")}
+    if policy is None or policy.close_on_marker or not policy.has_limit:
+        running["_after_marker"] = previous(F.expr("IF(is_marker AND NOT _ends_file, NULL, _ends_file)"))
+        must_open = """IF(is_marker, _ends_file AND _after_marker IS NULL AND state IS NULL,
+                          coalesce(_after_marker, NOT _was_open))"""
+    if policy is not None and policy.close_on_name_change:
+        running["_name_before"] = previous(F.expr("IF(is_marker, NULL, raw_name)"))
+        must_open += " OR NOT (is_marker OR raw_name <=> coalesce(_name_before, state.raw_name))"
+    return (stream.running(**running) if running else stream).with_columns(
         _rows="_rows + coalesce(state.open_rows, 0)",
         _bytes="_bytes + coalesce(state.open_size, 0)",
         _latest_file="coalesce(state.file_num, 0) - IF(_was_open, 0, 1)",
-        _must_open=f"""IF(is_marker, _ends_file AND _after_marker IS NULL AND state IS NULL,
-                          coalesce(_after_marker, NOT _was_open) OR {renamed})""",
+        _must_open=must_open,
     )
 
 
@@ -191,7 +203,7 @@ def _number_greedily(stream: Ordered, keep: Sequence[str]) -> Ordered:
         stream,
         reach=F.expr(f"IF(is_marker, {NEVER}, _start + _lookahead)"),
         renew=F.expr("_start + _span"),
-        first_deadline=F.expr("_open_file_start + _span"),
+        first_deadline=F.expr("IF(_was_open, _open_file_start + _span, NULL)"),
         forced=F.col("_must_open"),
         keep=["payload", "is_marker", "_weight", "_ends_file", "_latest_file", "_next_reach", *keep],
     )
