@@ -9,9 +9,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar, copy_context
 from itertools import count
 from typing import Any, Self
 
@@ -25,30 +26,47 @@ from spoolway.storage import Store, open_store
 _SCHEMA_FILE = "_schema.json"
 _CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_pin_root: ContextVar[str | None] = ContextVar("pin_root", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = "file:" + tempfile.mkdtemp(prefix="spoolway-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="spoolway-"))
+    return context.getCheckpointDir()
 
 
 def pinned(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a reliable checkpoint, which outlives any executor."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once into a table under the shared root, where it outlives any executor.
+
+    Unlike a checkpoint, a table is compressed, can be read column by column, and has a known size. Like
+    one, it stays after the run, unless it was made inside ``temporary_pins``.
+    """
+    spark = frame.sparkSession
+    uri = _unique(_pin_root.get() or shared_root(spark), "table")
+    frame.write.parquet(uri)
+    return spark.read.schema(frame.schema).parquet(uri)
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are ``pinned`` in this block when it ends; for work that saves its results."""
+    with Scratch(spark) as scratch:
+        token = _pin_root.set(scratch.uri)
+        try:
+            yield
+        finally:
+            _pin_root.reset(token)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -92,9 +110,9 @@ class Folder:
             schema = StructType.fromJson(json.loads(handle.read()))
         return self.spark.read.schema(schema).parquet(*(f"{self.uri}/{one}" for one in found))
 
-    def discard(self, name: str) -> None:
-        """Remove a table if this very object has saved it. Anything else is left alone."""
-        if name in self._saved:
+    def discard(self, is_obsolete: Callable[[str], bool]) -> None:
+        """Remove obsolete tables among those that this very object has saved. Anything else is left alone."""
+        for name in list(filter(is_obsolete, self._saved)):
             open_store(self._saved.pop(name))._remove_root()
 
     def _write(self, name: str, schema: StructType, writer: DataFrameWriter, partition_by: Sequence[str] = ()) -> str:

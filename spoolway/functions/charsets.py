@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from spoolway.functions.paths import ColumnOrName
 
@@ -24,17 +24,26 @@ READABLE = {**WRITABLE, "UTF-16": "utf-16"}
 
 def canonical_charset(name: ColumnOrName) -> Column:
     """A charset name in upper case; null means UTF-8."""
-    return F.coalesce(F.upper(name), F.lit("UTF-8"))
-
-
-def recode(utf8: ColumnOrName, charset: ColumnOrName) -> Column:
-    """Turn pieces of UTF-8 text into a per-row charset; each code point that it lacks becomes '?'."""
-
-    def recode_pieces(pieces: pa.Array, charsets: pa.Array) -> pa.Array:
-        pairs = zip(pieces.to_pylist(), charsets.to_pylist())
-        return pa.array(
-            [piece.decode("utf-8", "replace").encode(WRITABLE[name], "replace") for piece, name in pairs],
-            pa.binary(),
-        )
-
-    return F.arrow_udf(recode_pieces, BinaryType())(utf8, charset)
+    return F.coalesce(F.translate(name, ascii_lowercase, ascii_uppercase), F.lit("UTF-8"))
+
+
+def encode(text: Column, charset: str) -> Column:
+    """The bytes of a text in a writable charset; each code point that the charset lacks becomes '?'."""
+    if charset == "UTF-8":
+        return text.cast("binary")
+    if charset.startswith("UTF"):
+        return F.encode(text, charset)
+    # Spark rejects unknown code points and has no windows-1252, so each character is first replaced by the
+    # one that has the wanted byte in ISO-8859-1.
+    known = bytes(range(256)).decode(WRITABLE[charset], "ignore")
+    moved = "".join(char for char in known if ord(char) > 255)
+    unknown = "[^" + "".join(f"\\u{ord(char):04x}" for char in known) + "]"
+    text = F.regexp_replace(text, unknown, "?")
+    if moved:
+        text = F.translate(text, moved, moved.encode(WRITABLE[charset]).decode("latin-1"))
+    return F.encode(text, "ISO-8859-1")
+
+
+def encode_by_row(text: Column, charset: Column) -> Column:
+    """Like ``encode``, with the charset in a column; null where it is not a writable one."""
+    return F.coalesce(*(F.when(charset == name, encode(text, name)) for name in WRITABLE))

@@ -10,7 +10,7 @@ from spoolway.functions.paths import ColumnOrName, non_empty
 # The two forms of the message, which log consumers match on, and the regex for the first.
 SUCCESS_FORMAT = "%d bytes successfully copied from %s to %s ."
 ERROR_PREFIX = "ERROR :"
-_SUCCESS = r"(?s)\A([0-9]{1,15}) bytes successfully copied from .+ to .+ \.\z"
+_SUCCESS = r"(?s)\A([0-9]{1,15}) bytes successfully copied from (?>.+? to ).{3,}+(?<= \.)"
 
 
 def success_message(size: ColumnOrName, source: ColumnOrName, target: ColumnOrName) -> Column:

@@ -1,7 +1,9 @@
-"""Arithmetic on timestamps without zone."""
+"""Arithmetic on timestamps, which have no zone and mean UTC."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,16 @@ from spoolway.functions.paths import ColumnOrName
 _FOREVER_SECONDS = 1e12
 
 
-def epoch_micros(timestamp: ColumnOrName) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), timestamp)
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def timestamp(moment: datetime) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
+
+
+def epoch_micros(moment: ColumnOrName) -> Column:
+    return F.timestamp_diff("MICROSECOND", timestamp(datetime(1970, 1, 1)), moment)
 
 
 def seconds_as_micros(seconds: ColumnOrName) -> Column:
@@ -21,5 +31,5 @@ def seconds_as_micros(seconds: ColumnOrName) -> Column:
     return F.ceil(exact * 1_000_000).cast("bigint")
 
 
-def hour_start(timestamp: ColumnOrName) -> Column:
-    return F.date_trunc("hour", timestamp).cast("timestamp_ntz")
+def hour_start(moment: ColumnOrName) -> Column:
+    return F.date_trunc("hour", moment).cast("timestamp_ntz")

@@ -27,13 +27,13 @@ def export_text(files: DataFrame, source: Store, out: Folder) -> DataFrame:
 
 def decode_lines(files: DataFrame, source: Store, out: Folder) -> DataFrame:
     """Return the numbered lines of files, each decoded by its ``charset_name``."""
-    return read_text(files.select("file_path", "charset_name"), source, out, charset_column="charset_name").lines()
+    return read_text(files.select("file_path", "charset_name"), source, out, charset="charset_name").lines()
 
 
 def transcode(files: DataFrame, source: Store, out: Folder) -> DataFrame:
     """Rewrite files from their ``charset_name`` to UTF-8 with LF below ``files/``; return the manifest."""
     with Scratch(out.spark) as scratch:
-        texts = read_text(files.select("file_path", "charset_name"), source, scratch, charset_column="charset_name")
+        texts = read_text(files.select("file_path", "charset_name"), source, scratch, charset="charset_name")
         manifest, _ = run_together(
             out.spark,
             lambda: write_text(texts.pieces, out, "file_path", None),
@@ -54,13 +54,6 @@ def read_requested(requests: DataFrame, source: Store, out: Folder, *, home: str
     return marked.withColumn("line_text", F.expr("IF(is_marker, NULL, line_text)"))
 
 
-def read_whole_blocks(files: DataFrame, source: Store, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Return the numbered blocks of every file that can be opened."""
-    found = probe_files(files.select("file_path"), source)
-    blocks = read_blocks(found.selectExpr("file_path", "0L AS start", "file_length AS stop"), source, block_size)
-    return blocks.withColumn("block_no", F.expr(f"byte_offset DIV {block_size}"))
-
-
 def _newest(checkpoints: DataFrame, is_binary: bool) -> DataFrame:
     require_columns(checkpoints, READ_CHECKPOINTS, "read checkpoints")
     newest = F.expr("max(struct(checkpoint_id, file_path, is_binary, lines_done, bytes_done)) AS newest")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, Scratch, run_together
-from spoolway.functions.charsets import WRITABLE, canonical_charset, recode
-from spoolway.functions.paths import configured_path
+from spoolway.functions.charsets import WRITABLE, canonical_charset, encode_by_row
+from spoolway.functions.paths import configured_path, self_and_ancestors
 from spoolway.functions.templates import RUNTIME_COLUMNS, expand_template, format_time
 from spoolway.operators.copying import Site, check_targets
 from spoolway.operators.deployments import broken_sink_rules, named_sinks
@@ -100,7 +100,8 @@ def write_encoded(tuples: DataFrame, configs: DataFrame, out: Folder) -> DataFra
         .join(charsets, "sink_id", "left")
         .fillna({"charset_used": "UTF-8"})
         .where(is_supported)
-        .withColumns({"data": recode("data", "charset_used"), "path": in_folder_of("sink_id", F.lit("output.txt"))})
+        .withColumn("data", encode_by_row(F.expr("string(data)"), F.col("charset_used")))
+        .withColumn("path", in_folder_of("sink_id", F.lit("output.txt")))
     )
     manifest, _ = run_together(
         out.spark,
@@ -175,7 +176,9 @@ def publish(configs: DataFrame, tuples: DataFrame, target: Site, out: Folder) ->
     """
     pieces = pack(_data_rows(tuples).with_columns(data=_LINE))
     endings = tuples.where("NOT is_marker").groupBy("sink_id").agg(F.expr("max(seq) AS last_seq"))
-    wanted = check_targets(publish_targets(configs, target.home), target.catalog).join(endings, "sink_id")
+    wanted = publish_targets(configs, target.home)
+    catalog = target.catalog_with(lambda: wanted.select(F.explode(self_and_ancestors("target_path"))))
+    wanted = check_targets(wanted, catalog).join(endings, "sink_id")
     with Scratch(out.spark) as scratch:
         checked = scratch.save("targets", wanted.withColumnRenamed("target_path", "path"))
         files = checked.where("NOT target_blocked").drop("target_blocked")
@@ -195,6 +198,8 @@ def write_with_checkpoints(
     ``resume_from`` takes such states, and each key goes on from its newest. The file that was open then is
     cut back to the size that it had, and continued; so rows written after the checkpoint are not doubled.
     """
+    if sink.gzip_level is not None:
+        raise ValueError("a compressed file cannot be cut back to a checkpoint; use the streaming writer")
     with Scratch(out.spark) as scratch:
         states = None if resume_from is None else scratch.save("states", _newest_states(resume_from, sink.key))
         stream = sink.stream(rows if states is None else rows_after(rows, states, sink), keep_markers=True)

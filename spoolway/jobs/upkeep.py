@@ -9,14 +9,13 @@ from spoolway.folders import Folder, Scratch
 from spoolway.functions.paths import parent
 from spoolway.operators.deadlines import trip_deadlines
 from spoolway.operators.inventory import merge_polls
-from spoolway.operators.joins import salted_join
 from spoolway.operators.ordering import Ordered, total
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.scanning import poll_checkpoints, scan
 from spoolway.operators.sinks import FileSink
 from spoolway.operators.writer import in_folder_of, save_manifest, write_pieces
 from spoolway.schemas import DIR_LISTINGS, require_columns
-from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, explode_blocks, probe_files, read_block_runs
+from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, explode_blocks, probe_files, read_block_runs, read_ranges
 from spoolway.storage import Store
 
 # For dividing work, 128 bytes of raw content weigh as much as one ordinary row.
@@ -70,6 +69,14 @@ def compact(files: DataFrame, out: Folder, *, smaller_than: int = 4096, target_b
         return out.save("index", index)
 
 
+def read_compacted(index: DataFrame, targets: Store) -> DataFrame:
+    """Return the ``file_bytes`` of the files in an index from ``compact``, reading only their own ranges."""
+    ranges = index.selectExpr(
+        "file_path AS member", "target_path AS file_path", "byte_offset AS start", "byte_offset + file_size AS stop"
+    )
+    return read_ranges(ranges, targets).selectExpr("member AS file_path", "data AS file_bytes")
+
+
 def update_history(listings: DataFrame, out: Folder) -> DataFrame:
     """Merge polls into the stored ``history`` of files, and return it; see ``inventory.merge_polls``."""
     require_columns(listings, DIR_LISTINGS, "poll log")
@@ -82,11 +89,11 @@ def scan_with_checkpoints(listings: DataFrame, out: Folder, resume_from: DataFra
     ``resume_from`` takes such checkpoints. Each directory goes on after its newest, or else from the start.
     """
     require_columns(listings, DIR_LISTINGS, "poll log")
-    cursors = None
-    if resume_from is not None:
-        newest = F.expr("max(struct(polled_at AS done_at, last_mtime_ms, last_name, emitted)) AS newest")
-        cursors = resume_from.groupBy("dir_path").agg(newest).select("dir_path", "newest.*")
-        marked = salted_join(listings, cursors.select("dir_path", "done_at"), ["dir_path"], listings.columns, "left")
-        listings = marked.where("done_at IS NULL OR polled_at > done_at").drop("done_at")
-    emissions = out.save("emissions", scan(listings, cursors=cursors))
-    return out.save("checkpoints", poll_checkpoints(listings, emissions, cursors))
+    polls, cursors = listings.select("dir_path", "polled_at").distinct(), None
+    with Scratch(out.spark) as scratch:
+        if resume_from is not None:
+            newest = F.expr("max(struct(polled_at AS done_at, last_mtime_ms, last_name, emitted)) AS newest")
+            cursors = scratch.save("cursors", resume_from.groupBy("dir_path").agg(newest)).select("*", "newest.*")
+            polls = polls.join(cursors, "dir_path", "left").where("done_at IS NULL OR polled_at > done_at")
+        emissions = out.save("emissions", scan(listings, cursors=cursors))
+        return out.save("checkpoints", poll_checkpoints(polls, emissions, cursors))

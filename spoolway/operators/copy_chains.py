@@ -2,12 +2,15 @@
 
 Whether a request succeeds depends only on the last successful request before it that touched its source
 or its target. All requests are assessed at once from a guess about the others, and again, until nothing
-changes. Each pass settles at least one more link of every chain, so the passes are as many as the longest
-chain of wrong guesses, however many requests there are.
+changes. Each pass settles at least one more link of every chain, so short chains take a few passes,
+however many requests there are. If that is not enough, a failure is carried down whole chains of copies
+at once, by pointer doubling.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from spoolway.folders import pinned
 from spoolway.operators.copying import Name, Site, plan_copies
 from spoolway.operators.ordering import Ordered, previous
 
+_PASSES_BETWEEN_JUMPS = 6
 # A request visits its source and its target. ``leaves_file`` says what a success leaves at that place.
 _VISITS = """stack(2,
     source_store, source_path, true,  IF(ok AND deletes, false, NULL),
@@ -78,7 +82,7 @@ def _possible_requests(requests: DataFrame, local: Site, remote: Site) -> DataFr
 def _settle(requests: DataFrame) -> DataFrame:
     """Find ``ok`` for each request, and the request that wrote its source, if any, as ``parent``."""
     requests, visits = pinned(requests), None
-    while True:
+    for passes in count(1):
         rows = requests.selectExpr(*_REQUEST, "ok", _VISITS)
         visits = visits.like(rows) if visits else Ordered.of(rows, ["store", "file_path"], ["request_id"])
         assessed = (
@@ -94,13 +98,20 @@ def _settle(requests: DataFrame) -> DataFrame:
         requests = pinned(assessed.observe(progress, F.expr("count_if(ok != guess) AS changed")))
         if not progress.get.get("changed"):
             return requests
+        if passes % _PASSES_BETWEEN_JUMPS == 0:
+            sound = _origins(requests).selectExpr("request_id", "NOT is_broken AS ok")
+            requests = requests.drop("ok").join(sound, "request_id", "left").fillna({"ok": False})
 
 
 def _origins(settled: DataFrame) -> DataFrame:
-    """Follow each successful request's parents to the original file, doubling the distance in each pass."""
+    """Follow each successful request's parents to the original file, doubling the distance in each pass.
+
+    A chain ``is_broken`` if it leads to a request that has failed, which cannot be once all are settled.
+    """
     chains = settled.where("ok").selectExpr(
         "request_id", "parent", "source_store AS origin_store", "source_path AS origin_path", "1 AS hops"
     )
+    chains = chains.withColumn("is_broken", F.lit(False))
     while True:
         above = chains.selectExpr("request_id AS parent", "struct(* EXCEPT (request_id)) AS above")
         longer = chains.join(above, "parent", "left").selectExpr(
@@ -109,6 +120,7 @@ def _origins(settled: DataFrame) -> DataFrame:
             "coalesce(above.origin_store, origin_store) AS origin_store",
             "coalesce(above.origin_path, origin_path) AS origin_path",
             "hops + coalesce(above.hops, 0) AS hops",
+            "is_broken OR coalesce(above.is_broken, parent IS NOT NULL) AS is_broken",
         )
         progress = Observation()
         chains = pinned(longer.observe(progress, F.expr("count(parent) AS unfinished")))

@@ -49,9 +49,11 @@ def fit(copies: DataFrame) -> PipelineModel | None:
     """Learn from ``successful_copies``; None if there is nothing to learn from."""
     if copies.isEmpty():
         return None
-    hasher = FeatureHasher(inputCols=[*_FEATURES, "server", "outcome"], outputCol="features", numFeatures=_HASHED_FEATURES)
+    inputs = [*_FEATURES, "server", "outcome"]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LinearRegression(labelCol="log_ms", regParam=_RIDGE_PENALTY, solver="normal")
-    return Pipeline(stages=[hasher, regression]).fit(_with_features(copies).selectExpr("*", "log1p(elapsed_ms) AS log_ms"))
+    examples = _with_features(copies).selectExpr("*", "log1p(elapsed_ms) AS log_ms")
+    return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def predict(model: PipelineModel | None, copies: DataFrame) -> DataFrame:

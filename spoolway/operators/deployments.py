@@ -70,7 +70,8 @@ def split_uris(configs: DataFrame) -> DataFrame:
 
 
 def _with_entry(operators: DataFrame, catalog: DataFrame, home: str) -> DataFrame:
-    return operators.withColumn("file_path", paths.configured_path("path_param", home)).join(catalog, "file_path", "left")
+    resolved = operators.withColumn("file_path", paths.configured_path("path_param", home))
+    return resolved.join(catalog, "file_path", "left")
 
 
 def check_scanners(configs: DataFrame, catalog: DataFrame, home: str) -> DataFrame:

@@ -47,7 +47,9 @@ def merge_polls(history: DataFrame | None, listings: DataFrame) -> DataFrame:
     polls = listings.selectExpr("dir_path", "polled_at AS last_poll")
     if history is not None:
         seen, polls = seen.unionByName(history.select(seen.columns)), polls.unionByName(history.select(polls.columns))
-    versions = seen.groupBy(_VERSION).agg(F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen"))
+    versions = seen.groupBy(_VERSION).agg(
+        F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
+    )
     last_polls = polls.groupBy("dir_path").agg(F.expr("max(last_poll) AS last_poll"))
     merged = salted_join(versions, last_polls, ["dir_path"], _VERSION)
     return merged.selectExpr("*", "last_seen = last_poll AS is_present")

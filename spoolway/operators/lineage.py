@@ -31,7 +31,7 @@ def file_register(configs: DataFrame) -> DataFrame:
 
 def job_links(configs: DataFrame, home: str) -> DataFrame:
     """The pairs of different jobs of which the first writes a file that the second reads."""
-    users = _fixed_file_users(configs).select("op_kind", "job_id", paths.configured_path("path_param", home).alias("path"))
+    users = _fixed_file_users(configs).withColumn("path", paths.configured_path("path_param", home))
     writers = users.where("op_kind = 'sink'").select("path", "job_id").distinct()
     readers = users.where("op_kind = 'source'").selectExpr("path", "job_id AS downstream_job_id").distinct()
     links = salted_join(readers, writers, ["path"], ["downstream_job_id"])
@@ -44,13 +44,16 @@ def downstream_jobs(links: DataFrame) -> DataFrame:
     Once all chains of up to n hops are known, every shortest chain of up to 2n hops is one of exactly n
     hops followed by a known one. So the number of passes is the logarithm of the longest chain.
     """
-    known, reach = pinned(links.withColumn("hops", F.lit(1))), 1
+    pair = ["job_id", "downstream_job_id"]
+    known = newest = pinned(links.withColumn("hops", F.lit(1)))
+    reach = 1
     while True:
-        heads = known.where(f"hops = {reach}").selectExpr("job_id", "downstream_job_id AS via")
+        heads = newest.where(f"hops = {reach}").selectExpr("job_id", "downstream_job_id AS via")
         tails = known.selectExpr("job_id AS via", "downstream_job_id", f"hops + {reach} AS hops")
         longer = salted_join(heads, tails, ["via"], ["job_id"]).where("job_id != downstream_job_id").drop("via")
-        merged = known.unionByName(longer).groupBy("job_id", "downstream_job_id").agg(F.expr("min(hops) AS hops"))
+        found = known.unionByName(longer).groupBy(pair).agg(F.expr("min(hops) AS hops")).where(f"hops > {reach}")
         progress, reach = Observation(), 2 * reach
-        known = pinned(merged.observe(progress, F.expr("max(hops) AS longest")))
+        newest = pinned(found.observe(progress, F.expr("max(hops) AS longest")))
+        known = known.unionByName(newest)
         if progress.get.get("longest") != reach:
             return known

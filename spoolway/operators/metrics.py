@@ -64,7 +64,9 @@ def hourly_copy_counters(log: DataFrame) -> DataFrame:
     )
 
 
-def _quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], *exact: Column) -> DataFrame:
+def _quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], *exact: Column
+) -> DataFrame:
     estimates = F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY).alias("_quantiles")
     named = (f"_quantiles[{index}] AS {name}" for index, name in enumerate(levels))
     return rows.groupBy(*keys).agg(*exact, estimates).selectExpr("* EXCEPT (_quantiles)", *named)
@@ -151,7 +153,8 @@ def _counter(rows: DataFrame, operator: str, name: str, value: str) -> DataFrame
 def scanned_counter(scanners: DataFrame, listings: DataFrame) -> DataFrame:
     """The files that a time-only scan of each scanner's directory emits."""
     per_directory = scan(listings, by_name=False).groupBy("dir_path").count()
-    joined = salted_join(scanners.select("operator_id", "dir_path"), per_directory, ["dir_path"], ["operator_id"], "left")
+    watchers = scanners.select("operator_id", "dir_path")
+    joined = salted_join(watchers, per_directory, ["dir_path"], ["operator_id"], "left")
     return joined.selectExpr("operator_id", "'scanned' AS counter_name", "coalesce(count, 0) AS file_count")
 
 

@@ -19,6 +19,7 @@ from spoolway.folders import pinned
 from spoolway.functions.paths import ColumnOrName
 from spoolway.operators.chunks import CHUNK, Cuts, find_cuts
 from spoolway.settings import is_small
+from spoolway.tasks import spread
 
 
 class Running(NamedTuple):
@@ -142,7 +143,7 @@ class Ordered:
 
     def explode(self, step: Callable[[DataFrame], DataFrame], *then_by: str) -> Ordered:
         """Expand each row into several, further ordered by ``then_by``. The shuffle moves the compact rows."""
-        rows = step(self.rows.repartition(*self.groups))
+        rows = step(spread(self.rows, *self.groups))
         return replace(self, rows=rows, order=(*self.order, *then_by), is_arranged=False)
 
     def hot_part(self) -> Ordered:

@@ -43,13 +43,13 @@ def _with_cursor(rows: DataFrame, cursors: DataFrame | None) -> DataFrame:
     initial = {"last_mtime_ms": 0, "last_name": "", "emitted": 0}
     if cursors is None:
         return rows.selectExpr("*", "0L AS last_mtime_ms", "'' AS last_name", "0L AS emitted")
-    return salted_join(rows, cursors.select("dir_path", *initial), ["dir_path"], rows.columns, "left").fillna(initial)
+    return rows.join(cursors.select("dir_path", *initial), "dir_path", "left").fillna(initial)
 
 
 def scan(listings: DataFrame, *, by_name: bool = True, cursors: DataFrame | None = None) -> DataFrame:
     """Return the files that the polls emit, numbered per directory by ``emit_no``.
 
-    ``cursors`` (dir_path, last_mtime_ms, last_name, emitted) resumes an earlier scan.
+    A stored table of ``cursors`` (dir_path, last_mtime_ms, last_name, emitted) resumes an earlier scan.
     """
     start = f"{_PAIR} > struct(last_mtime_ms, last_name)" if by_name else "mtime_ms > last_mtime_ms"
     return (
@@ -71,12 +71,11 @@ def advance_cursors(cursors: DataFrame | None, emissions: DataFrame) -> DataFram
     return every.groupBy("dir_path").agg(newest).select("dir_path", "cursor.*")
 
 
-def poll_checkpoints(listings: DataFrame, emissions: DataFrame, cursors: DataFrame | None = None) -> DataFrame:
-    """One row per poll with its ``emitted_count`` and the cursor after it, fit to resume from."""
+def poll_checkpoints(polls: DataFrame, emissions: DataFrame, cursors: DataFrame | None = None) -> DataFrame:
+    """Give each of the ``polls`` (dir_path, polled_at) its ``emitted_count`` and the cursor after it."""
     emitted = emissions.selectExpr("dir_path", "polled_at", f"struct({', '.join(_CURSOR_OF_EMISSION)}) AS own")
     polls = (
-        listings.select("dir_path", "polled_at")
-        .distinct()
+        polls.select("dir_path", "polled_at")
         .unionByName(emitted, allowMissingColumns=True)
         .groupBy("dir_path", "polled_at")
         .agg(F.expr("count(own) AS emitted_count"), F.expr("max(own) AS own"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, Scratch
-from spoolway.functions.charsets import WRITABLE, recode
+from spoolway.functions.charsets import WRITABLE, encode
+from spoolway.functions.records import gzip_member
 from spoolway.functions.templates import DEFAULT_TIME_FORMAT, expand_template, require_template
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import RollPolicy, roll
@@ -50,6 +51,7 @@ class FileSink:
     which saves the search for them. Without a ``runtime``, its four variables stay in the name as text.
 
     Text rows are written in ``charset`` with LF after each; with ``binary``, rows are joined as they are.
+    A ``gzip_level`` makes each file a gzip file; limits still count the bytes before compression.
     """
 
     template: str | None = None
@@ -61,6 +63,7 @@ class FileSink:
     data_column: str = "line_text"
     binary: bool = False
     charset: str = "UTF-8"
+    gzip_level: int | None = None
     time_format: str = DEFAULT_TIME_FORMAT
     runtime: Runtime | None = None
 
@@ -97,7 +100,8 @@ class FileSink:
     def unnamed(self, rows: DataFrame) -> DataFrame:
         """The data rows that ``stream`` leaves out because they name no file."""
         is_data = "NOT is_marker" if "is_marker" in rows.columns else "true"
-        return rows.where(f"{is_data} AND coalesce({self.name_column}, '') = ''").dropDuplicates([self.key, *self.order])
+        nameless = rows.where(f"{is_data} AND coalesce({self.name_column}, '') = ''")
+        return nameless.dropDuplicates([self.key, *self.order])
 
     def stream(self, rows: DataFrame, keep_markers: bool = False) -> Ordered:
         """Put rows in order. Rows that were delivered again count once, and a null payload is empty."""
@@ -117,8 +121,10 @@ class FileSink:
         return self.with_payload(in_order.explode(explode_lines, "line_no"))
 
     def pieces(self, stream: Ordered, split_by: Sequence[str] = ()) -> DataFrame:
+        """Cut a stream into files and return their pieces; see ``rolling.roll``."""
         separator = b"" if self.binary else "\n".encode(WRITABLE[self.charset.upper()])
-        return roll(stream, self.policy, separator=separator, keep=["ts"], split_by=split_by)
+        pieces = roll(stream, self.policy, separator=separator, keep=["ts"], split_by=split_by)
+        return pieces if self.gzip_level is None else pieces.withColumn("data", gzip_member("data", self.gzip_level))
 
     def file_name(self) -> Column:
         """The name of a file, from the columns of its first piece."""
@@ -127,7 +133,7 @@ class FileSink:
         runtime = [F.lit(value) for value in self.runtime or ()]
         return expand_template(template, number, F.date_format("ts", self.time_format), runtime)
 
-    def write_pieces(self, pieces: DataFrame, store: Store) -> DataFrame:
+    def write_pieces(self, pieces: DataFrame, store: Store, in_place: bool = False) -> DataFrame:
         """Write whole files; ``pieces`` is read twice if names can repeat. See ``writer.write_pieces``."""
         file_keys = [self.key, "file_num"]
         named = pieces.withColumn("file_name", self.file_name()).withColumn("path", in_folder_of(self.key, "file_name"))
@@ -135,22 +141,21 @@ class FileSink:
             names = named.where("opens AND row_count > 0").select(*file_keys, "file_name", "path")
             files = write_named(pieces, names, store, file_keys, self.order)
         else:
-            files = write_pieces(named, store, file_keys, self.order)
+            files = write_pieces(named, store, file_keys, self.order, in_place=in_place)
         firsts = {name: f"first_{name}" for name in self.order}
         return files.drop(*_PIECE_ONLY).withColumnsRenamed({"ts": "opened_at", **firsts})
 
     def write(self, stream: Ordered | DataFrame, out: Folder) -> DataFrame:
         """Write a whole stream below ``out/files``, and save and return the manifest."""
-        pieces = self.pieces(stream if isinstance(stream, Ordered) else self.stream(stream))
-        store = out.child("files").store
+        stream = stream if isinstance(stream, Ordered) else self.stream(stream)
+        pieces, store = self.pieces(stream), out.child("files").store
         if not self.names_can_repeat:
-            return save_manifest(out, self.write_pieces(pieces, store))
+            return save_manifest(out, self.write_pieces(pieces, store, in_place=not stream.is_split))
         with Scratch(out.spark) as scratch:
             return save_manifest(out, self.write_pieces(scratch.save("pieces", pieces), store))
 
     def with_payload(self, stream: Ordered) -> Ordered:
         """Add the bytes of the data column to rows that are in order already."""
-        payload = F.expr(f"coalesce(binary({self.data_column}), X'')")
-        if not self.binary and self.charset.upper() != "UTF-8":
-            payload = recode(payload, F.lit(self.charset.upper()))
-        return stream.with_columns(payload=payload)
+        data = F.col(self.data_column)
+        payload = data if self.binary else encode(data, self.charset.upper())
+        return stream.with_columns(payload=F.coalesce(payload, F.lit(b"")))

@@ -32,7 +32,9 @@ def in_folder_of(key: ColumnOrName, name: ColumnOrName) -> Column:
     return child(F.regexp_replace(F.concat_ws("", key), r"\A/?", "/"), name)
 
 
-def write_pieces(pieces: DataFrame, store: Store, file_keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def write_pieces(
+    pieces: DataFrame, store: Store, file_keys: Sequence[str], order: Sequence[str], *, in_place: bool = False
+) -> DataFrame:
     """Write one file per value of ``file_keys``: the ``data`` of its pieces in ``order``, at ``path``.
 
     The files are written when the result is computed, so save it exactly once; ``save_manifest`` does.
@@ -45,6 +47,8 @@ def write_pieces(pieces: DataFrame, store: Store, file_keys: Sequence[str], orde
         ``is_final`` is false: a later file has the same path, so this one is only measured.
     'failed'
         no file can have this path; ``problem`` says why. Any other error fails the task.
+
+    ``in_place`` saves the shuffle for pieces that come straight from packing a stream that was not cut.
     """
     described = [field for field in pieces.schema if field.name != "data"]
     schema = StructType(described + StructType.fromDDL(_RESULT).fields)
@@ -57,7 +61,9 @@ def write_pieces(pieces: DataFrame, store: Store, file_keys: Sequence[str], orde
         while done := list(islice(files, _FILES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
-    return spread(pieces, *file_keys).sortWithinPartitions(*file_keys, *order).mapInArrow(run, schema)
+    if not in_place:
+        pieces = spread(pieces, *file_keys).sortWithinPartitions(*file_keys, *order)
+    return pieces.mapInArrow(run, schema)
 
 
 def _write_file(store: Store, pieces: Iterator[dict]) -> dict | None:

@@ -9,6 +9,7 @@ from spoolway.jobs import ingest, reading
 from spoolway.operators.deployments import check_read_requests
 from spoolway.plans.recording import REMOTE_HOME, TEXT_SUFFIXES, files_of, named_in, output_folder, remote_catalog
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE
+from spoolway.sources.file_source import FileSource
 from spoolway.sources.snapshots import restore, restored
 from spoolway.sources.tables import load_table
 
@@ -117,7 +118,7 @@ def read_blocks(
     """
     files = files_of(spark, data_dir, "remote_files")
     source = restore(files, output_folder(spark, output_dir).child("source").store)
-    blocks = reading.read_whole_blocks(files, source, block_size)
+    blocks = FileSource(source, names=files.select("file_path")).blocks(spark, block_size)
     return blocks.select("file_path", "block_no", "byte_offset", "block_bytes")
 
 

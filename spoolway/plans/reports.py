@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spoolway.folders import Scratch, run_together
+from spoolway.folders import Scratch, pinned, run_together
 from spoolway.jobs import upkeep
 from spoolway.operators import copy_times, deployments, inventory, lineage, metrics
 from spoolway.plans.recording import REMOTE_HOME, files_of, output_folder, remote_catalog
@@ -59,7 +59,8 @@ def file_checksums(spark: SparkSession, data_dir: str, output_dir: str | None =
 
         def sums_of(store: str) -> DataFrame:
             files = files_of(spark, data_dir, f"{store}_files")
-            return checksums(files.selectExpr(f"'{store}' AS store", "file_path"), restore(files, scratch.child(store).store))
+            laid_out = restore(files, scratch.child(store).store)
+            return checksums(files.selectExpr(f"'{store}' AS store", "file_path"), laid_out)
 
         remote, local = run_together(spark, lambda: sums_of("remote"), lambda: sums_of("local"))
         return output_folder(spark, output_dir).save("checksums", remote.unionByName(local))
@@ -71,6 +72,13 @@ def compact_small_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return index.select("file_path", "dir_path", "target_no", "byte_offset", "file_size", "target_md5")
 
 
+def compacted_files_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compact the small remote files, and get each one's bytes back from the joined files by the index."""
+    out = output_folder(spark, output_dir)
+    index = upkeep.compact(files_of(spark, data_dir, "remote_files"), out)
+    return upkeep.read_compacted(index, out.child("files").store)
+
+
 def generate_numbered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce numbered records with computed fields, as load for writers, in the sizes of the real feeds."""
     records = load_table(spark, data_dir, "feed_records").select("feed_id", "record_id").distinct()
@@ -109,7 +117,7 @@ def copy_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_time_model(spark: SparkSession, data_dir: str, learn_before: str = "2024-03-06 00:00:00") -> DataFrame:
     """Learn from the copies before a moment how long a copy takes, and predict the later ones."""
-    copies = copy_times.successful_copies(load_table(spark, data_dir, "transfer_log"))
+    copies = pinned(copy_times.successful_copies(load_table(spark, data_dir, "transfer_log")))
     is_past = f"finished_at < TIMESTAMP_NTZ '{learn_before}'"
     predicted = copy_times.predict(copy_times.fit(copies.where(is_past)), copies.where(f"NOT {is_past}"))
     return predicted.select("log_id", "file_size", "elapsed_ms", "predicted_ms")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from spoolway.operators.copying import Site
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.sinks import FileSink
 from spoolway.plans.recording import REMOTE_HOME, files_of, named_in, output_folder
+from spoolway.sources.gzip_text import read_gzip_text
 from spoolway.sources.snapshots import catalog_of, restore, restored
 from spoolway.sources.tables import load_table
 from spoolway.streaming.replay import portion_number
@@ -58,6 +60,23 @@ def sink_roll_markers(spark: SparkSession, data_dir: str, output_dir: str | None
     return BY_MARKERS.write(_tuples(spark, data_dir), output_folder(spark, output_dir)).select(*NUMBERED_FILE)
 
 
+def sink_roll_encoded(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, charset: str = "UTF-16LE"
+) -> DataFrame:
+    """Cut each sink's stream into files of about 16 KiB in another charset, counting the encoded bytes."""
+    sink = replace(BY_BYTES, charset=charset)
+    return sink.write(_tuples(spark, data_dir), output_folder(spark, output_dir)).select(*NUMBERED_FILE)
+
+
+def sink_roll_gzip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cut each sink's stream into gzip files of about 16 KiB of text, and count the lines read back."""
+    out = output_folder(spark, output_dir)
+    manifest = replace(BY_BYTES, template="output%FILENUM.txt.gz", gzip_level=6).write(_tuples(spark, data_dir), out)
+    file = ["sink_id", "file_num", "file_name", "row_count"]
+    unpacked = read_gzip_text(manifest.selectExpr(*file, "path AS file_path"), out.child("files").store, out).pieces
+    return unpacked.groupBy(file).agg(F.expr("sum(line_count) AS lines_read"))
+
+
 def sink_roll_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read each remote directory's files as blocks, and write these into volumes of about 16 KiB."""
     files = files_of(spark, data_dir, "remote_files")

@@ -89,11 +89,13 @@ def stream_roll_wall_clock(
     sink = FileSink("output%FILENUM_%TIME.txt", RollPolicy(seconds_per_file=seconds_per_file))
     clocked = WallClockWriter(sink, output_folder(spark, output_dir))
     with Replay(load_table(spark, data_dir, "sink_tuples"), F.col("seq")) as recording:
+        deliveries = recording.deliveries()
+        next(deliveries)
         query = clocked.start(recording.stream, interval_seconds=seconds_per_file / 10)
         try:
-            for _ in recording.deliveries():
-                clocked.await_batch(query)
-            clocked.await_closing(query)
+            while not query.awaitTermination(seconds_per_file) and next(deliveries, None):
+                pass
+            clocked.await_all_closed(query)
         finally:
             query.stop()
     return clocked.writer.manifest().select(*sinks.NUMBERED_FILE, "opened_at")

@@ -31,10 +31,10 @@ WALK_ENTRIES = Setting("spark.spoolway.walkEntries", 10_000)
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Tell, without running a job, whether everything that ``frame`` reads is known to be small."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return stored < SMALL_INPUT_BYTES.get(frame.sparkSession)
+    """Tell, without running a job, whether every table that ``frame`` reads is known to be small."""
+    limit = SMALL_INPUT_BYTES.get(frame.sparkSession)
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return all(int(tables.apply(index).stats().sizeInBytes()) < limit for index in range(tables.size()))
 
 
 def task_share(spark: SparkSession, total_rows: int) -> int:

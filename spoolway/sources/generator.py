@@ -23,4 +23,5 @@ def numbered_records(sizes: DataFrame, size_column: str) -> DataFrame:
     numbers = spread(runs, *keys, "_from").selectExpr(
         *keys, f"explode(sequence(_from, least(_from + {_RUN_LENGTH}, {size_column}) - 1)) AS n"
     )
-    return numbers.selectExpr("*", f"concat('{MESSAGE_PREFIX}', n) AS message", "sqrt(n) AS n_root", "n * n AS n_square")
+    message = f"concat('{MESSAGE_PREFIX}', n) AS message"
+    return numbers.selectExpr("*", message, "sqrt(n) AS n_root", "n * n AS n_square")

@@ -1,6 +1,6 @@
 """Reading gzip files as lines, all or nothing.
 
-Gzip cannot be split, so one task streams through each file; the text leaves it in pieces, and parsing
+Gzip cannot be split, so one task streams through each file; the text is dealt out in pieces, so parsing
 runs in parallel. Spark's own reader would fail the job on a damaged file, or keep its first half.
 """
 
@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder
@@ -52,12 +52,20 @@ def read_gzip_text(files: DataFrame, store: Store, tables: Folder, *, multiline:
         except CannotOpen as error:
             yield 0, 0, None, error.reason, "skipped"
         except (gzip.BadGzipFile, EOFError, zlib.error) as error:
-            yield 0, 0, None, f"damaged: {error}", "skipped"
+            yield lines_before, 0, None, f"damaged: {error}", "skipped"
 
-    found = tables.save("text", expand(spread(files, "file_path"), read, ["file_path"], _PIECE), ["status"])
-    failures = found.where("status = 'skipped'").select(*files.columns, "problem")
-    pieces = found.where("status = 'read'").join(failures.select("file_path"), "file_path", "left_anti")
-    return Texts(pieces.select(*files.columns, "lines_before", "line_count", "text"), failures)
+    late_damage = Observation()
+    found = expand(spread(files, "file_path"), read, ["file_path"], _PIECE)
+    found = spread(found, "file_path", "lines_before").observe(
+        late_damage, F.expr("count_if(problem IS NOT NULL AND lines_before > 0) AS files")
+    )
+    found = tables.save("text", found, ["status"])
+    pieces, failures = found.where("status = 'read'"), found.where("status = 'skipped'")
+    if late_damage.get.get("files"):
+        pieces = pieces.join(failures.select("file_path"), "file_path", "left_anti")
+    return Texts(
+        pieces.select(*files.columns, "lines_before", "line_count", "text"), failures.select(*files.columns, "problem")
+    )
 
 
 def explode_records(pieces: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from spoolway.folders import pinned
 from spoolway.functions.paths import base_name
+from spoolway.functions.times import timestamp, utc_now
 from spoolway.schemas import CATALOG
 from spoolway.settings import WALK_ENTRIES
-from spoolway.storage import CannotOpen, Store
+from spoolway.storage import Store
 from spoolway.tasks import expand, spread
 
 
@@ -24,14 +25,17 @@ def directories(spark: SparkSession, *paths: str) -> DataFrame:
 
 def require_directory(store: Store, dir_path: str) -> None:
     """The strict mode of a scan: raise instead of treating a bad directory as empty."""
-    try:
-        store.open(dir_path).close()
-    except CannotOpen as error:
-        if error.reason == "is_directory":
-            return
-        if error.reason == "missing":
-            raise FileNotFoundError(f"no directory {dir_path!r}") from None
-    raise NotADirectoryError(f"{dir_path!r} is a file")
+    entry = store.describe(dir_path)
+    if entry is None:
+        raise FileNotFoundError(f"no directory {dir_path!r}")
+    if not entry.is_dir:
+        raise NotADirectoryError(f"{dir_path!r} is a file")
+
+
+def look_up(paths: DataFrame, store: Store) -> DataFrame:
+    """Return the catalog of just those paths in the one column of ``paths`` that exist now."""
+    wanted = spread(paths.toDF("path").distinct(), "path")
+    return pinned(expand(wanted, lambda path: filter(None, [store.describe(path)]), ["path"], CATALOG, keeps=[]))
 
 
 def list_folders(folders: DataFrame, store: Store) -> DataFrame:
@@ -40,8 +44,8 @@ def list_folders(folders: DataFrame, store: Store) -> DataFrame:
 
 
 def poll(folders: DataFrame, store: Store) -> DataFrame:
-    """List folders in the form of a poll log; ``folders`` has ``dir_path`` and ``polled_at``."""
-    return list_folders(folders, store).select(
+    """List folders in the form of a poll log, with the present time as ``polled_at``."""
+    return list_folders(folders.withColumn("polled_at", timestamp(utc_now())), store).select(
         "dir_path", "polled_at", base_name("file_path").alias("entry_name"), "is_dir", "byte_length", "mtime_ms"
     )
 
@@ -55,10 +59,9 @@ def walk(spark: SparkSession, store: Store, top: str = "/") -> DataFrame:
     share = WALK_ENTRIES.get(spark)
 
     def descend(start: str) -> Iterator[tuple]:
-        waiting, seen = deque(), 0
-        entries = store.entries(start)
+        waiting, seen, folder = deque(), 0, start
         while True:
-            for entry in entries:
+            for entry in store.entries(folder):
                 seen += 1
                 if entry.is_dir and seen < share:
                     waiting.append(entry)
@@ -66,10 +69,9 @@ def walk(spark: SparkSession, store: Store, top: str = "/") -> DataFrame:
                     yield *entry, entry.is_dir
             if not waiting or seen >= share:
                 break
-            folder = waiting.popleft()
-            yield *folder, False
-            entries = store.entries(folder.file_path)
-        yield from ((*folder, True) for folder in waiting)
+            folder = waiting[0].file_path
+            yield *waiting.popleft(), False
+        yield from ((*entry, True) for entry in waiting)
 
     levels, frontier = [], directories(spark, top)
     while True:

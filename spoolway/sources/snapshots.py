@@ -44,12 +44,11 @@ def restore(snapshot: DataFrame, store: Store) -> Store:
         if is_dir:
             store.make_dir(path)
         elif content is not None or store.keeps_attributes:
-            with store.create(path) as handle:
+            with store.publish(path, mtime_ms, is_readable=content is not None) as handle:
                 if content is None:
                     handle.truncate(max(length, 0))
                 else:
                     handle.write(content)
-            store.set_attributes(path, mtime_ms, is_readable=content is not None)
         yield (True,)
 
     entries = spread(_completed(snapshot), "file_path")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spoolway.folders import Folder
 from spoolway.functions.charsets import READABLE, canonical_charset
+from spoolway.functions.paths import ColumnOrName
 from spoolway.settings import PIECE_BYTES, SPLIT_BYTES
 from spoolway.sources.blocks import read_exactly
 from spoolway.storage import CannotOpen, Store
@@ -69,9 +70,11 @@ def normalise_lines(text: str) -> str:
     return text + "\n" if text and not text.endswith("\n") else text
 
 
-def read_text(files: DataFrame, store: Store, tables: Folder, *, charset_column: str | None = None) -> Texts:
+def read_text(files: DataFrame, store: Store, tables: Folder, *, charset: ColumnOrName | None = None) -> Texts:
     """Read the file named by ``file_path`` in each row of ``files``. No two rows may be wholly equal.
 
+    ``charset`` is a column; without it, or where it is null, files are UTF-8.
+
     The result is saved as the table ``text`` of ``tables``; its part ``status=skipped`` is the log of the
     files that could not be opened. An error in the middle of a file fails the job instead.
 
@@ -91,7 +94,7 @@ def read_text(files: DataFrame, store: Store, tables: Folder, *, charset_column:
                 more_splits = 0 if split_no else max(length - 1, 0) // split_bytes
                 span = range(split_no * split_bytes, min((split_no + 1) * split_bytes, length))
                 lines_before = 0
-                for text in _decode_span(handle, READABLE[charset], span, length, piece_bytes):
+                for text in decode_span(handle, READABLE[charset], span, length, piece_bytes):
                     line_count = text.count("\n")
                     yield lines_before, line_count, text, more_splits, None, "read"
                     lines_before, more_splits = lines_before + line_count, 0
@@ -105,7 +108,7 @@ def read_text(files: DataFrame, store: Store, tables: Folder, *, charset_column:
     def read(splits: DataFrame) -> DataFrame:
         return expand(spread(splits), read_split, ["file_path", "charset", "split_no"], _PIECE)
 
-    charset = canonical_charset(charset_column) if charset_column else F.lit("UTF-8")
+    charset = F.lit("UTF-8") if charset is None else canonical_charset(charset)
     long_files = Observation()
     first = read(files.withColumns({"charset": charset, "split_no": F.expr("0L")}))
     found = tables.save("text", first.observe(long_files, F.max("more_splits").alias("splits")), ["status"])
@@ -138,7 +141,7 @@ def _renumbered(rest: DataFrame, first: DataFrame, request: Sequence[str]) -> Da
     return shifted.drop("_request", "_offset")
 
 
-def _decode_span(handle: BinaryIO, codec: str, span: range, length: int, piece_bytes: int) -> Iterator[str]:
+def decode_span(handle: BinaryIO, codec: str, span: range, length: int, piece_bytes: int) -> Iterator[str]:
     """Yield the text of the lines that begin within a span of bytes, some at a time."""
     text_start = 0
     if codec == "utf-16":

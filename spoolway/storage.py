@@ -16,6 +16,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from typing import BinaryIO, NamedTuple
+from urllib.parse import urlsplit
 
 from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
@@ -66,6 +67,13 @@ class Store(ABC):
             raise CannotOpen(path, "missing")
         return self._open(path)
 
+    def describe(self, path: str) -> Entry | None:
+        """Return the catalog row of a path, or None if there is nothing."""
+        return self._describe(path) if _is_plain(path) else None
+
+    def exists(self, path: str) -> bool:
+        return self.describe(path) is not None
+
     def entries(self, dir_path: str) -> Iterator[Entry]:
         """List a directory, hidden and empty files too. A missing path or a file counts as empty."""
         if _is_plain(dir_path):
@@ -73,7 +81,7 @@ class Store(ABC):
             yield from (entry for entry in listed if not entry.file_path.endswith(TEMP_SUFFIX))
 
     @contextmanager
-    def publish(self, path: str, mtime_ms: int | None = None) -> Iterator[BinaryIO]:
+    def publish(self, path: str, mtime_ms: int | None = None, is_readable: bool = True) -> Iterator[BinaryIO]:
         """Write a file under a temporary name and give it its own name, replacing an older file, on close.
 
         The temporary name depends only on the path and the task's attempt number. Concurrent attempts
@@ -87,7 +95,7 @@ class Store(ABC):
         try:
             with self.create(temporary) as handle:
                 yield handle
-            self.set_attributes(temporary, mtime_ms)
+            self._set_attributes(temporary, mtime_ms, is_readable)
             self.rename(temporary, path)
         except BaseException as error:
             self._drop_temporary(temporary)
@@ -104,7 +112,7 @@ class Store(ABC):
         with suppress(OSError):
             self._remove_file(temporary)
 
-    def set_attributes(self, path: str, mtime_ms: int | None, is_readable: bool = True) -> None:
+    def _set_attributes(self, path: str, mtime_ms: int | None, is_readable: bool) -> None:
         """Set a file's time and read permission, where ``keeps_attributes`` says that this is possible."""
 
     @abstractmethod
@@ -115,14 +123,13 @@ class Store(ABC):
     def make_dir(self, path: str) -> None:
         """Make a directory and those above it."""
 
-    @abstractmethod
-    def exists(self, path: str) -> bool:
-        """Tell whether a file or directory has this path."""
-
     @abstractmethod
     def rename(self, source: str, target: str) -> None:
         """Give a file or directory another path."""
 
+    @abstractmethod
+    def _describe(self, path: str) -> Entry | None: ...
+
     @abstractmethod
     def _open(self, path: str) -> BinaryIO: ...
 
@@ -141,7 +148,7 @@ class MountedStore(Store):
 
     keeps_attributes = True
 
-    def set_attributes(self, path: str, mtime_ms: int | None, is_readable: bool = True) -> None:
+    def _set_attributes(self, path: str, mtime_ms: int | None, is_readable: bool) -> None:
         if mtime_ms is not None:
             os.utime(self.root + path, ns=(mtime_ms * 1_000_000,) * 2)
         if not is_readable:
@@ -157,24 +164,27 @@ class MountedStore(Store):
     def make_dir(self, path: str) -> None:
         os.makedirs(self.root + path, exist_ok=True)
 
-    def exists(self, path: str) -> bool:
-        return os.path.exists(self.root + path)
-
     def rename(self, source: str, target: str) -> None:
         os.replace(self.root + source, self.root + target)
 
+    def _describe(self, path: str) -> Entry | None:
+        try:
+            return self._as_entry(path, os.stat(self.root + path))
+        except OSError as error:
+            if error.errno in _NO_SUCH_PATH:
+                return None
+            raise
+
     def _open(self, path: str) -> BinaryIO:
         try:
-            entry = self._describe(path, os.stat(self.root + path))
-            if entry.is_readable:
+            entry = self._describe(path)
+            if entry and entry.is_readable:
                 return open(self.root + path, "rb")
+        except FileNotFoundError:
+            entry = None
         except PermissionError as error:
             raise CannotOpen(path, "unreadable") from error
-        except OSError as error:
-            if error.errno in _NO_SUCH_PATH:
-                raise CannotOpen(path, "missing") from error
-            raise
-        raise CannotOpen(path, "is_directory" if entry.is_dir else "unreadable")
+        raise CannotOpen(path, "missing" if entry is None else "is_directory" if entry.is_dir else "unreadable")
 
     def _entries(self, prefix: str) -> Iterator[Entry]:
         try:
@@ -186,10 +196,10 @@ class MountedStore(Store):
         with listing:
             for item in listing:
                 with suppress(FileNotFoundError):
-                    yield self._describe(prefix + item.name, item.stat())
+                    yield self._as_entry(prefix + item.name, item.stat())
 
     @staticmethod
-    def _describe(path: str, status: os.stat_result) -> Entry:
+    def _as_entry(path: str, status: os.stat_result) -> Entry:
         """A file that nobody may read counts as unreadable for the superuser too."""
         is_dir = stat.S_ISDIR(status.st_mode)
         is_readable = stat.S_ISREG(status.st_mode) and bool(status.st_mode & 0o444)
@@ -216,17 +226,15 @@ class ArrowStore(Store):
     def make_dir(self, path: str) -> None:
         self._fs.create_dir(self._locate(path))
 
-    def exists(self, path: str) -> bool:
-        return self._kind(path) != arrow_fs.FileType.NotFound
-
     def rename(self, source: str, target: str) -> None:
         self._fs.move(self._locate(source), self._locate(target))
 
     def _locate(self, path: str) -> str:
         return posixpath.normpath(self.root + path)
 
-    def _kind(self, path: str) -> arrow_fs.FileType:
-        return self._fs.get_file_info(self._locate(path)).type
+    def _describe(self, path: str) -> Entry | None:
+        info = self._fs.get_file_info(self._locate(path))
+        return None if info.type == arrow_fs.FileType.NotFound else self._as_entry(path, info)
 
     def _open(self, path: str) -> BinaryIO:
         try:
@@ -234,18 +242,20 @@ class ArrowStore(Store):
         except PermissionError as error:
             raise CannotOpen(path, "unreadable") from error
         except OSError as error:
-            kind = self._kind(path)
-            if kind == arrow_fs.FileType.File:
+            entry = self._describe(path)
+            if entry and not entry.is_dir:
                 raise
-            reason = "is_directory" if kind == arrow_fs.FileType.Directory else "missing"
-            raise CannotOpen(path, reason) from error
+            raise CannotOpen(path, "is_directory" if entry else "missing") from error
 
     def _entries(self, prefix: str) -> Iterator[Entry]:
-        if self._kind(prefix) != arrow_fs.FileType.Directory:
-            return
-        for item in self._fs.get_file_info(arrow_fs.FileSelector(self._locate(prefix), allow_not_found=True)):
-            mtime_ms = (item.mtime_ns or 0) // 1_000_000
-            yield Entry(prefix + item.base_name, not item.is_file, item.size or 0, mtime_ms, item.is_file)
+        folder = self._describe(prefix)
+        if folder and folder.is_dir:
+            for info in self._fs.get_file_info(arrow_fs.FileSelector(self._locate(prefix), allow_not_found=True)):
+                yield self._as_entry(prefix + info.base_name, info)
+
+    @staticmethod
+    def _as_entry(path: str, info: arrow_fs.FileInfo) -> Entry:
+        return Entry(path, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1_000_000, info.is_file)
 
     def _remove_file(self, path: str) -> None:
         self._fs.delete_file(self._locate(path))
@@ -272,6 +282,18 @@ def open_store(uri: str) -> Store:
     return ArrowStore(file_system, f"{top.rstrip('/')}/{path}")
 
 
+def resolve_location(location: str, fs_uri: str | None) -> str:
+    """Put a bare path on the file system ``fs_uri``; a full URI must agree with it in scheme and authority."""
+    if fs_uri is None:
+        return location
+    own, given = urlsplit(location), urlsplit(fs_uri)
+    if not own.scheme:
+        return f"{given.scheme}://{given.netloc}/{location.lstrip('/')}"
+    if (own.scheme, own.netloc) != (given.scheme, given.netloc):
+        raise ValueError(f"{location} does not lie on {fs_uri}")
+    return location
+
+
 def _is_plain(path: str | None) -> bool:
     if not path or not path.startswith("/") or "\0" in path:
         return False

@@ -13,7 +13,7 @@ from spoolway.folders import Folder, Scratch, run_together
 from spoolway.functions.patterns import name_matches
 from spoolway.jobs.ingest import TEXT_FILES, directory_sink
 from spoolway.jobs.transfers import fetch_plan
-from spoolway.operators.copying import Site, copy_files
+from spoolway.operators.copying import Name, Site, copy_files, mark_final, plan_copies, protect_targets
 from spoolway.operators.deployments import requested_files
 from spoolway.operators.ordering import Ordered, count
 from spoolway.operators.rolling import RollPolicy
@@ -66,6 +66,38 @@ class FetchFlow:
         return copies.agg(F.expr("count(*) AS copy_count"), newest).selectExpr("* EXCEPT (newest)", "newest.*")
 
 
+class CopyFlow:
+    """Carries out a stream of copy requests, whose batches ascend in ``request_id``, each exactly once.
+
+    A target that is in the catalog or that an earlier request has made is only replaced where
+    ``allow_overwrite`` is true. A batch's plan is saved before its first copy, so that a replay does not
+    mistake its own files for conflicts.
+    """
+
+    def __init__(self, source: Site, target: Site, source_name: Name, target_name: Name, out: Folder):
+        self._sites, self._names = (source, target), (source_name, target_name)
+        self._plans = StepTables(out.child("plan"))
+        self.log = StepTables(out.child("copy_log"))
+
+    def process(self, requests: DataFrame, step: str) -> None:
+        plan = self._plans.put(step, lambda: self._plan(requests.distinct(), self.log.read(before=step)))
+        self.log.put(step, lambda: copy_files(plan, *self._sites))
+        self._plans.discard_before(step)
+
+    def _plan(self, requests: DataFrame, log: DataFrame | None) -> DataFrame:
+        if log is None:
+            plan = plan_copies(requests, *self._sites, *self._names)
+        else:
+            made = log.where("status = 'created'").selectExpr("target_path", "true AS _was_made")
+            plan = (
+                plan_copies(requests.join(log, "request_id", "left_anti"), *self._sites, *self._names)
+                .join(made, "target_path", "left")
+                .withColumn("target_exists", F.expr("target_exists OR _was_made IS TRUE"))
+                .drop("_was_made")
+            )
+        return mark_final(protect_targets(plan, ["request_id"]), ["request_id"])
+
+
 class RelayFlow:
     """Reads the files that a stream of requests names, and writes each as its reader's next numbered file.
 
@@ -82,7 +114,7 @@ class RelayFlow:
     def process(self, requests: DataFrame, step: str) -> None:
         if self._progress.has(step):
             return
-        before = self._progress.before(step)
+        before = self._progress.latest(before=step)
         wanted = requested_files(requests, self._home)
         if before is None:
             wanted = wanted.selectExpr("*", "0L AS files_written")

@@ -21,7 +21,7 @@ class PollScanner:
 
     def scan(self, polls: DataFrame, step: str) -> DataFrame:
         """Take in one batch of polls and return what it emits."""
-        before = self._cursors.before(step)
+        before = self._cursors.latest(before=step)
         emitted = self._emissions.put(step, lambda: scan(polls, by_name=self._by_name, cursors=before))
         self._cursors.put(step, lambda: advance_cursors(before, emitted))
         self._cursors.discard_before(step)
@@ -51,14 +51,14 @@ class SwitchingScanner:
 
     def follow(self, controls: DataFrame, step: str) -> None:
         """Take in one batch of control rows."""
-        spans = self._spans.put(step, lambda: self._find_spans(controls, self._spans.before(step)))
+        spans = self._spans.put(step, lambda: self._find_spans(controls, self._spans.latest(before=step)))
         self._scan(spans.where("ends_at IS NOT NULL"), step)
         self._spans.discard_before(step)
 
     def finish(self) -> DataFrame | None:
         """End the control stream: scan each last span to the end of the log, and return all emissions."""
-        if steps := self._spans.steps():
-            self._scan(self._spans.latest().where("ends_at IS NULL"), step_after(steps[-1]))
+        if last_step := self._spans.latest_step():
+            self._scan(self._spans.latest().where("ends_at IS NULL"), step_after(last_step))
         return self._emissions.read()
 
     def _find_spans(self, controls: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -74,7 +74,7 @@ class SwitchingScanner:
         return control_spans(controls, self._catalog, self._home)
 
     def _scan(self, spans: DataFrame, step: str) -> None:
-        before = self._cursors.before(step)
+        before = self._cursors.latest(before=step)
         emitted = self._emissions.put(step, lambda: scan_spans_onward(spans, self._polls, self._entries, before))
         every = emitted if before is None else emitted.unionByName(before)
         newest = F.expr("max(struct(emit_no, control_id, file_path, mtime_ms)) AS newest")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, run_together
@@ -41,25 +41,23 @@ class RollingWriter:
         """Take in one batch. ``expired`` is a SQL condition on a file's first ``ts`` that closes it now."""
         if self.is_done(step):
             return
-        sink, before = self._sink, self._states.before(step)
+        sink, before = self._sink, self._states.latest(before=step)
         rows = batch if before is None else rows_after(batch, before, sink)
         pieces, _ = run_together(
             self._spark,
             lambda: self._pieces.put(step, lambda: sink.pieces(self._arrange(rows))),
             lambda: sink.name_column and self.quarantine.put(step, lambda: sink.unnamed(rows.drop("state"))),
         )
-        states = self._states.put(step, lambda: states_after(pieces, before, sink, step, expired))
-        closed_since, open_since = states.agg(F.min("closed_since"), F.min("open_since")).first()
+        states, closed_since, open_since = self._advance(step, states_after(pieces, before, sink, step, expired))
 
-        placed = pieces.join(states.selectExpr(sink.key, "file_num AS _open_num"), sink.key)
-        closing = placed.where("file_num < _open_num").drop("_open_num")
+        file = [sink.key, "file_num"]
+        closing = pieces.join(states, file, "left_anti")
         if closed_since is not None:
-            closers = before.join(states.where("closed_since IS NOT NULL"), sink.key, "left_semi")
-            closing = closing.unionByName(self._held_pieces(closers, closed_since, step))
+            closing = closing.unionByName(self._held_pieces(before.join(states, file, "left_anti"), closed_since, step))
         run_together(
             self._spark,
             lambda: self._publish(step, closing, "name_change" if sink.name_column else "limit"),
-            lambda: self._open.put(step, lambda: placed.where("file_num = _open_num").drop("_open_num")),
+            lambda: self._open.put(step, lambda: pieces.join(states, file, "left_semi")),
         )
         self._pieces.discard_before(step_after(step))
         self._states.discard_before(step)
@@ -67,13 +65,13 @@ class RollingWriter:
 
     def finish(self) -> DataFrame | None:
         """End the stream: close the files still open, and return the manifest. Later batches begin new files."""
-        steps = self._states.steps()
-        if not steps:
+        last_step = self._states.latest_step()
+        if last_step is None:
             return None
-        step = step_after(steps[-1])
+        step = step_after(last_step)
         if not self.is_done(step.removesuffix("-end")):
             raise RuntimeError("the last batch was interrupted; restart the query before finishing")
-        before = self._states.before(step)
+        before = self._states.latest(before=step)
         open_since = before.agg(F.min("open_since")).first()[0]
         if open_since is not None:
             self._publish(step, self._held_pieces(before, open_since, step), "end")
@@ -88,6 +86,13 @@ class RollingWriter:
         """Where each key stands now; None before the first batch."""
         return self._states.latest()
 
+    def _advance(self, step: str, states: DataFrame) -> tuple[DataFrame, str | None, str | None]:
+        """Save the step's states; also return the oldest steps that hold pieces of closed and of open files."""
+        oldest, seen = (F.min("closed_since"), F.min("open_since")), Observation()
+        is_replayed = self._states.has(step)
+        saved = self._states.put(step, lambda: states.observe(seen, *oldest))
+        return saved, *(saved.agg(*oldest).first() if is_replayed else seen.get.values())
+
     def _held_pieces(self, states: DataFrame, since: str, step: str) -> DataFrame:
         """What earlier steps hold for the files that are open in ``states``."""
         file = [self._sink.key, "file_num"]

@@ -8,13 +8,12 @@ it had finished and does the rest.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spoolway.folders import Folder
+from spoolway.folders import Folder, temporary_pins
 
 Handler = Callable[[DataFrame, str], object]
 
@@ -37,27 +36,26 @@ class StepTables:
         """Return the step's table, making and saving it first unless an earlier try has done so."""
         return self._folder.load(step) if self.has(step) else self._folder.save(step, make())
 
-    def steps(self) -> Sequence[str]:
-        """The steps that have a complete table, in order."""
-        names = {entry.file_path[1:].partition(".")[0] for entry in self._folder.store.entries("/") if entry.is_dir}
-        return sorted(filter(self.has, names))
+    def latest_step(self, before: str | None = None) -> str | None:
+        """The last step, or the last one before another, that has a complete table."""
+        return next(filter(self.has, reversed(self._begun("", before))), None)
 
-    def before(self, step: str) -> DataFrame | None:
-        """The table of the latest earlier step."""
-        return self._folder.load(*[earlier for earlier in self.steps() if earlier < step][-1:])
+    def latest(self, before: str | None = None) -> DataFrame | None:
+        """The table of ``latest_step``."""
+        step = self.latest_step(before)
+        return None if step is None else self._folder.load(step)
 
-    def latest(self) -> DataFrame | None:
-        return self._folder.load(*self.steps()[-1:])
-
-    def read(self, since: str = "", until: str | None = None) -> DataFrame | None:
-        """The rows of all steps from ``since`` up to, but not including, ``until``."""
-        return self._folder.load(*(step for step in self.steps() if since <= step and (until is None or step < until)))
+    def read(self, since: str = "", before: str | None = None) -> DataFrame | None:
+        """The rows of all steps from ``since`` up to, but not including, ``before``."""
+        return self._folder.load(*self._begun(since, before))
 
     def discard_before(self, step: str) -> None:
         """Remove the earlier tables that this object has written. Those of former runs stay."""
-        for earlier in self.steps():
-            if earlier < step:
-                self._folder.discard(earlier)
+        self._folder.discard(lambda written: written < step)
+
+    def _begun(self, since: str, before: str | None) -> list[str]:
+        steps = {entry.file_path[1:].partition(".")[0] for entry in self._folder.store.entries("/") if entry.is_dir}
+        return sorted(step for step in steps if since <= step and (before is None or step < before))
 
 
 def start(stream: DataFrame, handle: Handler, out: Folder, interval_seconds: float | None = None) -> StreamingQuery:
@@ -65,8 +63,13 @@ def start(stream: DataFrame, handle: Handler, out: Folder, interval_seconds: flo
 
     With an interval the query runs until it is stopped; without, it ends when the input at hand is done.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, f"{batch_id:012d}"))
-    writer = writer.option("checkpointLocation", f"{out.uri}/checkpoint").outputMode("update")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_pins(out.spark):
+            handle(batch, f"{batch_id:012d}")
+
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
+    writer = writer.option("checkpointLocation", f"{out.uri}/checkpoint")
     if interval_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds").start()
@@ -79,11 +82,6 @@ def await_condition(query: StreamingQuery, condition: Callable[[], bool]) -> Non
             raise RuntimeError("the streaming query has ended")
 
 
-def utc_now() -> datetime:
-    """The time in UTC, without zone, like all timestamps here."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream with one row per trigger, for work that is due by the clock and not by data."""
     return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()

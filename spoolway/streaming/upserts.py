@@ -22,7 +22,7 @@ class UpsertTable:
         if self._versions.has(step):
             # A replayed batch must still be computed, or Spark would not save the aggregation's state.
             changes.count()
-        self._versions.put(step, lambda: self._merged(changes, self._versions.before(step)))
+        self._versions.put(step, lambda: self._merged(changes, self._versions.latest(before=step)))
         self._versions.discard_before(step)
 
     def current(self) -> DataFrame | None:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spoolway.folders import Folder
+from spoolway.functions.times import timestamp, utc_now
 from spoolway.operators.sinks import FileSink
 from spoolway.streaming.sink import RollingWriter
-from spoolway.streaming.steps import await_condition, start, ticks, utc_now
+from spoolway.streaming.steps import await_condition, start, ticks
 
 
 class WallClockWriter:
@@ -39,20 +40,16 @@ class WallClockWriter:
         is_due = self._next_due is not None and now >= self._next_due
         if not is_due and rows.isEmpty():
             return
-        stamped = rows.withColumn("ts", F.expr(f"TIMESTAMP_NTZ '{now}'"))
+        stamped = rows.withColumn("ts", timestamp(now))
         self.writer.write(stamped, step, expired=f"ts <= TIMESTAMP_NTZ '{now - self._lifetime}'")
         oldest = self.writer.states().agg(F.min("opened_at")).first()[0]
         self._next_due = None if oldest is None else oldest + self._lifetime
 
-    def await_batch(self, query: StreamingQuery) -> None:
-        """Wait until the rows that have arrived by now are written."""
+    def await_all_closed(self, query: StreamingQuery) -> None:
+        """Wait until the rows that have arrived by now are written, and the clock has closed their files."""
         # The next batch to begin may have chosen its input already; the one after that cannot have.
         needed = self._batches_begun + 2
-        await_condition(query, lambda: self._batches_done >= needed)
-
-    def await_closing(self, query: StreamingQuery) -> None:
-        """Wait until the clock has closed every file."""
-        await_condition(query, lambda: self._next_due is None)
+        await_condition(query, lambda: self._batches_done >= needed and self._next_due is None)
 
     def _handle(self, batch: DataFrame, step: str) -> None:
         self._batches_begun += 1

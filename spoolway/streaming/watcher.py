@@ -15,7 +15,7 @@ from spoolway.sources.listing import directories, poll, require_directory
 from spoolway.sources.text import explode_lines, read_text
 from spoolway.storage import Store
 from spoolway.streaming.scanners import PollScanner
-from spoolway.streaming.steps import StepTables, await_condition, start, ticks, utc_now
+from spoolway.streaming.steps import StepTables, await_condition, start, ticks
 
 _TICKS_PER_SLEEP = 10
 
@@ -71,7 +71,7 @@ class FolderWatcher:
         horizon = time.time() - self._settle_time
         settled = f"mtime_ms < {int(horizon * 1000)}"
         with Scratch(self._out.spark) as scratch:
-            listed = poll(self._folders.selectExpr("*", f"TIMESTAMP_NTZ '{utc_now()}' AS polled_at"), self._source)
+            listed = poll(self._folders, self._source)
             found = self._scanner.scan(scratch.save("listing", listed.where(self._wanted).where(settled)), step)
             texts = read_text(found.drop("entry_name", "byte_length"), self._source, scratch)
             run_together(

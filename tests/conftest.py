@@ -19,8 +19,14 @@ FINE_GRAIN = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    options = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.default.parallelism": "2"}
-    session = build_session(local_cores=8, local_memory="6g", options=options | {"spark.sql.shuffle.partitions": "2"})
+    """Many cores with few partitions suit many small jobs. A failed task gets a second try, as on a cluster."""
+    options = {
+        "spark.master": "local[8,2]",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session(local_cores=8, local_memory="6g", options=options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -80,7 +80,8 @@ def literals(data):
 
 
 def scanned_lines(t, polls):
-    return [line for entry in emitted(polls.values(), True, TEXT) for line in lines_of(content(t.remote, entry.file_path))]
+    found = emitted(polls.values(), True, TEXT)
+    return [line for entry in found for line in lines_of(content(t.remote, entry.file_path))]
 
 
 @model

@@ -146,6 +146,11 @@ def compact_small_files(t):
         yield from ((*row, digest(targets[row[2]])[1]) for row in index)
 
 
+@model
+def compacted_files_restore(t):
+    return ((file.file_path, file.file_bytes) for file in readable(t.remote) if len(file.file_bytes) < 4096)
+
+
 @model
 def generate_numbered_records(t):
     for feed, rows in grouped(t.rows("feed_records", "record_id"), "feed_id").items():

@@ -14,6 +14,7 @@ from tests.model.common import (
     is_blocked,
     model,
     readable,
+    split_lines,
     text_totals,
 )
 from tests.model.scans import seconds_between
@@ -110,6 +111,26 @@ def sink_roll_time(t):
         yield sink, number, opened, f"output{number}_{opened:%Y%m%d_%H%M%S}.txt", *rest
 
 
+@model
+def sink_roll_encoded(t):
+    for sink, rows in streams(t).items():
+        number, file = 0, []
+        for row in rows:
+            file.append((row.seq, ((row.line_text or "") + "\n").encode("utf-16-le")))
+            data = b"".join(line for _, line in file)
+            if 16384 - len(data) < len(file[-1][1]) - 2 or row is rows[-1]:
+                yield sink, number, f"output{number}.txt", file[0][0], len(file), *digest(data)
+                number, file = number + 1, []
+
+
+@model
+def sink_roll_gzip(t):
+    for sink, rows in streams(t).items():
+        for number, file, _ in cut(rows, max_bytes=16384):
+            lines = split_lines("".join((row.line_text or "") + "\n" for row in file))
+            yield sink, number, f"output{number}.txt.gz", len(file), len(lines)
+
+
 @model
 def sink_roll_blocks(t):
     for folder, files in grouped(readable(t.remote), "dir_path").items():

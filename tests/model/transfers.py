@@ -61,6 +61,12 @@ def upload_conflicts(t):
         yield request.request_id, source, target, "failed" if data is None else status
 
 
+@model
+def stream_upload_files(t):
+    for *row, status in upload_conflicts(t):
+        yield *row, status, len(content(t.local, row[1])) if status in ("created", "replaced") else None
+
+
 @model
 def move_files(t):
     gone = set()
@@ -149,7 +155,7 @@ def mirror_sync(t):
 @model
 def copy_sequence_replay(t):
     stores = {"local": t.local, "remote": t.remote}
-    files = {(name, path): (name, path, 0) for name, store in stores.items() for path in store if not store[path].is_dir}
+    files = {(name, path): (name, path, 0) for name in stores for path, row in stores[name].items() if not row.is_dir}
     for request in t.rows("copy_requests", "request_id"):
         sides = ("local", "remote") if request.is_upload else ("remote", "local")
         source, target = zip(sides, resolved(t, request))

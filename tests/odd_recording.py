@@ -23,6 +23,7 @@ STEMS = ["a", "B", ".hidden", "_under", "with space", "100%", "a+b=c", "[1]", "
 DECIMALS = ["7", "-0", "9.25", "1e3", "1.5E-7", "2e23", "16777217", "0.1", "3.4e38", "1e39", "1e400", "4.9e-324"]
 BAD_NUMBERS = ["", "+1", "1.", ".5", "NaN", " 1", "0x1", "1f", "٣"]
 INTEGERS = ["1", "-7", "007", "2147483647", "-2147483648", "2147483648", "30", "41"]
+PATTERNS = [None, "", r".*\.log", r"(?i).*\.LOG", "log", r"a\.txt|B.*", "*.txt", "a)(b"]
 REMOTE_DIRS = ["/", "/data/hot", "/data/hot", "/data/hot/sub.log", "/data/ho", "/user/flow", "/user/flow/in put"]
 LOCAL_DIRS = ["/edge/data", "/edge/data/local", "/edge/data/local", "/edge/data/x=1", "/edge/mirror"]
 
@@ -172,7 +173,7 @@ class Recording:
             row |= dict(operator_id=number, job_id=self.random.randrange(45), op_kind=kind, path_param=path)
             row |= dict(has_input=self.chance(0.1), is_consistent=self.flag(), strict_mode=self.flag())
             row["fs_uri"] = self.pick([None, SERVER, "pfs:///", "no uri", ""])
-            row["name_pattern"] = self.pick([None, "", r".*\.log", r"(?i).*\.LOG", "log", r"a\.txt|B.*", "*.txt", "a)(b"])
+            row["name_pattern"] = self.pick(PATTERNS)
             row["sleep_time"] = self.pick([None, 0.0, 3600.0, 20000.5, -1.0, NAN, 1e300])
             row["init_delay"] = self.pick([None, None, 0.0, 0.1, 7200.0, -5.0, INF])
             row["temp_file"] = self.pick([None, None, "", "tmp/%PEID", "tmp/%X"])
@@ -180,7 +181,7 @@ class Recording:
             row["charset_name"] = self.pick([None, "utf-16le", "UTF-16BE", "ISO-8859-1", "windows-1252", "UTF-16", ""])
             row["close_on_marker"] = self.flag()
             host = self.pick(["node1.example", "%FILENUM", None])
-            row["runtime"] = self.pick([None, dict(host_name=host, process_name="1@n", element_no=5, launch_count=None)])
+            row["runtime"] = self.pick([None, dict(host_name=host, process_name="1@n", element_no=5)])
             rows.append(row)
         sound = dict(has_input=False, path_param="hot%FILENUM", tuples_per_file=None)
         rows[0] |= sound | dict(bytes_per_file=3000, time_per_file=None, close_on_marker=True)
