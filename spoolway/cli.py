@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spoolway.folders import Folder, run_together, temporary_pins
+from spoolway.folders import Folder, run_together, workspace
 from spoolway.jobs import ingest, transfers
 from spoolway.operators.copying import Name, Site
 from spoolway.plans.index import PLANS
@@ -121,7 +121,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
             print(f"{name:30}{plan.__doc__.splitlines()[0]}")
         return
     out = Folder(build_session(arguments.local_cores), arguments.output)
-    with temporary_pins(out.spark):
+    with workspace(out.spark):
         result = arguments.job(arguments, out)
     if result is not None:
         result.show()

@@ -26,7 +26,7 @@ from spoolway.storage import Store, open_store
 _SCHEMA_FILE = "_schema.json"
 _CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_pin_root: ContextVar[str | None] = ContextVar("pin_root", default=None)
+_workspace_uri: ContextVar[str | None] = ContextVar("workspace_uri", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,27 +40,31 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def intermediate_uri(spark: SparkSession, label: str) -> str:
+    """Return an unused place in the enclosing ``workspace``, or else under the shared root."""
+    return Folder(spark, _unique(_workspace_uri.get() or shared_root(spark), label)).uri
+
+
 def pinned(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a table under the shared root, where it outlives any executor.
+    """Compute ``frame`` once into a table in shared storage, where it outlives any executor.
 
     Unlike a checkpoint, a table is compressed, can be read column by column, and has a known size. Like
-    one, it stays after the run, unless it was made inside ``temporary_pins``.
+    one, it stays after the run, unless it was made inside a ``workspace``.
     """
-    spark = frame.sparkSession
-    uri = _unique(_pin_root.get() or shared_root(spark), "table")
+    uri = intermediate_uri(frame.sparkSession, "table")
     frame.write.parquet(uri)
-    return spark.read.schema(frame.schema).parquet(uri)
+    return frame.sparkSession.read.schema(frame.schema).parquet(uri)
 
 
 @contextmanager
-def temporary_pins(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that are ``pinned`` in this block when it ends; for work that saves its results."""
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """A scratch folder that also takes the block's intermediate data; for work that saves its results."""
     with Scratch(spark) as scratch:
-        token = _pin_root.set(scratch.uri)
+        token = _workspace_uri.set(scratch.uri)
         try:
-            yield
+            yield scratch
         finally:
-            _pin_root.reset(token)
+            _workspace_uri.reset(token)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -87,6 +91,11 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def files(self) -> Store:
+        """Where a job puts the files that it writes, beside its tables."""
+        return self.child("files").store
+
     def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``frame`` as the newest generation of a Parquet table, and return that table."""
         uri = self._write(name, frame.schema, frame.write.format("parquet"), partition_by)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, Scratch, run_together
+from spoolway.folders import Folder, run_together, workspace
 from spoolway.functions import records
 from spoolway.functions.paths import parent
 from spoolway.functions.records import FEED_BINARY, FEED_TEXT, PERSON, Layout
@@ -15,7 +15,7 @@ from spoolway.operators.copying import Site, copy_files
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import LINE_END, RollPolicy, pack
 from spoolway.operators.sinks import FileSink
-from spoolway.operators.writer import save_manifest, write_pieces
+from spoolway.operators.writer import write_files
 from spoolway.schemas import FEED_RECORDS, require_columns
 from spoolway.sources.binary_records import read_binary_records
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE
@@ -38,7 +38,7 @@ def _save_checked(texts: Texts, parse: Callable[[DataFrame], DataFrame], out: Fo
 
 
 def _load(files: DataFrame, source: Store, parse: Callable[[DataFrame], DataFrame], out: Folder) -> DataFrame:
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         return _save_checked(read_text(files, source, scratch), parse, out)
 
 
@@ -67,7 +67,7 @@ def csv_to_literals(files: DataFrame, source: Store, out: Folder, layout: Layout
     literals = _valid(load_csv(files, source, out, layout)).withColumn("record_text", records.format_literal(layout))
     stream = Ordered.of(literals, ["file_path"], ["line_no"]).with_columns(data=_line_bytes(F.col("record_text")))
     pieces = pack(stream).selectExpr("*", "concat(file_path, '.txt') AS path")
-    save_manifest(out, write_pieces(pieces, out.child("files").store, ["file_path"], ["line_no"]).drop("line_no"))
+    write_files(pieces, out, ["file_path"], ["line_no"])
     return literals
 
 
@@ -96,7 +96,7 @@ def quoted_lines_to_sized_files(files: DataFrame, source: Store, out: Folder, by
 
 def read_gzip_csv(files: DataFrame, source: Store, out: Folder, layout: Layout = FEED_TEXT) -> DataFrame:
     """Return the records of gzip CSV files and write them to ``csv/``. Damaged files go to ``skipped``."""
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         texts = read_gzip_text(files.select("file_path"), source, scratch)
         parsed = _valid(_save_checked(texts, lambda lines: records.parse_csv(lines, layout), out))
     out.save_csv("csv", parsed.select(*layout))
@@ -119,7 +119,7 @@ def _write_feeds(pieces: DataFrame, out: Folder, forms: Sequence[tuple[str, str,
     """Write one file per feed and form, each form being a (folder, suffix, data column)."""
     outputs = ", ".join(f"concat('/{folder}/', feed_id, '{suffix}'), {data}" for folder, suffix, data in forms)
     copies = pieces.selectExpr("feed_id", "record_id", "row_count", f"stack({len(forms)}, {outputs}) AS (path, data)")
-    return save_manifest(out, write_pieces(copies, out.child("files").store, ["path"], ["record_id"]).drop("record_id"))
+    return write_files(copies, out, ["path"], ["record_id"])
 
 
 def write_gzip_csv(feeds: DataFrame, out: Folder, level: int = 6) -> DataFrame:
@@ -127,12 +127,12 @@ def write_gzip_csv(feeds: DataFrame, out: Folder, level: int = 6) -> DataFrame:
 
     Pieces are compressed in parallel, as gzip members, before they meet in their file's task.
     """
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         pieces = _feed_pieces(feeds, out, scratch, csv=_line_bytes(records.format_csv(FEED_TEXT)))
         pieces = pieces.withColumn("gzip", records.gzip_member("csv", level))
         manifest = _write_feeds(pieces, out, [("feeds", ".csv", "csv"), ("feeds", ".csv.gz", "gzip")])
     written = manifest.where("endswith(path, '.gz')").selectExpr("feed_id", "path AS file_path")
-    texts = read_gzip_text(written, out.child("files").store, out, multiline=True)
+    texts = read_gzip_text(written, out.files, out, multiline=True)
     read_back = records.parse_multiline_csv(explode_records(texts.pieces), FEED_TEXT)
     return read_back.withColumnRenamed("line_no", "record_no")
 
@@ -141,7 +141,7 @@ def write_binary_feeds(feeds: DataFrame, out: Folder) -> DataFrame:
     """Write each feed as ``local/<feed>.csv``, ``local/<feed>.bin`` and ``remote/<feed>.bin`` below ``files/``."""
     forms = {"csv": _line_bytes(records.format_csv(FEED_TEXT)), "packed": records.format_binary(FEED_BINARY)}
     outputs = [("local", ".csv", "csv"), ("local", ".bin", "packed"), ("remote", ".bin", "packed")]
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         return _write_feeds(_feed_pieces(feeds, out, scratch, **forms), out, outputs)
 
 
@@ -150,14 +150,16 @@ def read_binary_files(
 ) -> DataFrame:
     """Return the records of binary files; also copy the files to ``files/`` and write the records to ``csv/``.
 
-    ``records/status=problem`` reports the files that could not be opened or have an unparsed rest.
+    ``problems`` reports the files that could not be opened or have an unparsed rest.
     """
-    found = read_binary_records(files.select("file_path"), source, layout, block_size)
     copies = files.selectExpr("file_path AS source_path", "file_path AS target_path")
-    parsed, _ = run_together(
-        out.spark,
-        lambda: out.save("records", found.selectExpr("*", "nvl2(problem, 'problem', 'valid') AS status"), ["status"]),
-        lambda: out.save("copy_log", copy_files(copies, Site(source), Site(out.child("files").store))),
-    )
-    out.save_csv("csv", _valid(parsed).select(*layout))
-    return _valid(parsed)
+    with workspace(out.spark) as scratch:
+        found = read_binary_records(files.select("file_path"), source, scratch, layout, block_size)
+        parsed, *_ = run_together(
+            out.spark,
+            lambda: out.save("records", found.records),
+            lambda: out.save("problems", found.failures),
+            lambda: out.save("copy_log", copy_files(copies, Site(source), Site(out.files))),
+        )
+    out.save_csv("csv", parsed.select(*layout))
+    return parsed

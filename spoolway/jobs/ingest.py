@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, Scratch, run_together
+from spoolway.folders import Folder, run_together, workspace
 from spoolway.functions.patterns import name_matches
 from spoolway.operators import switching
 from spoolway.operators.ordering import Ordered, total
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.scanning import scan
 from spoolway.operators.sinks import FileSink
-from spoolway.operators.writer import in_folder_of, save_manifest, write_pieces
+from spoolway.operators.writer import in_folder_of, write_files
 from spoolway.schemas import DIR_LISTINGS, SCAN_CONTROLS, require_columns
 from spoolway.sources.text import explode_lines, read_text
 from spoolway.storage import Store
@@ -38,7 +38,7 @@ def scan_read_write(
     require_columns(listings, DIR_LISTINGS, "poll log")
     sink = directory_sink(RollPolicy(bytes_per_file=bytes_per_file))
     found = scan(listings.where(name_matches(out.spark, "entry_name", pattern)))
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         texts = read_text(found.select("dir_path", "emit_no", "file_path"), source, scratch)
         manifest, _ = run_together(
             out.spark,
@@ -60,7 +60,7 @@ def write_text(pieces: DataFrame, out: Folder, key: str, name: str | None, file_
     path = F.col(key) if name is None else in_folder_of(key, F.lit(name))
     order = [*file_order, "lines_before"]
     content = pieces.selectExpr(key, *order, "line_count AS row_count", "binary(text) AS data").withColumn("path", path)
-    return save_manifest(out, write_pieces(content, out.child("files").store, [key], order).drop(*order))
+    return write_files(content, out, [key], order)
 
 
 def scan_and_read(listings: DataFrame, source: Store, out: Folder, *, pattern: str | None = TEXT_FILES) -> DataFrame:
@@ -93,7 +93,7 @@ def scan_and_read_switching(
     require_columns(controls, SCAN_CONTROLS, "control rows")
     require_columns(listings, DIR_LISTINGS, "poll log")
     entries = switching.file_entries(listings.where(name_matches(out.spark, "entry_name", pattern)))
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         spans, polls, _ = run_together(
             out.spark,
             lambda: scratch.save("spans", switching.control_spans(controls, catalog, home)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, Scratch, run_together
+from spoolway.folders import Folder, run_together, workspace
 from spoolway.functions.paths import child
 from spoolway.jobs.ingest import number_lines, write_text
 from spoolway.operators.deployments import requested_files
@@ -32,7 +32,7 @@ def decode_lines(files: DataFrame, source: Store, out: Folder) -> DataFrame:
 
 def transcode(files: DataFrame, source: Store, out: Folder) -> DataFrame:
     """Rewrite files from their ``charset_name`` to UTF-8 with LF below ``files/``; return the manifest."""
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         texts = read_text(files.select("file_path", "charset_name"), source, scratch, charset="charset_name")
         manifest, _ = run_together(
             out.spark,
@@ -101,7 +101,7 @@ def follow_growth(listings: DataFrame, source: Store, out: Folder) -> DataFrame:
         known = known.unionByName(saved.selectExpr("file_path", "0L AS byte_length", "position"))
     files = known.groupBy("file_path").agg(F.expr("max(byte_length) AS listed"), F.expr("max(position) AS resumed_at"))
     reached = "greatest(resumed_at, least(listed, coalesce(file_length, 0))) AS position"
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         positions = scratch.save("positions", probe_files(files, source).selectExpr("*", reached))
         growing = sizes.join(positions.where("position > resumed_at"), "file_path")
         ranges = (

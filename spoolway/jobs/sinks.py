@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, Scratch, run_together
+from spoolway.folders import Folder, run_together, workspace
 from spoolway.functions.charsets import WRITABLE, canonical_charset, encode_by_row
 from spoolway.functions.paths import configured_path, self_and_ancestors
 from spoolway.functions.templates import RUNTIME_COLUMNS, expand_template, format_time
@@ -17,7 +17,7 @@ from spoolway.operators.ordering import Ordered, count
 from spoolway.operators.rolling import pack, roll
 from spoolway.operators.sink_state import rows_after, states_at_markers
 from spoolway.operators.sinks import FileSink
-from spoolway.operators.writer import in_folder_of, save_manifest, write_named, write_pieces
+from spoolway.operators.writer import in_folder_of, save_manifest, write_files, write_named
 from spoolway.schemas import OPERATOR_CONFIGS, SINK_TUPLES, require_columns
 from spoolway.settings import PIECE_BYTES
 from spoolway.sources.blocks import read_ranges
@@ -87,7 +87,7 @@ def write_parallel(tuples: DataFrame, out: Folder, width: int = 3) -> DataFrame:
         .selectExpr("*", f"concat('file', channel_no, 'of{width}.txt') AS file_name")
         .withColumn("path", in_folder_of("sink_id", "file_name"))
     )
-    return save_manifest(out, write_pieces(pieces, out.child("files").store, ["sink_id", "channel_no"], ["seq"]))
+    return write_files(pieces, out, ["sink_id", "channel_no"], ["seq"])
 
 
 def write_encoded(tuples: DataFrame, configs: DataFrame, out: Folder) -> DataFrame:
@@ -105,7 +105,7 @@ def write_encoded(tuples: DataFrame, configs: DataFrame, out: Folder) -> DataFra
     )
     manifest, _ = run_together(
         out.spark,
-        lambda: save_manifest(out, write_pieces(pieces, out.child("files").store, ["path"], ["seq"])),
+        lambda: write_files(pieces, out, ["sink_id"], ["seq"]),
         lambda: out.save("unsupported", unsupported),
     )
     return manifest
@@ -145,7 +145,7 @@ def run_configured(configs: DataFrame, tuples: DataFrame, out: Folder) -> DataFr
     )
     rows = tuples.join(policies, "sink_id").where("close_on_marker OR NOT is_marker")
     stream = Ordered.of(rows, ["sink_id"], ["seq"], drop_repeats=True).with_columns(payload=_PAYLOAD)
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         pieces, _ = run_together(
             out.spark,
             lambda: scratch.save("pieces", roll(stream, None, keep=["ts"]).where("row_count > 0")),
@@ -158,8 +158,7 @@ def run_configured(configs: DataFrame, tuples: DataFrame, out: Folder) -> DataFr
             .withColumn("path", F.concat_ws("", F.lit("/"), "sink_id", configured_path("file_name", "/")))
         )
         content = pieces.select("sink_id", "file_num", "seq", "row_count", "data")
-        files = write_named(content, names, out.child("files").store, ["sink_id", "file_num"], ["seq"])
-        return save_manifest(out, files.withColumnRenamed("seq", "first_seq"))
+        return save_manifest(out, write_named(content, names, out.files, ["sink_id", "file_num"], ["seq"]))
 
 
 def publish_targets(configs: DataFrame, home: str) -> DataFrame:
@@ -179,7 +178,7 @@ def publish(configs: DataFrame, tuples: DataFrame, target: Site, out: Folder) ->
     wanted = publish_targets(configs, target.home)
     catalog = target.catalog_with(lambda: wanted.select(F.explode(self_and_ancestors("target_path"))))
     wanted = check_targets(wanted, catalog).join(endings, "sink_id")
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         checked = scratch.save("targets", wanted.withColumnRenamed("target_path", "path"))
         files = checked.where("NOT target_blocked").drop("target_blocked")
         manifest, _ = run_together(
@@ -200,7 +199,7 @@ def write_with_checkpoints(
     """
     if sink.gzip_level is not None:
         raise ValueError("a compressed file cannot be cut back to a checkpoint; use the streaming writer")
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         states = None if resume_from is None else scratch.save("states", _newest_states(resume_from, sink.key))
         stream = sink.stream(rows if states is None else rows_after(rows, states, sink), keep_markers=True)
         stream = stream.with_columns(marker=f"IF(is_marker, {sink.order[0]}, NULL)")
@@ -213,7 +212,7 @@ def write_with_checkpoints(
         checkpoints, _ = run_together(
             out.spark,
             lambda: scratch.save("checkpoints", named),
-            lambda: save_manifest(out, sink.write_pieces(pieces.drop("is_new"), out.child("files").store)),
+            lambda: save_manifest(out, sink.write_pieces(pieces.drop("is_new"), out.files)),
         )
         # A checkpoint may only be found once the bytes that it counts on are in their files.
         return out.save("checkpoints", checkpoints)
@@ -229,7 +228,7 @@ def _reopened(states: DataFrame, sink: FileSink, out: Folder) -> DataFrame:
     written = "open_size - open_rows" if sink.binary else "open_size"
     ranges = states.where("open_rows > 0").selectExpr("*", "0L AS start", f"{written} AS stop")
     ranges = ranges.withColumn("file_path", in_folder_of(sink.key, "file_name"))
-    return read_ranges(ranges, out.child("files").store, PIECE_BYTES.get(out.spark)).selectExpr(
+    return read_ranges(ranges, out.files, PIECE_BYTES.get(out.spark)).selectExpr(
         sink.key,
         "file_num",
         f"position - open_size + byte_offset AS {sink.order[0]}",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, Scratch
+from spoolway.folders import Folder, workspace
 from spoolway.functions.paths import parent
 from spoolway.operators.deadlines import trip_deadlines
 from spoolway.operators.inventory import merge_polls
@@ -13,7 +13,7 @@ from spoolway.operators.ordering import Ordered, total
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.scanning import poll_checkpoints, scan
 from spoolway.operators.sinks import FileSink
-from spoolway.operators.writer import in_folder_of, save_manifest, write_pieces
+from spoolway.operators.writer import Route, in_folder_of, save_manifest, write_pieces
 from spoolway.schemas import DIR_LISTINGS, require_columns
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, explode_blocks, probe_files, read_block_runs, read_ranges
 from spoolway.storage import Store
@@ -31,7 +31,7 @@ def archive_blocks(
     sink = FileSink("output%FILENUM.bin", policy, key="dir_path", order=order, data_column="block_bytes", binary=True)
     found = probe_files(files.select("file_path", "mtime_ms", parent("file_path").alias("dir_path")), source)
     ranges = found.selectExpr("dir_path", "mtime_ms", "file_path", "0L AS start", "file_length AS stop")
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         runs = scratch.save("runs", read_block_runs(ranges, source, block_size).selectExpr("*", _WEIGHT))
         in_order = Ordered.of(runs, ["dir_path"], order, weight=F.col("weight"))
         return sink.write(sink.with_payload(in_order.explode(lambda rows: explode_blocks(rows, block_size))), out)
@@ -58,11 +58,11 @@ def compact(files: DataFrame, out: Folder, *, smaller_than: int = 4096, target_b
         renew=F.expr(limit_if_first),
         keep=["through", "size", "data"],
     ).with_columns(target_no="trips - 1", byte_offset=f"{limit_if_first} - deadline")
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         members = scratch.save("members", placed.result())
         path = in_folder_of("dir_path", F.expr("concat('compacted', target_no, '.bin')"))
         pieces = members.selectExpr(*target, *order, "1L AS row_count", "data").withColumn("path", path)
-        manifest = save_manifest(out, write_pieces(pieces, out.child("files").store, target, order).drop(*order))
+        manifest = save_manifest(out, write_pieces(pieces, out.files, target, order, Route.SHUFFLE))
         index = members.selectExpr("file_path", *target, "byte_offset", "size AS file_size").join(
             manifest.selectExpr(*target, "path AS target_path", "content_md5 AS target_md5"), target
         )
@@ -90,7 +90,7 @@ def scan_with_checkpoints(listings: DataFrame, out: Folder, resume_from: DataFra
     """
     require_columns(listings, DIR_LISTINGS, "poll log")
     polls, cursors = listings.select("dir_path", "polled_at").distinct(), None
-    with Scratch(out.spark) as scratch:
+    with workspace(out.spark) as scratch:
         if resume_from is not None:
             newest = F.expr("max(struct(polled_at AS done_at, last_mtime_ms, last_name, emitted)) AS newest")
             cursors = scratch.save("cursors", resume_from.groupBy("dir_path").agg(newest)).select("*", "newest.*")

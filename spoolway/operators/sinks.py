@@ -11,13 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, Scratch
+from spoolway.folders import Folder, pinned, workspace
 from spoolway.functions.charsets import WRITABLE, encode
 from spoolway.functions.records import gzip_member
 from spoolway.functions.templates import DEFAULT_TIME_FORMAT, expand_template, require_template
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import RollPolicy, roll
-from spoolway.operators.writer import in_folder_of, save_manifest, write_named, write_pieces
+from spoolway.operators.writer import Route, in_folder_of, save_manifest, write_named, write_pieces
 from spoolway.sources.text import explode_lines
 from spoolway.storage import Store
 
@@ -139,20 +139,20 @@ class FileSink:
         named = pieces.withColumn("file_name", self.file_name()).withColumn("path", in_folder_of(self.key, "file_name"))
         if self.names_can_repeat:
             names = named.where("opens AND row_count > 0").select(*file_keys, "file_name", "path")
-            files = write_named(pieces, names, store, file_keys, self.order)
+            files = write_named(pieces.drop(*_PIECE_ONLY), names, store, file_keys, self.order)
         else:
-            files = write_pieces(named, store, file_keys, self.order, in_place=in_place)
-        firsts = {name: f"first_{name}" for name in self.order}
-        return files.drop(*_PIECE_ONLY).withColumnsRenamed({"ts": "opened_at", **firsts})
+            is_bounded = self.policy.rows_per_file or self.policy.bytes_per_file
+            route = Route.IN_PLACE if in_place else Route.SHUFFLE if is_bounded else Route.SPOOL
+            files = write_pieces(named.drop(*_PIECE_ONLY), store, file_keys, self.order, route)
+        return files.withColumnRenamed("ts", "opened_at")
 
     def write(self, stream: Ordered | DataFrame, out: Folder) -> DataFrame:
         """Write a whole stream below ``out/files``, and save and return the manifest."""
-        stream = stream if isinstance(stream, Ordered) else self.stream(stream)
-        pieces, store = self.pieces(stream), out.child("files").store
-        if not self.names_can_repeat:
-            return save_manifest(out, self.write_pieces(pieces, store, in_place=not stream.is_split))
-        with Scratch(out.spark) as scratch:
-            return save_manifest(out, self.write_pieces(scratch.save("pieces", pieces), store))
+        with workspace(out.spark):
+            stream = stream if isinstance(stream, Ordered) else self.stream(stream)
+            if self.names_can_repeat:
+                return save_manifest(out, self.write_pieces(pinned(self.pieces(stream)), out.files))
+            return save_manifest(out, self.write_pieces(self.pieces(stream), out.files, in_place=not stream.is_split))
 
     def with_payload(self, stream: Ordered) -> Ordered:
         """Add the bytes of the data column to rows that are in order already."""

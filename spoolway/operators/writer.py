@@ -7,7 +7,8 @@ one task that owns a file is what cannot be shared: streaming the pieces into it
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from enum import Enum, auto
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -17,29 +18,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spoolway.folders import Folder
+from spoolway.folders import Folder, intermediate_uri, workspace
 from spoolway.functions.paths import ColumnOrName, child
 from spoolway.operators.ordering import mark_last
-from spoolway.storage import CannotCreate, Store
+from spoolway.operators.spooling import fetched, set_aside
+from spoolway.settings import is_small
+from spoolway.storage import CannotCreate, Store, open_store
 from spoolway.tasks import spread
 
 _RESULT = "file_size bigint, content_md5 string, status string, problem string"
 _FILES_PER_BATCH = 4096
 
 
+class Route(Enum):
+    """How pieces reach the task that writes their file."""
+
+    IN_PLACE = auto()  # They come straight from packing a stream that was not cut, and need not move.
+    SHUFFLE = auto()  # The files have a size limit.
+    SPOOL = auto()  # A file may be of any size; see ``spooling``.
+
+
 def in_folder_of(key: ColumnOrName, name: ColumnOrName) -> Column:
     """The path of ``name`` in the folder of a key, which is an id or a path."""
     return child(F.regexp_replace(F.concat_ws("", key), r"\A/?", "/"), name)
 
 
 def write_pieces(
-    pieces: DataFrame, store: Store, file_keys: Sequence[str], order: Sequence[str], *, in_place: bool = False
+    pieces: DataFrame, store: Store, file_keys: Sequence[str], order: Sequence[str], route: Route = Route.SPOOL
 ) -> DataFrame:
     """Write one file per value of ``file_keys``: the ``data`` of its pieces in ``order``, at ``path``.
 
-    The files are written when the result is computed, so save it exactly once; ``save_manifest`` does.
-    It has one row per file: the columns of the first piece, ``closed_by`` of the first piece that has
-    one, the total ``row_count``, ``file_size``, ``content_md5`` and a ``status``:
+    The files are written when the result is computed, so save it exactly once, within a ``workspace``.
+    It has one row per file: the columns of the first piece, those of the order as ``first_<name>``; the
+    first ``closed_by`` of any piece; the total ``row_count``, ``file_size`` and ``content_md5``; and a
+    ``status``:
 
     'written'
         the file is there, whole, and has replaced any older one.
@@ -47,23 +59,23 @@ def write_pieces(
         ``is_final`` is false: a later file has the same path, so this one is only measured.
     'failed'
         no file can have this path; ``problem`` says why. Any other error fails the task.
-
-    ``in_place`` saves the shuffle for pieces that come straight from packing a stream that was not cut.
     """
     described = [field for field in pieces.schema if field.name != "data"]
     schema = StructType(described + StructType.fromDDL(_RESULT).fields)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, spools = to_arrow_schema(schema), None
+    if route is Route.SPOOL and not is_small(pieces):
+        spools = open_store(intermediate_uri(pieces.sparkSession, "spools"))
+        pieces = set_aside(pieces, spools)
+    if route is not Route.IN_PLACE:
+        pieces = spread(pieces, *file_keys).sortWithinPartitions(*file_keys, *order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = (piece for batch in batches for piece in batch.to_pylist())
-        files = (_write_file(store, group) for _, group in groupby(in_order, itemgetter(*file_keys)))
-        files = filter(None, files)
+        in_order = fetched((piece for batch in batches for piece in batch.to_pylist()), spools)
+        files = filter(None, (_write_file(store, group) for _, group in groupby(in_order, itemgetter(*file_keys))))
         while done := list(islice(files, _FILES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
-    if not in_place:
-        pieces = spread(pieces, *file_keys).sortWithinPartitions(*file_keys, *order)
-    return pieces.mapInArrow(run, schema)
+    return pieces.mapInArrow(run, schema).withColumnsRenamed({name: f"first_{name}" for name in order})
 
 
 def _write_file(store: Store, pieces: Iterator[dict]) -> dict | None:
@@ -74,25 +86,24 @@ def _write_file(store: Store, pieces: Iterator[dict]) -> dict | None:
     file = first | {"data": None, "row_count": 0, "file_size": 0, "status": "replaced", "problem": None}
     digest = hashlib.md5(usedforsecurity=False)
 
-    def measured() -> Iterable[bytes]:
-        for piece in chain([first], pieces):
-            digest.update(piece["data"])
-            file["row_count"] += piece["row_count"]
-            file["file_size"] += len(piece["data"])
-            file["closed_by"] = file.get("closed_by") or piece.get("closed_by")
-            yield piece["data"]
+    def measure(piece: dict) -> None:
+        digest.update(piece["data"])
+        file["row_count"] += piece["row_count"]
+        file["file_size"] += len(piece["data"])
+        file["closed_by"] = file.get("closed_by") or piece.get("closed_by")
 
-    content = measured()
+    remaining = chain([first], pieces)
     if file.get("is_final", True):
         try:
             with store.publish(file["path"]) as handle:
-                for data in content:
-                    handle.write(data)
+                for piece in remaining:
+                    measure(piece)
+                    handle.write(piece["data"])
             file["status"] = "written"
         except CannotCreate as error:
             file["status"], file["problem"] = "failed", str(error)
-    for _ in content:
-        pass
+    for unwritten in remaining:
+        measure(unwritten)
     return file | {"content_md5": digest.hexdigest()}
 
 
@@ -113,6 +124,12 @@ def write_named(
     return write_pieces(pieces.join(files, list(file_keys)), store, file_keys, order)
 
 
-def save_manifest(out: Folder, files: DataFrame, name: str = "manifest") -> DataFrame:
+def save_manifest(out: Folder, files: DataFrame) -> DataFrame:
     """Carry out the writes and record them, with a sub-table per status; ``status=written`` lists the files."""
-    return out.save(name, files, partition_by=["status"])
+    return out.save("manifest", files, partition_by=["status"])
+
+
+def write_files(pieces: DataFrame, out: Folder, file_keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Write pieces below ``out/files``, and save and return the manifest."""
+    with workspace(out.spark):
+        return save_manifest(out, write_pieces(pieces, out.files, file_keys, order))

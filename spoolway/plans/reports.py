@@ -76,7 +76,7 @@ def compacted_files_restore(spark: SparkSession, data_dir: str, output_dir: str
     """Compact the small remote files, and get each one's bytes back from the joined files by the index."""
     out = output_folder(spark, output_dir)
     index = upkeep.compact(files_of(spark, data_dir, "remote_files"), out)
-    return upkeep.read_compacted(index, out.child("files").store)
+    return upkeep.read_compacted(index, out.files)
 
 
 def generate_numbered_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def sink_roll_gzip(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_folder(spark, output_dir)
     manifest = replace(BY_BYTES, template="output%FILENUM.txt.gz", gzip_level=6).write(_tuples(spark, data_dir), out)
     file = ["sink_id", "file_num", "file_name", "row_count"]
-    unpacked = read_gzip_text(manifest.selectExpr(*file, "path AS file_path"), out.child("files").store, out).pieces
+    unpacked = read_gzip_text(manifest.selectExpr(*file, "path AS file_path"), out.files, out).pieces
     return unpacked.groupBy(file).agg(F.expr("sum(line_count) AS lines_read"))
 
 
@@ -154,7 +154,7 @@ def sink_publish(spark: SparkSession, data_dir: str, output_dir: str | None = No
     configs, out = _configs(spark, data_dir), output_folder(spark, output_dir)
     snapshot = load_table(spark, data_dir, "remote_files")
     older = named_in(snapshot, sinks.publish_targets(configs, REMOTE_HOME).select("target_path"))
-    target = Site(restore(older, out.child("files").store), catalog_of(snapshot), REMOTE_HOME)
+    target = Site(restore(older, out.files), catalog_of(snapshot), REMOTE_HOME)
     return sinks.publish(configs, _tuples(spark, data_dir), target, out).selectExpr(
         "sink_id", "path AS target_path", "file_size", "content_md5", "target_exists AS replaced", "is_final"
     )

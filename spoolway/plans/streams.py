@@ -130,7 +130,7 @@ def stream_scan_and_copy(spark: SparkSession, data_dir: str, output_dir: str | N
     """Continuously download new and modified remote files into a local folder."""
     out = output_folder(spark, output_dir)
     with restored(files_of(spark, data_dir, "remote_files")) as source:
-        flow = FetchFlow(Site(source, uri=REMOTE_URI), Site(out.child("files").store), FETCH_DIR, out)
+        flow = FetchFlow(Site(source, uri=REMOTE_URI), Site(out.files), FETCH_DIR, out)
         _replay_polls(spark, data_dir, flow.process, out)
     return flow.fetched_files()
 

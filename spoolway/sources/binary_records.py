@@ -1,87 +1,96 @@
 """Reading files of packed binary records, as ``format_binary`` writes them.
 
-A record's start is only known from the end of the one before, so one task streams through each file.
+A record's start is only known from the end of the one before, so one task skips through each file, from
+length to length. It hands out pieces of whole records, which Spark cuts up and decodes in parallel.
 """
 
 from __future__ import annotations
 
+import math
 import os
-import struct
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from spoolway.functions.records import LONG_STRING, Layout
+from spoolway.folders import Folder
+from spoolway.functions.records import LONG_STRING, NUMBER_BYTES, Layout, parse_binary
+from spoolway.settings import PIECE_BYTES
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, read_exactly
 from spoolway.storage import CannotOpen, Store
 from spoolway.tasks import expand, spread
 
-_NUMBER_FORMATS = {"int": (">i", 4), "bigint": (">q", 8), "float": (">f", 4), "double": (">d", 8)}
-_UNKNOWABLE = 1 << 63
+_PIECE = "byte_offset bigint, records_before bigint, edges array<int>, data binary, problem string"
+_RECORDS_OF_PIECE = """inline(transform(slice(edges, 2, size(edges)), (stop, n) -> struct(
+    records_before + n + 1 AS record_no,
+    byte_offset + edges[n] AS byte_offset,
+    substring(data, edges[n] + 1, stop - edges[n]) AS packed
+)))"""
+
+
+class Records(NamedTuple):
+    """The complete ``records``, and the ``failures``: files that cannot be opened or have an unparsed rest."""
+
+    records: DataFrame
+    failures: DataFrame
 
 
 def read_binary_records(
-    files: DataFrame, store: Store, layout: Layout, block_size: int = DEFAULT_BLOCK_SIZE
-) -> DataFrame:
+    files: DataFrame, store: Store, tables: Folder, layout: Layout, block_size: int = DEFAULT_BLOCK_SIZE
+) -> Records:
     """Parse each ``file_path`` into ``record_no`` from 1, ``byte_offset`` and the fields of ``layout``.
 
-    Reading stops at the first record that is incomplete or has an invalid length byte. The file then gets
-    one more row, with a ``problem`` and the offset of the rest; so does a file that cannot be opened.
+    Reading stops at the first record that is incomplete or has an invalid length byte; a failure then
+    gives the offset of the rest. Records may span blocks. The raw pieces are saved in ``tables``.
     """
     if block_size <= 0:
         raise ValueError("the block size must be positive")
-    kinds = list(layout.values())
-    no_values = [None] * len(kinds)
+    widths = [NUMBER_BYTES.get(kind) for kind in layout.values()]
+    read_bytes = max(PIECE_BYTES.get(files.sparkSession) // block_size, 1) * block_size
 
     def read(path: str) -> Iterator[tuple]:
         try:
-            handle = store.open(path)
+            with store.open(path) as handle:
+                yield from _pieces(handle, widths, read_bytes)
         except CannotOpen as error:
-            yield None, None, *no_values, error.reason
+            yield None, None, None, None, error.reason
+
+    found = expand(spread(files, "file_path"), read, ["file_path"], _PIECE)
+    found = tables.save("packed", spread(found, "file_path", "byte_offset"))
+    packed = found.where("problem IS NULL").selectExpr(*files.columns, _RECORDS_OF_PIECE)
+    failures = found.where("problem IS NOT NULL").select(*files.columns, "byte_offset", "problem")
+    return Records(parse_binary(packed, layout), failures)
+
+
+def _pieces(handle: BinaryIO, widths: Sequence[int | None], read_bytes: int) -> Iterator[tuple]:
+    length = handle.seek(0, os.SEEK_END)
+    offset = records_before = needed = 0
+    while offset < length:
+        if offset + needed > length:
+            yield offset, records_before, None, None, "unparsed_rest"
             return
-        with handle:
-            length = handle.seek(0, os.SEEK_END)
-            held, base, start, record_no = b"", 0, 0, 0
-            while base + start < length:
-                values, end = _unpack(held, start, kinds)
-                if values is not None:
-                    record_no += 1
-                    yield record_no, base + start, *values, None
-                    start = end
-                elif base + end > length:
-                    yield None, base + start, *no_values, "unparsed_rest"
-                    return
-                else:
-                    have = base + len(held)
-                    more = read_exactly(handle, have, min(max(base + end, have + block_size), length))
-                    held, base, start = held[start:] + more, base + start, 0
-
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in layout.items())
-    adds = f"record_no bigint, byte_offset bigint, {fields}, problem string"
-    return expand(spread(files, "file_path"), read, ["file_path"], adds)
-
-
-def _unpack(data: bytes, at: int, kinds: Sequence[str]) -> tuple[list | None, int]:
-    """Return a record's values and end; or None and how far ``data`` must reach for another try."""
-    values = []
-    for kind in kinds:
-        if kind == "string":
-            if at >= len(data):
-                return None, at + 1
-            width, at = data[at], at + 1
-            if width > LONG_STRING:
-                return None, _UNKNOWABLE
-            if width == LONG_STRING:
-                if at + 4 > len(data):
-                    return None, at + 4
-                width, at = int.from_bytes(data[at : at + 4], "big"), at + 4
-            if at + width > len(data):
-                return None, at + width
-            values.append(data[at : at + width].decode("utf-8", "replace"))
-        else:
-            code, width = _NUMBER_FORMATS[kind]
-            if at + width > len(data):
-                return None, at + width
-            values += struct.unpack_from(code, data, at)
-        at += width
-    return values, at
+        data = read_exactly(handle, offset, min(offset + needed + read_bytes, length))
+        edges, needed = _record_edges(data, widths)
+        if len(edges) > 1:
+            yield offset, records_before, edges, data[: edges[-1]], None
+        offset, records_before = offset + edges[-1], records_before + len(edges) - 1
+
+
+def _record_edges(data: bytes, widths: Sequence[int | None]) -> tuple[list[int], float]:
+    """Return the bounds of the complete records, and the least length that the next record can have."""
+    edges, at, size = [0], 0, len(data)
+    while True:
+        for width in widths:
+            if width:
+                at += width
+            elif at >= size:
+                at += 1
+            elif data[at] < LONG_STRING:
+                at += 1 + data[at]
+            elif data[at] == LONG_STRING:
+                at += 5 + int.from_bytes(data[at + 1 : at + 5], "big")
+            else:
+                return edges, math.inf
+        if at > size:
+            return edges, at - edges[-1]
+        edges.append(at)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, Scratch, run_together
+from spoolway.folders import Folder, run_together, workspace
 from spoolway.functions.patterns import name_matches
 from spoolway.jobs.ingest import TEXT_FILES, directory_sink
 from spoolway.jobs.transfers import fetch_plan
@@ -38,7 +38,7 @@ class IngestFlow:
 
     def process(self, polls: DataFrame, step: str) -> None:
         found = self._scanner.scan(polls.where(self._wanted), step)
-        with Scratch(self._spark) as scratch:
+        with workspace(self._spark) as scratch:
             texts = read_text(found.select("dir_path", "emit_no", "file_path"), self._source, scratch)
             run_together(
                 self._spark,
@@ -106,7 +106,7 @@ class RelayFlow:
 
     def __init__(self, source: Store, out: Folder, home: str):
         self._spark, self._source, self._home = out.spark, source, home
-        self._files = out.child("files").store
+        self._files = out.files
         self._progress = StepTables(out.child("progress"))
         self.manifests = StepTables(out.child("manifest"))
         self.skipped = StepTables(out.child("skipped"))
@@ -121,7 +121,7 @@ class RelayFlow:
         else:
             wanted = wanted.join(before, "reader_id", "left").where("last_request IS NULL OR request_id > last_request")
             wanted = wanted.drop("last_request").fillna({"files_written": 0})
-        with Scratch(self._spark) as scratch:
+        with workspace(self._spark) as scratch:
             texts = read_text(wanted, self._source, scratch)
             manifest, _ = run_together(
                 self._spark,
@@ -146,7 +146,7 @@ class RelayFlow:
             )
             .withColumn("path", in_folder_of("reader_id", F.expr("concat('output', file_num, '.txt')")))
         )
-        return write_pieces(numbered, self._files, ["reader_id", "file_num"], ["lines_before"]).drop("lines_before")
+        return write_pieces(numbered, self._files, ["reader_id", "file_num"], ["lines_before"])
 
     @staticmethod
     def _advance(before: DataFrame | None, requests: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, run_together
+from spoolway.folders import Folder, run_together, workspace
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.sink_state import closed_states, rows_after, states_after
 from spoolway.operators.sinks import FileSink
@@ -29,7 +29,7 @@ class RollingWriter:
         self._sink = sink
         self._arrange = arrange or sink.stream
         self._spark = out.spark
-        self._files = out.child("files").store
+        self._files = out.files
         self._pieces, self._states, self._open, self._manifests, self.quarantine = (
             StepTables(out.child(name)) for name in ("pieces", "state", "open", "manifest", "quarantine")
         )
@@ -74,7 +74,8 @@ class RollingWriter:
         before = self._states.latest(before=step)
         open_since = before.agg(F.min("open_since")).first()[0]
         if open_since is not None:
-            self._publish(step, self._held_pieces(before, open_since, step), "end")
+            with workspace(self._spark):
+                self._publish(step, self._held_pieces(before, open_since, step), "end")
         self._states.put(step, lambda: closed_states(before))
         return self.manifest()
 

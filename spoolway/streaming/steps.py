@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spoolway.folders import Folder, temporary_pins
+from spoolway.folders import Folder, workspace
 
 Handler = Callable[[DataFrame, str], object]
 
@@ -65,7 +65,7 @@ def start(stream: DataFrame, handle: Handler, out: Folder, interval_seconds: flo
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with temporary_pins(out.spark):
+        with workspace(out.spark):
             handle(batch, f"{batch_id:012d}")
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")

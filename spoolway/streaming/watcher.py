@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spoolway.folders import Folder, Scratch, run_together
+from spoolway.folders import Folder, run_together, workspace
 from spoolway.functions.patterns import name_matches
 from spoolway.operators.scanning import DEFAULT_SLEEP_SECONDS
 from spoolway.sources.listing import directories, poll, require_directory
@@ -70,7 +70,7 @@ class FolderWatcher:
         """List the folders once, and read what is new."""
         horizon = time.time() - self._settle_time
         settled = f"mtime_ms < {int(horizon * 1000)}"
-        with Scratch(self._out.spark) as scratch:
+        with workspace(self._out.spark) as scratch:
             listed = poll(self._folders, self._source)
             found = self._scanner.scan(scratch.save("listing", listed.where(self._wanted).where(settled)), step)
             texts = read_text(found.drop("entry_name", "byte_length"), self._source, scratch)

@@ -37,4 +37,4 @@ def files_in(store):
 
 
 def written(out):
-    return files_in(out.child("files").store)
+    return files_in(out.files)

@@ -57,13 +57,24 @@ def test_text_records_of_any_layout_read_back_equal(spark, write, read):
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 4096])
-def test_binary_records_read_back_equal_whatever_the_block_size(spark, tmp_path, block_size):
-    frame = spark.createDataFrame(ROWS, ", ".join(map(" ".join, LAYOUT.items())))
+def test_binary_records_read_back_equal_whatever_the_block_size(fine_spark, out, tmp_path, block_size):
+    frame = fine_spark.createDataFrame(ROWS * 3, ", ".join(map(" ".join, LAYOUT.items())))
     data = b"".join(row[0] for row in frame.select(records.format_binary(LAYOUT)).collect())
     store = make_store(tmp_path, {"/f": data + b"\x80\xff\xff\xff\xff"})
-    found = read_binary_records(spark.sql("SELECT '/f' AS file_path"), store, LAYOUT, block_size).collect()
-    assert_same_rows([row[3:-1] for row in found[:-1]], ROWS)
-    assert (found[-1].byte_offset, found[-1].problem) == (len(data), "unparsed_rest")
+    found = read_binary_records(fine_spark.sql("SELECT '/f' AS file_path"), store, out, LAYOUT, block_size)
+    assert_same_rows(found.records.select(*LAYOUT).collect(), ROWS * 3)
+    assert found.failures.collect() == [("/f", len(data), "unparsed_rest")]
+
+
+def test_any_bytes_decode_as_the_unicode_and_ieee_standards_say(spark):
+    generator = np.random.default_rng(2)
+    edge_bytes = np.frombuffer(b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5", "u1")
+    fields = [(generator.choice(edge_bytes, 5).tobytes(), generator.bytes(12)) for _ in range(5000)]
+    packed = spark.createDataFrame([(b"\5" + text + numbers,) for text, numbers in fields], "packed binary")
+    assert_same_rows(
+        records.parse_binary(packed, {"text": "string", "rough": "float", "fine": "double"}).collect(),
+        [(text.decode("utf-8", "replace"), *struct.unpack(">fd", numbers)) for text, numbers in fields],
+    )
 
 
 def test_feeds_are_written_in_every_form_and_bad_records_are_set_aside(spark, out):

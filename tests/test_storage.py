@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyarrow.fs import LocalFileSystem
 
-from spoolway.folders import Folder, Scratch, pinned, shared_root, temporary_pins
+from spoolway.folders import Folder, Scratch, pinned, shared_root, workspace
 from spoolway.storage import ArrowStore, CannotCreate, CannotOpen, MountedStore, open_store, resolve_location
 from tests.helpers import files_in, make_store
 
@@ -103,7 +103,7 @@ def test_a_folder_discards_only_what_it_saved_itself(spark, out):
 
 
 def test_scratch_and_pins_lie_under_the_checkpoint_folder_and_go_away(spark):
-    with Scratch(spark) as scratch, temporary_pins(spark):
+    with Scratch(spark) as scratch, workspace(spark):
         (table_file,) = pinned(spark.range(0, 3, 1, 1)).inputFiles()
         assert all(spark.conf.get("spark.checkpoint.dir") in place for place in (scratch.uri, table_file))
         with pytest.raises(ValueError, match="leads out"):
