@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from spoolway.folders import Folder, run_together, workspace
 from spoolway.jobs import ingest, transfers
-from spoolway.operators.copying import Name, Site
+from spoolway.operators.copying import Copier, Name, Site
 from spoolway.plans.index import PLANS
 from spoolway.session import build_session
 from spoolway.sources.blocks import checksums
@@ -51,8 +51,8 @@ def _copy(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     columns = "request_id bigint, source string, target string"
     requests = out.spark.read.csv(arguments.requests, columns, mode="FAILFAST")
     source, target = Site(_store(arguments, out, arguments.source)), Site(Folder(out.spark, arguments.target).store)
-    names = Name(column="source"), Name(column="target")
-    return transfers.copy_listed(requests, source, target, *names, out, overwrite=arguments.overwrite)
+    copier = Copier(source, target, Name(column="source"), Name(column="target"))
+    return transfers.copy_listed(requests, copier, out, overwrite=arguments.overwrite)
 
 
 def _sync(arguments: argparse.Namespace, out: Folder) -> DataFrame:

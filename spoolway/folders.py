@@ -20,6 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from spoolway.settings import is_small
 from spoolway.storage import Store, open_store
 
 # Written last, so it also marks a generation as complete.
@@ -56,6 +57,11 @@ def pinned(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(uri)
 
 
+def pinned_if_large(frame: DataFrame) -> DataFrame:
+    """Pin a frame that is read several times, unless it is small and so cheaper to compute again."""
+    return frame if is_small(frame) else pinned(frame)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """A scratch folder that also takes the block's intermediate data; for work that saves its results."""

@@ -197,8 +197,8 @@ def write_with_checkpoints(
     ``resume_from`` takes such states, and each key goes on from its newest. The file that was open then is
     cut back to the size that it had, and continued; so rows written after the checkpoint are not doubled.
     """
-    if sink.gzip_level is not None:
-        raise ValueError("a compressed file cannot be cut back to a checkpoint; use the streaming writer")
+    if sink.gzip_level is not None or [dict(rows.dtypes).get(name) for name in sink.order] != ["bigint"]:
+        raise ValueError("this needs plain files in the order of one bigint column; use the streaming writer")
     with workspace(out.spark) as scratch:
         states = None if resume_from is None else scratch.save("states", _newest_states(resume_from, sink.key))
         stream = sink.stream(rows if states is None else rows_after(rows, states, sink), keep_markers=True)

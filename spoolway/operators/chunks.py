@@ -55,7 +55,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight
     The sample only decides how evenly work is divided. Any cut points give the same results.
     """
     size = rows.count() if weight is None else int(rows.agg(F.sum(weight)).first()[0] or 0)
-    share = task_share(rows.sparkSession, size)
+    share = task_share(rows, size)
     if size <= 2 * share:
         return None
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spoolway.folders import pinned
-from spoolway.operators.copying import Name, Site, plan_copies
+from spoolway.operators.copying import Copier, Site
 from spoolway.operators.ordering import Ordered, previous
 
 _PASSES_BETWEEN_JUMPS = 6
@@ -37,12 +37,13 @@ _REQUEST = (
 )
 
 
-def trace_files(requests: DataFrame, local: Site, remote: Site) -> DataFrame:
+def trace_files(requests: DataFrame, uploader: Copier) -> DataFrame:
     """Return every file that exists after all requests, with the original whose content it holds.
 
-    Uploads overwrite only with ``allow_overwrite``; downloads always do.
+    Requests with ``is_upload`` go the way of ``uploader``, and overwrite only with ``allow_overwrite``. The
+    others go the reverse way and always overwrite.
     """
-    settled = _settle(_possible_requests(requests.dropDuplicates(["request_id"]), local, remote))
+    settled = _settle(_possible_requests(requests, uploader))
     last_visits = (
         settled.selectExpr("request_id", _VISITS)
         .where("leaves_file IS NOT NULL")
@@ -50,7 +51,7 @@ def trace_files(requests: DataFrame, local: Site, remote: Site) -> DataFrame:
         .agg(F.expr("max(request_id) AS request_id"), F.expr("max_by(leaves_file, request_id) AS leaves_file"))
     )
     written = last_visits.where("leaves_file").join(_origins(settled), "request_id")
-    originals = _files(local, "local").unionByName(_files(remote, "remote"))
+    originals = _files(uploader.source, "local").unionByName(_files(uploader.target, "remote"))
     untouched = originals.join(last_visits, ["store", "file_path"], "left_anti").selectExpr(
         "*", "store AS origin_store", "file_path AS origin_path", "0 AS hops"
     )
@@ -61,10 +62,9 @@ def _files(site: Site, store: str) -> DataFrame:
     return site.catalog.where("NOT is_dir").selectExpr(f"'{store}' AS store", "file_path")
 
 
-def _possible_requests(requests: DataFrame, local: Site, remote: Site) -> DataFrame:
-    local_name, remote_name = Name(column="local_file"), Name(column="remote_file")
-    uploads = plan_copies(requests.where("is_upload"), local, remote, local_name, remote_name)
-    downloads = plan_copies(requests.where("NOT is_upload"), remote, local, remote_name, local_name)
+def _possible_requests(requests: DataFrame, uploader: Copier) -> DataFrame:
+    uploads = uploader.plan(requests.where("is_upload"))
+    downloads = uploader.reversed().plan(requests.where("NOT is_upload"))
     return (
         uploads.unionByName(downloads)
         .where("source_path IS NOT NULL AND NOT target_blocked")

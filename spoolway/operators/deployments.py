@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spoolway.functions import paths
 from spoolway.functions.patterns import whole_name_regex
 from spoolway.functions.templates import is_bad_template
-from spoolway.operators.joins import salted_join
+from spoolway.operators.joins import fan_out_join
 from spoolway.operators.ordering import numbered
 
 _LIMITS_SET = "(int(bytes_per_file IS NOT NULL) + int(tuples_per_file IS NOT NULL) + int(time_per_file IS NOT NULL))"
@@ -37,14 +37,14 @@ def named_sinks(configs: DataFrame) -> DataFrame:
 def scanner_listings(scanners: DataFrame, entries: DataFrame) -> DataFrame:
     """Each scanner's files, numbered oldest first. A directory is sorted once, however many watch it."""
     files = numbered(entries.where("NOT is_dir"), ["dir_path"], ["mtime_ms", "file_path"], "list_no")
-    return salted_join(files, scanners.select("operator_id", "dir_path"), ["dir_path"], ["file_path"])
+    return fan_out_join(files, scanners.select("operator_id", "dir_path"), ["dir_path"], ["file_path"])
 
 
 def matching_files(scanners: DataFrame, entries: DataFrame) -> DataFrame:
     """Each scanner's files whose base name as a whole matches its ``name_pattern``."""
     regexes = scanners.select("operator_id", "dir_path", whole_name_regex("name_pattern").alias("regex"))
     files = entries.where("NOT is_dir").select("dir_path", "file_path")
-    candidates = salted_join(files, regexes, ["dir_path"], ["file_path"])
+    candidates = fan_out_join(files, regexes, ["dir_path"], ["file_path"])
     return candidates.where(F.rlike(paths.base_name("file_path"), "regex")).select("operator_id", "file_path")
 
 

@@ -1,39 +1,55 @@
-"""A join that spreads hot keys.
+"""Joins that spread hot keys.
 
 Adaptive execution already splits a skewed join of two plain inputs. It does not when one side comes
 straight from an aggregation on the join key, or when the skew is in the output of a many-to-many join.
-``salted_join`` is for those two cases.
+These joins are for those two cases. A hot key's ``rows`` are dealt into shares by a hash of ``spread_by``,
+and its rows on the other side go to every share. The keys must have the same types on both sides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import pinned
 from spoolway.settings import MIN_CHUNK_ROWS, is_small
+from spoolway.tasks import task_count
 
 # Bounds the broadcast list of salted keys. Lesser keys are joined too, just without salt.
 _MAX_HOT_KEYS = 10_000
+_MAX_UNIFORM_SHARES = 64
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join in which the output of a hot key is produced by many tasks.
-
-    The key's ``rows`` are dealt out by a hash of ``spread_by``, and its ``other`` rows go to every share.
-    """
+    """Inner or left join. Unless both sides are small, their keys are counted first to find the hot ones."""
     keys = list(keys)
-    if is_small(rows) and is_small(other):
+    if (is_small(rows) and is_small(other)) or (hot := _hot_keys(rows, other, keys)).isEmpty():
         return rows.join(other, keys, how)
 
+    def with_shares(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left").fillna({"_shares": 1})
+
+    return _join_shares(rows, other, keys, spread_by, how, with_shares)
+
+
+def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Inner many-to-many join. Small sides can still give a large output, so then every key is salted."""
+    if not (is_small(rows) and is_small(other)):
+        return salted_join(rows, other, keys, spread_by)
+    shares = F.lit(min(task_count(rows), _MAX_UNIFORM_SHARES))
+    return _join_shares(rows, other, list(keys), spread_by, "inner", lambda side: side.withColumn("_shares", shares))
+
+
+def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with the most output rows, and the number of shares that each should be dealt into."""
     spark = rows.sparkSession
     pairs = F.expr("double(_rows) * coalesce(_others, 1)")
-    shares = F.least(pairs / MIN_CHUNK_ROWS.get(spark), "_rows", F.lit(4 * spark.sparkContext.defaultParallelism))
-    hot = pinned(
+    shares = F.least(pairs / MIN_CHUNK_ROWS.get(spark), "_rows", F.lit(task_count(rows)))
+    return pinned(
         rows.groupBy(keys)
         .agg(F.count("*").alias("_rows"))
         .join(other.groupBy(keys).agg(F.count("*").alias("_others")), keys, "left")
@@ -42,12 +58,24 @@ def salted_join(
         .limit(_MAX_HOT_KEYS)
         .select(F.struct(*keys).alias("_key"), shares.cast("int").alias("_shares"))
     )
-    if hot.isEmpty():
-        return rows.join(other, keys, how)
 
-    def with_shares(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left").fillna({"_shares": 1})
 
-    dealt = with_shares(rows).select(*rows.columns, F.pmod(F.hash(*spread_by), "_shares").alias("_salt"))
-    copied = with_shares(other).selectExpr(*other.columns, "explode(sequence(0, _shares - 1)) AS _salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def _join_shares(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    how: str,
+    with_shares: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    # Each share is sent to a task of its own. Hashing would let shares collide, and adaptive execution
+    # would merge them again by their input size.
+    tasks = max(task_count(rows), task_count(other))
+    task = F.pmod(F.hash(*keys) + F.col("_salt"), F.lit(tasks)).cast("int").alias("_task")
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        return with_shares(side).withColumn("_salt", salt).select(*side.columns, task).repartitionById(tasks, "_task")
+
+    dealt = placed(rows, F.pmod(F.xxhash64(*spread_by), "_shares"))
+    copied = placed(other, F.expr("explode(sequence(0L, _shares - 1))"))
+    return dealt.join(copied, [*keys, "_task"], how).drop("_task")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spoolway.folders import pinned
 from spoolway.functions import paths
-from spoolway.operators.joins import salted_join
+from spoolway.operators.joins import fan_out_join
 
 
 def _fixed_file_users(configs: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def job_links(configs: DataFrame, home: str) -> DataFrame:
     users = _fixed_file_users(configs).withColumn("path", paths.configured_path("path_param", home))
     writers = users.where("op_kind = 'sink'").select("path", "job_id").distinct()
     readers = users.where("op_kind = 'source'").selectExpr("path", "job_id AS downstream_job_id").distinct()
-    links = salted_join(readers, writers, ["path"], ["downstream_job_id"])
+    links = fan_out_join(readers, writers, ["path"], ["downstream_job_id"])
     return links.where("job_id != downstream_job_id").select("job_id", "downstream_job_id").distinct()
 
 
@@ -50,7 +50,7 @@ def downstream_jobs(links: DataFrame) -> DataFrame:
     while True:
         heads = newest.where(f"hops = {reach}").selectExpr("job_id", "downstream_job_id AS via")
         tails = known.selectExpr("job_id AS via", "downstream_job_id", f"hops + {reach} AS hops")
-        longer = salted_join(heads, tails, ["via"], ["job_id"]).where("job_id != downstream_job_id").drop("via")
+        longer = fan_out_join(heads, tails, ["via"], ["job_id"]).where("job_id != downstream_job_id").drop("via")
         found = known.unionByName(longer).groupBy(pair).agg(F.expr("min(hops) AS hops")).where(f"hops > {reach}")
         progress, reach = Observation(), 2 * reach
         newest = pinned(found.observe(progress, F.expr("max(hops) AS longest")))

@@ -129,6 +129,10 @@ class Ordered:
         """The columns whose equal values must meet in one task."""
         return (CHUNK, *self.keys) if self.is_split else self.keys
 
+    def position(self) -> Column:
+        """A row's place within its key as one value: the order column, or a struct if there are several."""
+        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+
     def like(self, rows: DataFrame) -> Ordered:
         """Cut other rows with the same keys and order at the same points, without sampling again."""
         return replace(self, rows=self.cuts.assign(rows) if self.is_split else rows, is_arranged=False)
@@ -176,21 +180,18 @@ class Ordered:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
-    def _position(self) -> Column:
-        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-
     def _across_chunks(self, values: dict[str, Running]) -> DataFrame:
         """What the other chunks of its key contribute to each chunk. Only hot keys are read for this."""
         chunks = Window.partitionBy(*self.keys).orderBy(CHUNK)
         return pinned(
             self.hot_part()
             .rows.groupBy(*self.groups)
-            .agg(*(value.of_chunk(self._position()).alias(name) for name, value in values.items()))
+            .agg(*(value.of_chunk(self.position()).alias(name) for name, value in values.items()))
             .select(CHUNK, *(value.across(name, chunks).alias(name) for name, value in values.items()))
         )
 
     def _without_repeats(self) -> Ordered:
-        position = self._position()
+        position = self.position()
         is_repeat = F.equal_null(position, F.lag(position).over(self._window()))
         rows = self.rows.repartition(*self.groups).withColumn("_is_repeat", is_repeat)
         return replace(self, rows=rows.where("NOT _is_repeat").drop("_is_repeat"))

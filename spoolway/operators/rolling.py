@@ -35,7 +35,7 @@ _NO_LIMIT = 1 << 60
 _WHEN_ABSENT = {
     "is_marker": "false",
     "ts": "CAST(NULL AS timestamp_ntz)",
-    "state": f"CAST(NULL AS struct<{STATE}>)",
+    "_state": f"CAST(NULL AS struct<{STATE}>)",
 }
 
 
@@ -101,12 +101,12 @@ def roll(
     """Cut a stream into files and return their pieces.
 
     Without a ``policy``, each key follows its own, given in columns named as in ``RollPolicy.settings``.
-    If the rows have a ``state`` struct (see ``STATE``), each key goes on from there. A marker belongs
+    If the rows have a ``_state`` struct (see ``STATE``), each key goes on from there. A marker belongs
     to the latest file begun and adds nothing to it.
 
     A piece has the keys and ``file_num``; the order and ``keep`` columns of its first row, and ``opens``
     if that row begins the file; ``data``, ``row_count`` and the ``size`` that counts against a limit; and
-    from its last row ``position`` (the first order column) and ``closed_by``, which is 'limit' or 'marker'
+    from its last row its ``position`` in the order and ``closed_by``, which is 'limit' or 'marker'
     if that row is known to end the file. A change in a ``split_by`` column ends a piece.
     """
     by_name = policy is not None and policy.close_on_name_change
@@ -126,7 +126,7 @@ def roll(
         data=f"IF(is_marker, X'', concat(payload, X'{separator.hex()}'))",
         row_count="IF(is_marker, 0L, 1L)",
         size="_weight",
-        position=stream.order[0],
+        position=stream.position(),
         closed_by="CASE WHEN _ends_file THEN 'marker' WHEN _is_full AND NOT is_marker THEN 'limit' END",
     )
     firsts = ["opens", *keep, *(("raw_name", "numbered_names") if by_name else ())]
@@ -142,7 +142,7 @@ def _measure(stream: Ordered, policy: RollPolicy | None, separator_bytes: int) -
         _size="IF(is_marker, NULL, bigint(length(payload)))",
         _weight=f"IF(is_marker, 0L, length(payload) + {separator_bytes}L)",
         _ends_file="is_marker AND close_on_marker",
-        _was_open="coalesce(state.open_rows > 0, false)",
+        _was_open="coalesce(_state.open_rows > 0, false)",
         **dict.fromkeys(("_rows", "_bytes", "_size_before"), "bigint(NULL)"),
     )
     running, must_open = {}, "false"
@@ -152,15 +152,15 @@ def _measure(stream: Ordered, policy: RollPolicy | None, separator_bytes: int) -
         running |= {"_bytes": total("_weight"), "_size_before": previous("_size")}
     if policy is None or policy.close_on_marker or not policy.has_limit:
         running["_after_marker"] = previous(F.expr("IF(is_marker AND NOT _ends_file, NULL, _ends_file)"))
-        must_open = """IF(is_marker, _ends_file AND _after_marker IS NULL AND state IS NULL,
+        must_open = """IF(is_marker, _ends_file AND _after_marker IS NULL AND _state IS NULL,
                           coalesce(_after_marker, NOT _was_open))"""
     if policy is not None and policy.close_on_name_change:
         running["_name_before"] = previous(F.expr("IF(is_marker, NULL, raw_name)"))
-        must_open += " OR NOT (is_marker OR raw_name <=> coalesce(_name_before, state.raw_name))"
+        must_open += " OR NOT (is_marker OR raw_name <=> coalesce(_name_before, _state.raw_name))"
     return (stream.running(**running) if running else stream).with_columns(
-        _rows="_rows + coalesce(state.open_rows, 0)",
-        _bytes="_bytes + coalesce(state.open_size, 0)",
-        _latest_file="coalesce(state.file_num, 0) - IF(_was_open, 0, 1)",
+        _rows="_rows + coalesce(_state.open_rows, 0)",
+        _bytes="_bytes + coalesce(_state.open_size, 0)",
+        _latest_file="coalesce(_state.file_num, 0) - IF(_was_open, 0, 1)",
         _must_open=must_open,
     )
 
@@ -169,13 +169,13 @@ def _number_by_counting(stream: Ordered, by_name: bool) -> Ordered:
     uses_number = F.expr("_must_open AND NOT is_marker AND contains(raw_name, '%')")
     stream = stream.running(_opened=count(F.col("_must_open")), **({"_names": count(uses_number)} if by_name else {}))
     if by_name:
-        stream = stream.with_columns(numbered_names="_names + coalesce(state.numbered_names, 0)")
+        stream = stream.with_columns(numbered_names="_names + coalesce(_state.numbered_names, 0)")
     return stream.with_columns(file_num="_latest_file + _opened", opens="_must_open", _is_full="false")
 
 
 def _number_by_division(stream: Ordered) -> Ordered:
     return stream.with_columns(
-        file_num="coalesce(state.file_num, 0) + IF(_rows = 0, -1, (_rows - 1) DIV rows_per_file)",
+        file_num="coalesce(_state.file_num, 0) + IF(_rows = 0, -1, (_rows - 1) DIV rows_per_file)",
         opens="NOT is_marker AND (_rows - 1) % rows_per_file = 0",
         _is_full="_rows % rows_per_file = 0",
     )
@@ -195,7 +195,7 @@ def _number_greedily(stream: Ordered, keep: Sequence[str]) -> Ordered:
             F.greatest(seconds_as_micros("seconds_per_file"), F.lit(1)),
             f"IF(rows_per_file > 0, least(rows_per_file, {_NO_LIMIT}), {_NO_LIMIT})",
         ),
-        _open_file_start=per_limit("0L", epoch_micros("state.opened_at"), "0L"),
+        _open_file_start=per_limit("0L", epoch_micros("_state.opened_at"), "0L"),
         _lookahead="least(coalesce(_size_before, 0), bytes_per_file)",
         _next_reach="CASE WHEN bytes_per_file > 0 THEN _bytes + _size WHEN rows_per_file > 0 THEN _rows END",
     )

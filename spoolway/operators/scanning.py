@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spoolway.folders import pinned_if_large
 from spoolway.functions.paths import child
 from spoolway.functions.times import epoch_micros, seconds_as_micros
 from spoolway.operators.deadlines import trip_deadlines
-from spoolway.operators.joins import salted_join
+from spoolway.operators.joins import fan_out_join, salted_join
 from spoolway.operators.ordering import Ordered, count, following, highest_before
 
 DEFAULT_SLEEP_SECONDS = 5.0
@@ -97,7 +98,7 @@ def with_replay_counts(checkpoints: DataFrame) -> DataFrame:
 
 def missed_versions(listings: DataFrame) -> DataFrame:
     """The file versions that a time-only scan skips, and whether the pair cursor would emit them."""
-    assessed = (
+    assessed = pinned_if_large(
         _in_poll_order(file_versions(listings))
         .running(_pair=highest_before(F.expr(_PAIR)), _time=highest_before(F.expr(_TIME_MARK)))
         .rows.selectExpr(
@@ -150,9 +151,8 @@ def paced_polls(scanners: DataFrame, listings: DataFrame) -> DataFrame:
 
     A scanner starts at the directory's first poll. One with a negative or non-finite setting makes none.
     """
-    polls = listings.groupBy("dir_path", "polled_at").agg(
-        F.expr("count(DISTINCT IF(is_dir, NULL, entry_name)) AS file_count")
-    )
+    file_count = F.expr("count(DISTINCT IF(is_dir, NULL, entry_name)) AS file_count")
+    polls = pinned_if_large(listings.groupBy("dir_path", "polled_at").agg(file_count))
     starts = polls.groupBy("dir_path").agg(F.expr("min(polled_at) AS started_at"))
     paces = (
         scanners.select("operator_id", "dir_path", "init_delay", "sleep_time")
@@ -165,7 +165,7 @@ def paced_polls(scanners: DataFrame, listings: DataFrame) -> DataFrame:
         .where("least(init_delay, sleep_time) >= 0 AND greatest(init_delay, sleep_time) < double('inf')")
     )
     paces = salted_join(paces, starts, ["dir_path"], ["operator_id"])
-    candidates = salted_join(paces, polls, ["dir_path"], ["operator_id"])
+    candidates = fan_out_join(paces, polls, ["dir_path"], ["operator_id"])
     scans = trip_deadlines(
         Ordered.of(candidates, ["operator_id"], ["polled_at"], pin=True),
         reach=epoch_micros("polled_at"),

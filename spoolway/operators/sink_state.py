@@ -21,9 +21,14 @@ _STATE_OF_FILE = (
 
 
 def rows_after(rows: DataFrame, states: DataFrame, sink: FileSink) -> DataFrame:
-    """Drop the rows that each key's state has already seen, and attach the ``state`` to the others."""
-    known = states.select(sink.key, "position", F.struct(*_STATE_FIELDS).alias("state"))
-    return rows.join(known, sink.key, "left").where(f"position IS NULL OR {sink.order[0]} > position").drop("position")
+    """Drop the rows that each key's state has already seen, and attach that ``_state`` to the others.
+
+    Rows that will still be exploded lack the last order column, and are compared by the others.
+    """
+    known = states.select(sink.key, F.col("position").alias("_seen"), F.struct(*_STATE_FIELDS).alias("_state"))
+    order = [name for name in sink.order if name in rows.columns]
+    seen = ", ".join(f"_seen.{name}" for name in order) if len(sink.order) > 1 else "_seen"
+    return rows.join(known, sink.key, "left").where(f"_seen IS NULL OR ({', '.join(order)}) > ({seen})").drop("_seen")
 
 
 def _measured(pieces: DataFrame, sink: FileSink) -> DataFrame:

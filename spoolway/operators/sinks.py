@@ -22,6 +22,12 @@ from spoolway.sources.text import explode_lines
 from spoolway.storage import Store
 
 _PIECE_ONLY = ("opens", "size", "position", "numbered_names", "lines_before")
+# Columns of pieces and manifests, which a key or order column therefore cannot be called.
+_RESERVED = {
+    *_PIECE_ONLY,
+    *("payload", "data", "raw_name", "tripped", "trips", "deadline", "step", "row_count", "closed_by", "is_final"),
+    *("file_num", "file_name", "path", "file_size", "content_md5", "status", "problem"),
+}
 
 
 class Runtime(NamedTuple):
@@ -88,12 +94,13 @@ class FileSink:
         needed = {self.data_column: "binary" if self.binary else "string"}
         if self.name_column:
             needed[self.name_column] = "string"
-        if self.policy.close_on_marker:
+        if "is_marker" in found or self.policy.close_on_marker:
             needed["is_marker"] = "boolean"
-        if self.policy.seconds_per_file or "%TIME" in (self.template or "%TIME"):
+        if "ts" in found or self.policy.seconds_per_file or "%TIME" in (self.template or "%TIME"):
             needed["ts"] = "timestamp_ntz"
         wrong = [f"{name} must be {kind}" for name, kind in needed.items() if found.get(name) != kind]
         wrong += [f"{name} is missing" for name in (self.key, *self.order) if name not in found]
+        wrong += [f"{name} is a reserved name" for name in (self.key, *self.order) if name in _RESERVED]
         if wrong:
             raise ValueError(f"rows for the sink: {'; '.join(wrong)}")
 

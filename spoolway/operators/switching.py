@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.functions.paths import child, directory
-from spoolway.operators.joins import salted_join
+from spoolway.operators.joins import fan_out_join
 from spoolway.operators.ordering import Ordered, count, following, highest_before, numbered, previous
 
 
@@ -85,7 +85,7 @@ def span_polls(spans: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def _entries_beyond(seen: DataFrame, entries: DataFrame, condition: str) -> DataFrame:
-    return salted_join(entries, seen, ["dir_path", "polled_at"], ["entry_name"]).where(condition)
+    return fan_out_join(entries, seen, ["dir_path", "polled_at"], ["entry_name"]).where(condition)
 
 
 def scan_spans_afresh(spans: DataFrame, polls: DataFrame, entries: DataFrame) -> DataFrame:

@@ -29,15 +29,27 @@ SPLIT_BYTES = Setting("spark.spoolway.splitBytes", 32 << 20)
 # A task that walks a tree hands the folders it has not reached to other tasks after this many entries.
 WALK_ENTRIES = Setting("spark.spoolway.walkEntries", 10_000)
 
+_SHARE_BYTES = 512 << 20
+_UNKNOWN_BYTES = (1 << 63) - 1
 
-def is_small(frame: DataFrame) -> bool:
-    """Tell, without running a job, whether every table that ``frame`` reads is known to be small."""
-    limit = SMALL_INPUT_BYTES.get(frame.sparkSession)
+
+def stored_bytes(frame: DataFrame) -> int | None:
+    """Return the size of the largest table that ``frame`` reads, without running a job; None if unknown."""
     tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(tables.apply(index).stats().sizeInBytes()) < limit for index in range(tables.size()))
+    largest = max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+    return largest if largest < _UNKNOWN_BYTES else None
 
 
-def task_share(spark: SparkSession, total_rows: int) -> int:
-    """Return how many of ``total_rows`` one key may put on one task before the key counts as hot."""
-    even_share = total_rows // (4 * spark.sparkContext.defaultParallelism)
-    return max(MIN_CHUNK_ROWS.get(spark), min(even_share, MAX_CHUNK_ROWS.get(spark)))
+def is_small(frame: DataFrame) -> bool:
+    """Tell whether every table that ``frame`` reads is known to be small."""
+    size = stored_bytes(frame)
+    return size is not None and size < SMALL_INPUT_BYTES.get(frame.sparkSession)
+
+
+def task_share(frame: DataFrame, total_rows: int) -> int:
+    """Return how many of a frame's rows one task should take: an even part, but fewer if they are wide."""
+    spark = frame.sparkSession
+    even_part = total_rows // (4 * spark.sparkContext.defaultParallelism)
+    share = max(MIN_CHUNK_ROWS.get(spark), min(even_part, MAX_CHUNK_ROWS.get(spark)))
+    fitting = total_rows * _SHARE_BYTES // (stored_bytes(frame) or 1)
+    return min(share, max(fitting, 1))

@@ -13,7 +13,7 @@ from spoolway.folders import Folder, run_together, workspace
 from spoolway.functions.patterns import name_matches
 from spoolway.jobs.ingest import TEXT_FILES, directory_sink
 from spoolway.jobs.transfers import fetch_plan
-from spoolway.operators.copying import Name, Site, copy_files, mark_final, plan_copies, protect_targets
+from spoolway.operators.copying import Copier, Site, copy_files, mark_final, protect_targets
 from spoolway.operators.deployments import requested_files
 from spoolway.operators.ordering import Ordered, count
 from spoolway.operators.rolling import RollPolicy
@@ -74,23 +74,23 @@ class CopyFlow:
     mistake its own files for conflicts.
     """
 
-    def __init__(self, source: Site, target: Site, source_name: Name, target_name: Name, out: Folder):
-        self._sites, self._names = (source, target), (source_name, target_name)
+    def __init__(self, copier: Copier, out: Folder):
+        self._copier = copier
         self._plans = StepTables(out.child("plan"))
         self.log = StepTables(out.child("copy_log"))
 
     def process(self, requests: DataFrame, step: str) -> None:
-        plan = self._plans.put(step, lambda: self._plan(requests.distinct(), self.log.read(before=step)))
-        self.log.put(step, lambda: copy_files(plan, *self._sites))
+        plan = self._plans.put(step, lambda: self._plan(requests, self.log.read(before=step)))
+        self.log.put(step, lambda: copy_files(plan, self._copier.source, self._copier.target))
         self._plans.discard_before(step)
 
     def _plan(self, requests: DataFrame, log: DataFrame | None) -> DataFrame:
         if log is None:
-            plan = plan_copies(requests, *self._sites, *self._names)
+            plan = self._copier.plan(requests)
         else:
             made = log.where("status = 'created'").selectExpr("target_path", "true AS _was_made")
             plan = (
-                plan_copies(requests.join(log, "request_id", "left_anti"), *self._sites, *self._names)
+                self._copier.plan(requests.join(log, "request_id", "left_anti"))
                 .join(made, "target_path", "left")
                 .withColumn("target_exists", F.expr("target_exists OR _was_made IS TRUE"))
                 .drop("_was_made")

@@ -15,7 +15,7 @@ from spoolway.streaming.steps import StepTables, step_after
 
 
 class RollingWriter:
-    """Writes batches that ascend in the sink's first order column, exactly once.
+    """Writes batches that ascend in the sink's order, exactly once.
 
     Not every store can append, so the content of an open file waits as pieces in ``out/open``, each written
     once. When the file closes it is assembled below ``out/files`` and gets its row in ``out/manifest``. A
@@ -46,7 +46,7 @@ class RollingWriter:
         pieces, _ = run_together(
             self._spark,
             lambda: self._pieces.put(step, lambda: sink.pieces(self._arrange(rows))),
-            lambda: sink.name_column and self.quarantine.put(step, lambda: sink.unnamed(rows.drop("state"))),
+            lambda: sink.name_column and self.quarantine.put(step, lambda: sink.unnamed(rows.drop("_state"))),
         )
         states, closed_since, open_since = self._advance(step, states_after(pieces, before, sink, step, expired))
 

@@ -15,16 +15,19 @@ _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 256
 
 
-def spread(files: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal rows that each stand for file work over the whole cluster, evenly or ``by`` some columns.
+def task_count(rows: DataFrame) -> int:
+    """How many tasks it takes to keep the cluster busy with the work behind ``rows``."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_small(rows) else max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal rows that each stand for much work, such as a file, over the cluster: evenly or ``by`` some columns.
 
     Such rows are tiny compared with the work behind them, so Spark would otherwise put them in few tasks.
     """
-    spark = files.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not is_small(files):
-        tasks = max(2 * tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, *by)
+    return rows.repartition(task_count(rows), *by)
 
 
 def expand(

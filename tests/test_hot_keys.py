@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spoolway.operators.chunks import CHUNK
 from spoolway.operators.deadlines import trip_deadlines
-from spoolway.operators.joins import salted_join
+from spoolway.operators.joins import fan_out_join, salted_join
 from spoolway.operators.ordering import Ordered, count, following, highest_before, previous, total
 from spoolway.settings import MAX_CHUNK_ROWS
 from tests.conftest import FINE_GRAIN
@@ -97,3 +97,9 @@ def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(fine_spark,
     assert_same_rows(joined.collect(), rows.join(other, "key", how).collect())
     placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in placed if row.key == "hot"}) > 1
+
+
+def test_the_large_output_of_two_small_tables_is_spread_too(spark):
+    rows, other = spark.range(300).selectExpr("0 AS key", "id"), spark.range(300).selectExpr("0 AS key", "id AS tag")
+    per_task = fan_out_join(rows, other, ["key"], ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and sum(size for _, size in per_task) == 90_000

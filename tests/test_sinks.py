@@ -116,6 +116,14 @@ def test_wrong_columns_are_rejected_before_anything_is_written(spark, out):
     assert not out.store.exists("/")
 
 
+def test_other_columns_do_not_disturb_a_sink_whatever_they_are_called(spark, out):
+    rows = spark.sql("SELECT 'k' AS customer, 1 AS id, 'text' AS data, 'Ohio' AS state, 'XL' AS size, 'x' AS position")
+    FileSink("a", key="customer", order=("id",), data_column="data").write(rows, out)
+    assert written(out) == {"/k/a": b"text\n"}
+    with pytest.raises(ValueError, match="size is a reserved name"):
+        FileSink("a", key="size", order=("id",), data_column="data").write(rows, out)
+
+
 def test_files_are_whole_although_every_writing_task_dies_once(spark, tmp_path):
     class DyingStore(MountedStore):
         def rename(self, source, target):

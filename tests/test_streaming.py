@@ -61,6 +61,15 @@ def test_open_files_continue_through_crashes_late_repeats_and_empty_batches(spar
     assert written(out)["/1/3"] == b"e\n"
 
 
+def test_a_batch_may_end_between_rows_that_share_the_first_order_column(spark, out):
+    writer = RollingWriter(FileSink("all", key="state", order=("day", "id")), out)
+    rows = spark.range(4).selectExpr("'Ohio' AS state", "1 AS day", "id", "string(id) AS line_text")
+    writer.write(rows.where("id < 2"), "0")
+    writer.write(rows, "1")
+    writer.finish()
+    assert written(out) == {"/Ohio/all": b"0\n1\n2\n3\n"}
+
+
 def test_a_finished_writer_goes_on_with_new_files_and_keeps_no_old_state(spark, out):
     writer = RollingWriter(FileSink(name_column="raw_name"), out)
     for step in range(2):
