@@ -13,7 +13,8 @@ from spoolway.functions.paths import parent
 from spoolway.functions.records import FEED_BINARY, FEED_TEXT, PERSON, Layout
 from spoolway.operators.copying import Site, copy_files
 from spoolway.operators.ordering import Ordered
-from spoolway.operators.rolling import LINE_END, RollPolicy, pack
+from spoolway.operators.packing import pack
+from spoolway.operators.rolling import LINE_END, RollPolicy
 from spoolway.operators.sinks import FileSink
 from spoolway.operators.writer import write_files
 from spoolway.schemas import FEED_RECORDS, require_columns

@@ -14,7 +14,8 @@ from spoolway.functions.templates import RUNTIME_COLUMNS, expand_template, forma
 from spoolway.operators.copying import Site, check_targets
 from spoolway.operators.deployments import broken_sink_rules, named_sinks
 from spoolway.operators.ordering import Ordered, count
-from spoolway.operators.rolling import pack, roll
+from spoolway.operators.packing import pack
+from spoolway.operators.rolling import roll
 from spoolway.operators.sink_state import rows_after, states_at_markers
 from spoolway.operators.sinks import FileSink
 from spoolway.operators.writer import in_folder_of, save_manifest, write_files, write_named
@@ -148,7 +149,7 @@ def run_configured(configs: DataFrame, tuples: DataFrame, out: Folder) -> DataFr
     with workspace(out.spark) as scratch:
         pieces, _ = run_together(
             out.spark,
-            lambda: scratch.save("pieces", roll(stream, None, keep=["ts"]).where("row_count > 0")),
+            lambda: scratch.save("pieces", roll(stream, None).where("row_count > 0")),
             lambda: out.save("rejected", rejected),
         )
         names = (

@@ -15,11 +15,11 @@ from spoolway.operators.scanning import poll_checkpoints, scan
 from spoolway.operators.sinks import FileSink
 from spoolway.operators.writer import Route, in_folder_of, save_manifest, write_pieces
 from spoolway.schemas import DIR_LISTINGS, require_columns
-from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, explode_blocks, probe_files, read_block_runs, read_ranges
+from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, probe_files, read_blocks, read_ranges
 from spoolway.storage import Store
 
-# For dividing work, 128 bytes of raw content weigh as much as one ordinary row.
-_WEIGHT = "1 + length(data) DIV 128 AS weight"
+# For dividing work, this many bytes of raw content weigh as much as one ordinary row.
+_BYTES_PER_ROW = 256
 
 
 def archive_blocks(
@@ -32,9 +32,9 @@ def archive_blocks(
     found = probe_files(files.select("file_path", "mtime_ms", parent("file_path").alias("dir_path")), source)
     ranges = found.selectExpr("dir_path", "mtime_ms", "file_path", "0L AS start", "file_length AS stop")
     with workspace(out.spark) as scratch:
-        runs = scratch.save("runs", read_block_runs(ranges, source, block_size).selectExpr("*", _WEIGHT))
-        in_order = Ordered.of(runs, ["dir_path"], order, weight=F.col("weight"))
-        return sink.write(sink.with_payload(in_order.explode(lambda rows: explode_blocks(rows, block_size))), out)
+        blocks = scratch.save("blocks", read_blocks(ranges, source, block_size))
+        in_order = Ordered.of(blocks, ["dir_path"], order, weight=F.lit(1 + block_size // _BYTES_PER_ROW))
+        return sink.write(sink.with_payload(in_order), out)
 
 
 def compact(files: DataFrame, out: Folder, *, smaller_than: int = 4096, target_bytes: int = 16384) -> DataFrame:
@@ -48,7 +48,7 @@ def compact(files: DataFrame, out: Folder, *, smaller_than: int = 4096, target_b
     small = (
         files.where(f"length(file_bytes) < {smaller_than}")
         .select("file_path", "mtime_ms", F.expr("file_bytes AS data"), parent("file_path").alias("dir_path"))
-        .selectExpr("*", "bigint(length(data)) AS size", _WEIGHT)
+        .selectExpr("*", "bigint(length(data)) AS size", f"1 + length(data) DIV {_BYTES_PER_ROW} AS weight")
     )
     order, target = ["mtime_ms", "file_path"], ["dir_path", "target_no"]
     limit_if_first = f"through - size + {target_bytes + 1}"
@@ -57,9 +57,10 @@ def compact(files: DataFrame, out: Folder, *, smaller_than: int = 4096, target_b
         reach=F.col("through"),
         renew=F.expr(limit_if_first),
         keep=["through", "size", "data"],
-    ).with_columns(target_no="trips - 1", byte_offset=f"{limit_if_first} - deadline")
+    ).result()
+    placed = placed.selectExpr("*", "trips - 1 AS target_no", f"{limit_if_first} - deadline AS byte_offset")
     with workspace(out.spark) as scratch:
-        members = scratch.save("members", placed.result())
+        members = scratch.save("members", placed)
         path = in_folder_of("dir_path", F.expr("concat('compacted', target_no, '.bin')"))
         pieces = members.selectExpr(*target, *order, "1L AS row_count", "data").withColumn("path", path)
         manifest = save_manifest(out, write_pieces(pieces, out.files, target, order, Route.SHUFFLE))

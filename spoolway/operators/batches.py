@@ -1,17 +1,48 @@
-"""Finding group boundaries in the sorted Arrow batches of a partition."""
+"""Working on the sorted Arrow batches of a partition."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+Batches = Iterator[pa.RecordBatch]
 
-def with_group_starts(
-    batches: Iterator[pa.RecordBatch], columns: Sequence[str]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+
+@dataclass(frozen=True)
+class ArrowPass:
+    """Functions that follow each other within one ``mapInArrow``, so that rows are converted only once."""
+
+    source: DataFrame
+    schema: StructType
+    functions: tuple[Callable[[Batches], Batches], ...] = ()
+
+    @classmethod
+    def over(cls, source: DataFrame) -> ArrowPass:
+        return cls(source, source.schema)
+
+    def then(self, function: Callable[[Batches], Batches], keeps: Sequence[str], adds: str = "") -> ArrowPass:
+        """Append a function whose batches have the ``keeps`` columns and then those of the schema ``adds``."""
+        fields = [self.schema[name] for name in keeps] + (StructType.fromDDL(adds).fields if adds else [])
+        return ArrowPass(self.source, StructType(fields), (*self.functions, function))
+
+    def result(self) -> DataFrame:
+        functions = self.functions
+
+        def run(batches: Batches) -> Batches:
+            for function in functions:
+                batches = function(batches)
+            return batches
+
+        return self.source.mapInArrow(run, self.schema)
+
+
+def with_group_starts(batches: Batches, columns: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Pair each batch with flags for the rows whose ``columns`` differ from the row before, in any batch."""
     last_seen = None
     for batch in batches:

@@ -14,24 +14,27 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spoolway.folders import Scratch, pinned
-from spoolway.operators.batches import with_group_starts
-from spoolway.operators.ordering import CHUNK, Ordered, join_per_chunk
+from spoolway.operators.batches import ArrowPass, Batches, with_group_starts
+from spoolway.operators.chunks import CHUNK
+from spoolway.operators.ordering import Ordered, join_per_chunk
 from spoolway.storage import Store
 
 # The reach of a row that trips only when forced, and a deadline that every other row meets.
 NEVER = -(1 << 62)
 AT_ONCE = NEVER + 1
 
+# Given part of a stream and some column names, returns a pass over those rows in order.
+RowSupply = Callable[[Ordered, Sequence[str]], ArrowPass]
+
 _INPUTS = ("_reach", "_renew", "_forced")
 _OUTPUTS = "tripped boolean, trips bigint, deadline bigint"
 _OUTCOME = np.dtype([("reach", "<i8"), ("trips", "<i8"), ("deadline", "<i8")])
@@ -45,36 +48,42 @@ def trip_deadlines(
     keep: Sequence[str],
     first_deadline: Column | None = None,
     forced: Column | None = None,
-) -> Ordered:
+) -> ArrowPass:
     """Add ``tripped``, the running count ``trips`` and the ``deadline`` in force after each row.
 
     A key's first row trips unless ``first_deadline`` says otherwise, and ``forced`` rows always do. The
     ``renew`` value of a row that trips must exceed the reach of all rows since the last forced one. Only
-    the key, order and ``keep`` columns are passed on.
+    the stream's groups and order and the ``keep`` columns are passed on.
     """
     stream = stream.with_columns(
-        _reach=reach.cast("bigint"),
-        _renew=renew.cast("bigint"),
-        _forced=F.lit(False) if forced is None else forced,
-        _deadline=F.lit(AT_ONCE) if first_deadline is None else F.coalesce(first_deadline, F.lit(AT_ONCE)),
-        _trips=F.lit(0),
+        _reach=reach.cast("bigint"), _renew=renew.cast("bigint"), _forced="false" if forced is None else forced
     )
-    groups = stream.groups
-    kept = list(dict.fromkeys([*groups, *stream.order, *keep]))
+
+    def rows_of(part: Ordered, columns: Sequence[str]) -> ArrowPass:
+        return ArrowPass.over(part.arranged(*columns, *_INPUTS))
+
+    return follow_deadlines(stream, rows_of, keep, first_deadline)
+
+
+def follow_deadlines(
+    stream: Ordered, rows_of: RowSupply, keep: Sequence[str], first_deadline: Column | None
+) -> ArrowPass:
+    """Like ``trip_deadlines``, where ``rows_of`` delivers rows that have _reach, _renew and _forced."""
+    first = F.lit(AT_ONCE) if first_deadline is None else F.coalesce(first_deadline, F.lit(AT_ONCE))
+    stream = stream.with_columns(_deadline=first, _trips="0L")
     if stream.is_split:
-        entered = join_per_chunk(stream.rows, _chunk_entries(stream.hot_part()))
-        stream = replace(stream, rows=entered, is_arranged=False).with_columns(
+        entered = join_per_chunk(stream.rows, _chunk_entries(stream.hot_part(), rows_of))
+        stream = replace(stream, rows=entered).with_columns(
             _deadline="coalesce(entry_deadline, _deadline)", _trips="coalesce(entry_trips, _trips)"
         )
-    rows = stream.arranged(*kept, *_INPUTS, "_deadline", "_trips")
-    schema = StructType([rows.schema[name] for name in kept] + StructType.fromDDL(_OUTPUTS).fields)
+    groups = stream.groups
+    kept = list(dict.fromkeys([*groups, *stream.order, *keep]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark_trips(batches: Batches) -> Batches:
         deadline = trips = 0
         for batch, starts in with_group_starts(batches, groups):
             reach, renew, forced = _inputs(batch)
-            entry_deadlines = batch["_deadline"].to_numpy().astype(np.int64)
-            entry_trips = batch["_trips"].to_numpy().astype(np.int64)
+            entry_deadlines, entry_trips = (batch[name].to_numpy().copy() for name in ("_deadline", "_trips"))
             if not starts[0]:
                 starts[0], entry_deadlines[0], entry_trips[0] = True, deadline, trips
             tripped = _find_trips(reach, renew, starts | forced, np.where(forced, NEVER, entry_deadlines))
@@ -82,9 +91,10 @@ def trip_deadlines(
             counts = counted + (entry_trips - counted + tripped)[_latest(starts)]
             deadlines = np.where(tripped, renew, entry_deadlines)[_latest(starts | tripped)]
             deadline, trips = deadlines[-1], counts[-1]
-            yield pa.record_batch([*batch.select(kept).columns, tripped, counts, deadlines], names=schema.names)
+            marks = {"tripped": tripped, "trips": counts, "deadline": deadlines}
+            yield pa.record_batch({name: batch[name] for name in kept} | marks)
 
-    return replace(stream, rows=rows.mapInArrow(run, schema), is_arranged=True)
+    return rows_of(stream, [*kept, "_deadline", "_trips"]).then(mark_trips, kept, _OUTPUTS)
 
 
 def _inputs(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
@@ -164,19 +174,18 @@ def _pass_through(summary: dict, store: Store, deadline: int, trips: int) -> tup
     return deadline, trips
 
 
-def _chunk_entries(hot: Ordered) -> DataFrame:
+def _chunk_entries(hot: Ordered, rows_of: RowSupply) -> DataFrame:
     """Return the deadline and trip count with which each chunk of the hot keys begins."""
     keys, labels = hot.keys, [*hot.groups, "_deadline"]
-    rows = hot.arranged(*labels, *_INPUTS)
-    with Scratch(rows.sparkSession) as scratch:
+    with Scratch(hot.rows.sparkSession) as scratch:
         store = scratch.store
 
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summarise(batches: Batches) -> Batches:
             for chunk in _chunks(batches):
                 label = {name: chunk[name][:1].combine_chunks() for name in labels}
                 yield pa.record_batch(label | _summarise(chunk, store))
 
-        def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chain(batches: Batches) -> Batches:
             state = None
             for batch, starts in with_group_starts(batches, keys):
                 entries = []
@@ -187,16 +196,17 @@ def _chunk_entries(hot: Ordered) -> DataFrame:
                 deadlines, trips = zip(*entries)
                 yield pa.record_batch({CHUNK: batch[CHUNK], "entry_deadline": deadlines, "entry_trips": trips})
 
-        summary_schema = StructType([rows.schema[name] for name in labels] + StructType.fromDDL(_SUMMARY).fields)
         return pinned(
-            rows.mapInArrow(summarise, summary_schema)
+            rows_of(hot, labels)
+            .then(summarise, labels, _SUMMARY)
+            .result()
             .repartition(*keys)
             .sortWithinPartitions(*hot.groups)
             .mapInArrow(chain, f"{CHUNK} int, entry_deadline bigint, entry_trips bigint")
         )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _chunks(batches: Batches) -> Iterator[pa.Table]:
     """Regroup a partition's batches into one table per chunk, which the cut points keep bounded."""
     held: list[pa.RecordBatch] = []
     for batch, starts in with_group_starts(batches, [CHUNK]):

@@ -19,7 +19,6 @@ from spoolway.folders import pinned
 from spoolway.functions.paths import ColumnOrName
 from spoolway.operators.chunks import CHUNK, Cuts, find_cuts
 from spoolway.settings import is_small
-from spoolway.tasks import spread
 
 
 class Running(NamedTuple):
@@ -91,7 +90,6 @@ class Ordered:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None = None
-    is_arranged: bool = False
 
     @classmethod
     def of(
@@ -135,7 +133,7 @@ class Ordered:
 
     def like(self, rows: DataFrame) -> Ordered:
         """Cut other rows with the same keys and order at the same points, without sampling again."""
-        return replace(self, rows=self.cuts.assign(rows) if self.is_split else rows, is_arranged=False)
+        return replace(self, rows=self.cuts.assign(rows) if self.is_split else rows)
 
     def where(self, condition: Column | str) -> Ordered:
         return replace(self, rows=self.rows.where(condition))
@@ -145,11 +143,6 @@ class Ordered:
         columns = {name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()}
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def explode(self, step: Callable[[DataFrame], DataFrame], *then_by: str) -> Ordered:
-        """Expand each row into several, further ordered by ``then_by``. The shuffle moves the compact rows."""
-        rows = step(spread(self.rows, *self.groups))
-        return replace(self, rows=rows, order=(*self.order, *then_by), is_arranged=False)
-
     def hot_part(self) -> Ordered:
         """The rows of the keys that are cut."""
         return self.where(self.cuts.is_hot)
@@ -165,13 +158,11 @@ class Ordered:
                 .withColumns({name: value.merge(name, f"_{name}") for name, value in values.items()})
                 .drop(*(f"_{name}" for name in values))
             )
-        return replace(self, rows=rows, is_arranged=False)
+        return replace(self, rows=rows)
 
     def arranged(self, *columns: str) -> DataFrame:
         """Select columns, with each chunk or whole key in one partition and in order."""
-        rows = self.rows
-        if not self.is_arranged:
-            rows = rows.repartition(*self.groups).sortWithinPartitions(*self.groups, *self.order)
+        rows = self.rows.repartition(*self.groups).sortWithinPartitions(*self.groups, *self.order)
         return rows.select(*dict.fromkeys(columns))
 
     def result(self) -> DataFrame:

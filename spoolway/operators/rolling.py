@@ -1,27 +1,22 @@
 """Deciding which file each row of an ordered stream goes to.
 
 A stream is an ``Ordered`` whose rows have a binary ``payload`` and, where the policy needs them, ``ts``,
-``is_marker`` and ``raw_name``. ``roll`` numbers the files and packs their rows into *pieces*: runs of
-consecutive rows of one file, joined into one value of bounded size. The writer takes it from there.
+``is_marker`` and ``raw_name``. ``roll`` numbers the files and packs their rows into pieces for the writer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spoolway.functions.times import epoch_micros, seconds_as_micros
-from spoolway.operators.batches import with_group_starts
+from spoolway.operators.batches import ArrowPass
 from spoolway.operators.deadlines import NEVER, trip_deadlines
 from spoolway.operators.ordering import Ordered, count, previous, total
-from spoolway.settings import PIECE_BYTES
+from spoolway.operators.packing import pack
 
 LINE_END = b"\n"
 
@@ -31,7 +26,8 @@ STATE = (
     "file_num bigint, open_rows bigint, open_size bigint, opened_at timestamp_ntz, "
     "raw_name string, numbered_names bigint"
 )
-_NO_LIMIT = 1 << 60
+NO_LIMIT = 1 << 60
+PER_ROW = ("data", "row_count", "size", "ts", "position", "_latest_file", "_ends_file", "_next_reach")
 _WHEN_ABSENT = {
     "is_marker": "false",
     "ts": "CAST(NULL AS timestamp_ntz)",
@@ -91,12 +87,7 @@ class RollPolicy:
 
 
 def roll(
-    stream: Ordered,
-    policy: RollPolicy | None,
-    *,
-    separator: bytes = LINE_END,
-    keep: Sequence[str] = (),
-    split_by: Sequence[str] = (),
+    stream: Ordered, policy: RollPolicy | None, *, separator: bytes = LINE_END, split_by: Sequence[str] = ()
 ) -> DataFrame:
     """Cut a stream into files and return their pieces.
 
@@ -104,65 +95,58 @@ def roll(
     If the rows have a ``_state`` struct (see ``STATE``), each key goes on from there. A marker belongs
     to the latest file begun and adds nothing to it.
 
-    A piece has the keys and ``file_num``; the order and ``keep`` columns of its first row, and ``opens``
-    if that row begins the file; ``data``, ``row_count`` and the ``size`` that counts against a limit; and
-    from its last row its ``position`` in the order and ``closed_by``, which is 'limit' or 'marker'
-    if that row is known to end the file. A change in a ``split_by`` column ends a piece.
+    A piece has the keys and ``file_num``; the order columns and ``ts`` of its first row, and ``opens`` if
+    that row begins the file; ``data``, ``row_count`` and the ``size`` that counts against a limit; and from
+    its last row the ``position`` in the order and ``closed_by``, which is 'limit' or 'marker' if that row
+    is known to end the file. A change in a ``split_by`` column ends a piece.
     """
-    by_name = policy is not None and policy.close_on_name_change
-    stream = stream.with_columns(
-        **{name: value for name, value in _WHEN_ABSENT.items() if name not in stream.rows.columns},
-        **(policy.settings() if policy else {}),
-    )
-    stream = _measure(stream, policy, max(len(separator), 1))
-    if policy is None or policy.is_greedy:
-        stream = _number_greedily(stream, [*keep, *split_by])
-    elif policy.rows_per_file:
-        stream = _number_by_division(stream)
-    else:
-        stream = _number_by_counting(stream, by_name)
-
-    stream = stream.with_columns(
+    stream = with_state(stream, **(policy.settings() if policy else {})).with_columns(
         data=f"IF(is_marker, X'', concat(payload, X'{separator.hex()}'))",
         row_count="IF(is_marker, 0L, 1L)",
-        size="_weight",
-        position=stream.position(),
-        closed_by="CASE WHEN _ends_file THEN 'marker' WHEN _is_full AND NOT is_marker THEN 'limit' END",
+        size=f"IF(is_marker, 0L, length(payload) + {max(len(separator), 1)}L)",
+        _payload_bytes="IF(is_marker, NULL, bigint(length(payload)))",
+        _ends_file="is_marker AND close_on_marker",
     )
-    firsts = ["opens", *keep, *(("raw_name", "numbered_names") if by_name else ())]
+    stream = _measure(stream, policy)
+    if policy is None or policy.is_greedy:
+        return pack_tripped(stream, _trip_limits(stream, split_by), split_by)
+    by_name = policy.close_on_name_change
+    stream = _number_by_division(stream) if policy.rows_per_file else _number_by_counting(stream, by_name)
+    firsts = ["opens", "ts", *(("raw_name", "numbered_names") if by_name else ())]
     return pack(stream, ["file_num", *split_by], firsts=firsts, lasts=["position", "closed_by"], sums=["size"])
 
 
-def _measure(stream: Ordered, policy: RollPolicy | None, separator_bytes: int) -> Ordered:
+def with_state(stream: Ordered, **columns: Column) -> Ordered:
+    """Supply the optional columns, and say where each key starts: its latest file, and whether that is open."""
+    absent = {name: value for name, value in _WHEN_ABSENT.items() if name not in stream.rows.columns}
+    return stream.with_columns(**absent, **columns, position=stream.position()).with_columns(
+        _was_open="coalesce(_state.open_rows > 0, false)",
+        _latest_file="coalesce(_state.file_num, 0) - IF(_state.open_rows > 0, 0, 1)",
+    )
+
+
+def _measure(stream: Ordered, policy: RollPolicy | None) -> Ordered:
     """Count rows and bytes from the start of the open file, and flag the rows that open one regardless.
 
     Only what the policy needs is computed; the other running values are null.
     """
-    stream = stream.with_columns(
-        _size="IF(is_marker, NULL, bigint(length(payload)))",
-        _weight=f"IF(is_marker, 0L, length(payload) + {separator_bytes}L)",
-        _ends_file="is_marker AND close_on_marker",
-        _was_open="coalesce(_state.open_rows > 0, false)",
-        **dict.fromkeys(("_rows", "_bytes", "_size_before"), "bigint(NULL)"),
-    )
-    running, must_open = {}, "false"
+    running = {}
+    results = {**dict.fromkeys(("_rows", "_bytes", "_size_before"), "bigint(NULL)"), "_must_open": "false"}
     if policy is None or policy.rows_per_file:
-        running["_rows"] = total(F.expr("int(NOT is_marker)"))
+        running["_rows"] = total("row_count")
+        results["_rows"] = "_rows + coalesce(_state.open_rows, 0)"
     if policy is None or policy.bytes_per_file:
-        running |= {"_bytes": total("_weight"), "_size_before": previous("_size")}
+        running |= {"_bytes": total("size"), "_size_before": previous("_payload_bytes")}
+        results |= {"_bytes": "_bytes + coalesce(_state.open_size, 0)", "_size_before": "_size_before"}
     if policy is None or policy.close_on_marker or not policy.has_limit:
+        # Null on a key's first row. There a marker opens a file too, which stays empty and uses up a number.
         running["_after_marker"] = previous(F.expr("IF(is_marker AND NOT _ends_file, NULL, _ends_file)"))
-        must_open = """IF(is_marker, _ends_file AND _after_marker IS NULL AND _state IS NULL,
-                          coalesce(_after_marker, NOT _was_open))"""
+        results["_must_open"] = """IF(is_marker, _ends_file AND _after_marker IS NULL AND _state IS NULL,
+                                      coalesce(_after_marker, NOT _was_open))"""
     if policy is not None and policy.close_on_name_change:
         running["_name_before"] = previous(F.expr("IF(is_marker, NULL, raw_name)"))
-        must_open += " OR NOT (is_marker OR raw_name <=> coalesce(_name_before, _state.raw_name))"
-    return (stream.running(**running) if running else stream).with_columns(
-        _rows="_rows + coalesce(_state.open_rows, 0)",
-        _bytes="_bytes + coalesce(_state.open_size, 0)",
-        _latest_file="coalesce(_state.file_num, 0) - IF(_was_open, 0, 1)",
-        _must_open=must_open,
-    )
+        results["_must_open"] += " OR NOT (is_marker OR raw_name <=> coalesce(_name_before, _state.raw_name))"
+    return (stream.running(**running) if running else stream).with_columns(**results)
 
 
 def _number_by_counting(stream: Ordered, by_name: bool) -> Ordered:
@@ -170,80 +154,56 @@ def _number_by_counting(stream: Ordered, by_name: bool) -> Ordered:
     stream = stream.running(_opened=count(F.col("_must_open")), **({"_names": count(uses_number)} if by_name else {}))
     if by_name:
         stream = stream.with_columns(numbered_names="_names + coalesce(_state.numbered_names, 0)")
-    return stream.with_columns(file_num="_latest_file + _opened", opens="_must_open", _is_full="false")
+    return stream.with_columns(
+        file_num="_latest_file + _opened", opens="_must_open", closed_by="IF(_ends_file, 'marker', NULL)"
+    )
 
 
 def _number_by_division(stream: Ordered) -> Ordered:
     return stream.with_columns(
         file_num="coalesce(_state.file_num, 0) + IF(_rows = 0, -1, (_rows - 1) DIV rows_per_file)",
         opens="NOT is_marker AND (_rows - 1) % rows_per_file = 0",
-        _is_full="_rows % rows_per_file = 0",
+        closed_by="IF(NOT is_marker AND _rows % rows_per_file = 0, 'limit', NULL)",
     )
 
 
-def _number_greedily(stream: Ordered, keep: Sequence[str]) -> Ordered:
-    """Put each kind of limit on one scale: a file spans ``_span`` from the ``_start`` of its first row."""
+def _trip_limits(stream: Ordered, keep: Sequence[str]) -> ArrowPass:
+    """Put each kind of limit on one scale: a file spans ``_span`` from the ``_start`` of its first row.
+
+    Under a byte limit, a row reaches as far as if it were as long as the row before, because that row has
+    decided whether the file stays open.
+    """
 
     def per_limit(by_bytes: str, by_time: Column, by_rows: str) -> Column:
         sized = F.when(F.expr("bytes_per_file > 0"), F.expr(by_bytes))
         return sized.when(F.expr("seconds_per_file > 0"), by_time).otherwise(F.expr(by_rows))
 
     stream = stream.with_columns(
-        _start=per_limit("_bytes - _weight", epoch_micros("ts"), "_rows - 1"),
+        _start=per_limit("_bytes - size", epoch_micros("ts"), "_rows - 1"),
         _span=per_limit(
-            f"least(bytes_per_file, {_NO_LIMIT}) + 1",
+            f"least(bytes_per_file, {NO_LIMIT}) + 1",
             F.greatest(seconds_as_micros("seconds_per_file"), F.lit(1)),
-            f"IF(rows_per_file > 0, least(rows_per_file, {_NO_LIMIT}), {_NO_LIMIT})",
+            f"IF(rows_per_file > 0, least(rows_per_file, {NO_LIMIT}), {NO_LIMIT})",
         ),
         _open_file_start=per_limit("0L", epoch_micros("_state.opened_at"), "0L"),
-        _lookahead="least(coalesce(_size_before, 0), bytes_per_file)",
-        _next_reach="CASE WHEN bytes_per_file > 0 THEN _bytes + _size WHEN rows_per_file > 0 THEN _rows END",
+        _next_reach="CASE WHEN bytes_per_file > 0 THEN _bytes + _payload_bytes WHEN rows_per_file > 0 THEN _rows END",
     )
-    stream = trip_deadlines(
+    return trip_deadlines(
         stream,
-        reach=F.expr(f"IF(is_marker, {NEVER}, _start + _lookahead)"),
+        reach=F.expr(f"IF(is_marker, {NEVER}, _start + least(coalesce(_size_before, 0), bytes_per_file))"),
         renew=F.expr("_start + _span"),
         first_deadline=F.expr("IF(_was_open, _open_file_start + _span, NULL)"),
         forced=F.col("_must_open"),
-        keep=["payload", "is_marker", "_weight", "_ends_file", "_latest_file", "_next_reach", *keep],
+        keep=[*PER_ROW, *keep],
     )
-    return stream.with_columns(file_num="_latest_file + trips", opens="tripped", _is_full="_next_reach >= deadline")
-
 
-def pack(
-    stream: Ordered,
-    split_by: Sequence[str] = (),
-    *,
-    data: Sequence[str] = ("data",),
-    firsts: Sequence[str] = (),
-    lasts: Sequence[str] = (),
-    sums: Sequence[str] = (),
-) -> DataFrame:
-    """Join the binary ``data`` columns of consecutive rows with equal keys and ``split_by`` values.
 
-    A piece has the order and ``firsts`` columns of its first row, the ``lasts`` columns of its last row,
-    and the totals of ``sums`` and of ``row_count``, which is 1 per row unless the stream has that column.
-    """
-    if "row_count" not in stream.rows.columns:
-        stream = stream.with_columns(row_count="1L")
-    identity = [*stream.groups, *split_by]
-    firsts = list(dict.fromkeys([*stream.keys, *split_by, *stream.order, *firsts]))
-    sums = ["row_count", *sums]
-    names = [*firsts, *lasts, *sums, *data]
-    rows = stream.arranged(*identity, *names)
-    piece_bytes = PIECE_BYTES.get(rows.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, starts in with_group_starts(batches, identity):
-            filled = pc.binary_length(batch[data[0]]).to_numpy().cumsum() // piece_bytes
-            starts[0] = True
-            starts[1:] |= filled[1:] != filled[:-1]
-            edges = np.append(np.flatnonzero(starts), batch.num_rows).astype(np.int32)
-            columns = [batch[name].take(edges[:-1]) for name in firsts]
-            columns += [batch[name].take(edges[1:] - 1) for name in lasts]
-            columns += [np.add.reduceat(batch[name].to_numpy(), edges[:-1]) for name in sums]
-            for values in batch.select(list(data)).columns:
-                columns.append(pc.binary_join(pa.ListArray.from_arrays(edges, values), pa.scalar(b"", values.type)))
-            yield pa.record_batch(columns, names=names)
-
-    return rows.mapInArrow(run, StructType([rows.schema[name] for name in names]))
+def pack_tripped(stream: Ordered, tripped: ArrowPass, split_by: Sequence[str] = ()) -> DataFrame:
+    """Pack rows that have the ``PER_ROW`` columns into pieces, where each trip opens a file."""
+    firsts, lasts = ["tripped", "ts", "_latest_file"], ["position", "_ends_file", "_next_reach", "deadline"]
+    return pack(stream, ["trips", *split_by], firsts=firsts, lasts=lasts, sums=["size"], after=tripped).selectExpr(
+        "* EXCEPT (trips, tripped, deadline, _latest_file, _ends_file, _next_reach)",
+        "_latest_file + trips AS file_num",
+        "tripped AS opens",
+        "CASE WHEN _ends_file THEN 'marker' WHEN _next_reach >= deadline THEN 'limit' END AS closed_by",
+    )

@@ -173,4 +173,4 @@ def paced_polls(scanners: DataFrame, listings: DataFrame) -> DataFrame:
         first_deadline=epoch_micros("started_at") + seconds_as_micros("init_delay"),
         keep=["file_count"],
     )
-    return scans.rows.where("tripped").selectExpr("operator_id", "trips AS scan_no", "polled_at", "file_count")
+    return scans.result().where("tripped").selectExpr("operator_id", "trips AS scan_no", "polled_at", "file_count")

@@ -23,7 +23,7 @@ _STATE_OF_FILE = (
 def rows_after(rows: DataFrame, states: DataFrame, sink: FileSink) -> DataFrame:
     """Drop the rows that each key's state has already seen, and attach that ``_state`` to the others.
 
-    Rows that will still be exploded lack the last order column, and are compared by the others.
+    Pieces of text lack the last order column, the line number, and are compared by the others.
     """
     known = states.select(sink.key, F.col("position").alias("_seen"), F.struct(*_STATE_FIELDS).alias("_state"))
     order = [name for name in sink.order if name in rows.columns]

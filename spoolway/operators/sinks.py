@@ -17,11 +17,13 @@ from spoolway.functions.records import gzip_member
 from spoolway.functions.templates import DEFAULT_TIME_FORMAT, expand_template, require_template
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import RollPolicy, roll
+from spoolway.operators.text_rolling import roll_text
 from spoolway.operators.writer import Route, in_folder_of, save_manifest, write_named, write_pieces
-from spoolway.sources.text import explode_lines
 from spoolway.storage import Store
 
-_PIECE_ONLY = ("opens", "size", "position", "numbered_names", "lines_before")
+# For dividing work, this many lines within a piece of text weigh as much as one ordinary row.
+_LINES_PER_ROW = 4
+_PIECE_ONLY = ("opens", "size", "position", "numbered_names")
 # Columns of pieces and manifests, which a key or order column therefore cannot be called.
 _RESERVED = {
     *_PIECE_ONLY,
@@ -122,15 +124,19 @@ class FileSink:
         return self.with_payload(Ordered.of(rows, [self.key], self.order, drop_repeats=True))
 
     def stream_of_text(self, pieces: DataFrame) -> Ordered:
-        """Put the lines of text pieces in order; the sink's ``order`` must end with ``line_no``."""
-        files = self.order[:-1]
-        in_order = Ordered.of(pieces, [self.key], [*files, "lines_before"], weight=F.col("line_count"))
-        return self.with_payload(in_order.explode(explode_lines, "line_no"))
+        """Put pieces from ``read_text`` in order; the sink must write UTF-8 and its order end with ``line_no``."""
+        if self.binary or self.charset.upper() != "UTF-8" or self.order[-1] != "line_no":
+            raise ValueError("this sink needs its text as rows; give it the lines instead of the pieces")
+        filled = pieces.where("line_count > 0").selectExpr("*", "lines_before + 1 AS line_no")
+        return Ordered.of(filled, [self.key], self.order, weight=F.expr(f"1 + line_count DIV {_LINES_PER_ROW}"))
 
     def pieces(self, stream: Ordered, split_by: Sequence[str] = ()) -> DataFrame:
-        """Cut a stream into files and return their pieces; see ``rolling.roll``."""
-        separator = b"" if self.binary else "\n".encode(WRITABLE[self.charset.upper()])
-        pieces = roll(stream, self.policy, separator=separator, keep=["ts"], split_by=split_by)
+        """Cut a stream of rows or of text into files and return their pieces; see ``rolling.roll``."""
+        if "payload" in stream.rows.columns:
+            separator = b"" if self.binary else "\n".encode(WRITABLE[self.charset.upper()])
+            pieces = roll(stream, self.policy, separator=separator, split_by=split_by)
+        else:
+            pieces = roll_text(stream, self.policy)
         return pieces if self.gzip_level is None else pieces.withColumn("data", gzip_member("data", self.gzip_level))
 
     def file_name(self) -> Column:

@@ -53,8 +53,11 @@ def read_ranges(ranges: DataFrame, store: Store, piece_bytes: int | None = None)
     return expand(spread(ranges), read, ["file_path", "start", "stop"], "byte_offset bigint, data binary", keeps)
 
 
-def read_block_runs(ranges: DataFrame, store: Store, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Like ``read_ranges``, in pieces of whole blocks. A long range is shared among many tasks."""
+def read_blocks(ranges: DataFrame, store: Store, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Read ranges as ``byte_offset`` and ``block_bytes``, in blocks counted from ``start``.
+
+    Only a range's last block can be short, and none is empty. A long range is shared among many tasks.
+    """
     if block_size <= 0:
         raise ValueError("the block size must be positive")
     spark = ranges.sparkSession
@@ -65,22 +68,9 @@ def read_block_runs(ranges: DataFrame, store: Store, block_size: int = DEFAULT_B
         .withColumn("start", F.expr(f"explode(sequence(bigint(start), stop - 1, {split_bytes}L))"))
         .withColumn("stop", F.expr(f"least(stop, start + {split_bytes})"))
     )
-    return read_ranges(splits, store, piece_bytes)
-
-
-def explode_blocks(runs: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Turn each piece from ``read_block_runs`` into rows of ``byte_offset`` and ``block_bytes``."""
-    blocks = f"transform(sequence(1, length(data), {block_size}), at -> substring(data, at, {block_size}))"
-    return (
-        runs.selectExpr("* EXCEPT (data)", f"posexplode({blocks}) AS (_block, block_bytes)")
-        .withColumn("byte_offset", F.expr(f"byte_offset + _block * {block_size}L"))
-        .drop("_block")
-    )
-
-
-def read_blocks(ranges: DataFrame, store: Store, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Read ranges as blocks counted from ``start``. Only a range's last block can be short; none is empty."""
-    return explode_blocks(read_block_runs(ranges, store, block_size), block_size)
+    blocks = f"""inline(transform(sequence(0, length(data) - 1, {block_size}), at -> struct(
+        byte_offset + at AS byte_offset, substring(data, at + 1, {block_size}) AS block_bytes)))"""
+    return read_ranges(splits, store, piece_bytes).selectExpr("* EXCEPT (byte_offset, data)", blocks)
 
 
 def checksums(files: DataFrame, store: Store) -> DataFrame:

@@ -86,7 +86,7 @@ def test_greedy_cuts_cross_chunks_whether_they_are_dense_or_rare(fine_spark, spa
         forced=F.col("value") < forced_below,
         keep=[],
     )
-    assert_same_rows(cut.result().collect(), expected)
+    assert_same_rows(cut.result().drop(CHUNK).collect(), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
