@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from spoolway.folders import Folder, run_together, workspace
-from spoolway.jobs import ingest, transfers
+from spoolway.folders import Folder, pinned, run_together, workspace
+from spoolway.jobs import ingest, transfers, upkeep
 from spoolway.operators.copying import Copier, Name, Site
+from spoolway.operators.scanning import DEFAULT_SLEEP_SECONDS
 from spoolway.plans.index import PLANS
 from spoolway.session import build_session
-from spoolway.sources.blocks import checksums
+from spoolway.sources.blocks import checksums, read_ranges
 from spoolway.sources.listing import directories, poll, require_directory, walk
 from spoolway.storage import Store, resolve_location
 from spoolway.streaming.watcher import FolderWatcher
@@ -46,6 +47,15 @@ def _ingest(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     return ingest.scan_read_write(polls, store, out, pattern=arguments.pattern, bytes_per_file=arguments.bytes_per_file)
 
 
+def _compact(arguments: argparse.Namespace, out: Folder) -> DataFrame:
+    """Join the small files beneath a folder into larger ones, with an index. The originals stay."""
+    store = _store(arguments, out, arguments.source)
+    small = walk(out.spark, store).where(f"is_readable AND byte_length < {arguments.smaller_than}")
+    ranges = small.selectExpr("file_path", "mtime_ms", "0L AS start", "byte_length AS stop")
+    files = pinned(read_ranges(ranges, store).withColumnRenamed("data", "file_bytes"))
+    return upkeep.compact(files, out, smaller_than=arguments.smaller_than, target_bytes=arguments.bytes_per_file)
+
+
 def _copy(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     """Copy the files that a CSV file lists as lines of number, source name and target name."""
     columns = "request_id bigint, source string, target string"
@@ -79,39 +89,55 @@ def _watch(arguments: argparse.Namespace, out: Folder) -> DataFrame | None:
     return watcher.lines()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spoolway", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("plans", help="List the plans that 'run' knows.")
-    run, inventory, ingest_, copy, sync, watch = parsers = [
-        commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__) for job in _JOBS
-    ]
-    for command, job in zip(parsers, _JOBS):
-        command.set_defaults(job=job)
-        command.add_argument("--output", required=True, help="folder for files, logs and checkpoints")
-        command.add_argument("--local-cores", type=int, help="run on this machine, not on the submitted cluster")
-    run.add_argument("plan", choices=PLANS, metavar="PLAN")
-    run.add_argument("--data", required=True, help="folder of Parquet tables")
-    for command in (inventory, ingest_, copy, sync, watch):
+def _add_command(
+    commands: argparse.Action, job: Callable, *, has_source: bool = True, has_dirs: bool = False
+) -> argparse.ArgumentParser:
+    command = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+    command.set_defaults(job=job)
+    command.add_argument("--output", required=True, help="folder for files, logs and checkpoints")
+    command.add_argument("--local-cores", type=int, help="run on this machine, not on the submitted cluster")
+    if has_source:
         command.add_argument("--source", required=True, help="path or URI of the store to read")
         command.add_argument("--fs-uri", help="scheme://authority that the source must lie on")
-    for command in (copy, sync):
-        command.add_argument("--target", required=True, help="path or URI of the store to write")
-    for command in (ingest_, watch):
+    if has_dirs:
         command.add_argument("--dirs", nargs="+", default=["/"], help="directories within the source")
         command.add_argument("--pattern", help="Java regular expression that whole file names must match")
         command.add_argument("--strict", action="store_true", help="fail if a directory does not exist")
-    inventory.add_argument("--checksums", action="store_true", help="also read every file for its MD5 and CRC-32")
-    ingest_.add_argument("--bytes-per-file", type=int, default=128 << 20)
-    copy.add_argument("--requests", required=True, help="the CSV file")
-    copy.add_argument("--overwrite", action="store_true", help="replace existing targets")
-    watch.add_argument("--sleep-time", type=float, default=5.0, help="least seconds between polls")
-    watch.add_argument("--init-delay", type=float, default=0.0, help="seconds before the first poll")
-    watch.add_argument("--until-caught-up", action="store_true", help="stop once the files there now are read")
-    return parser
+    return command
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="spoolway", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("plans", help="List the plans that 'run' knows.")
+
+    command = _add_command(commands, _run, has_source=False)
+    command.add_argument("plan", choices=PLANS, metavar="PLAN")
+    command.add_argument("--data", required=True, help="folder of Parquet tables")
 
+    command = _add_command(commands, _inventory)
+    command.add_argument("--checksums", action="store_true", help="also read every file for its MD5 and CRC-32")
 
-_JOBS = (_run, _inventory, _ingest, _copy, _sync, _watch)
+    command = _add_command(commands, _ingest, has_dirs=True)
+    command.add_argument("--bytes-per-file", type=int, default=128 << 20)
+
+    command = _add_command(commands, _compact)
+    command.add_argument("--smaller-than", type=int, default=1 << 20, help="bytes below which a file is small")
+    command.add_argument("--bytes-per-file", type=int, default=128 << 20)
+
+    command = _add_command(commands, _copy)
+    command.add_argument("--target", required=True, help="path or URI of the store to write")
+    command.add_argument("--requests", required=True, help="the CSV file")
+    command.add_argument("--overwrite", action="store_true", help="replace existing targets")
+
+    command = _add_command(commands, _sync)
+    command.add_argument("--target", required=True, help="path or URI of the mirror")
+
+    command = _add_command(commands, _watch, has_dirs=True)
+    command.add_argument("--sleep-time", type=float, default=DEFAULT_SLEEP_SECONDS, help="least seconds between polls")
+    command.add_argument("--init-delay", type=float, default=0.0, help="seconds before the first poll")
+    command.add_argument("--until-caught-up", action="store_true", help="stop once the files there now are read")
+    return parser
 
 
 def main(command_line: Sequence[str] | None = None) -> None:

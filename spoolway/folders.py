@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
+from functools import cached_property
 from itertools import count
 from typing import Any, Self
 
@@ -86,7 +87,6 @@ class Folder:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri.rstrip("/") if ":/" in uri else _qualified(spark, uri)
-        self.store: Store = open_store(self.uri)
         self._saved: dict[str, str] = {}
 
     @staticmethod
@@ -97,6 +97,10 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    @cached_property
+    def store(self) -> Store:
+        return open_store(self.uri)
+
     @property
     def files(self) -> Store:
         """Where a job puts the files that it writes, beside its tables."""

@@ -78,4 +78,4 @@ def _join_shares(
 
     dealt = placed(rows, F.pmod(F.xxhash64(*spread_by), "_shares"))
     copied = placed(other, F.expr("explode(sequence(0L, _shares - 1))"))
-    return dealt.join(copied, [*keys, "_task"], how).drop("_task")
+    return dealt.join(copied.hint("merge"), [*keys, "_task"], how).drop("_task")

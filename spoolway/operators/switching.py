@@ -81,7 +81,8 @@ def span_polls(spans: DataFrame, polls: DataFrame) -> DataFrame:
         .where("last_poll > 0")
         .selectExpr("dir_path", "span.*", "explode(sequence(first_poll, last_poll)) AS poll_no")
     )
-    return ranges.join(polls.where("newest IS NOT NULL"), ["dir_path", "poll_no"])
+    # Spark cannot foresee how far the ranges expand, and must not take them for small enough to broadcast.
+    return ranges.hint("merge").join(polls.where("newest IS NOT NULL"), ["dir_path", "poll_no"])
 
 
 def _entries_beyond(seen: DataFrame, entries: DataFrame, condition: str) -> DataFrame:

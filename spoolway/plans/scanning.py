@@ -8,11 +8,11 @@ from spoolway.functions.paths import parent
 from spoolway.functions.times import epoch_micros
 from spoolway.jobs import upkeep
 from spoolway.operators import deployments, inventory, scanning, switching
+from spoolway.operators.ordering import portion_number
 from spoolway.plans.recording import REMOTE_HOME, output_folder, remote_catalog
 from spoolway.sources.listing import list_folders
 from spoolway.sources.snapshots import catalog_of, restored
 from spoolway.sources.tables import load_table
-from spoolway.streaming.replay import portion_number
 
 
 def _scanners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from spoolway.folders import run_together
 from spoolway.jobs import sinks, upkeep
 from spoolway.operators.copying import Site
+from spoolway.operators.ordering import portion_number
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.sinks import FileSink
 from spoolway.plans.recording import REMOTE_HOME, files_of, named_in, output_folder
 from spoolway.sources.gzip_text import read_gzip_text
 from spoolway.sources.snapshots import catalog_of, restore, restored
 from spoolway.sources.tables import load_table
-from spoolway.streaming.replay import portion_number
 
 BY_ROWS = FileSink("output%FILENUM.txt", RollPolicy(rows_per_file=100))
 BY_BYTES = FileSink("output%FILENUM.txt", RollPolicy(bytes_per_file=16384))

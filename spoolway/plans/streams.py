@@ -6,6 +6,7 @@ checkpoint, so open files and cursors are carried over just as they would be aft
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,8 +94,9 @@ def stream_roll_wall_clock(
         next(deliveries)
         query = clocked.start(recording.stream, interval_seconds=seconds_per_file / 10)
         try:
-            while not query.awaitTermination(seconds_per_file) and next(deliveries, None):
-                pass
+            time.sleep(seconds_per_file)
+            for _ in deliveries:
+                time.sleep(seconds_per_file)
             clocked.await_all_closed(query)
         finally:
             query.stop()

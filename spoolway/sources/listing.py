@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spoolway.folders import pinned
-from spoolway.functions.paths import base_name
+from spoolway.functions.paths import base_name, directory
 from spoolway.functions.times import timestamp, utc_now
 from spoolway.schemas import CATALOG
 from spoolway.settings import WALK_ENTRIES
@@ -19,13 +19,14 @@ from spoolway.tasks import expand, spread
 
 
 def directories(spark: SparkSession, *paths: str) -> DataFrame:
-    """A ``dir_path`` table of the given directories."""
-    return spark.sql("VALUES (0)").select(F.explode(F.lit(list(paths))).alias("dir_path"))
+    """A ``dir_path`` table of the given directories, once each. They may be relative or end in a slash."""
+    given = spark.range(1).select(F.explode(F.lit(list(paths))).alias("name"))
+    return given.select(directory("name", "/").alias("dir_path")).distinct()
 
 
 def require_directory(store: Store, dir_path: str) -> None:
     """The strict mode of a scan: raise instead of treating a bad directory as empty."""
-    entry = store.describe(dir_path)
+    entry = store.describe(dir_path and "/" + dir_path.strip("/"))
     if entry is None:
         raise FileNotFoundError(f"no directory {dir_path!r}")
     if not entry.is_dir:

@@ -118,14 +118,14 @@ def read_text(files: DataFrame, store: Store, tables: Folder, *, charset: Column
             *files.columns, "charset", "explode(sequence(1L, more_splits)) AS split_no"
         )
         rest = tables.save("text_continued", read(splits))
-        pieces = pieces.unionByName(_renumbered(rest, pieces, files.columns))
+        pieces = pieces.unionByName(_renumbered(rest, pieces, files.columns, tables))
     return Texts(
         pieces.select(*files.columns, "lines_before", "line_count", "text"),
         found.where("status = 'skipped'").select(*files.columns, "problem"),
     )
 
 
-def _renumbered(rest: DataFrame, first: DataFrame, request: Sequence[str]) -> DataFrame:
+def _renumbered(rest: DataFrame, first: DataFrame, request: Sequence[str], tables: Folder) -> DataFrame:
     """Make ``lines_before`` of the later splits count from the start of the file."""
     first, rest = (pieces.withColumn("_request", F.struct(*request)) for pieces in (first, rest))
     split = ["_request", "split_no"]
@@ -137,8 +137,8 @@ def _renumbered(rest: DataFrame, first: DataFrame, request: Sequence[str]) -> Da
         .select(*split, F.sum("line_count").over(earlier_splits).alias("_offset"))
         .where("split_no > 0")
     )
-    shifted = rest.join(offsets, split).withColumn("lines_before", F.expr("lines_before + _offset"))
-    return shifted.drop("_request", "_offset")
+    placed = rest.join(tables.save("line_offsets", offsets), split)
+    return placed.withColumn("lines_before", F.expr("lines_before + _offset")).drop("_request", "_offset")
 
 
 def decode_span(handle: BinaryIO, codec: str, span: range, length: int, piece_bytes: int) -> Iterator[str]:

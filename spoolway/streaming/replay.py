@@ -5,19 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, Scratch
+from spoolway.operators.ordering import portion_number
 from spoolway.streaming.steps import Handler, start
 
 
-def portion_number(table: DataFrame, position: Column, portions: int) -> Column:
-    """Number portions of about equal size that ascend in ``position``; equal positions stay together."""
-    levels = [index / portions for index in range(1, portions)]
-    bounds = table.agg(F.percentile_approx(position, levels, 100)).first()[0] if levels else None
-    return sum(((position > bound).cast("int") for bound in bounds or ()), F.lit(0))
-
-
 class Replay(Scratch):
     """A file ``stream`` with a table's schema, to which the table's rows are delivered unchanged, in portions."""
 

@@ -66,7 +66,7 @@ class FolderWatcher:
         self._next_poll = time.monotonic() + self._init_delay
         return start(ticks(self._out.spark), self._tick, self._out, self._sleep_time / _TICKS_PER_SLEEP)
 
-    def poll(self, step: str) -> None:
+    def read_new_files(self, step: str) -> None:
         """List the folders once, and read what is new."""
         horizon = time.time() - self._settle_time
         settled = f"mtime_ms < {int(horizon * 1000)}"
@@ -95,4 +95,4 @@ class FolderWatcher:
         # A step that a crash interrupted has to be completed, due or not: its cursor may have moved.
         if time.monotonic() >= self._next_poll or self._scanner.has_begun(step):
             self._next_poll = time.monotonic() + self._sleep_time
-            self.poll(step)
+            self.read_new_files(step)

@@ -3,6 +3,7 @@
 import pytest
 
 from spoolway.cli import main
+from spoolway.jobs.upkeep import read_compacted
 from spoolway.plans.index import PLANS
 from tests.helpers import files_in, make_store, written
 
@@ -32,10 +33,16 @@ def test_inventory(run, out):
 
 
 def test_ingest(run, out):
-    run("ingest", "--dirs", "/d", "--pattern", r".*\.log", "--strict")
+    run("ingest", "--dirs", "/d", "d/", "--pattern", r".*\.log", "--strict")
     assert written(out) == {"/d/output0.txt": b"one\ntwo\n"}
 
 
+def test_compact(run, out):
+    run("compact")
+    assert written(out) == {"/d/compacted0.bin": FILES["/d/a.log"]}
+    assert dict(read_compacted(out.load("index"), out.files).collect()) == FILES
+
+
 def test_copy_and_sync(run, tmp_path):
     target = make_store(tmp_path / "target", {})
     (tmp_path / "requests.csv").write_text("1,/d/a.log,/x/\n2,/gone,/y\n")
