@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,7 +19,8 @@ from itertools import count
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spoolway.settings import is_small
@@ -26,6 +28,7 @@ from spoolway.storage import Store, open_store
 
 # Written last, so it also marks a generation as complete.
 _SCHEMA_FILE = "_schema.json"
+_OBSERVATION_POLLS = 100
 _CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _workspace_uri: ContextVar[str | None] = ContextVar("workspace_uri", default=None)
@@ -63,6 +66,21 @@ def pinned_if_large(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else pinned(frame)
 
 
+def measured(frame: DataFrame, *aggregates: str, save: Callable[[DataFrame], DataFrame] = pinned) -> tuple:
+    """Save a frame; return the table, followed by the values of some SQL aggregates over it.
+
+    The values are observed during the write. They arrive as an event, which a busy application may drop,
+    so after a short wait they are computed from the table instead.
+    """
+    columns, observation = [F.expr(aggregate) for aggregate in aggregates], Observation()
+    table = save(frame.observe(observation, *columns))
+    for _ in range(_OBSERVATION_POLLS):
+        if observation._jo.future().isCompleted() and observation.get:
+            return table, *observation.get.values()
+        time.sleep(0.005)
+    return table, *table.agg(*columns).first()
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """A scratch folder that also takes the block's intermediate data; for work that saves its results."""
@@ -86,7 +104,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
-        self.uri = uri.rstrip("/") if ":/" in uri else _qualified(spark, uri)
+        self.uri = uri.rstrip("/") if ":/" in uri else _hadoop_path(spark, uri)[1].toString()
         self._saved: dict[str, str] = {}
 
     @staticmethod
@@ -166,6 +184,12 @@ class Scratch(Folder):
         with suppress(OSError):
             self.store._remove_root()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a table or subfolder another place within the folder."""
+        file_system, source = _hadoop_path(self.spark, f"{self.uri}/{name}")
+        if not file_system.rename(source, _hadoop_path(self.spark, f"{self.uri}/{new_name}")[1]):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.uri}")
+
     def file_remover(self) -> Callable[[str], None]:
         """Return a function with which tasks can delete files that this run has put into the folder."""
         store = self.store
@@ -183,7 +207,8 @@ def _unique(root: str, label: str) -> str:
     return f"{root.rstrip('/')}/spoolway/{label}-{uuid.uuid4().hex}"
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
-    """Add the file system that Spark would assume for a bare path."""
+def _hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Return the file system that Spark would use for a location, and the location's full path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, run_together, workspace
+from spoolway.folders import Folder, measured, run_together, workspace
 from spoolway.functions.charsets import WRITABLE, canonical_charset, encode_by_row
 from spoolway.functions.paths import configured_path, self_and_ancestors
 from spoolway.functions.templates import RUNTIME_COLUMNS, expand_template, format_time
@@ -30,6 +32,8 @@ _PAYLOAD = "coalesce(binary(line_text), X'')"
 _LINE = f"concat({_PAYLOAD}, X'0A')"
 _FATAL_RULES = ["no_name", "two_limits", "negative_limit"]
 
+_log = logging.getLogger(__name__)
+
 
 def _data_rows(tuples: DataFrame) -> Ordered:
     require_columns(tuples, SINK_TUPLES, "sink rows")
@@ -53,12 +57,19 @@ def write_row_named(rows: DataFrame, sink: FileSink, out: Folder) -> DataFrame:
     return manifest
 
 
-def surviving_files(manifest: DataFrame, key: str = "sink_id") -> DataFrame:
-    """The files that remain of a manifest, with how often each was written and how many rows that lost."""
-    writes = manifest.groupBy(key, "file_name").agg(
+def report_overwrites(manifest: DataFrame, out: Folder) -> DataFrame:
+    """Return the files that remain of a manifest, with how often each was written and how many rows that lost.
+
+    Those written more than once are saved as ``overwritten``, and a warning is logged.
+    """
+    writes = manifest.groupBy("path").agg(
         F.expr("count(*) AS times_written"), F.expr("sum(IF(is_final, 0, row_count)) AS rows_lost")
     )
-    return manifest.where("is_final").join(writes, [key, "file_name"])
+    files = manifest.where("is_final").join(writes, "path")
+    _, lost = measured(files.where("times_written > 1"), "sum(rows_lost)", save=partial(out.save, "overwritten"))
+    if lost:
+        _log.warning("%d rows were lost to recurring file names; see %s/overwritten", lost, out.uri)
+    return files
 
 
 def write_buckets(tuples: DataFrame, out: Folder, rows_per_bucket: int = 30) -> DataFrame:

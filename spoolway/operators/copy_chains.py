@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import pinned
+from spoolway.folders import measured, pinned
 from spoolway.operators.copying import Copier, Site
 from spoolway.operators.ordering import Ordered, previous
 
@@ -94,9 +94,8 @@ def _settle(requests: DataFrame) -> DataFrame:
             .rows.groupBy(*_REQUEST, F.expr("ok AS guess"))
             .agg(F.expr("bool_and(allowed) AS ok"), F.expr("max(IF(is_source, before.request_id, NULL)) AS parent"))
         )
-        progress = Observation()
-        requests = pinned(assessed.observe(progress, F.expr("count_if(ok != guess) AS changed")))
-        if not progress.get.get("changed"):
+        requests, changed = measured(assessed, "count_if(ok != guess)")
+        if not changed:
             return requests
         if passes % _PASSES_BETWEEN_JUMPS == 0:
             sound = _origins(requests).selectExpr("request_id", "NOT is_broken AS ok")
@@ -122,7 +121,6 @@ def _origins(settled: DataFrame) -> DataFrame:
             "hops + coalesce(above.hops, 0) AS hops",
             "is_broken OR coalesce(above.is_broken, parent IS NOT NULL) AS is_broken",
         )
-        progress = Observation()
-        chains = pinned(longer.observe(progress, F.expr("count(parent) AS unfinished")))
-        if not progress.get.get("unfinished"):
+        chains, unfinished = measured(longer, "count(parent)")
+        if not unfinished:
             return chains

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import pinned
+from spoolway.folders import measured, pinned
 from spoolway.functions import paths
 from spoolway.operators.joins import fan_out_join
 
@@ -52,8 +52,7 @@ def downstream_jobs(links: DataFrame) -> DataFrame:
         tails = known.selectExpr("job_id AS via", "downstream_job_id", f"hops + {reach} AS hops")
         longer = fan_out_join(heads, tails, ["via"], ["job_id"]).where("job_id != downstream_job_id").drop("via")
         found = known.unionByName(longer).groupBy(pair).agg(F.expr("min(hops) AS hops")).where(f"hops > {reach}")
-        progress, reach = Observation(), 2 * reach
-        newest = pinned(found.observe(progress, F.expr("max(hops) AS longest")))
-        known = known.unionByName(newest)
-        if progress.get.get("longest") != reach:
+        newest, longest = measured(found, "max(hops)")
+        known, reach = known.unionByName(newest), 2 * reach
+        if longest != reach:
             return known

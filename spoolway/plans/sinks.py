@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolway.folders import run_together
@@ -28,8 +27,6 @@ BY_NAME = FileSink(name_column="raw_name")
 FILE_CONTENT = ("first_seq", "row_count", "file_size", "content_md5")
 NUMBERED_FILE = ("sink_id", "file_num", "file_name", *FILE_CONTENT)
 
-_log = logging.getLogger(__name__)
-
 
 def _tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "sink_tuples")
@@ -104,13 +101,9 @@ def dynamic_name_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def sink_overwrite_last_wins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which files remain when row-given names recur; the names that did go to ``overwritten``."""
-    out, loss = output_folder(spark, output_dir), Observation()
-    files = sinks.surviving_files(BY_NAME.write(_tuples(spark, data_dir), out))
-    files = files.select("sink_id", "file_name", "times_written", "rows_lost", *FILE_CONTENT)
-    out.save("overwritten", files.where("times_written > 1").observe(loss, F.sum("rows_lost").alias("rows")))
-    if loss.get.get("rows"):
-        _log.warning("%d rows were lost to recurring file names; see %s/overwritten", loss.get["rows"], out.uri)
-    return files
+    out = output_folder(spark, output_dir)
+    files = sinks.report_overwrites(BY_NAME.write(_tuples(spark, data_dir), out), out)
+    return files.select("sink_id", "file_name", "times_written", "rows_lost", *FILE_CONTENT)
 
 
 def sink_bucket_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,10 +12,10 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder
+from spoolway.folders import Folder, measured
 from spoolway.functions.records import MULTILINE_RECORD
 from spoolway.settings import PIECE_BYTES
 from spoolway.sources.text import Texts, normalise_lines
@@ -54,14 +54,13 @@ def read_gzip_text(files: DataFrame, store: Store, tables: Folder, *, multiline:
         except (gzip.BadGzipFile, EOFError, zlib.error) as error:
             yield lines_before, 0, None, f"damaged: {error}", "skipped"
 
-    late_damage = Observation()
-    found = expand(spread(files, "file_path"), read, ["file_path"], _PIECE)
-    found = spread(found, "file_path", "lines_before").observe(
-        late_damage, F.expr("count_if(problem IS NOT NULL AND lines_before > 0) AS files")
+    found, partly_read = measured(
+        spread(expand(spread(files, "file_path"), read, ["file_path"], _PIECE), "file_path", "lines_before"),
+        "count_if(problem IS NOT NULL AND lines_before > 0)",
+        save=lambda rows: tables.save("text", rows, ["status"]),
     )
-    found = tables.save("text", found, ["status"])
     pieces, failures = found.where("status = 'read'"), found.where("status = 'skipped'")
-    if late_damage.get.get("files"):
+    if partly_read:
         pieces = pieces.join(failures.select("file_path"), "file_path", "left_anti")
     return Texts(
         pieces.select(*files.columns, "lines_before", "line_count", "text"), failures.select(*files.columns, "problem")

@@ -6,10 +6,10 @@ from collections import deque
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoolway.folders import pinned
+from spoolway.folders import measured, pinned
 from spoolway.functions.paths import base_name, directory
 from spoolway.functions.times import timestamp, utc_now
 from spoolway.schemas import CATALOG
@@ -76,9 +76,9 @@ def walk(spark: SparkSession, store: Store, top: str = "/") -> DataFrame:
 
     levels, frontier = [], directories(spark, top)
     while True:
-        progress = Observation()
         found = expand(frontier, descend, ["dir_path"], f"{CATALOG}, is_pending boolean", keeps=[])
-        levels.append(pinned(found.observe(progress, F.count_if("is_pending").alias("pending"))))
-        if not progress.get["pending"]:
+        found, pending = measured(found, "count_if(is_pending)")
+        levels.append(found)
+        if not pending:
             return reduce(DataFrame.unionByName, levels).drop("is_pending")
-        frontier = spread(levels[-1].where("is_pending").selectExpr("file_path AS dir_path"), "dir_path")
+        frontier = spread(found.where("is_pending").selectExpr("file_path AS dir_path"), "dir_path")

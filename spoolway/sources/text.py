@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder
+from spoolway.folders import Folder, measured
 from spoolway.functions.charsets import READABLE, canonical_charset
 from spoolway.functions.paths import ColumnOrName
 from spoolway.settings import PIECE_BYTES, SPLIT_BYTES
@@ -109,11 +109,10 @@ def read_text(files: DataFrame, store: Store, tables: Folder, *, charset: Column
         return expand(spread(splits), read_split, ["file_path", "charset", "split_no"], _PIECE)
 
     charset = F.lit("UTF-8") if charset is None else canonical_charset(charset)
-    long_files = Observation()
     first = read(files.withColumns({"charset": charset, "split_no": F.expr("0L")}))
-    found = tables.save("text", first.observe(long_files, F.max("more_splits").alias("splits")), ["status"])
+    found, most_splits = measured(first, "max(more_splits)", save=lambda rows: tables.save("text", rows, ["status"]))
     pieces = found.where("status = 'read'")
-    if long_files.get.get("splits"):
+    if most_splits:
         splits = pieces.where("more_splits > 0").selectExpr(
             *files.columns, "charset", "explode(sequence(1L, more_splits)) AS split_no"
         )

@@ -7,11 +7,13 @@ flow needs every file and exact names, so tasks open files through a ``Store``.
 from __future__ import annotations
 
 import errno
+import fcntl
 import hashlib
 import os
 import posixpath
 import shutil
 import stat
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -19,7 +21,6 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import urlsplit
 
 from pyarrow import fs as arrow_fs
-from pyspark import TaskContext
 
 TEMP_SUFFIX = ".spoolway-tmp"
 
@@ -84,36 +85,31 @@ class Store(ABC):
     def publish(self, path: str, mtime_ms: int | None = None, is_readable: bool = True) -> Iterator[BinaryIO]:
         """Write a file under a temporary name and give it its own name, replacing an older file, on close.
 
-        The temporary name depends only on the path and the task's attempt number. Concurrent attempts
-        therefore stay apart, and a rerun takes over and publishes what a stopped run left behind.
+        Several attempts of one task may run at the same time; each has a temporary file of its own. The
+        time and the read permission are set where ``keeps_attributes`` says that this is possible.
         """
         if not path.startswith("/") or path.endswith(("/", "/.")) or "\0" in path or ".." in path.split("/"):
             raise CannotCreate(f"{path} is not a valid file name")
-        task = TaskContext.get()
-        attempt = task.attemptNumber() if task else 0
-        temporary = _temporary_name(path, attempt)
         try:
-            with self.create(temporary) as handle:
-                yield handle
-            self._set_attributes(temporary, mtime_ms, is_readable)
-            self.rename(temporary, path)
-        except BaseException as error:
-            self._drop_temporary(temporary)
-            code = getattr(error, "errno", None)
-            if code in _NAME_TAKEN:
+            with self._reserve_temporary(path) as temporary:
+                try:
+                    with self.create(temporary) as handle:
+                        yield handle
+                    self._finish(temporary, path, mtime_ms, is_readable)
+                except BaseException:
+                    with suppress(OSError):
+                        self._remove_file(temporary)
+                    raise
+        except OSError as error:
+            if error.errno in _NAME_TAKEN:
                 raise NameTaken(f"{path} is a directory or lies below a file") from error
-            if code == errno.ENAMETOOLONG:
+            if error.errno == errno.ENAMETOOLONG:
                 raise CannotCreate(f"{path} is too long for a file name") from error
             raise
-        for lost_attempt in range(attempt):
-            self._drop_temporary(_temporary_name(path, lost_attempt))
-
-    def _drop_temporary(self, temporary: str) -> None:
-        with suppress(OSError):
-            self._remove_file(temporary)
 
-    def _set_attributes(self, path: str, mtime_ms: int | None, is_readable: bool) -> None:
-        """Set a file's time and read permission, where ``keeps_attributes`` says that this is possible."""
+    @contextmanager
+    def _reserve_temporary(self, path: str) -> Iterator[str]:
+        yield _temporary_name(path, uuid.uuid4().hex)
 
     @abstractmethod
     def create(self, path: str) -> BinaryIO:
@@ -124,8 +120,7 @@ class Store(ABC):
         """Make a directory and those above it."""
 
     @abstractmethod
-    def rename(self, source: str, target: str) -> None:
-        """Give a file or directory another path."""
+    def _finish(self, temporary: str, path: str, mtime_ms: int | None, is_readable: bool) -> None: ...
 
     @abstractmethod
     def _describe(self, path: str) -> Entry | None: ...
@@ -148,24 +143,44 @@ class MountedStore(Store):
 
     keeps_attributes = True
 
-    def _set_attributes(self, path: str, mtime_ms: int | None, is_readable: bool) -> None:
-        if mtime_ms is not None:
-            os.utime(self.root + path, ns=(mtime_ms * 1_000_000,) * 2)
-        if not is_readable:
-            os.chmod(self.root + path, stat.S_IWUSR)
-
     def create(self, path: str) -> BinaryIO:
-        try:
-            return open(self.root + path, "wb")
-        except FileNotFoundError:
-            self.make_dir(posixpath.dirname(path))
-            return open(self.root + path, "wb")
+        # Truncating an empty file would make some file systems flush it to disk when it is closed.
+        handle = self._open_for_writing(path, "ab")
+        if handle.tell():
+            handle.truncate(0)
+        return handle
 
     def make_dir(self, path: str) -> None:
         os.makedirs(self.root + path, exist_ok=True)
 
-    def rename(self, source: str, target: str) -> None:
-        os.replace(self.root + source, self.root + target)
+    @contextmanager
+    def _reserve_temporary(self, path: str) -> Iterator[str]:
+        """Use the path's usual temporary name, unless a live writer holds the lock on it.
+
+        A dead writer holds no lock, so a retry or a rerun takes over and publishes what it left behind.
+        """
+        usual = _temporary_name(path, "0")
+        with self._open_for_writing(usual, "ab") as lock:
+            try:
+                fcntl.flock(lock, fcntl.LOCK_EX | fcntl.LOCK_NB)
+                is_ours = os.path.samestat(os.fstat(lock.fileno()), os.stat(self.root + usual))
+            except OSError:
+                is_ours = False
+            yield usual if is_ours else _temporary_name(path, uuid.uuid4().hex)
+
+    def _open_for_writing(self, path: str, mode: str) -> BinaryIO:
+        try:
+            return open(self.root + path, mode)
+        except FileNotFoundError:
+            self.make_dir(posixpath.dirname(path))
+            return open(self.root + path, mode)
+
+    def _finish(self, temporary: str, path: str, mtime_ms: int | None, is_readable: bool) -> None:
+        if mtime_ms is not None:
+            os.utime(self.root + temporary, ns=(mtime_ms * 1_000_000,) * 2)
+        if not is_readable:
+            os.chmod(self.root + temporary, stat.S_IWUSR)
+        os.replace(self.root + temporary, self.root + path)
 
     def _describe(self, path: str) -> Entry | None:
         try:
@@ -226,8 +241,8 @@ class ArrowStore(Store):
     def make_dir(self, path: str) -> None:
         self._fs.create_dir(self._locate(path))
 
-    def rename(self, source: str, target: str) -> None:
-        self._fs.move(self._locate(source), self._locate(target))
+    def _finish(self, temporary: str, path: str, mtime_ms: int | None, is_readable: bool) -> None:
+        self._fs.move(self._locate(temporary), self._locate(path))
 
     def _locate(self, path: str) -> str:
         return posixpath.normpath(self.root + path)
@@ -300,6 +315,6 @@ def _is_plain(path: str | None) -> bool:
     return path == "/" or not {"", ".", ".."} & set(path.split("/")[1:])
 
 
-def _temporary_name(path: str, attempt: int) -> str:
+def _temporary_name(path: str, tag: str) -> str:
     token = hashlib.sha256(path.encode()).hexdigest()[:24]
-    return posixpath.join(posixpath.dirname(path), f".{token}.{attempt}{TEMP_SUFFIX}")
+    return posixpath.join(posixpath.dirname(path), f".{token}.{tag}{TEMP_SUFFIX}")

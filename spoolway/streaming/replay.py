@@ -25,11 +25,11 @@ class Replay(Scratch):
         """Deliver one more portion at each turn. An empty table is delivered as one empty portion."""
         number = portion_number(self._table, self._position, self._portions)
         self.save("waiting", self._table.withColumn("portion", number), ["portion"])
-        waiting = list(filter(self.store.exists, (f"/waiting/portion={n}" for n in range(self._portions))))
+        waiting = [f"waiting/portion={n}" for n in range(self._portions) if self.store.exists(f"/waiting/portion={n}")]
         if not waiting:
             self.save("nothing", self._table)
-        for index, portion in enumerate(waiting or ["/nothing"]):
-            self.store.rename(portion, f"/inbox/{index}")
+        for index, portion in enumerate(waiting or ["nothing"]):
+            self.rename(portion, f"inbox/{index}")
             yield index
 
 

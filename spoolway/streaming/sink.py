@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, run_together, workspace
+from spoolway.folders import Folder, measured, run_together, workspace
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.sink_state import closed_states, rows_after, states_after
 from spoolway.operators.sinks import FileSink
@@ -43,12 +43,15 @@ class RollingWriter:
             return
         sink, before = self._sink, self._states.latest(before=step)
         rows = batch if before is None else rows_after(batch, before, sink)
-        pieces, _ = run_together(
-            self._spark,
-            lambda: self._pieces.put(step, lambda: sink.pieces(self._arrange(rows))),
-            lambda: sink.name_column and self.quarantine.put(step, lambda: sink.unnamed(rows.drop("_state"))),
+        if sink.name_column:
+            self.quarantine.put(step, lambda: sink.unnamed(rows.drop("_state")))
+        pieces = self._pieces.put(step, lambda: sink.pieces(self._arrange(rows)))
+        states, closed_since, open_since = measured(
+            states_after(pieces, before, sink, step, expired),
+            "min(closed_since)",
+            "min(open_since)",
+            save=lambda after: self._states.put(step, lambda: after),
         )
-        states, closed_since, open_since = self._advance(step, states_after(pieces, before, sink, step, expired))
 
         file = [sink.key, "file_num"]
         closing = pieces.join(states, file, "left_anti")
@@ -87,13 +90,6 @@ class RollingWriter:
         """Where each key stands now; None before the first batch."""
         return self._states.latest()
 
-    def _advance(self, step: str, states: DataFrame) -> tuple[DataFrame, str | None, str | None]:
-        """Save the step's states; also return the oldest steps that hold pieces of closed and of open files."""
-        oldest, seen = (F.min("closed_since"), F.min("open_since")), Observation()
-        is_replayed = self._states.has(step)
-        saved = self._states.put(step, lambda: states.observe(seen, *oldest))
-        return saved, *(saved.agg(*oldest).first() if is_replayed else seen.get.values())
-
     def _held_pieces(self, states: DataFrame, since: str, step: str) -> DataFrame:
         """What earlier steps hold for the files that are open in ``states``."""
         file = [self._sink.key, "file_num"]

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -126,14 +127,10 @@ def test_other_columns_do_not_disturb_a_sink_whatever_they_are_called(spark, out
 
 def test_files_are_whole_although_every_writing_task_dies_once(spark, tmp_path):
     class DyingStore(MountedStore):
-        def rename(self, source, target):
+        def _finish(self, *arguments):
             if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError("executor lost")
-            super().rename(source, target)
-
-        def _drop_temporary(self, temporary):
-            if TaskContext.get().attemptNumber() > 0:
-                super()._drop_temporary(temporary)
+                os._exit(1)
+            super()._finish(*arguments)
 
     sink, store = FileSink("%FILENUM", RollPolicy(bytes_per_file=4)), DyingStore(str(tmp_path))
     manifest = sink.write_pieces(sink.pieces(sink.stream(tuples(spark, list("abcdef")))), store).collect()

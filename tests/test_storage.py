@@ -1,11 +1,14 @@
 """Stores and folders: exact names, whole files, and never removing what the run did not make."""
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyarrow.fs import LocalFileSystem
 
-from spoolway.folders import Folder, Scratch, pinned, shared_root, workspace
+from spoolway.folders import Folder, Scratch, measured, pinned, shared_root, workspace
 from spoolway.storage import ArrowStore, CannotCreate, CannotOpen, MountedStore, open_store, resolve_location
 from tests.helpers import files_in, make_store
 
@@ -56,13 +59,32 @@ def test_a_failed_write_leaves_the_old_file_and_nothing_else(store):
     assert files_in(store) == FILES
 
 
-def test_a_rerun_takes_over_the_temporary_file_of_a_killed_run(store):
-    killed = store.publish("/new/file")
-    killed.__enter__().close()
-    assert len(files_in(store)) == len(FILES) + 1
+def test_a_rerun_takes_over_the_temporary_file_of_a_killed_run(tmp_path):
+    store = make_store(tmp_path, {})
+    killed_run = f"""
+import os
+from spoolway.storage import open_store
+with open_store({store.root!r}).publish("/new/file") as handle:
+    handle.write(b"more than half" * 9999)
+    os._exit(1)
+"""
+    subprocess.run([sys.executable, "-c", killed_run], cwd=Path(__file__).parents[1])
+    assert len(files_in(store)) == 1 and list(store.entries("/new")) == []
     with store.publish("/new/file") as handle:
         handle.write(b"whole")
-    assert files_in(store) == FILES | {"/new/file": b"whole"}
+    assert files_in(store) == {"/new/file": b"whole"}
+
+
+def test_two_attempts_at_one_file_do_not_disturb_each_other(store):
+    with store.publish("/file") as first:
+        first.write(b"a" * 20000)
+        with pytest.raises(ZeroDivisionError), store.publish("/file") as second:
+            second.write(b"b")
+            raise ZeroDivisionError
+        with store.publish("/file") as third:
+            third.write(b"c")
+        first.write(b"a")
+    assert files_in(store) == FILES | {"/file": b"a" * 20001}
 
 
 @pytest.mark.parametrize("path", ["/d/sub", "/d/.hidden/x", "/d/../x", "/d/", "/a\0b", "/" + "n" * 300])
@@ -111,6 +133,12 @@ def test_scratch_and_pins_lie_under_the_checkpoint_folder_and_go_away(spark):
     assert not scratch.store.exists("/") and not open_store(table_file.rpartition("/")[0]).exists("/")
 
 
+def test_measures_come_from_the_table_if_their_event_never_arrives(spark):
+    rows = spark.range(5)
+    assert measured(rows, "max(id)", "count(*)")[1:] == (4, 5)
+    assert measured(rows, "max(id)", "count(*)", save=lambda observed: rows)[1:] == (4, 5)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
