@@ -66,7 +66,8 @@ def write_text(pieces: DataFrame, out: Folder, key: str, name: str | None, file_
 def scan_and_read(listings: DataFrame, source: Store, out: Folder, *, pattern: str | None = TEXT_FILES) -> DataFrame:
     """Return the lines of every file that a time-only scan emits, in order of discovery.
 
-    Each directory's lines are also written to ``files/<directory>/contents.txt``.
+    Each directory's lines are also written to ``files/<directory>/contents.txt``, and the files that could
+    not be opened are logged in ``text/status=skipped``.
     """
     require_columns(listings, DIR_LISTINGS, "poll log")
     found = scan(listings.where(name_matches(out.spark, "entry_name", pattern)), by_name=False)

@@ -1,4 +1,8 @@
-"""Jobs that read named files: whole, on request, from a saved position, or as they grow."""
+"""Jobs that read named files: whole, on request, from a saved position, or as they grow.
+
+A job that returns lines keeps their text in the table ``text`` of its output folder. The part
+``text/status=skipped`` is its log of the files that could not be opened or have an unsupported charset.
+"""
 
 from __future__ import annotations
 

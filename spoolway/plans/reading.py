@@ -11,7 +11,7 @@ from spoolway.plans.recording import REMOTE_HOME, TEXT_SUFFIXES, files_of, named
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE
 from spoolway.sources.file_source import FileSource
 from spoolway.sources.snapshots import restore, restored
-from spoolway.sources.tables import load_table
+from spoolway.sources.tables import check_tables, load_table
 
 LINE_TOTALS = ("row_count AS line_count", "file_size", "content_md5")
 
@@ -26,6 +26,7 @@ def _encoded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_read_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover new text files, read their lines, and write them into files of about 16 KiB."""
+    check_tables(spark, data_dir, "dir_listings", "remote_files")
     listings = load_table(spark, data_dir, "dir_listings")
     with restored(_text_files(spark, data_dir)) as source:
         manifest = ingest.scan_read_write(listings, source, output_folder(spark, output_dir))

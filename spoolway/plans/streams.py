@@ -100,7 +100,7 @@ def stream_roll_wall_clock(
             clocked.await_all_closed(query)
         finally:
             query.stop()
-    return clocked.writer.manifest().select(*sinks.NUMBERED_FILE, "opened_at")
+    return clocked.writer.manifest().select(*sinks.NUMBERED_FILE, "opened_at", "closed_at")
 
 
 def stream_scan_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

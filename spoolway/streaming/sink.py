@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, measured, run_together, workspace
+from spoolway.functions.times import timestamp, utc_now
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.sink_state import closed_states, rows_after, states_after
 from spoolway.operators.sinks import FileSink
@@ -96,4 +97,6 @@ class RollingWriter:
         return self._open.read(since, step).join(states.where("open_rows > 0").select(file), file, "left_semi")
 
     def _publish(self, step: str, pieces: DataFrame, cause: str) -> None:
-        self._manifests.put(step, lambda: self._sink.write_pieces(pieces, self._files).fillna({"closed_by": cause}))
+        """Write closed files. ``cause`` stands in where no row of a file says what has closed it."""
+        closing = {"closed_by": F.coalesce("closed_by", F.lit(cause)), "closed_at": timestamp(utc_now())}
+        self._manifests.put(step, lambda: self._sink.write_pieces(pieces, self._files).withColumns(closing))

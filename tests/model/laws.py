@@ -81,6 +81,7 @@ def stream_roll_wall_clock(t, rows):
         for earlier, later in zip(files[sink], files[sink][1:]):
             assert (later.opened_at - earlier.opened_at).total_seconds() >= 2
         for file in files[sink]:
+            assert (file.closed_at - file.opened_at).total_seconds() >= 2
             held, rest = rest[: file.row_count], rest[file.row_count :]
             assert (file.first_seq, file.row_count, file.file_size, file.content_md5) == totals(held)
         assert not rest
