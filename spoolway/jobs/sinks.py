@@ -6,31 +6,29 @@ import logging
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, measured, run_together, workspace
 from spoolway.functions.charsets import WRITABLE, canonical_charset, encode_by_row
 from spoolway.functions.paths import configured_path, self_and_ancestors
-from spoolway.functions.templates import RUNTIME_COLUMNS, expand_template, format_time
+from spoolway.functions.templates import expand_template
 from spoolway.operators.copying import Site, check_targets
-from spoolway.operators.deployments import broken_sink_rules, named_sinks
+from spoolway.operators.deployed_sinks import DeployedSinks, configured_name
+from spoolway.operators.deployments import named_sinks
 from spoolway.operators.ordering import Ordered, count
 from spoolway.operators.packing import pack
-from spoolway.operators.rolling import roll
 from spoolway.operators.sink_state import rows_after, states_at_markers
 from spoolway.operators.sinks import FileSink
 from spoolway.operators.writer import in_folder_of, save_manifest, write_files, write_named
-from spoolway.schemas import OPERATOR_CONFIGS, SINK_TUPLES, require_columns
+from spoolway.schemas import SINK_TUPLES, require_columns
 from spoolway.settings import PIECE_BYTES
 from spoolway.sources.blocks import read_ranges
 
 # The file name prefixes for consecutive buckets of rows; the last one takes all further buckets.
 BUCKET_PREFIXES = ("firstFile", "secondFile", "thirdFile", "fourthFile", "restFile")
 
-_PAYLOAD = "coalesce(binary(line_text), X'')"
-_LINE = f"concat({_PAYLOAD}, X'0A')"
-_FATAL_RULES = ["no_name", "two_limits", "negative_limit"]
+_LINE = "concat(coalesce(binary(line_text), X''), X'0A')"
 
 _log = logging.getLogger(__name__)
 
@@ -40,10 +38,6 @@ def _data_rows(tuples: DataFrame) -> Ordered:
     return Ordered.of(tuples.where("NOT is_marker"), ["sink_id"], ["seq"], drop_repeats=True)
 
 
-def _configured_name() -> Column:
-    return expand_template("path_param", "file_num", format_time("ts", "time_format"), RUNTIME_COLUMNS)
-
-
 def write_row_named(rows: DataFrame, sink: FileSink, out: Folder) -> DataFrame:
     """Write rows to the files that they name; return the manifest, which has replaced files too.
 
@@ -128,7 +122,7 @@ def configured_file_names(configs: DataFrame, tuples: DataFrame, rows_per_file:
     firsts = _data_rows(tuples).running(row_no=count()).where(f"(row_no - 1) % {rows_per_file} = 0")
     files = firsts.rows.selectExpr("sink_id", f"(row_no - 1) DIV {rows_per_file} AS file_num", "ts")
     named = files.join(named_sinks(configs), "sink_id")
-    return named.select("sink_id", "file_num", _configured_name().alias("file_name"))
+    return named.select("sink_id", "file_num", configured_name().alias("file_name"))
 
 
 def run_configured(configs: DataFrame, tuples: DataFrame, out: Folder) -> DataFrame:
@@ -137,40 +131,12 @@ def run_configured(configs: DataFrame, tuples: DataFrame, out: Folder) -> DataFr
     Sinks with unusable settings, or with rows but no settings, go to ``rejected``. Every file is written
     under a temporary name first, whether or not its sink asks for that.
     """
-    require_columns(configs, OPERATOR_CONFIGS, "operator settings")
-    require_columns(tuples, SINK_TUPLES, "sink rows")
-    faults = F.array_intersect(broken_sink_rules(), F.lit(_FATAL_RULES))
-    sinks = (
-        configs.where("op_kind = 'sink'")
-        .withColumnRenamed("operator_id", "sink_id")
-        .withColumn("reason", F.when(F.col("has_input"), "named_by_rows").otherwise(F.array_join(faults, ", ")))
-    )
-    usable = sinks.where("reason = ''")
-    rejected = tuples.select("sink_id").distinct().join(sinks.select("sink_id", "reason"), "sink_id", "full")
-    rejected = rejected.fillna({"reason": "no_settings"}).where("reason != ''")
-    policies = usable.selectExpr(
-        "sink_id",
-        "coalesce(tuples_per_file, 0) AS rows_per_file",
-        "coalesce(bytes_per_file, 0) AS bytes_per_file",
-        "coalesce(time_per_file, 0) AS seconds_per_file",
-        "close_on_marker IS TRUE AS close_on_marker",
+    sink = DeployedSinks(configs=configs)
+    sink.check(tuples)
+    manifest, _ = run_together(
+        out.spark, lambda: sink.write(tuples, out), lambda: out.save("rejected", sink.rejected(tuples))
     )
-    rows = tuples.join(policies, "sink_id").where("close_on_marker OR NOT is_marker")
-    stream = Ordered.of(rows, ["sink_id"], ["seq"], drop_repeats=True).with_columns(payload=_PAYLOAD)
-    with workspace(out.spark) as scratch:
-        pieces, _ = run_together(
-            out.spark,
-            lambda: scratch.save("pieces", roll(stream, None).where("row_count > 0")),
-            lambda: out.save("rejected", rejected),
-        )
-        names = (
-            pieces.where("opens")
-            .join(usable, "sink_id")
-            .select("sink_id", "file_num", _configured_name().alias("file_name"))
-            .withColumn("path", F.concat_ws("", F.lit("/"), "sink_id", configured_path("file_name", "/")))
-        )
-        content = pieces.select("sink_id", "file_num", "seq", "row_count", "data")
-        return save_manifest(out, write_named(content, names, out.files, ["sink_id", "file_num"], ["seq"]))
+    return manifest
 
 
 def publish_targets(configs: DataFrame, home: str) -> DataFrame:

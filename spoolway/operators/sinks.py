@@ -146,17 +146,21 @@ class FileSink:
         runtime = [F.lit(value) for value in self.runtime or ()]
         return expand_template(template, number, F.date_format("ts", self.time_format), runtime)
 
+    def with_names(self, pieces: DataFrame) -> DataFrame:
+        """Add the ``file_name`` and ``path`` that a file has if the piece is its first."""
+        named = pieces.withColumn("file_name", self.file_name())
+        return named.withColumn("path", in_folder_of(self.key, "file_name"))
+
     def write_pieces(self, pieces: DataFrame, store: Store, in_place: bool = False) -> DataFrame:
         """Write whole files; ``pieces`` is read twice if names can repeat. See ``writer.write_pieces``."""
         file_keys = [self.key, "file_num"]
-        named = pieces.withColumn("file_name", self.file_name()).withColumn("path", in_folder_of(self.key, "file_name"))
         if self.names_can_repeat:
-            names = named.where("opens AND row_count > 0").select(*file_keys, "file_name", "path")
+            names = self.with_names(pieces.where("opens AND row_count > 0")).select(*file_keys, "file_name", "path")
             files = write_named(pieces.drop(*_PIECE_ONLY), names, store, file_keys, self.order)
         else:
             is_bounded = self.policy.rows_per_file or self.policy.bytes_per_file
             route = Route.IN_PLACE if in_place else Route.SHUFFLE if is_bounded else Route.SPOOL
-            files = write_pieces(named.drop(*_PIECE_ONLY), store, file_keys, self.order, route)
+            files = write_pieces(self.with_names(pieces).drop(*_PIECE_ONLY), store, file_keys, self.order, route)
         return files.withColumnRenamed("ts", "opened_at")
 
     def write(self, stream: Ordered | DataFrame, out: Folder) -> DataFrame:

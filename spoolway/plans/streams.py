@@ -16,6 +16,7 @@ from spoolway.folders import Folder
 from spoolway.functions.paths import absolute
 from spoolway.functions.times import epoch_micros
 from spoolway.operators.copying import Site
+from spoolway.operators.deployed_sinks import DeployedSinks
 from spoolway.operators.metrics import hourly_copy_counters
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.sinks import FileSink
@@ -80,6 +81,12 @@ def stream_dynamic_names(spark: SparkSession, data_dir: str, output_dir: str | N
     return manifest.selectExpr("sink_id", "file_num AS run_no", "file_name", *sinks.FILE_CONTENT)
 
 
+def stream_configured_sinks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Continuously run all deployed sinks, each cutting its stream into files by its own settings."""
+    sink = DeployedSinks(configs=load_table(spark, data_dir, "operator_configs"))
+    return _roll(spark, data_dir, output_dir, sink).select(*sinks.NUMBERED_FILE)
+
+
 def stream_roll_wall_clock(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seconds_per_file: float = 2.0
 ) -> DataFrame:

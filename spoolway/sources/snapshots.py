@@ -11,9 +11,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from spoolway.folders import Scratch
+from spoolway.settings import stored_bytes
 from spoolway.storage import Store
 from spoolway.tasks import expand, run_for_effect, spread
 
+# A snapshot with this much per core is read by enough tasks as it is, so its content is not shuffled.
+_SCAN_TASK_BYTES = 128 << 20
 _OPTIONAL_COLUMNS = {"mtime_ms": "bigint(NULL)", "byte_length": "0L", "file_bytes": "binary(NULL)"}
 
 
@@ -51,7 +54,9 @@ def restore(snapshot: DataFrame, store: Store) -> Store:
                     handle.write(content)
         yield (True,)
 
-    entries = spread(_completed(snapshot), "file_path")
+    entries = _completed(snapshot)
+    if (stored_bytes(entries) or 0) < _SCAN_TASK_BYTES * entries.sparkSession.sparkContext.defaultParallelism:
+        entries = spread(entries, "file_path")
     run_for_effect(expand(entries, put, entries.columns, "restored boolean", keeps=[]))
     return store
 

@@ -214,14 +214,19 @@ def sink_file_names(t):
 
 
 @model
-def configured_sinks_run(t):
+def stream_configured_sinks(t):
     rows = streams(t, with_markers=True)
     for config in t.operators("sink"):
         limits = config.tuples_per_file, config.bytes_per_file, config.time_per_file
         given = [limit for limit in limits if limit is not None]
         if config.path_param and not config.has_input and len(given) <= 1 and not any(limit < 0 for limit in given):
-            for _, file, _ in cut(rows[config.operator_id], *limits, config.close_on_marker):
-                yield config.operator_id, *totals(file)
+            for number, file, _ in cut(rows[config.operator_id], *limits, config.close_on_marker):
+                yield config.operator_id, number, expanded(config, number, file[0].ts), *totals(file)
+
+
+@model
+def configured_sinks_run(t):
+    return ((sink, *file) for sink, _, _, *file in stream_configured_sinks(t))
 
 
 @model
