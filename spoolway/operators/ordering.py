@@ -105,7 +105,7 @@ class Ordered:
         """Find the hot keys of ``rows`` from a sample, and cut them into chunks.
 
         ``drop_repeats`` keeps one of the rows that share key and order; without it there must be no such
-        rows. ``weight`` says how many rows a row will later expand to. ``pin`` checkpoints a large input
+        rows. ``weight`` says how many ordinary rows' work a row stands for. ``pin`` stores a large input
         first, for when it is costlier to compute than to read back.
         """
         stream = cls(rows, tuple(keys), tuple(order))

@@ -31,7 +31,7 @@ def rows_after(rows: DataFrame, states: DataFrame, sink: FileSink) -> DataFrame:
     return rows.join(known, sink.key, "left").where(f"_seen IS NULL OR ({', '.join(order)}) > ({seen})").drop("_seen")
 
 
-def _measured(pieces: DataFrame, sink: FileSink) -> DataFrame:
+def _without_data(pieces: DataFrame, sink: FileSink) -> DataFrame:
     """Pieces without their data, in the same columns for every kind of sink."""
     names = ("raw_name", "numbered_names") if sink.name_column else ("string(NULL) AS raw_name", "0L AS numbered_names")
     return pieces.selectExpr(sink.key, "position", "file_num", "row_count", "size", "ts", "opens", "closed_by", *names)
@@ -62,7 +62,7 @@ def states_after(
     began, and ``closed_since`` that of a file which was open before and is not any more. ``expired`` is a
     SQL condition on a file's first ``ts`` that closes it without another row.
     """
-    parts = _measured(pieces, sink).selectExpr("*", f"'{step}' AS step")
+    parts = _without_data(pieces, sink).selectExpr("*", f"'{step}' AS step")
     if states is not None:
         parts = parts.unionByName(_as_pieces(states, sink, "open_since AS step"), allowMissingColumns=True)
     files = parts.groupBy(sink.key, "file_num").agg(
@@ -106,7 +106,7 @@ def closed_states(states: DataFrame) -> DataFrame:
 
 def states_at_markers(pieces: DataFrame, states: DataFrame | None, sink: FileSink) -> DataFrame:
     """Return the state at every marker, from pieces in which each marker stands alone."""
-    parts = _measured(pieces, sink).selectExpr("*", "row_count = 0 AS is_marker")
+    parts = _without_data(pieces, sink).selectExpr("*", "row_count = 0 AS is_marker")
     if states is not None:
         parts = parts.unionByName(_as_pieces(states, sink, "false AS is_marker"), allowMissingColumns=True)
     return (

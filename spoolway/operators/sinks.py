@@ -17,6 +17,7 @@ from spoolway.functions.records import gzip_member
 from spoolway.functions.templates import DEFAULT_TIME_FORMAT, expand_template, require_template
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import RollPolicy, roll
+from spoolway.operators.spooling import set_aside
 from spoolway.operators.text_rolling import roll_text
 from spoolway.operators.writer import Route, in_folder_of, save_manifest, write_named, write_pieces
 from spoolway.storage import Store
@@ -53,6 +54,9 @@ class Runtime(NamedTuple):
 class FileSink:
     """How a stream is written; the same description serves batch and streaming jobs.
 
+    Each ``key`` has a folder of its own, and its rows are in the order of the ``order`` columns. None of
+    these may be null; rows that are equal in all of them are one row, delivered again.
+
     Files are named by a ``template`` or by the template in each row's ``name_column``, in which case a
     file closes when that value changes. %TIME is the ``ts`` of a file's first row. If a name comes up
     again, the later file replaces the earlier; ``unique_names`` promises that row-given names never do,
@@ -168,7 +172,7 @@ class FileSink:
         with workspace(out.spark):
             stream = stream if isinstance(stream, Ordered) else self.stream(stream)
             if self.names_can_repeat:
-                return save_manifest(out, self.write_pieces(pinned(self.pieces(stream)), out.files))
+                return save_manifest(out, self.write_pieces(pinned(set_aside(self.pieces(stream))), out.files))
             return save_manifest(out, self.write_pieces(self.pieces(stream), out.files, in_place=not stream.is_split))
 
     def with_payload(self, stream: Ordered) -> Ordered:

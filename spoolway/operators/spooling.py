@@ -9,50 +9,64 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from spoolway.settings import PIECE_BYTES
+from spoolway.folders import intermediate_uri
+from spoolway.operators.batches import Batches
+from spoolway.settings import PIECE_BYTES, is_small
 from spoolway.sources.blocks import read_exactly
-from spoolway.storage import Store
+from spoolway.storage import open_store
 
-_ADDRESS = "_spool string, _spool_start bigint, _spool_stop bigint"
+ADDRESS = "_address"
+_ADDRESS_TYPE = "struct<folder: string, path: string, start: bigint, stop: bigint>"
 
 
-def set_aside(pieces: DataFrame, spools: Store) -> DataFrame:
-    """Move the ``data`` of large pieces into one spool file per task attempt, leaving it null."""
+def set_aside(pieces: DataFrame) -> DataFrame:
+    """Move the ``data`` of large pieces into one spool file per task attempt, in the enclosing workspace.
+
+    Pieces of a small input, and those that have been through this already, are returned as they are.
+    """
+    if ADDRESS in pieces.columns or is_small(pieces):
+        return pieces
     least_bytes = PIECE_BYTES.get(pieces.sparkSession) // 16
-    schema = StructType(pieces.schema.toNullable().fields + StructType.fromDDL(_ADDRESS).fields)
+    folder = intermediate_uri(pieces.sparkSession, "spools")
+    schema = pieces.schema.toNullable().add(ADDRESS, StructType.fromDDL(_ADDRESS_TYPE))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         path, spool, filled = f"/{uuid.uuid4().hex}", None, 0
         with ExitStack() as stack:
             for batch in batches:
                 lengths = pc.binary_length(batch["data"]).to_numpy().astype("int64")
                 is_large = lengths > least_bytes
                 for piece in batch["data"].filter(is_large):
-                    spool = spool or stack.enter_context(spools.create(path))
+                    spool = spool or stack.enter_context(open_store(folder).create(path))
                     spool.write(piece.as_buffer())
                 stops = filled + (lengths * is_large).cumsum()
                 filled += lengths[is_large].sum()
+                parts = [pa.repeat(folder, len(stops)), pa.repeat(path, len(stops)), stops - lengths, stops]
+                addresses = pa.StructArray.from_arrays(parts, schema[ADDRESS].dataType.names, mask=pa.array(~is_large))
                 inline = pc.if_else(is_large, None, batch["data"])
                 columns = [inline if name == "data" else batch[name] for name in batch.schema.names]
-                yield pa.record_batch([*columns, pa.repeat(path, len(stops)), stops - lengths, stops], schema.names)
+                yield pa.record_batch([*columns, addresses], schema.names)
 
     return pieces.mapInArrow(run, schema)
 
 
-def fetched(pieces: Iterable[dict], spools: Store | None) -> Iterator[dict]:
+def fetched(pieces: Iterable[dict]) -> Iterator[dict]:
     """Yield pieces with their data put back, one at a time."""
+    store_at = cache(open_store)
     with ExitStack() as stack:
-        path = spool = None
+        open_path = spool = None
         for piece in pieces:
-            if piece["data"] is None:
-                if piece["_spool"] != path:
+            if address := piece.get(ADDRESS):
+                folder, path, start, stop = address.values()
+                if path != open_path:
                     stack.close()
-                    path, spool = piece["_spool"], stack.enter_context(spools.open(piece["_spool"]))
-                piece = piece | {"data": read_exactly(spool, piece["_spool_start"], piece["_spool_stop"])}
+                    open_path, spool = path, stack.enter_context(store_at(folder).open(path))
+                piece = piece | {"data": read_exactly(spool, start, stop)}
             yield piece

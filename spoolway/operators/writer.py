@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spoolway.folders import Folder, intermediate_uri, workspace
+from spoolway.folders import Folder, workspace
 from spoolway.functions.paths import ColumnOrName, child
 from spoolway.operators.ordering import mark_last
-from spoolway.operators.spooling import fetched, set_aside
-from spoolway.settings import is_small
-from spoolway.storage import CannotCreate, Store, open_store
+from spoolway.operators.spooling import ADDRESS, fetched, set_aside
+from spoolway.storage import CannotCreate, Store
 from spoolway.tasks import spread
 
 _RESULT = "file_size bigint, content_md5 string, status string, problem string"
@@ -60,17 +59,16 @@ def write_pieces(
     'failed'
         no file can have this path; ``problem`` says why. Any other error fails the task.
     """
-    described = [field for field in pieces.schema if field.name != "data"]
+    described = [field for field in pieces.schema if field.name not in ("data", ADDRESS)]
     schema = StructType(described + StructType.fromDDL(_RESULT).fields)
-    arrow_schema, spools = to_arrow_schema(schema), None
-    if route is Route.SPOOL and not is_small(pieces):
-        spools = open_store(intermediate_uri(pieces.sparkSession, "spools"))
-        pieces = set_aside(pieces, spools)
+    arrow_schema = to_arrow_schema(schema)
+    if route is Route.SPOOL:
+        pieces = set_aside(pieces)
     if route is not Route.IN_PLACE:
         pieces = spread(pieces, *file_keys).sortWithinPartitions(*file_keys, *order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = fetched((piece for batch in batches for piece in batch.to_pylist()), spools)
+        in_order = fetched(piece for batch in batches for piece in batch.to_pylist())
         files = filter(None, (_write_file(store, group) for _, group in groupby(in_order, itemgetter(*file_keys))))
         while done := list(islice(files, _FILES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(done, arrow_schema)
@@ -121,7 +119,7 @@ def write_named(
     ``succession``, by default that of their keys.
     """
     files = mark_last(files, ["path"], succession or file_keys, "is_final")
-    return write_pieces(pieces.join(files, list(file_keys)), store, file_keys, order)
+    return write_pieces(set_aside(pieces).join(files, list(file_keys)), store, file_keys, order)
 
 
 def save_manifest(out: Folder, files: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
-SELECT dir_path, row_number() OVER (PARTITION BY dir_path ORDER BY polled_at, pair) AS emit_no, polled_at, file_path, mtime_ms
+SELECT dir_path, row_number() OVER (PARTITION BY dir_path ORDER BY polled_at, pair) AS emit_no, polled_at, file_path,
+       mtime_ms
 FROM scanned_files
 WHERE by_time

@@ -1,5 +1,6 @@
 WITH RECURSIVE scans(operator_id, dir_path, scan_no, since, wait, sleep) AS (
-    SELECT operator_id, dir_path, 0::BIGINT, min(polled_at), coalesce(init_delay, 0) AS wait, coalesce(sleep_time, 5) AS sleep
+    SELECT operator_id, dir_path, 0::BIGINT, min(polled_at), coalesce(init_delay, 0) AS wait,
+           coalesce(sleep_time, 5) AS sleep
     FROM resolved_operators JOIN polls ON dir_path = path
     WHERE op_kind = 'scan' AND wait >= 0 AND sleep >= 0 AND isfinite(wait) AND isfinite(sleep)
     GROUP BY operator_id, dir_path, wait, sleep

@@ -1,7 +1,8 @@
 -- Each control row with the directory that it names and the one that was current before it.
 WITH orders AS (
     SELECT DISTINCT *,
-           if(prefix(dir_name, '/'), '', '/user/flow/') || regexp_replace(nullif(dir_name, ''), '(.)/$', '\1') AS dir_path
+           if(prefix(dir_name, '/'), '', '/user/flow/') || regexp_replace(nullif(dir_name, ''), '(.)/$',
+               '\1') AS dir_path
     FROM scan_controls
 )
 SELECT orders.*, is_dir, lag(if(is_dir, dir_path, NULL) IGNORE NULLS) OVER in_order AS previous_dir,

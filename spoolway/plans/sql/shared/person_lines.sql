@@ -7,7 +7,8 @@ WITH shapes(store, ending, shape) AS (
                (shape).replace('I', '-?[0-9]+').replace('S', '"(?:[^"\\]|\\["\\])*"')
                       .replace('D', '-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'),
                replace('\1 \2 \3 \4 \5 \6 \7', ' ', chr(10))), chr(10)) AS raw,
-           list_transform(raw, lambda field: regexp_replace(if(prefix(field, '"'), field[2:-2], replace(field, '\', '\\')),
+           list_transform(raw, lambda field: regexp_replace(if(prefix(field, '"'), field[2:-2],
+               replace(field, '\', '\\')),
                                                             '\\(.)', '\1', 'g')) AS fields
     FROM stored_lines JOIN shapes USING (store)
     WHERE suffix(file_path, ending)

@@ -1,7 +1,9 @@
 -- Each copy request once, with its paths, and whether it is possible in the stores as they are.
 WITH named AS (
-    SELECT DISTINCT *, if(is_upload, 'local', 'remote') AS source_store, if(is_upload, 'remote', 'local') AS target_store,
-           if(prefix(local_file, '/'), '', '/edge/data/') || if(remote_file <> '', nullif(local_file, ''), NULL) AS here,
+    SELECT DISTINCT *, if(is_upload, 'local', 'remote') AS source_store,
+           if(is_upload, 'remote', 'local') AS target_store,
+           if(prefix(local_file, '/'), '', '/edge/data/')
+               || if(remote_file <> '', nullif(local_file, ''), NULL) AS here,
            if(prefix(remote_file, '/'), '', '/user/flow/') || if(here IS NULL, NULL, remote_file) AS there,
            if(is_upload, here, there) AS source_path, if(is_upload, there, here) AS destination
     FROM copy_requests

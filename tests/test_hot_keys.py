@@ -6,10 +6,12 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from spoolway.folders import workspace
 from spoolway.operators.chunks import CHUNK
 from spoolway.operators.deadlines import trip_deadlines
 from spoolway.operators.joins import fan_out_join, salted_join
 from spoolway.operators.ordering import Ordered, count, following, highest_before, previous, total
+from spoolway.operators.spooling import fetched, set_aside
 from spoolway.settings import MAX_CHUNK_ROWS
 from tests.conftest import FINE_GRAIN
 from tests.helpers import assert_same_rows
@@ -103,3 +105,12 @@ def test_the_large_output_of_two_small_tables_is_spread_too(spark):
     rows, other = spark.range(300).selectExpr("0 AS key", "id"), spark.range(300).selectExpr("0 AS key", "id AS tag")
     per_task = fan_out_join(rows, other, ["key"], ["id"]).groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1 and sum(size for _, size in per_task) == 90_000
+
+
+def test_only_the_addresses_of_large_pieces_are_left_to_shuffle(fine_spark):
+    contents = [bytes([number]) * size for number, size in enumerate([0, 1, 500, 2, 70, 9000] * 9)]
+    pieces = fine_spark.createDataFrame(list(enumerate(contents)), "seq int, data binary")
+    with workspace(fine_spark):
+        left = [row.asDict(recursive=True) for row in set_aside(pieces).collect()]
+        assert max(len(piece["data"] or b"") for piece in left) == 2
+        assert [piece["data"] for piece in fetched(left)] == contents
