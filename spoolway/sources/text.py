@@ -78,25 +78,40 @@ def read_text(files: DataFrame, store: Store, tables: Folder, *, charset: Column
     The result is saved as the table ``text`` of ``tables``; its part ``status=skipped`` is the log of the
     files that could not be opened. An error in the middle of a file fails the job instead.
 
-    The first pass reads the first split of every file. Only if some file is longer does a second pass
-    read the other splits, each in a task of its own.
+    One pass reads the first split of every file. Only if some file is longer do other tasks count the lines
+    of its further splits and then read them, so the text is numbered without being shuffled.
     """
-    spark = files.sparkSession
-    piece_bytes = PIECE_BYTES.get(spark)
-    split_bytes = max(SPLIT_BYTES.get(spark), 4)
+    splits = files.withColumn("charset", F.lit("UTF-8") if charset is None else canonical_charset(charset))
+    first = _read_splits(splits.selectExpr("*", "0L AS split_no", "0L AS lines_before"), store)
+    found, most_splits = measured(first, "max(more_splits)", save=lambda rows: tables.save("text", rows, ["status"]))
+    pieces = found.where("status = 'read'")
+    if most_splits:
+        further = _further_splits(pieces, splits.columns, store)
+        pieces = pieces.unionByName(tables.save("text_continued", _read_splits(further, store)))
+    return Texts(
+        pieces.select(*files.columns, "lines_before", "line_count", "text"),
+        found.where("status = 'skipped'").select(*files.columns, "problem"),
+    )
+
+
+def _read_splits(splits: DataFrame, store: Store, only_count: bool = False) -> DataFrame:
+    """Turn each split, with the ``lines_before`` it, into pieces. A file's first says how many splits follow."""
+    piece_bytes = PIECE_BYTES.get(splits.sparkSession)
+    split_bytes = max(SPLIT_BYTES.get(splits.sparkSession), 4)
 
-    def read_split(path: str | None, charset: str, split_no: int) -> Iterator[tuple]:
+    def read(path: str | None, charset: str, split_no: int, lines_before: int) -> Iterator[tuple]:
         try:
             with store.open(path) as handle:
                 if charset not in READABLE:
                     raise CannotOpen(path, "unsupported_charset")
                 length = handle.seek(0, os.SEEK_END)
-                more_splits = 0 if split_no else max(length - 1, 0) // split_bytes
                 span = range(split_no * split_bytes, min((split_no + 1) * split_bytes, length))
-                lines_before = 0
+                if split_no and not span:
+                    raise OSError(f"{path} shrank while it was being read")
+                more_splits = 0 if split_no else max(length - 1, 0) // split_bytes
                 for text in decode_span(handle, READABLE[charset], span, length, piece_bytes):
                     line_count = text.count("\n")
-                    yield lines_before, line_count, text, more_splits, None, "read"
+                    yield lines_before, line_count, None if only_count else text, more_splits, None, "read"
                     lines_before, more_splits = lines_before + line_count, 0
                 if not split_no and not lines_before:
                     yield 0, 0, "", 0, None, "read"
@@ -105,39 +120,24 @@ def read_text(files: DataFrame, store: Store, tables: Folder, *, charset: Column
                 raise OSError(f"{path} vanished while it was being read") from error
             yield 0, 0, None, 0, error.reason, "skipped"
 
-    def read(splits: DataFrame) -> DataFrame:
-        return expand(spread(splits), read_split, ["file_path", "charset", "split_no"], _PIECE)
-
-    charset = F.lit("UTF-8") if charset is None else canonical_charset(charset)
-    first = read(files.withColumns({"charset": charset, "split_no": F.expr("0L")}))
-    found, most_splits = measured(first, "max(more_splits)", save=lambda rows: tables.save("text", rows, ["status"]))
-    pieces = found.where("status = 'read'")
-    if most_splits:
-        splits = pieces.where("more_splits > 0").selectExpr(
-            *files.columns, "charset", "explode(sequence(1L, more_splits)) AS split_no"
-        )
-        rest = tables.save("text_continued", read(splits))
-        pieces = pieces.unionByName(_renumbered(rest, pieces, files.columns, tables))
-    return Texts(
-        pieces.select(*files.columns, "lines_before", "line_count", "text"),
-        found.where("status = 'skipped'").select(*files.columns, "problem"),
-    )
+    keeps = [name for name in splits.columns if name != "lines_before"]
+    return expand(spread(splits), read, ["file_path", "charset", "split_no", "lines_before"], _PIECE, keeps)
 
 
-def _renumbered(rest: DataFrame, first: DataFrame, request: Sequence[str], tables: Folder) -> DataFrame:
-    """Make ``lines_before`` of the later splits count from the start of the file."""
-    first, rest = (pieces.withColumn("_request", F.struct(*request)) for pieces in (first, rest))
-    split = ["_request", "split_no"]
-    earlier_splits = Window.partitionBy("_request").orderBy("split_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        first.unionByName(rest)
-        .groupBy(split)
+def _further_splits(first: DataFrame, request: Sequence[str], store: Store) -> DataFrame:
+    """The splits after each file's first in which a line begins, with the ``lines_before`` each."""
+    further = first.where("more_splits > 0").selectExpr(
+        *request, "explode(sequence(1L, more_splits)) AS split_no", "0L AS lines_before"
+    )
+    # This window sees one row per split of a file, not one per line.
+    earlier = Window.partitionBy(*request).orderBy("split_no").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        first.unionByName(_read_splits(further, store, only_count=True))
+        .groupBy(*request, "split_no")
         .agg(F.sum("line_count").alias("line_count"))
-        .select(*split, F.sum("line_count").over(earlier_splits).alias("_offset"))
+        .select(*request, "split_no", F.sum("line_count").over(earlier).alias("lines_before"))
         .where("split_no > 0")
     )
-    placed = rest.join(tables.save("line_offsets", offsets), split)
-    return placed.withColumn("lines_before", F.expr("lines_before + _offset")).drop("_request", "_offset")
 
 
 def decode_span(handle: BinaryIO, codec: str, span: range, length: int, piece_bytes: int) -> Iterator[str]:
