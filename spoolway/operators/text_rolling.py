@@ -32,11 +32,10 @@ def roll_text(stream: Ordered, policy: RollPolicy) -> DataFrame:
         raise ValueError("text from files can only be cut by rows or by bytes")
     by_bytes = policy.bytes_per_file > 0
     limit = min(policy.bytes_per_file or policy.rows_per_file or NO_LIMIT, NO_LIMIT)
-    amount, carried = ("bigint(octet_length(text))", "open_size") if by_bytes else ("line_count", "open_rows")
-    last_line_bytes = r"octet_length(substring_index(text, '\n', -2)) - 1" if by_bytes else "0"
+    amount, carried = ("text_bytes", "open_size") if by_bytes else ("line_count", "open_rows")
     stream = (
         with_state(stream)
-        .running(_through=total(F.expr(amount)), _size_before=previous(F.expr(last_line_bytes)))
+        .running(_through=total(amount), _size_before=previous("last_line_bytes"))
         .with_columns(
             _start=f"_through - {amount} + coalesce(_state.{carried}, 0)",
             _size_before="coalesce(_size_before, 0)",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spoolway.folders import Folder, measured
 from spoolway.functions.records import MULTILINE_RECORD
 from spoolway.settings import PIECE_BYTES
-from spoolway.sources.text import Texts, normalise_lines
+from spoolway.sources.text import Texts, normalise_lines, with_sizes
 from spoolway.storage import CannotOpen, Store
 from spoolway.tasks import expand, spread
 
@@ -54,17 +54,16 @@ def read_gzip_text(files: DataFrame, store: Store, tables: Folder, *, multiline:
         except (gzip.BadGzipFile, EOFError, zlib.error) as error:
             yield lines_before, 0, None, f"damaged: {error}", "skipped"
 
+    unpacked = expand(spread(files, "file_path"), read, ["file_path"], _PIECE)
     found, partly_read = measured(
-        spread(expand(spread(files, "file_path"), read, ["file_path"], _PIECE), "file_path", "lines_before"),
+        with_sizes(spread(unpacked, "file_path", "lines_before")),
         "count_if(problem IS NOT NULL AND lines_before > 0)",
         save=lambda rows: tables.save("text", rows, ["status"]),
     )
     pieces, failures = found.where("status = 'read'"), found.where("status = 'skipped'")
     if partly_read:
         pieces = pieces.join(failures.select("file_path"), "file_path", "left_anti")
-    return Texts(
-        pieces.select(*files.columns, "lines_before", "line_count", "text"), failures.select(*files.columns, "problem")
-    )
+    return Texts.of(pieces, failures, files.columns)
 
 
 def explode_records(pieces: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def explode_records(pieces: DataFrame) -> DataFrame:
     return (
         pieces.select("*", records.alias("line_no", "line_text"))
         .withColumn("line_no", F.expr("lines_before + line_no + 1"))
-        .drop("text", "line_count")
+        .drop("text", "line_count", "text_bytes", "last_line_bytes")
     )
 
 

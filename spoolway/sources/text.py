@@ -29,6 +29,10 @@ from spoolway.storage import CannotOpen, Store
 from spoolway.tasks import expand, spread
 
 _PIECE = "lines_before bigint, line_count bigint, text string, more_splits bigint, problem string, status string"
+_SIZES = {
+    "text_bytes": "bigint(octet_length(text))",
+    "last_line_bytes": r"octet_length(substring_index(text, '\n', -2)) - 1",
+}
 _CODE_UNITS = {"utf-16-le": np.dtype("<u2"), "utf-16-be": np.dtype(">u2")}
 _CR, _LF = 13, 10
 _SEARCH_BYTES = 1 << 16
@@ -39,8 +43,8 @@ class Texts:
     """What ``read_text`` found. Both tables also have the columns of the request.
 
     ``pieces``
-        ``text`` with every line ended by LF, its ``line_count``, and the ``lines_before`` it in the file.
-        Every file that could be opened has a piece, an empty file one without lines.
+        ``text`` with every line ended by LF, its ``line_count``, ``text_bytes`` and ``last_line_bytes``, and
+        the ``lines_before`` it in the file. Every file that could be opened has a piece, if only an empty one.
     ``failures``
         the ``problem`` with each other request: 'missing', 'is_directory', 'unreadable' or
         'unsupported_charset'.
@@ -49,17 +53,28 @@ class Texts:
     pieces: DataFrame
     failures: DataFrame
 
+    @classmethod
+    def of(cls, pieces: DataFrame, failures: DataFrame, request: Sequence[str]) -> Texts:
+        """Keep just the request's columns and those described above."""
+        described = pieces.select(*request, "lines_before", "line_count", *_SIZES, "text")
+        return cls(described, failures.select(*request, "problem"))
+
     def lines(self) -> DataFrame:
         return explode_lines(self.pieces)
 
 
+def with_sizes(pieces: DataFrame) -> DataFrame:
+    """Add the sizes with which later steps can plan without reading the text again."""
+    return pieces.selectExpr("*", *(f"{value} AS {name}" for name, value in _SIZES.items()))
+
+
 def explode_lines(pieces: DataFrame) -> DataFrame:
     """Replace each piece by its lines: ``line_no`` from 1 within the file, and ``line_text``."""
     return (
         pieces.selectExpr("* EXCEPT (text)", r"posexplode(split(text, '\n')) AS (line_no, line_text)")
         .where("line_no < line_count")
         .withColumn("line_no", F.expr("lines_before + line_no + 1"))
-        .drop("line_count")
+        .drop("line_count", *_SIZES)
     )
 
 
@@ -88,10 +103,7 @@ def read_text(files: DataFrame, store: Store, tables: Folder, *, charset: Column
     if most_splits:
         further = _further_splits(pieces, splits.columns, store)
         pieces = pieces.unionByName(tables.save("text_continued", _read_splits(further, store)))
-    return Texts(
-        pieces.select(*files.columns, "lines_before", "line_count", "text"),
-        found.where("status = 'skipped'").select(*files.columns, "problem"),
-    )
+    return Texts.of(pieces, found.where("status = 'skipped'"), files.columns)
 
 
 def _read_splits(splits: DataFrame, store: Store, only_count: bool = False) -> DataFrame:
@@ -121,7 +133,7 @@ def _read_splits(splits: DataFrame, store: Store, only_count: bool = False) -> D
             yield 0, 0, None, 0, error.reason, "skipped"
 
     keeps = [name for name in splits.columns if name != "lines_before"]
-    return expand(spread(splits), read, ["file_path", "charset", "split_no", "lines_before"], _PIECE, keeps)
+    return with_sizes(expand(spread(splits), read, ["file_path", "charset", "split_no", "lines_before"], _PIECE, keeps))
 
 
 def _further_splits(first: DataFrame, request: Sequence[str], store: Store) -> DataFrame:
