@@ -13,7 +13,10 @@ from spoolway.sources.tables import load_table
 
 
 def person_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the local person CSV files into a typed table, accounting for every line that does not fit."""
+    """The local person CSV files as a typed table in which every line is accounted for.
+
+    A line has either its seven fields or, if it is not exactly one record, its text as ``bad_line``.
+    """
     files = files_of(spark, data_dir, "local_files", ".csv")
     with restored(files) as source:
         lines = formats.load_csv(files.select("file_path"), source, output_folder(spark, output_dir))
@@ -21,7 +24,10 @@ def person_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def person_csv_to_literals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite each local person CSV file as a text file of record literals."""
+    """The valid persons of the local CSV files in the self-describing ``{id=1,...}`` form.
+
+    One text file is written per input file, and invalid lines are quarantined.
+    """
     files = files_of(spark, data_dir, "local_files", ".csv")
     with restored(files) as source:
         literals = formats.csv_to_literals(files.select("file_path"), source, output_folder(spark, output_dir))
@@ -29,7 +35,10 @@ def person_csv_to_literals(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def person_csv_to_sized_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn each local directory's person CSV files into record literals, in files of about 16 KiB."""
+    """Each local directory's persons as record literals, gathered into files of about 16 KiB.
+
+    Input files go in oldest first. Returns the manifest.
+    """
     files = files_of(spark, data_dir, "local_files", ".csv")
     with restored(files) as source:
         manifest = formats.csv_to_sized_files(files, source, output_folder(spark, output_dir))
@@ -37,7 +46,10 @@ def person_csv_to_sized_files(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def record_literals_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the remote files of record literals into persons, and write these as CSV."""
+    """The persons in the remote ``.rec`` files, typed, and written out as CSV.
+
+    Lines that are not exactly one literal are quarantined with their file and line number.
+    """
     files = files_of(spark, data_dir, "remote_files", ".rec")
     with restored(files) as source:
         persons = formats.literals_to_csv(files.select("file_path"), source, output_folder(spark, output_dir))
@@ -45,7 +57,10 @@ def record_literals_to_csv(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def quoted_lines_to_sized_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Spread the strings of each local file of quoted lines over numbered files of about 100 bytes."""
+    """The strings of each local ``.lst`` file, unquoted and cut into files of about 100 bytes.
+
+    Lines that are not one quoted string are quarantined. Returns the manifest.
+    """
     files, out = files_of(spark, data_dir, "local_files", ".lst"), output_folder(spark, output_dir)
     with restored(files) as source:
         manifest = formats.quoted_lines_to_sized_files(files.select("file_path"), source, out)
@@ -53,7 +68,10 @@ def quoted_lines_to_sized_files(spark: SparkSession, data_dir: str, output_dir:
 
 
 def gzip_csv_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decompress the remote gzip files and parse their CSV lines into typed records."""
+    """The records in the remote ``.gz`` files.
+
+    A damaged file gives no records at all, so that half a delivery is never taken for a whole one.
+    """
     files = files_of(spark, data_dir, "remote_files", ".gz")
     with restored(files) as source:
         parsed = formats.read_gzip_csv(files, source, output_folder(spark, output_dir))
@@ -61,13 +79,19 @@ def gzip_csv_read(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def gzip_csv_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each feed as one gzip CSV file, and return what reading the files back gives."""
+    """One gzip CSV file per feed, proven by reading it back.
+
+    Returns the records as read from the files. Those with a null or non-finite field are quarantined.
+    """
     read_back = formats.write_gzip_csv(load_table(spark, data_dir, "feed_records"), output_folder(spark, output_dir))
     return read_back.select("feed_id", "record_no", *FEED_TEXT)
 
 
 def binary_records_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the remote binary files block by block and parse them back into typed records."""
+    """The records in the remote ``.bin`` files, with their byte offsets.
+
+    A file that is cut short or holds junk gives its records up to that point, and is reported.
+    """
     files = files_of(spark, data_dir, "remote_files", ".bin")
     with restored(files) as source:
         parsed = formats.read_binary_files(files, source, output_folder(spark, output_dir))
@@ -75,7 +99,10 @@ def binary_records_read(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def binary_records_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each feed three ways from one sort: as CSV, and as identical local and remote binary files."""
+    """Each feed as packed binary records in both stores, plus a CSV copy, from a single sort.
+
+    Returns the record count, size and MD5 of each feed's binary file.
+    """
     manifest = formats.write_binary_feeds(load_table(spark, data_dir, "feed_records"), output_folder(spark, output_dir))
     remote = manifest.where("startswith(path, '/remote/')")
     return remote.selectExpr("feed_id", "row_count AS record_count", "file_size", "content_md5")

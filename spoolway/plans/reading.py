@@ -25,7 +25,11 @@ def _encoded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_read_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Discover new text files, read their lines, and write them into files of about 16 KiB."""
+    """The main ingest: new text files of every directory, repacked into files of about 16 KiB.
+
+    A (time, name) scan finds the ``.txt`` and ``.log`` files, and their lines are written in that order as
+    UTF-8 with LF. Returns the manifest, with line count, size and MD5 of each file.
+    """
     check_tables(spark, data_dir, "dir_listings", "remote_files")
     listings = load_table(spark, data_dir, "dir_listings")
     with restored(_text_files(spark, data_dir)) as source:
@@ -34,7 +38,10 @@ def scan_read_write(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def scan_and_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Collect the lines of every new or modified text file, in order of discovery."""
+    """Everything that a time-only scan would deliver downstream, line by line.
+
+    Lines are numbered per directory in the order in which they arrive; a changed file is read again whole.
+    """
     listings = load_table(spark, data_dir, "dir_listings")
     with restored(_text_files(spark, data_dir)) as source:
         lines = ingest.scan_and_read(listings, source, output_folder(spark, output_dir))
@@ -42,7 +49,10 @@ def scan_and_read(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def scan_and_read_switching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scan and read text files while control rows move each scanner between directories."""
+    """The lines that scanners deliver when they are moved between directories.
+
+    Each switch starts the cursor afresh, so going back to a directory reads its files again.
+    """
     controls, listings = (load_table(spark, data_dir, name) for name in ("scan_controls", "dir_listings"))
     catalog, out = remote_catalog(spark, data_dir), output_folder(spark, output_dir)
     with restored(_text_files(spark, data_dir)) as source:
@@ -51,7 +61,10 @@ def scan_and_read_switching(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def text_files_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the remote text files as numbered lines, and write the lines to local files."""
+    """All remote ``.txt`` and ``.log`` files as numbered lines.
+
+    Each file is also written out again with uniform line ends.
+    """
     files = _text_files(spark, data_dir)
     with restored(files) as source:
         lines = reading.export_text(files, source, output_folder(spark, output_dir))
@@ -59,7 +72,10 @@ def text_files_export(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def read_decoded_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read text files in their declared character encodings as Unicode lines."""
+    """The remote files as Unicode lines, each decoded by the charset that it declares.
+
+    Gzip and binary files are left out, and files with an unknown charset are logged.
+    """
     files = _encoded_files(spark, data_dir)
     with restored(files) as source:
         lines = reading.decode_lines(files, source, output_folder(spark, output_dir))
@@ -67,7 +83,10 @@ def read_decoded_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def transcode_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite text files of mixed encodings and line ends as UTF-8 with LF."""
+    """UTF-8 copies with LF line ends of the remote text files, for tools that read nothing else.
+
+    Returns the manifest. A file without lines gets no copy.
+    """
     files = _encoded_files(spark, data_dir)
     with restored(files) as source:
         manifest = reading.transcode(files, source, output_folder(spark, output_dir))
@@ -75,7 +94,10 @@ def transcode_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def read_named_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the files that each reader is asked for, in order, with a marker after each."""
+    """Each reader's output stream: the lines of the files asked for, and a marker after each file.
+
+    Requests that name no readable file are logged and skipped.
+    """
     requests = load_table(spark, data_dir, "read_requests")
     files = named_in(load_table(spark, data_dir, "remote_files"), requests.select(absolute("file_name", REMOTE_HOME)))
     with restored(files) as source:
@@ -84,13 +106,16 @@ def read_named_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def read_request_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requested names that cannot be read, with the reason."""
+    """The read requests that come to nothing, and why.
+
+    The reason is an empty name, a missing file, a directory, or a file that cannot be read.
+    """
     requests = load_table(spark, data_dir, "read_requests")
     return check_read_requests(requests, remote_catalog(spark, data_dir), REMOTE_HOME).where("reason IS NOT NULL")
 
 
 def resume_from_line(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continue interrupted text reads after the last line that each reader's checkpoint records."""
+    """What text readers still owe after a restart: the lines beyond their newest checkpoint."""
     checkpoints = load_table(spark, data_dir, "read_checkpoints")
     names = checkpoints.where("NOT is_binary").select("file_path")
     with restored(named_in(load_table(spark, data_dir, "remote_files"), names)) as source:
@@ -99,7 +124,7 @@ def resume_from_line(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def resume_from_byte(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continue interrupted binary reads at the position that each reader's checkpoint records.
+    """What binary readers still owe after a restart: the blocks beyond their newest checkpoint.
 
     Blocks are read when the result is computed, so the files stay in ``source/`` of the output folder.
     """
@@ -113,7 +138,7 @@ def resume_from_byte(spark: SparkSession, data_dir: str, output_dir: str | None
 def read_blocks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """Read files of any kind as fixed-size blocks with their positions.
+    """All remote files as raw blocks with their offsets, for content that has no lines.
 
     Blocks are read when the result is computed, so the files stay in ``source/`` of the output folder.
     """
@@ -124,7 +149,10 @@ def read_blocks(
 
 
 def read_appended_bytes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow growing files, reading only the bytes added since the last poll."""
+    """A ``tail -f`` over the poll log: each growth of a file, read once.
+
+    A file's reads join up from byte 0 without gap or overlap.
+    """
     listings = load_table(spark, data_dir, "dir_listings")
     with restored(files_of(spark, data_dir, "remote_files")) as source:
         return reading.follow_growth(listings, source, output_folder(spark, output_dir))

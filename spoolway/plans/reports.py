@@ -19,42 +19,42 @@ def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_uris(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split configured paths into file system and path, and flag those that contradict ``fs_uri``."""
+    """Each path setting as file system and plain path, flagged where it contradicts ``fs_uri``."""
     return deployments.split_uris(_configs(spark, data_dir))
 
 
 def scan_startup_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every scanner whether it would start, warn or fail."""
+    """A preflight check of the scanners: what is wrong with each, and whether that is fatal."""
     return deployments.check_scanners(_configs(spark, data_dir), remote_catalog(spark, data_dir), REMOTE_HOME)
 
 
 def source_startup_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every file reader whether its settings are valid and its fixed file can be opened."""
+    """A preflight check of the file readers: their settings, and whether their file opens."""
     return deployments.check_sources(_configs(spark, data_dir), remote_catalog(spark, data_dir), REMOTE_HOME)
 
 
 def sink_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every rule that a sink's settings or name templates break."""
+    """A preflight check of the sinks: one row for each rule that a sink's settings break."""
     return deployments.check_sinks(_configs(spark, data_dir))
 
 
 def lineage_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save a ``lineage`` table of which fixed file on which server each reader and writer touches."""
+    """The fixed files that jobs read and write, by server, saved as ``lineage`` for a data catalog."""
     return output_folder(spark, output_dir).save("lineage", lineage.file_register(_configs(spark, data_dir)))
 
 
 def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every job that depends on another job's output files, directly or through other jobs."""
+    """The impact of a job's failure: all jobs that its files feed, and at what distance."""
     return lineage.downstream_jobs(lineage.job_links(_configs(spark, data_dir), REMOTE_HOME))
 
 
 def content_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the files, directories and bytes beneath every remote directory."""
+    """A ``du`` of the remote store: files, folders, bytes and replicated bytes under each directory."""
     return inventory.directory_totals(load_table(spark, data_dir, "remote_files"))
 
 
 def file_checksums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the size, MD5 and CRC-32 of every file in both stores, for later verification."""
+    """Size, MD5 and CRC-32 of every file in both stores, saved as ``checksums`` to verify against."""
     with Scratch(spark) as scratch:
 
         def sums_of(store: str) -> DataFrame:
@@ -67,26 +67,29 @@ def file_checksums(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def compact_small_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Join each remote directory's small files into fewer large ones, with an index to find them again."""
+    """Remote files under 4 KiB packed into targets of up to 16 KiB, to relieve the store.
+
+    Returns the index: the target, offset and size of each file.
+    """
     index = upkeep.compact(files_of(spark, data_dir, "remote_files"), output_folder(spark, output_dir))
     return index.select("file_path", "dir_path", "target_no", "byte_offset", "file_size", "target_md5")
 
 
 def compacted_files_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compact the small remote files, and get each one's bytes back from the joined files by the index."""
+    """The small files read back out of their compacted targets, which shows that nothing is lost."""
     out = output_folder(spark, output_dir)
     index = upkeep.compact(files_of(spark, data_dir, "remote_files"), out)
     return upkeep.read_compacted(index, out.files)
 
 
 def generate_numbered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce numbered records with computed fields, as load for writers, in the sizes of the real feeds."""
+    """Synthetic load shaped like the real feeds: as many numbered records as each feed has."""
     records = load_table(spark, data_dir, "feed_records").select("feed_id", "record_id").distinct()
     return numbered_records(records.groupBy("feed_id").count(), "count")
 
 
 def flow_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the files that each operator scanned, opened, wrote (at 100 rows each) or copied."""
+    """Throughput per operator: files scanned, opened, written (at 100 rows each) and copied."""
     configs, listings, requests, tuples, log = (
         load_table(spark, data_dir, name)
         for name in ("operator_configs", "dir_listings", "read_requests", "sink_tuples", "transfer_log")
@@ -101,22 +104,25 @@ def flow_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many rows and bytes at-least-once replays would write twice in each sink."""
+    """What at-least-once delivery would cost each sink in doubled rows and bytes.
+
+    Also counts the replays, as stretches of consecutive repeated rows, and gives the longest.
+    """
     return metrics.replay_audit(load_table(spark, data_dir, "sink_tuples"))
 
 
 def copy_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse copy result messages, and report volume, time, speed and errors for each copier."""
+    """Each copier's uploads, downloads and errors in numbers, parsed from its result messages."""
     return metrics.copier_summary(load_table(spark, data_dir, "transfer_log"))
 
 
 def copy_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and worst copy times by direction and file size."""
+    """Median and tail copy times per direction and order of file size, for setting timeouts."""
     return metrics.copy_time_spread(load_table(spark, data_dir, "transfer_log"))
 
 
 def copy_time_model(spark: SparkSession, data_dir: str, learn_before: str = "2024-03-06 00:00:00") -> DataFrame:
-    """Learn from the copies before a moment how long a copy takes, and predict the later ones."""
+    """Predicted durations of the later copies, from a model that has seen only the earlier ones."""
     copies = pinned(copy_times.successful_copies(load_table(spark, data_dir, "transfer_log")))
     is_past = f"finished_at < TIMESTAMP_NTZ '{learn_before}'"
     predicted = copy_times.predict(copy_times.fit(copies.where(is_past)), copies.where(f"NOT {is_past}"))
@@ -124,10 +130,10 @@ def copy_time_model(spark: SparkSession, data_dir: str, learn_before: str = "202
 
 
 def file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of file sizes for each file type, to choose block, roll and compaction sizes."""
+    """Median and tail file sizes per extension, for choosing block, roll and compaction sizes."""
     return metrics.file_size_spread(load_table(spark, data_dir, "dir_listings"))
 
 
 def distinct_files_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different files the polls see each hour and have seen so far."""
+    """How the set of known files grows: estimated distinct files in each hour and up to it."""
     return metrics.files_seen_by_hour(load_table(spark, data_dir, "dir_listings"))

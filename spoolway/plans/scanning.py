@@ -25,7 +25,11 @@ def _increments(listings: DataFrame, count: int) -> list[DataFrame]:
 
 
 def list_directories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the files directly in each scanner's directory, oldest first, hidden and empty ones too."""
+    """What each scanner would find in its directory right now.
+
+    One row per scanner and file, numbered by age and then path. Subdirectories are not entered, and a bad
+    directory counts as empty. The listing is of real folders, so hidden and empty files show up too.
+    """
     scanners = _scanners(spark, data_dir)
     # A listing needs names, lengths and times only, so the folders are laid out without content.
     outline = load_table(spark, data_dir, "remote_files").drop("file_bytes")
@@ -40,7 +44,11 @@ def list_directories(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def scan_pattern_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the files whose whole name matches their scanner's pattern; report ``invalid_patterns``."""
+    """The files that get past each scanner's name pattern.
+
+    A pattern must match the whole base name, which surprises people who expect a search or a glob. Scanners
+    whose pattern does not compile find nothing and are saved in ``invalid_patterns``.
+    """
     scanners = _scanners(spark, data_dir)
     output_folder(spark, output_dir).save("invalid_patterns", deployments.invalid_patterns(scanners))
     entries = remote_catalog(spark, data_dir).withColumn("dir_path", parent("file_path"))
@@ -48,19 +56,25 @@ def scan_pattern_filter(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def scan_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit new and modified files, remembering only each directory's newest modification time."""
+    """The files that a scan emits when its cursor is a modification time alone.
+
+    A changed file comes again; one that turns up late, no newer than the cursor, never does.
+    """
     return scanning.scan(load_table(spark, data_dir, "dir_listings"), by_name=False).drop("entry_name", "byte_length")
 
 
 def scan_by_time_and_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit new and modified files by a replayable cursor of modification time and name."""
+    """The files that a scan emits when its cursor is a (time, name) pair.
+
+    The pair is a total order, so a restart can go on at exactly the right file.
+    """
     return scanning.scan(load_table(spark, data_dir, "dir_listings")).drop("entry_name", "byte_length")
 
 
 def scan_checkpoints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Record the cursor after every poll, and how much a restart from there would replay.
+    """Every poll's cursor, with the number of files that a restart from it would emit.
 
-    The later half of the log is scanned from the checkpoints that the earlier half has saved.
+    The later half of the log is really scanned from the checkpoints that the earlier half has saved.
     """
     out = output_folder(spark, output_dir)
     earlier, later = _increments(load_table(spark, data_dir, "dir_listings"), 2)
@@ -70,28 +84,43 @@ def scan_checkpoints(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def scan_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out which polls each scanner makes, given its start delay and least time between scans."""
+    """The polls that each scanner gets to make under its delay and sleep settings.
+
+    Each comes with the number of files listed, which shows the load that a setting puts on the store.
+    """
     return scanning.paced_polls(_scanners(spark, data_dir), load_table(spark, data_dir, "dir_listings"))
 
 
 def scan_control_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assess every order to change directory, and show what each scanner watches afterwards."""
+    """The effect of every order to a scanner to change directory.
+
+    Shows why an order was ignored, what the scanner watches after it, and where a strict one would have died.
+    """
     controls = load_table(spark, data_dir, "scan_controls")
     return switching.assess_controls(controls, remote_catalog(spark, data_dir), REMOTE_HOME)
 
 
 def scan_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the file versions that a time-only scan silently skips."""
+    """The data loss of a time-only cursor: file versions that arrive behind it.
+
+    Each says whether a (time, name) cursor would have caught it, and whether the file is lost altogether.
+    """
     return scanning.missed_versions(load_table(spark, data_dir, "dir_listings"))
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn successive polls into a log of added, modified and removed files."""
+    """A change feed for directories that offer none, from the differences between their polls.
+
+    One row per file that was added, modified or removed, with its length before and after.
+    """
     return scanning.listing_changes(load_table(spark, data_dir, "dir_listings"))
 
 
 def file_catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the polls, in three increments, into a stored catalog of all files ever seen."""
+    """Every file that any poll has shown, with when it was seen and whether it is still there.
+
+    The polls are merged into a stored history in three increments, as a scheduled job would merge them.
+    """
     out = output_folder(spark, output_dir)
     for increment in _increments(load_table(spark, data_dir, "dir_listings"), 3):
         history = upkeep.update_history(increment, out)

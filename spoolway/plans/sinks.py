@@ -37,36 +37,45 @@ def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_roll_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut each sink's stream into numbered files of 100 rows."""
+    """The sink streams as files of 100 rows, for consumers that load by the batch.
+
+    Like the other rolling plans, it returns the manifest: one row per file with its first row, size and MD5.
+    """
     return BY_ROWS.write(_tuples(spark, data_dir), output_folder(spark, output_dir)).select(*NUMBERED_FILE)
 
 
 def sink_roll_bytes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut each sink's stream into numbered files of about 16 KiB."""
+    """The sink streams as files of about 16 KiB, for even file sizes.
+
+    A file closes when one more row like its last would not fit.
+    """
     return BY_BYTES.write(_tuples(spark, data_dir), output_folder(spark, output_dir)).select(*NUMBERED_FILE)
 
 
 def sink_roll_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut each sink's stream into files that each stay open for one hour from their first row."""
+    """The sink streams as files that span an hour from their first row, which bounds a row's wait.
+
+    Late rows stay in the open file, and idle time makes no file.
+    """
     manifest = BY_TIME.write(_tuples(spark, data_dir), output_folder(spark, output_dir))
     return manifest.select("sink_id", "file_num", "opened_at", "file_name", *FILE_CONTENT)
 
 
 def sink_roll_markers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Close each sink's file at every window marker."""
+    """The sink streams as one file per window, so that the sender decides where files end."""
     return BY_MARKERS.write(_tuples(spark, data_dir), output_folder(spark, output_dir)).select(*NUMBERED_FILE)
 
 
 def sink_roll_encoded(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, charset: str = "UTF-16LE"
 ) -> DataFrame:
-    """Cut each sink's stream into files of about 16 KiB in another charset, counting the encoded bytes."""
+    """The sink streams as files of about 16 KiB in another charset, whose bytes count against the limit."""
     sink = replace(BY_BYTES, charset=charset)
     return sink.write(_tuples(spark, data_dir), output_folder(spark, output_dir)).select(*NUMBERED_FILE)
 
 
 def sink_roll_gzip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut each sink's stream into gzip files of about 16 KiB of text, and count the lines read back."""
+    """The sink streams as gzip files of about 16 KiB of text, with the lines read back from each."""
     out = output_folder(spark, output_dir)
     manifest = replace(BY_BYTES, template="output%FILENUM.txt.gz", gzip_level=6).write(_tuples(spark, data_dir), out)
     file = ["sink_id", "file_num", "file_name", "row_count"]
@@ -75,7 +84,10 @@ def sink_roll_gzip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def sink_roll_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read each remote directory's files as blocks, and write these into volumes of about 16 KiB."""
+    """Each remote directory archived into volumes of about 16 KiB.
+
+    The files go in oldest first, in blocks of 4096 bytes, so the volumes joined equal the files joined.
+    """
     files = files_of(spark, data_dir, "remote_files")
     with restored(files) as source:
         manifest = upkeep.archive_blocks(files, source, output_folder(spark, output_dir))
@@ -85,9 +97,10 @@ def sink_roll_blocks(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def dynamic_name_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each row to the file that it names, closing the file whenever the name changes.
+    """One file per run of rows that ask for the same name, for senders that route their own output.
 
-    A second set, with names prefixed ``rev_``, goes to ``reversed/`` from rows whose data comes first.
+    Returns every run, also one whose file a later run has replaced. A second set, with names prefixed
+    ``rev_``, goes to ``reversed/`` from rows whose data column comes before their name column.
     """
     tuples, out = _tuples(spark, data_dir), output_folder(spark, output_dir)
     swapped = tuples.selectExpr("* EXCEPT (raw_name)", "concat('rev_', nullif(raw_name, '')) AS reversed_name")
@@ -100,50 +113,66 @@ def dynamic_name_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def sink_overwrite_last_wins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show which files remain when row-given names recur; the names that did go to ``overwritten``."""
+    """The cost of file names that recur: what remains on disk, and how many rows were overwritten.
+
+    The affected names are saved in ``overwritten``, and a warning is logged.
+    """
     out = output_folder(spark, output_dir)
     files = sinks.report_overwrites(BY_NAME.write(_tuples(spark, data_dir), out), out)
     return files.select("sink_id", "file_name", "times_written", "rows_lost", *FILE_CONTENT)
 
 
 def sink_bucket_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Route rows to files whose names are computed from the row's number."""
+    """The sink streams under computed names: four files of 30 rows, and one for the rest."""
     manifest = sinks.write_buckets(_tuples(spark, data_dir), output_folder(spark, output_dir))
     return manifest.select(*NUMBERED_FILE).drop("first_seq")
 
 
 def sink_hourly_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land each sink's stream in hourly folders, without letting late rows overwrite earlier files."""
+    """The sink streams laid out in ``yyyy/MM/dd/HH`` folders by row time.
+
+    Every visit to an hour gets a file number of its own, so a late row cannot overwrite an earlier file.
+    """
     return sinks.write_hourly(_tuples(spark, data_dir), output_folder(spark, output_dir)).select(*NUMBERED_FILE)
 
 
 def parallel_sink_write(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = 3) -> DataFrame:
-    """Deal each sink's stream out to parallel files."""
+    """Each sink stream dealt in turn to ``width`` files, which are written side by side."""
     manifest = sinks.write_parallel(_tuples(spark, data_dir), output_folder(spark, output_dir), width)
     return manifest.select("sink_id", "channel_no", "file_name", "row_count", "file_size", "content_md5")
 
 
 def sink_encoded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each sink's whole stream to one text file in the sink's own character encoding."""
+    """One file per sink, in the charset that the sink's settings ask for.
+
+    Characters that the charset lacks become '?'. Sinks with an unknown charset go to ``unsupported``.
+    """
     out = output_folder(spark, output_dir)
     manifest = sinks.write_encoded(_tuples(spark, data_dir), _configs(spark, data_dir), out)
     return manifest.select("sink_id", "charset_used", "row_count", "file_size", "content_md5")
 
 
 def sink_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each sink's name template for every file of 100 rows that it would write."""
+    """A dry run of the name templates: what each sink would call its files of 100 rows."""
     return sinks.configured_file_names(_configs(spark, data_dir), _tuples(spark, data_dir))
 
 
 def configured_sinks_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all deployed sinks at once, each cutting its stream into files by its own settings."""
+    """The output of the whole deployment: every sink by its own limit, markers and template.
+
+    Returns all closed files, replaced ones too. Sinks that cannot run go to ``rejected``.
+    """
     out = output_folder(spark, output_dir)
     manifest = sinks.run_configured(_configs(spark, data_dir), _tuples(spark, data_dir), out)
     return manifest.select("sink_id", *FILE_CONTENT)
 
 
 def sink_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each sink's file on close, into a ``files/`` folder that starts with the files to be replaced."""
+    """One file per sink at its configured remote path, appearing whole or not at all.
+
+    The folder ``files/`` stands for the store and starts with the files that will be replaced. Each row says
+    whether its file replaced an older one, and whether it is the one that remains.
+    """
     configs, out = _configs(spark, data_dir), output_folder(spark, output_dir)
     snapshot = load_table(spark, data_dir, "remote_files")
     older = named_in(snapshot, sinks.publish_targets(configs, REMOTE_HOME).select("target_path"))
@@ -154,9 +183,9 @@ def sink_publish(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def sink_checkpoints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Record each sink's writing state at every marker.
+    """Each sink's closed files and open file at every marker: all that a restart needs.
 
-    The run stops halfway through the stream and resumes from the saved states, continuing the open files.
+    The run really stops halfway through the stream and resumes from the saved states.
     """
     tuples, out = _tuples(spark, data_dir), output_folder(spark, output_dir)
     first_half = tuples.where(portion_number(tuples, F.col("seq"), 2) == 0)

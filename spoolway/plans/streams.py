@@ -55,34 +55,34 @@ def _replay_polls(spark: SparkSession, data_dir: str, handle: Handler, out: Fold
 
 
 def stream_roll_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously write the sink streams into files of 100 rows."""
+    """Files of 100 rows from a stream; ``closed_by`` tells full files from those that its end closed."""
     return _roll(spark, data_dir, output_dir, sinks.BY_ROWS).select(*sinks.NUMBERED_FILE, "closed_by")
 
 
 def stream_roll_bytes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously write the sink streams into files of about 16 KiB."""
+    """Files of about 16 KiB from a stream, cut exactly as a batch run would cut them."""
     return _roll(spark, data_dir, output_dir, sinks.BY_BYTES).select(*sinks.NUMBERED_FILE, "closed_by")
 
 
 def stream_roll_markers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously write the sink streams into files that close at window markers."""
+    """One file per window from a stream, however the windows straddle its batches."""
     return _roll(spark, data_dir, output_dir, sinks.BY_MARKERS).select(*sinks.NUMBERED_FILE, "closed_by")
 
 
 def stream_roll_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously write the sink streams into files that each span one hour of row time."""
+    """Files that span an hour of row time from a stream, without dropping late rows."""
     sink = replace(sinks.BY_TIME, template="output%FILENUM.txt")
     return _roll(spark, data_dir, output_dir, sink).select(*sinks.NUMBERED_FILE, "opened_at")
 
 
 def stream_dynamic_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously write rows to the files that they name; rows without a name go to ``quarantine``."""
+    """Row-named files from a stream; rows without a name go to ``quarantine``."""
     manifest = _roll(spark, data_dir, output_dir, sinks.BY_NAME)
     return manifest.selectExpr("sink_id", "file_num AS run_no", "file_name", *sinks.FILE_CONTENT)
 
 
 def stream_configured_sinks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously run all deployed sinks, each cutting its stream into files by its own settings."""
+    """The whole deployment of sinks as one stream, each sink by its own settings."""
     sink = DeployedSinks(configs=load_table(spark, data_dir, "operator_configs"))
     return _roll(spark, data_dir, output_dir, sink).select(*sinks.NUMBERED_FILE)
 
@@ -90,9 +90,10 @@ def stream_configured_sinks(spark: SparkSession, data_dir: str, output_dir: str
 def stream_roll_wall_clock(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seconds_per_file: float = 2.0
 ) -> DataFrame:
-    """Close each sink's file some wall-clock seconds after it was opened, even if no further row arrives.
+    """Files that close by the wall clock, so that a quiet sink does not hold its rows back.
 
-    Where the cuts fall depends on the speed of the run. The last files are closed by the clock alone.
+    Here the query keeps running while the rows trickle in, so where the cuts fall depends on its speed. The
+    last files are closed by the clock alone.
     """
     sink = FileSink("output%FILENUM_%TIME.txt", RollPolicy(seconds_per_file=seconds_per_file))
     clocked = WallClockWriter(sink, output_folder(spark, output_dir))
@@ -111,7 +112,7 @@ def stream_roll_wall_clock(
 
 
 def stream_scan_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously emit new and modified files, surviving restarts without losing or repeating one."""
+    """A (time, name) scan over a stream of polls, emitting each file version exactly once."""
     out = output_folder(spark, output_dir)
     scanner = PollScanner(out)
     _replay_polls(spark, data_dir, scanner.scan, out)
@@ -119,7 +120,10 @@ def stream_scan_restart(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_scan_switching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Switch scanners between directories by a control stream, keeping each scanner's cursor."""
+    """Scanners that follow a stream of directory orders and take their cursor with them.
+
+    So after a switch only files that are newer than everything emitted before come through.
+    """
     listings, out = load_table(spark, data_dir, "dir_listings"), output_folder(spark, output_dir)
     scanner = SwitchingScanner(listings, remote_catalog(spark, data_dir), REMOTE_HOME, out)
     replay(load_table(spark, data_dir, "scan_controls"), epoch_micros("sent_at"), scanner.follow, out)
@@ -127,7 +131,7 @@ def stream_scan_switching(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_scan_read_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously move the lines of newly found text files into files of 100 lines, exactly once."""
+    """The main ingest as a stream, into files of 100 lines; cursor and open file restart together."""
     out = output_folder(spark, output_dir)
     with restored(files_of(spark, data_dir, "remote_files", *TEXT_SUFFIXES)) as source:
         flow = IngestFlow(source, out, RollPolicy(rows_per_file=100))
@@ -136,7 +140,7 @@ def stream_scan_read_write(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_scan_and_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continuously download new and modified remote files into a local folder."""
+    """A local folder kept filled from a stream of polls; returns each file and how often it came."""
     out = output_folder(spark, output_dir)
     with restored(files_of(spark, data_dir, "remote_files")) as source:
         flow = FetchFlow(Site(source, uri=REMOTE_URI), Site(out.files), FETCH_DIR, out)
@@ -145,7 +149,7 @@ def stream_scan_and_copy(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_relay_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the files that a stream of requests names, and write one numbered output file for each."""
+    """A stream of file names relayed into numbered files, one per readable, non-empty file."""
     requests, out = load_table(spark, data_dir, "read_requests"), output_folder(spark, output_dir)
     files = named_in(load_table(spark, data_dir, "remote_files"), requests.select(absolute("file_name", REMOTE_HOME)))
     with restored(files) as source:
@@ -155,7 +159,10 @@ def stream_relay_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_copy_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep hourly counters of copied files, bytes and errors current in the stored table ``counters``."""
+    """Live hourly totals of files, bytes and errors per copier, in the stored table ``counters``.
+
+    Rows may come in any order and any number of times; each counts once, however late.
+    """
     out = output_folder(spark, output_dir)
     counters = UpsertTable(out.child("counters"), ["copier_id", "hour_start"])
     with Replay(load_table(spark, data_dir, "transfer_log"), F.col("log_id")) as recording:
