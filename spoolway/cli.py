@@ -43,7 +43,7 @@ def _ingest(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     store = _store(arguments, out, arguments.source)
     for folder in arguments.dirs if arguments.strict else ():
         require_directory(store, folder)
-    polls = out.save("polls", poll(directories(out.spark, *arguments.dirs), store))
+    polls = poll(directories(out.spark, *arguments.dirs), store)
     return ingest.scan_read_write(polls, store, out, pattern=arguments.pattern, bytes_per_file=arguments.bytes_per_file)
 
 

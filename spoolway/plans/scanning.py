@@ -24,7 +24,7 @@ def _increments(listings: DataFrame, count: int) -> list[DataFrame]:
     return [listings.where(portion == number) for number in range(count)]
 
 
-def list_directories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def list_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scanner would find in its directory right now.
 
     One row per scanner and file, numbered by age and then path. Subdirectories are not entered, and a bad
@@ -38,7 +38,6 @@ def list_directories(spark: SparkSession, data_dir: str, output_dir: str | None
             entries = list_folders(scanners.select("dir_path").distinct(), store)
         else:
             entries = catalog_of(outline).withColumn("dir_path", parent("file_path"))
-        entries = output_folder(spark, output_dir).save("entries", entries.drop("is_readable"))
     listed = deployments.scanner_listings(scanners, entries)
     return listed.select("operator_id", "list_no", "file_path", "byte_length", "mtime_ms")
 

@@ -26,7 +26,7 @@ MAX_CHUNK_ROWS = Setting("spark.spoolway.maxChunkRows", 4_000_000)
 PIECE_BYTES = Setting("spark.spoolway.pieceBytes", 1 << 20)
 # A longer file is read by several tasks.
 SPLIT_BYTES = Setting("spark.spoolway.splitBytes", 32 << 20)
-# A task that walks a tree hands the folders it has not reached to other tasks after this many entries.
+# After this many entries, a task that lists folders leaves further details and subfolders to other tasks.
 WALK_ENTRIES = Setting("spark.spoolway.walkEntries", 10_000)
 
 _SHARE_BYTES = 512 << 20

@@ -1,9 +1,12 @@
-"""Listing real folders on the executors. Unlike Spark's file sources, this shows hidden and empty files."""
+"""Listing real folders on the executors. Unlike Spark's file sources, this shows hidden and empty files.
+
+Folders change, so every listing is made at once and stored; it does not differ from one use to the next.
+"""
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +17,11 @@ from spoolway.functions.paths import base_name, directory
 from spoolway.functions.times import timestamp, utc_now
 from spoolway.schemas import CATALOG
 from spoolway.settings import WALK_ENTRIES
-from spoolway.storage import Store
+from spoolway.storage import Entry, Store
 from spoolway.tasks import expand, spread
 
+_ONLY_NAMED = "isnull(is_dir)"
+
 
 def directories(spark: SparkSession, *paths: str) -> DataFrame:
     """A ``dir_path`` table of the given directories, once each. They may be relative or end in a slash."""
@@ -33,15 +38,31 @@ def require_directory(store: Store, dir_path: str) -> None:
         raise NotADirectoryError(f"{dir_path!r} is a file")
 
 
+def _described(rows: DataFrame, store: Store, keeps: Sequence[str]) -> DataFrame:
+    """Ask the store about each ``file_path``, dropping the rows for which there is nothing."""
+
+    def describe(path: str | None) -> Iterator[tuple]:
+        return filter(None, [store.describe(path)])
+
+    return pinned(expand(spread(rows, "file_path"), describe, ["file_path"], CATALOG, keeps))
+
+
 def look_up(paths: DataFrame, store: Store) -> DataFrame:
-    """Return the catalog of just those paths in the one column of ``paths`` that exist now."""
-    wanted = spread(paths.toDF("path").distinct(), "path")
-    return pinned(expand(wanted, lambda path: filter(None, [store.describe(path)]), ["path"], CATALOG, keeps=[]))
+    """Return the catalog of just those paths in the one column of ``paths`` that exist."""
+    return _described(paths.toDF("file_path").distinct(), store, keeps=[])
 
 
 def list_folders(folders: DataFrame, store: Store) -> DataFrame:
-    """Add the direct entries of each row's ``dir_path`` as catalog columns. A missing folder is empty."""
-    return expand(spread(folders, "dir_path"), store.entries, ["dir_path"], CATALOG)
+    """Add the direct entries of each row's ``dir_path`` as catalog columns. A missing folder is empty.
+
+    One task names a folder's entries. If they are very many, fetching their details is dealt out.
+    """
+    share = WALK_ENTRIES.get(folders.sparkSession)
+    listed = expand(spread(folders, "dir_path"), lambda path: store.entries(path, share), ["dir_path"], CATALOG)
+    listed, pending = measured(listed, f"count_if({_ONLY_NAMED})")
+    if not pending:
+        return listed
+    return listed.where(f"NOT {_ONLY_NAMED}").unionByName(_described(listed.where(_ONLY_NAMED), store, folders.columns))
 
 
 def poll(folders: DataFrame, store: Store) -> DataFrame:
@@ -51,34 +72,33 @@ def poll(folders: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def walk(spark: SparkSession, store: Store, top: str = "/") -> DataFrame:
-    """Return the catalog of everything beneath ``top``, as it is now.
+def walk(spark: SparkSession, store: Store) -> DataFrame:
+    """Return the catalog of everything beneath the root of a store.
 
-    A task descends until it has seen its share of entries; the folders that it has not entered are then
+    A task descends until it has seen its share of entries; what it has only named, or not entered, is then
     dealt out again. A small tree takes one job, and a large one soon occupies the cluster.
     """
     share = WALK_ENTRIES.get(spark)
 
-    def descend(start: str) -> Iterator[tuple]:
-        waiting, seen, folder = deque(), 0, start
+    def descend(start: str) -> Iterator[Entry]:
+        folders, seen, entries = deque(), 0, filter(None, [store.describe(start)])
         while True:
-            for entry in store.entries(folder):
+            for entry in entries:
                 seen += 1
-                if entry.is_dir and seen < share:
-                    waiting.append(entry)
+                if entry.is_dir:
+                    folders.append(entry)
                 else:
-                    yield *entry, entry.is_dir
-            if not waiting or seen >= share:
+                    yield entry
+            if not folders or seen > share:
                 break
-            folder = waiting[0].file_path
-            yield *waiting.popleft(), False
-        yield from ((*entry, True) for entry in waiting)
+            entries = store.entries(folders[0].file_path, share)
+            yield folders.popleft()
+        yield from (Entry(folder.file_path) for folder in folders)
 
-    levels, frontier = [], directories(spark, top)
+    levels, frontier = [], spark.range(0, 1, 1, 1).selectExpr("'/' AS file_path")
     while True:
-        found = expand(frontier, descend, ["dir_path"], f"{CATALOG}, is_pending boolean", keeps=[])
-        found, pending = measured(found, "count_if(is_pending)")
-        levels.append(found)
+        found, pending = measured(expand(frontier, descend, ["file_path"], CATALOG, []), f"count_if({_ONLY_NAMED})")
+        levels.append(found.where(f"NOT {_ONLY_NAMED} AND file_path != '/'"))
         if not pending:
-            return reduce(DataFrame.unionByName, levels).drop("is_pending")
-        frontier = spread(found.where("is_pending").selectExpr("file_path AS dir_path"), "dir_path")
+            return reduce(DataFrame.unionByName, levels)
+        frontier = spread(found.where(_ONLY_NAMED), "file_path")

@@ -25,7 +25,7 @@ from spoolway.functions.charsets import READABLE, canonical_charset
 from spoolway.functions.paths import ColumnOrName
 from spoolway.settings import PIECE_BYTES, SPLIT_BYTES
 from spoolway.sources.blocks import read_exactly
-from spoolway.storage import CannotOpen, Store
+from spoolway.storage import CannotOpen, HotFiles, Store
 from spoolway.tasks import expand, spread
 
 _PIECE = "lines_before bigint, line_count bigint, text string, more_splits bigint, problem string, status string"
@@ -110,10 +110,11 @@ def _read_splits(splits: DataFrame, store: Store, only_count: bool = False) -> D
     """Turn each split, with the ``lines_before`` it, into pieces. A file's first says how many splits follow."""
     piece_bytes = PIECE_BYTES.get(splits.sparkSession)
     split_bytes = max(SPLIT_BYTES.get(splits.sparkSession), 4)
+    files = HotFiles(store)
 
     def read(path: str | None, charset: str, split_no: int, lines_before: int) -> Iterator[tuple]:
         try:
-            with store.open(path) as handle:
+            with files.open(path) as handle:
                 if charset not in READABLE:
                     raise CannotOpen(path, "unsupported_charset")
                 length = handle.seek(0, os.SEEK_END)

@@ -9,6 +9,8 @@ from __future__ import annotations
 import errno
 import fcntl
 import hashlib
+import io
+import math
 import os
 import posixpath
 import shutil
@@ -29,13 +31,13 @@ _NAME_TAKEN = (errno.EISDIR, errno.ENOTDIR, errno.EEXIST)
 
 
 class Entry(NamedTuple):
-    """One row of a catalog."""
+    """One row of a catalog; all but the path is None if the entry has only been named."""
 
     file_path: str
-    is_dir: bool
-    byte_length: int
-    mtime_ms: int
-    is_readable: bool
+    is_dir: bool | None = None
+    byte_length: int | None = None
+    mtime_ms: int | None = None
+    is_readable: bool | None = None
 
 
 class CannotOpen(OSError):
@@ -75,10 +77,13 @@ class Store(ABC):
     def exists(self, path: str) -> bool:
         return self.describe(path) is not None
 
-    def entries(self, dir_path: str) -> Iterator[Entry]:
-        """List a directory, hidden and empty files too. A missing path or a file counts as empty."""
+    def entries(self, dir_path: str, describe_first: float = math.inf) -> Iterator[Entry]:
+        """List a directory, hidden and empty files too. A missing path or a file counts as empty.
+
+        Where each entry's details cost a call of their own, those after ``describe_first`` are only named.
+        """
         if _is_plain(dir_path):
-            listed = self._entries(dir_path.rstrip("/") + "/")
+            listed = self._entries(dir_path.rstrip("/") + "/", describe_first)
             yield from (entry for entry in listed if not entry.file_path.endswith(TEMP_SUFFIX))
 
     @contextmanager
@@ -129,7 +134,7 @@ class Store(ABC):
     def _open(self, path: str) -> BinaryIO: ...
 
     @abstractmethod
-    def _entries(self, prefix: str) -> Iterator[Entry]: ...
+    def _entries(self, prefix: str, describe_first: float) -> Iterator[Entry]: ...
 
     @abstractmethod
     def _remove_file(self, path: str) -> None: ...
@@ -201,7 +206,7 @@ class MountedStore(Store):
             raise CannotOpen(path, "unreadable") from error
         raise CannotOpen(path, "missing" if entry is None else "is_directory" if entry.is_dir else "unreadable")
 
-    def _entries(self, prefix: str) -> Iterator[Entry]:
+    def _entries(self, prefix: str, describe_first: float) -> Iterator[Entry]:
         try:
             listing = os.scandir(self.root + prefix)
         except OSError as error:
@@ -209,9 +214,10 @@ class MountedStore(Store):
                 return
             raise
         with listing:
-            for item in listing:
+            for index, item in enumerate(listing):
+                path = prefix + item.name
                 with suppress(FileNotFoundError):
-                    yield self._as_entry(prefix + item.name, item.stat())
+                    yield self._as_entry(path, item.stat()) if index < describe_first else Entry(path)
 
     @staticmethod
     def _as_entry(path: str, status: os.stat_result) -> Entry:
@@ -262,7 +268,7 @@ class ArrowStore(Store):
                 raise
             raise CannotOpen(path, "is_directory" if entry else "missing") from error
 
-    def _entries(self, prefix: str) -> Iterator[Entry]:
+    def _entries(self, prefix: str, describe_first: float) -> Iterator[Entry]:
         folder = self._describe(prefix)
         if folder and folder.is_dir:
             for info in self._fs.get_file_info(arrow_fs.FileSelector(self._locate(prefix), allow_not_found=True)):
@@ -279,6 +285,34 @@ class ArrowStore(Store):
         self._fs.delete_dir(self.root)
 
 
+class HotFiles:
+    """Opens files for one task, keeping the small ones that it asks for twice.
+
+    So a file that a large share of all requests names is fetched twice per task, not once per request.
+    """
+
+    _MOST_SEEN, _MOST_KEPT, _MOST_BYTES = 10_000, 64, 1 << 20
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._seen: set[str] = set()
+        self._kept: dict[str, bytes] = {}
+
+    def open(self, path: str) -> BinaryIO:
+        if path not in self._kept:
+            handle = self._store.open(path)
+            if len(self._seen) >= self._MOST_SEEN or len(self._kept) >= self._MOST_KEPT:
+                self._seen, self._kept = set(), {}
+            if path not in self._seen or handle.seek(0, os.SEEK_END) > self._MOST_BYTES:
+                self._seen.add(path)
+                handle.seek(0)
+                return handle
+            with handle:
+                handle.seek(0)
+                self._kept[path] = handle.read()
+        return io.BytesIO(self._kept[path])
+
+
 def open_store(uri: str) -> Store:
     """Return the store at a mounted path or at a URI such as ``hdfs://host/data`` or ``s3a://bucket/data``.
 

@@ -72,7 +72,7 @@ class FolderWatcher:
         settled = f"mtime_ms < {int(horizon * 1000)}"
         with workspace(self._out.spark) as scratch:
             listed = poll(self._folders, self._source)
-            found = self._scanner.scan(scratch.save("listing", listed.where(self._wanted).where(settled)), step)
+            found = self._scanner.scan(listed.where(self._wanted).where(settled), step)
             texts = read_text(found.drop("entry_name", "byte_length"), self._source, scratch)
             run_together(
                 self._out.spark,

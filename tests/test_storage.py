@@ -9,7 +9,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 
 from spoolway.folders import Folder, Scratch, measured, pinned, shared_root, workspace
-from spoolway.storage import ArrowStore, CannotCreate, CannotOpen, MountedStore, open_store, resolve_location
+from spoolway.storage import ArrowStore, CannotCreate, CannotOpen, HotFiles, MountedStore, open_store, resolve_location
 from tests.helpers import files_in, make_store
 
 FILES = {"/d/.hidden": b"h", "/d/_empty": b"", "/d/50% + [x].gz": b"raw", "/d/sub/deep": b"deep"}
@@ -94,6 +94,15 @@ def test_impossible_names_are_refused(store, path):
     assert files_in(store) == FILES
 
 
+def test_a_hot_file_is_fetched_only_twice(store):
+    opened = []
+    files = HotFiles(SimpleNamespace(open=lambda path: opened.append(path) or store.open(path)))
+    for path in ["/d/sub/deep"] * 9 + ["/d/.hidden"]:
+        with files.open(path) as handle:
+            assert handle.read() == FILES[path]
+    assert opened == ["/d/sub/deep", "/d/sub/deep", "/d/.hidden"]
+
+
 @pytest.mark.parametrize("uri", ["/a/100%25", "file:/a/100%25", "file:///a/100%25/"])
 def test_local_uris_are_taken_literally(uri):
     store = open_store(uri)
