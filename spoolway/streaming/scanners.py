@@ -27,6 +27,11 @@ class PollScanner:
         self._cursors.discard_before(step)
         return emitted
 
+    def finds_nothing(self, polls: DataFrame, step: str) -> bool:
+        """Tell whether a step can be left out, because it has not begun and would emit nothing."""
+        before = self._cursors.latest(before=step)
+        return not self.has_begun(step) and scan(polls, by_name=self._by_name, cursors=before).isEmpty()
+
     def has_begun(self, step: str) -> bool:
         return self._emissions.has(step)
 

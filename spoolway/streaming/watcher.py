@@ -67,18 +67,19 @@ class FolderWatcher:
         return start(ticks(self._out.spark), self._tick, self._out, self._sleep_time / _TICKS_PER_SLEEP)
 
     def read_new_files(self, step: str) -> None:
-        """List the folders once, and read what is new."""
+        """List the folders once, and read what is new. After the first, a poll that finds nothing leaves no table."""
         horizon = time.time() - self._settle_time
         settled = f"mtime_ms < {int(horizon * 1000)}"
         with workspace(self._out.spark) as scratch:
-            listed = poll(self._folders, self._source)
-            found = self._scanner.scan(listed.where(self._wanted).where(settled), step)
-            texts = read_text(found.drop("entry_name", "byte_length"), self._source, scratch)
-            run_together(
-                self._out.spark,
-                lambda: self._texts.put(step, lambda: texts.pieces),
-                lambda: self.skipped.put(step, lambda: texts.failures),
-            )
+            listed = poll(self._folders, self._source).where(self._wanted).where(settled)
+            if not (self._read_until and self._scanner.finds_nothing(listed, step)):
+                found = self._scanner.scan(listed, step)
+                texts = read_text(found.drop("entry_name", "byte_length"), self._source, scratch)
+                run_together(
+                    self._out.spark,
+                    lambda: self._texts.put(step, lambda: texts.pieces),
+                    lambda: self.skipped.put(step, lambda: texts.failures),
+                )
         self._read_until = horizon
 
     def await_caught_up(self, query: StreamingQuery) -> None:

@@ -129,6 +129,13 @@ def test_the_clock_closes_a_file_although_no_row_arrives_and_the_job_has_restart
     assert written(out) == {"/1/0_0000": b"a\nb\n", "/1/1_0820": b"c\n"}
 
 
+def test_idle_polls_leave_no_tables(out, tmp_path):
+    watcher = FolderWatcher(make_store(tmp_path / "in", {"/a": b"one"}, {"/a": 1}), ["/"], out)
+    for step in "012":
+        watcher.read_new_files(step)
+    assert [entry.file_path for entry in out.store.entries("/text")] == ["/text/0"]
+
+
 def test_a_watcher_reads_new_and_changed_files_once_across_a_switch_and_a_restart(out, tmp_path):
     ahead = {"/d/ahead.txt": int(time.time() + 3600) * 1000}
     store = make_store(tmp_path / "in", {"/d/.a.txt": b"one", "/d/b.bin": b"no", "/d/ahead.txt": b"no"}, ahead)
