@@ -1,12 +1,11 @@
-"""Typed records as CSV lines, as record literals such as ``{id=1,name="Zo"}``, and as packed binary.
+"""Typed records as CSV lines, and as record literals such as ``{id=1,name="Zo"}``.
 
-The text formats are strict, so that every line is either exactly one record or is set aside. A quoted
+The formats are strict, so that every line is either exactly one record or is set aside. A quoted
 string stands in double quotes and has ``\\"`` and ``\\\\`` as its only escapes. Nothing is trimmed.
 """
 
 from __future__ import annotations
 
-import gzip
 from collections.abc import Mapping
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import StringType
 
 from spoolway.functions.paths import ColumnOrName
 
@@ -33,15 +32,6 @@ PERSON: Layout = {
 FEED_TEXT: Layout = {"message": "string", "an_int": "int", "a_float": "double"}
 FEED_BINARY: Layout = {"message": "string", "a_float": "float", "an_int": "int"}
 
-# In binary records, a string of this many bytes or more has this byte and then a four-byte length.
-LONG_STRING = 128
-NUMBER_BYTES = {"int": 4, "bigint": 8, "float": 4, "double": 8}
-# Spark has no function for the IEEE bits of a number, so these Java methods convert to and from them.
-_FLOAT_BITS = {
-    "float": ("java.lang.Float", "floatToIntBits", "intBitsToFloat"),
-    "double": ("java.lang.Double", "doubleToLongBits", "longBitsToDouble"),
-}
-
 QUOTED_STRING = r'"(?:[^"\\]++|\\["\\])*+"'
 # One CSV record with its final LF, where quoted strings may hold line breaks.
 MULTILINE_RECORD = rf'((?:[^"\n]++|{QUOTED_STRING})*+)\n'
@@ -144,56 +134,3 @@ def plain_decimal(number: ColumnOrName) -> Column:
         return pc.replace_with_mask(text, has_exponent, written_out)
 
     return F.arrow_udf(spell, StringType())(number)
-
-
-def format_binary(layout: Layout) -> Column:
-    """A record's columns packed big-endian; a string is its length and then its UTF-8 bytes."""
-    return F.concat(*(_packed(F.col(name), kind) for name, kind in layout.items()))
-
-
-def _packed(value: Column, kind: str) -> Column:
-    if kind == "string":
-        size = F.octet_length(value)
-        long_form = F.concat(F.lit(bytes([LONG_STRING])), _big_endian(size, 4))
-        return F.concat(F.when(size < LONG_STRING, _big_endian(size, 1)).otherwise(long_form), value.cast("binary"))
-    if kind in _FLOAT_BITS:
-        java_class, to_bits, _ = _FLOAT_BITS[kind]
-        value = F.reflect(F.lit(java_class), F.lit(to_bits), value.cast(kind))
-    return _big_endian(value, NUMBER_BYTES[kind])
-
-
-def _big_endian(number: Column, width: int) -> Column:
-    return F.unhex(F.substring(F.lpad(F.hex(number.cast("bigint")), 16, "0"), -2 * width, 2 * width))
-
-
-def parse_binary(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the column ``packed``, which holds one whole record from ``format_binary``, by its fields."""
-    rows = rows.withColumn("_at", F.lit(1))
-    for name, kind in layout.items():
-        if kind == "string":
-            is_long = f"{_signed('_at', 1)} < 0"
-            size = f"IF({is_long}, {_signed('_at + 1', 4)}, {_signed('_at', 1)})"
-            rows = rows.selectExpr("* EXCEPT (_at)", f"{size} AS _size", f"_at + IF({is_long}, 5, 1) AS _at")
-            value, width = "make_valid_utf8(string(substring(packed, _at, _size)))", "_size"
-        else:
-            value, width = _signed("_at", NUMBER_BYTES[kind]), NUMBER_BYTES[kind]
-        if kind in _FLOAT_BITS:
-            java_class, _, from_bits = _FLOAT_BITS[kind]
-            value = f"{kind}(reflect('{java_class}', '{from_bits}', {value}))"
-        rows = rows.selectExpr("* EXCEPT (_at)", f"{value} AS `{name}`", f"_at + {width} AS _at").drop("_size")
-    return rows.drop("packed", "_at")
-
-
-def _signed(start: str, width: int) -> str:
-    """SQL for the big-endian two's complement number at a position of ``packed``."""
-    left_aligned = f"bigint(conv(rpad(hex(substring(packed, {start}, {width})), 16, '0'), 16, -10))"
-    return left_aligned if width == 8 else f"int(shiftright({left_aligned}, {64 - 8 * width}))"
-
-
-def gzip_member(data: ColumnOrName, level: int = 6) -> Column:
-    """Compress each piece as a gzip member. Members joined end to end are one standard gzip file."""
-
-    def compress(pieces: pa.Array) -> pa.Array:
-        return pa.array([gzip.compress(piece, level, mtime=0) for piece in pieces.to_pylist()], pa.binary())
-
-    return F.arrow_udf(compress, BinaryType())(data)

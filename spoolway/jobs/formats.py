@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, run_together, workspace
-from spoolway.functions import records
+from spoolway.functions import binary, records
 from spoolway.functions.paths import parent
 from spoolway.functions.records import FEED_BINARY, FEED_TEXT, PERSON, Layout
 from spoolway.operators.copying import Site, copy_files
@@ -130,7 +130,7 @@ def write_gzip_csv(feeds: DataFrame, out: Folder, level: int = 6) -> DataFrame:
     """
     with workspace(out.spark) as scratch:
         pieces = _feed_pieces(feeds, out, scratch, csv=_line_bytes(records.format_csv(FEED_TEXT)))
-        pieces = pieces.withColumn("gzip", records.gzip_member("csv", level))
+        pieces = pieces.withColumn("gzip", binary.gzip_member("csv", level))
         manifest = _write_feeds(pieces, out, [("feeds", ".csv", "csv"), ("feeds", ".csv.gz", "gzip")])
     written = manifest.where("endswith(path, '.gz')").selectExpr("feed_id", "path AS file_path")
     texts = read_gzip_text(written, out.files, out, multiline=True)
@@ -140,7 +140,7 @@ def write_gzip_csv(feeds: DataFrame, out: Folder, level: int = 6) -> DataFrame:
 
 def write_binary_feeds(feeds: DataFrame, out: Folder) -> DataFrame:
     """Write each feed as ``local/<feed>.csv``, ``local/<feed>.bin`` and ``remote/<feed>.bin`` below ``files/``."""
-    forms = {"csv": _line_bytes(records.format_csv(FEED_TEXT)), "packed": records.format_binary(FEED_BINARY)}
+    forms = {"csv": _line_bytes(records.format_csv(FEED_TEXT)), "packed": binary.format_binary(FEED_BINARY)}
     outputs = [("local", ".csv", "csv"), ("local", ".bin", "packed"), ("remote", ".bin", "packed")]
     with workspace(out.spark) as scratch:
         return _write_feeds(_feed_pieces(feeds, out, scratch, **forms), out, outputs)

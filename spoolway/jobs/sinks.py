@@ -18,12 +18,9 @@ from spoolway.operators.deployed_sinks import DeployedSinks, configured_name
 from spoolway.operators.deployments import named_sinks
 from spoolway.operators.ordering import Ordered, count
 from spoolway.operators.packing import pack
-from spoolway.operators.sink_state import rows_after, states_at_markers
 from spoolway.operators.sinks import FileSink
 from spoolway.operators.writer import in_folder_of, save_manifest, write_files, write_named
 from spoolway.schemas import SINK_TUPLES, require_columns
-from spoolway.settings import PIECE_BYTES
-from spoolway.sources.blocks import read_ranges
 
 # The file name prefixes for consecutive buckets of rows; the last one takes all further buckets.
 BUCKET_PREFIXES = ("firstFile", "secondFile", "thirdFile", "fourthFile", "restFile")
@@ -165,54 +162,3 @@ def publish(configs: DataFrame, tuples: DataFrame, target: Site, out: Folder) ->
             lambda: out.save("failed", checked.where("target_blocked").select("sink_id", "path")),
         )
     return manifest
-
-
-def write_with_checkpoints(
-    rows: DataFrame, sink: FileSink, out: Folder, resume_from: DataFrame | None = None
-) -> DataFrame:
-    """Write a stream in which every marker is a checkpoint; save and return the state at each.
-
-    ``resume_from`` takes such states, and each key goes on from its newest. The file that was open then is
-    cut back to the size that it had, and continued; so rows written after the checkpoint are not doubled.
-    """
-    if sink.gzip_level is not None or [dict(rows.dtypes).get(name) for name in sink.order] != ["bigint"]:
-        raise ValueError("this needs plain files in the order of one bigint column; use the streaming writer")
-    with workspace(out.spark) as scratch:
-        states = None if resume_from is None else scratch.save("states", _newest_states(resume_from, sink.key))
-        stream = sink.stream(rows if states is None else rows_after(rows, states, sink), keep_markers=True)
-        stream = stream.with_columns(marker=f"IF(is_marker, {sink.order[0]}, NULL)")
-        pieces = sink.pieces(stream, split_by=["marker"]).selectExpr("* EXCEPT (marker)", "true AS is_new")
-        if states is not None:
-            pieces = pieces.unionByName(_reopened(states, sink, out), allowMissingColumns=True)
-        pieces = scratch.save("pieces", pieces)
-        at_markers = states_at_markers(pieces.where("is_new"), states, sink).withColumn("ts", F.col("opened_at"))
-        named = at_markers.withColumn("file_name", F.when(F.expr("open_rows > 0"), sink.file_name())).drop("ts")
-        checkpoints, _ = run_together(
-            out.spark,
-            lambda: scratch.save("checkpoints", named),
-            lambda: save_manifest(out, sink.write_pieces(pieces.drop("is_new"), out.files)),
-        )
-        # A checkpoint may only be found once the bytes that it counts on are in their files.
-        return out.save("checkpoints", checkpoints)
-
-
-def _newest_states(checkpoints: DataFrame, key: str) -> DataFrame:
-    newest = F.max_by(F.struct(*(name for name in checkpoints.columns if name != key)), "position")
-    return checkpoints.groupBy(key).agg(newest.alias("state")).select(key, "state.*")
-
-
-def _reopened(states: DataFrame, sink: FileSink, out: Folder) -> DataFrame:
-    """Read the open files back, up to their checkpointed size, as pieces that precede all new rows."""
-    written = "open_size - open_rows" if sink.binary else "open_size"
-    ranges = states.where("open_rows > 0").selectExpr("*", "0L AS start", f"{written} AS stop")
-    ranges = ranges.withColumn("file_path", in_folder_of(sink.key, "file_name"))
-    return read_ranges(ranges, out.files, PIECE_BYTES.get(out.spark)).selectExpr(
-        sink.key,
-        "file_num",
-        f"position - open_size + byte_offset AS {sink.order[0]}",
-        "opened_at AS ts",
-        "byte_offset = 0 AS opens",
-        "IF(byte_offset = 0, open_rows, 0) AS row_count",
-        "data",
-        *(("raw_name", "numbered_names") if sink.name_column else ()),
-    )

@@ -11,7 +11,6 @@ from spoolway.operators.deadlines import trip_deadlines
 from spoolway.operators.inventory import merge_polls
 from spoolway.operators.ordering import Ordered, total
 from spoolway.operators.rolling import RollPolicy
-from spoolway.operators.scanning import poll_checkpoints, scan
 from spoolway.operators.sinks import FileSink
 from spoolway.operators.writer import Route, in_folder_of, save_manifest, write_pieces
 from spoolway.schemas import DIR_LISTINGS, require_columns
@@ -82,19 +81,3 @@ def update_history(listings: DataFrame, out: Folder) -> DataFrame:
     """Merge polls into the stored ``history`` of files, and return it; see ``inventory.merge_polls``."""
     require_columns(listings, DIR_LISTINGS, "poll log")
     return out.save("history", merge_polls(out.load("history"), listings))
-
-
-def scan_with_checkpoints(listings: DataFrame, out: Folder, resume_from: DataFrame | None = None) -> DataFrame:
-    """Scan a poll log, saving the ``emissions`` and the ``checkpoints`` after each poll; return the latter.
-
-    ``resume_from`` takes such checkpoints. Each directory goes on after its newest, or else from the start.
-    """
-    require_columns(listings, DIR_LISTINGS, "poll log")
-    polls, cursors = listings.select("dir_path", "polled_at").distinct(), None
-    with workspace(out.spark) as scratch:
-        if resume_from is not None:
-            newest = F.expr("max(struct(polled_at AS done_at, last_mtime_ms, last_name, emitted)) AS newest")
-            cursors = scratch.save("cursors", resume_from.groupBy("dir_path").agg(newest)).select("*", "newest.*")
-            polls = polls.join(cursors, "dir_path", "left").where("done_at IS NULL OR polled_at > done_at")
-        emissions = out.save("emissions", scan(listings, cursors=cursors))
-        return out.save("checkpoints", poll_checkpoints(polls, emissions, cursors))

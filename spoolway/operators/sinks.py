@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, pinned, workspace
+from spoolway.functions.binary import gzip_member
 from spoolway.functions.charsets import WRITABLE, encode
-from spoolway.functions.records import gzip_member
 from spoolway.functions.templates import DEFAULT_TIME_FORMAT, expand_template, require_template
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import RollPolicy, roll

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spoolway.functions.paths import parent
 from spoolway.functions.times import epoch_micros
-from spoolway.jobs import upkeep
+from spoolway.jobs import checkpointed, upkeep
 from spoolway.operators import deployments, inventory, scanning, switching
 from spoolway.operators.ordering import portion_number
 from spoolway.plans.recording import REMOTE_HOME, output_folder, remote_catalog
@@ -77,8 +77,8 @@ def scan_checkpoints(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_folder(spark, output_dir)
     earlier, later = _increments(load_table(spark, data_dir, "dir_listings"), 2)
-    saved = upkeep.scan_with_checkpoints(earlier, out)
-    resumed = upkeep.scan_with_checkpoints(later, out, resume_from=saved)
+    saved = checkpointed.scan_with_checkpoints(earlier, out)
+    resumed = checkpointed.scan_with_checkpoints(later, out, resume_from=saved)
     return scanning.with_replay_counts(saved.unionByName(resumed)).drop("emitted")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolway.folders import run_together
-from spoolway.jobs import sinks, upkeep
+from spoolway.jobs import checkpointed, sinks, upkeep
 from spoolway.operators.copying import Site
 from spoolway.operators.ordering import portion_number
 from spoolway.operators.rolling import RollPolicy
@@ -189,8 +189,8 @@ def sink_checkpoints(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tuples, out = _tuples(spark, data_dir), output_folder(spark, output_dir)
     first_half = tuples.where(portion_number(tuples, F.col("seq"), 2) == 0)
-    saved = sinks.write_with_checkpoints(first_half, BY_BYTES, out)
-    resumed = sinks.write_with_checkpoints(tuples, BY_BYTES, out, resume_from=saved)
+    saved = checkpointed.write_with_checkpoints(first_half, BY_BYTES, out)
+    resumed = checkpointed.write_with_checkpoints(tuples, BY_BYTES, out, resume_from=saved)
     return saved.unionByName(resumed).selectExpr(
         "sink_id", "position AS seq", "file_num AS closed_files", "open_rows", "open_size"
     )

@@ -14,7 +14,8 @@ from typing import BinaryIO, NamedTuple
 from pyspark.sql import DataFrame
 
 from spoolway.folders import Folder
-from spoolway.functions.records import LONG_STRING, NUMBER_BYTES, Layout, parse_binary
+from spoolway.functions.binary import LONG_STRING, NUMBER_BYTES, parse_binary
+from spoolway.functions.records import Layout
 from spoolway.settings import PIECE_BYTES
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, read_exactly
 from spoolway.storage import CannotOpen, Store

@@ -6,7 +6,7 @@ import struct
 import numpy as np
 import pytest
 
-from spoolway.functions import paths, records
+from spoolway.functions import binary, paths, records
 from spoolway.functions.patterns import name_matches
 from spoolway.jobs import formats
 from spoolway.schemas import FEED_RECORDS
@@ -59,7 +59,7 @@ def test_text_records_of_any_layout_read_back_equal(spark, write, read):
 @pytest.mark.parametrize("block_size", [1, 7, 4096])
 def test_binary_records_read_back_equal_whatever_the_block_size(fine_spark, out, tmp_path, block_size):
     frame = fine_spark.createDataFrame(ROWS * 3, ", ".join(map(" ".join, LAYOUT.items())))
-    data = b"".join(row[0] for row in frame.select(records.format_binary(LAYOUT)).collect())
+    data = b"".join(row[0] for row in frame.select(binary.format_binary(LAYOUT)).collect())
     store = make_store(tmp_path, {"/f": data + b"\x80\xff\xff\xff\xff"})
     found = read_binary_records(fine_spark.sql("SELECT '/f' AS file_path"), store, out, LAYOUT, block_size)
     assert_same_rows(found.records.select(*LAYOUT).collect(), ROWS * 3)
@@ -72,7 +72,7 @@ def test_any_bytes_decode_as_the_unicode_and_ieee_standards_say(spark):
     fields = [(generator.choice(edge_bytes, 5).tobytes(), generator.bytes(12)) for _ in range(5000)]
     packed = spark.createDataFrame([(b"\5" + text + numbers,) for text, numbers in fields], "packed binary")
     assert_same_rows(
-        records.parse_binary(packed, {"text": "string", "rough": "float", "fine": "double"}).collect(),
+        binary.parse_binary(packed, {"text": "string", "rough": "float", "fine": "double"}).collect(),
         [(text.decode("utf-8", "replace"), *struct.unpack(">fd", numbers)) for text, numbers in fields],
     )
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from spoolway.jobs import sinks
+from spoolway.jobs.checkpointed import write_with_checkpoints
 from spoolway.operators.copying import Site
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.sinks import FileSink, Runtime
@@ -152,8 +153,8 @@ def test_resuming_from_any_checkpoint_gives_the_same_files(spark, out, sink):
     names = ["x%FILENUM"] * 4 + ["plain"] * 4 + ["x%FILENUM"] * 5
     rows = tuples(spark, lines, names).selectExpr("* EXCEPT (sink_id)", "explode(array(0L, 2, 5, 6, 9, 12)) AS sink_id")
     sink.write(rows, out.child("uninterrupted"))
-    checkpoints = sinks.write_with_checkpoints(rows, sink, out)
-    resumed = sinks.write_with_checkpoints(rows, sink, out, resume_from=checkpoints.where("position <= sink_id"))
+    checkpoints = write_with_checkpoints(rows, sink, out)
+    resumed = write_with_checkpoints(rows, sink, out, resume_from=checkpoints.where("position <= sink_id"))
     assert written(out) == written(out.child("uninterrupted"))
     columns = ["sink_id", "position", "file_num", "open_rows", "open_size", "file_name"]
     later = checkpoints.where("position > sink_id")
