@@ -20,8 +20,12 @@ from spoolway.storage import Store, resolve_location
 from spoolway.streaming.watcher import FolderWatcher
 
 
-def _store(arguments: argparse.Namespace, out: Folder, location: str) -> Store:
-    return Folder(out.spark, resolve_location(location, arguments.fs_uri)).store
+def _source(arguments: argparse.Namespace, out: Folder) -> Store:
+    folder = Folder(out.spark, resolve_location(arguments.source, arguments.fs_uri))
+    root = folder.store.describe("/")
+    if not (root and root.is_dir):
+        raise SystemExit(f"the source {folder.uri} is not a folder")
+    return folder.store
 
 
 def _run(arguments: argparse.Namespace, out: Folder) -> DataFrame:
@@ -33,14 +37,14 @@ def _run(arguments: argparse.Namespace, out: Folder) -> DataFrame:
 
 def _inventory(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     """Save a catalog of everything beneath a folder."""
-    store = _store(arguments, out, arguments.source)
+    store = _source(arguments, out)
     catalog = walk(out.spark, store)
     return out.save("catalog", checksums(catalog, store) if arguments.checksums else catalog)
 
 
 def _ingest(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     """Write the lines of the files now in some directories into files of limited size."""
-    store = _store(arguments, out, arguments.source)
+    store = _source(arguments, out)
     for folder in arguments.dirs if arguments.strict else ():
         require_directory(store, folder)
     polls = poll(directories(out.spark, *arguments.dirs), store)
@@ -49,7 +53,7 @@ def _ingest(arguments: argparse.Namespace, out: Folder) -> DataFrame:
 
 def _compact(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     """Join the small files beneath a folder into larger ones, with an index. The originals stay."""
-    store = _store(arguments, out, arguments.source)
+    store = _source(arguments, out)
     small = walk(out.spark, store).where(f"is_readable AND byte_length < {arguments.smaller_than}")
     ranges = small.selectExpr("file_path", "mtime_ms", "0L AS start", "byte_length AS stop")
     files = pinned(read_ranges(ranges, store).withColumnRenamed("data", "file_bytes"))
@@ -60,14 +64,14 @@ def _copy(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     """Copy the files that a CSV file lists as lines of number, source name and target name."""
     columns = "request_id bigint, source string, target string"
     requests = out.spark.read.csv(arguments.requests, columns, mode="FAILFAST")
-    source, target = Site(_store(arguments, out, arguments.source)), Site(Folder(out.spark, arguments.target).store)
+    source, target = Site(_source(arguments, out)), Site(Folder(out.spark, arguments.target).store)
     copier = Copier(source, target, Name(column="source"), Name(column="target"))
     return transfers.copy_listed(requests, copier, out, overwrite=arguments.overwrite)
 
 
 def _sync(arguments: argparse.Namespace, out: Folder) -> DataFrame:
     """Bring a mirror folder up to date."""
-    stores = _store(arguments, out, arguments.source), Folder(out.spark, arguments.target).store
+    stores = _source(arguments, out), Folder(out.spark, arguments.target).store
     catalogs = run_together(out.spark, lambda: walk(out.spark, stores[0]), lambda: walk(out.spark, stores[1]))
     original, mirror = map(Site, stores, catalogs)
     return transfers.sync_mirror(original, "/", mirror, "/", out)
@@ -76,7 +80,7 @@ def _sync(arguments: argparse.Namespace, out: Folder) -> DataFrame:
 def _watch(arguments: argparse.Namespace, out: Folder) -> DataFrame | None:
     """Keep reading the new and modified files of some directories."""
     pace = {"sleep_time": arguments.sleep_time, "init_delay": arguments.init_delay}
-    store = _store(arguments, out, arguments.source)
+    store = _source(arguments, out)
     watcher = FolderWatcher(store, arguments.dirs, out, pattern=arguments.pattern, strict=arguments.strict, **pace)
     query = watcher.start()
     try:

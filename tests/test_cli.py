@@ -26,6 +26,11 @@ def test_a_plan_saves_its_result_beside_its_files(out, test_data_dir):
     assert out.load("result").count() == len(written(out)) > 0
 
 
+def test_a_mistyped_source_is_not_taken_for_an_empty_one(out, tmp_path):
+    with pytest.raises(SystemExit, match="is not a folder"):
+        main(["inventory", "--source", str(tmp_path / "nowhere"), "--output", out.uri])
+
+
 def test_inventory(run, out):
     run("inventory", "--checksums", "--fs-uri", "file://")
     sizes = {row.file_path: row.file_size for row in out.load("catalog").collect()}
