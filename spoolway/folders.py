@@ -56,9 +56,14 @@ def pinned(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table is compressed, can be read column by column, and has a known size. Like
     one, it stays after the run, unless it was made inside a ``workspace``.
     """
-    uri = intermediate_uri(frame.sparkSession, "table")
-    frame.write.parquet(uri)
-    return frame.sparkSession.read.schema(frame.schema).parquet(uri)
+    return _stored(frame, intermediate_uri(frame.sparkSession, "table"))
+
+
+def pinned_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Pin the frame that ``build`` returns, and remove the tables that it has pinned on the way."""
+    uri = intermediate_uri(spark, "table")
+    with workspace(spark):
+        return _stored(build(), uri)
 
 
 def pinned_if_large(frame: DataFrame) -> DataFrame:
@@ -203,6 +208,11 @@ class Scratch(Folder):
         return remove
 
 
+def _stored(frame: DataFrame, uri: str) -> DataFrame:
+    frame.write.parquet(uri)
+    return frame.sparkSession.read.schema(frame.schema).parquet(uri)
+
+
 def _unique(root: str, label: str) -> str:
     return f"{root.rstrip('/')}/spoolway/{label}-{uuid.uuid4().hex}"
 
