@@ -1,0 +1,87 @@
+"""Connected components by repeated contraction.
+
+Every task merges the links that it sees into trees. A node that several tasks have seen ties their roots
+together, and these ties are the next, smaller graph. Roots are drawn at random, so the graph shrinks
+geometrically even if it is one long chain, and a hub sends one row per task instead of one per link.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spoolway.folders import measured
+from spoolway.llm.support.arrays import mix
+from spoolway.operators.joins import salted_join
+
+type LinkFinder = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
+
+_LINKS_IN_MEMORY = 500_000
+
+
+def listed_links(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The links of a table whose first two columns are their ends."""
+    yield np.stack([batch[0].to_numpy(), batch[1].to_numpy()])
+
+
+def connected_components(frame: DataFrame, find_links: LinkFinder = listed_links) -> DataFrame:
+    """Return ``node`` and ``component``, which is one of the component's nodes, for every end of a link.
+
+    ``find_links`` turns a batch of the frame into arrays of shape (2, n) of 64-bit nodes. The links are
+    merged in the task that finds them, so they never become rows.
+    """
+    levels = []
+    for seed in count():
+        roots = _local_trees(frame, find_links, seed).groupBy("node").agg(F.collect_set("root").alias("roots"))
+        level, contested = measured(roots, "count_if(size(roots) > 1)")
+        levels.append(level.select("node", F.array_min("roots").alias("component")))
+        if not contested:
+            break
+        ties = level.select(F.array_min("roots").alias("one"), F.explode("roots").alias("other"))
+        frame, find_links = ties.where("one <> other"), listed_links
+    labels = levels.pop()
+    for level in reversed(levels):
+        labels = relabelled(level, labels)
+    return labels
+
+
+def relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move nodes on to the components that ``merges`` gives for their present ones."""
+    merges = merges.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    moved = salted_join(labels, merges, ["component"], ["node"], "left")
+    return moved.select("node", F.coalesce("merged", "component").alias("component"))
+
+
+def _local_trees(frame: DataFrame, find_links: LinkFinder, seed: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for links in find_links(batch):
+                held.append(links)
+                size += links.shape[1] + 1
+                if size >= _LINKS_IN_MEMORY:
+                    yield _trees(np.concatenate(held, axis=1), seed)
+                    held, size = [], 0
+        if held:
+            yield _trees(np.concatenate(held, axis=1), seed)
+
+    return frame.mapInArrow(run, "node long, root long")
+
+
+def _trees(links: np.ndarray, seed: int) -> pa.RecordBatch:
+    """Union-find on arrays: hook every root to its least neighbour, shorten all paths, and repeat."""
+    ends = links.ravel()
+    _, first, numbered = np.unique(mix(mix(ends.view(np.uint64)) + np.uint64(seed)), True, True)
+    nodes, pairs, root = ends[first], numbered.reshape(2, -1), np.arange(len(first))
+    while pairs.size:
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(root, shorter := root[root]):
+            root = shorter
+        pairs = root[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
