@@ -52,7 +52,7 @@ def test_copies_near_copies_and_quoted_passages_are_cut_exactly(spark):
         (f"intro\n{edited(BRIEF, 30)}\noutro\n", "intro\noutro\n"),
         (f" {PASSAGE}\nbetween\n{PASSAGE}\n", "between"),
         (PASSAGE, ""),
-        (PASSAGE.rsplit(" ", 1)[0] + " short by one word",) * 2,
+        (PASSAGE.rsplit(" ", 1)[0] + " is short by one word " + prose("rest", 30),) * 2,
         (edited(BRIEF, 10, 20, 40, 50),) * 2,
     ]
     result = sorted(SubstringDedup().apply(documents(spark, list(enumerate(text for text, _ in cases)))).collect())
