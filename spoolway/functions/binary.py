@@ -3,67 +3,86 @@
 from __future__ import annotations
 
 import gzip
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from spoolway.functions.paths import ColumnOrName
 from spoolway.functions.records import Layout
+from spoolway.operators.batches import ArrowPass, Batches, as_binary, raw_bytes
 
 # In binary records, a string of this many bytes or more has this byte and then a four-byte length.
 LONG_STRING = 128
-NUMBER_BYTES = {"int": 4, "bigint": 8, "float": 4, "double": 8}
-# Spark has no function for the IEEE bits of a number, so these Java methods convert to and from them.
-_FLOAT_BITS = {
-    "float": ("java.lang.Float", "floatToIntBits", "intBitsToFloat"),
-    "double": ("java.lang.Double", "doubleToLongBits", "longBitsToDouble"),
-}
+NUMBER_TYPES = {"int": np.dtype(">i4"), "bigint": np.dtype(">i8"), "float": np.dtype(">f4"), "double": np.dtype(">f8")}
 
 
 def format_binary(layout: Layout) -> Column:
     """A record's columns packed big-endian; a string is its length and then its UTF-8 bytes."""
-    return F.concat(*(_packed(F.col(name), kind) for name, kind in layout.items()))
 
+    def pack(*columns: pa.Array) -> pa.Array:
+        return pack_records(columns, layout)
 
-def _packed(value: Column, kind: str) -> Column:
-    if kind == "string":
-        size = F.octet_length(value)
-        long_form = F.concat(F.lit(bytes([LONG_STRING])), _big_endian(size, 4))
-        return F.concat(F.when(size < LONG_STRING, _big_endian(size, 1)).otherwise(long_form), value.cast("binary"))
-    if kind in _FLOAT_BITS:
-        java_class, to_bits, _ = _FLOAT_BITS[kind]
-        value = F.reflect(F.lit(java_class), F.lit(to_bits), value.cast(kind))
-    return _big_endian(value, NUMBER_BYTES[kind])
+    return F.arrow_udf(pack, BinaryType())(*layout)
 
 
-def _big_endian(number: Column, width: int) -> Column:
-    return F.unhex(F.substring(F.lpad(F.hex(number.cast("bigint")), 16, "0"), -2 * width, 2 * width))
+def pack_records(columns: Sequence[pa.Array], layout: Layout) -> pa.Array:
+    """``format_binary`` on Arrow arrays. A record with a null field is null."""
+    parts = []
+    for values, kind in zip(columns, layout.values()):
+        if kind == "string":
+            sizes = pc.binary_length(values)
+            short_form = _big_endian(pc.min_element_wise(sizes, LONG_STRING), np.dtype("u1"))
+            long_form = pc.if_else(pc.less(sizes, LONG_STRING), b"", _big_endian(sizes, NUMBER_TYPES["int"]))
+            parts += [short_form, long_form, values.cast(pa.binary())]
+        else:
+            parts.append(_big_endian(values, NUMBER_TYPES[kind]))
+    return pc.binary_join_element_wise(*parts, b"")
+
 
+def _big_endian(numbers: pa.Array, stored: np.dtype) -> pa.Array:
+    with np.errstate(over="ignore"):
+        data = numbers.fill_null(0).to_numpy().astype(stored).view(np.uint8)
+    return pc.if_else(numbers.is_valid(), as_binary(data, np.arange(len(numbers) + 1) * stored.itemsize), None)
 
-def parse_binary(rows: DataFrame, layout: Layout) -> DataFrame:
+
+def parse_binary(rows: DataFrame | ArrowPass, layout: Layout) -> DataFrame:
     """Replace the column ``packed``, which holds one whole record from ``format_binary``, by its fields."""
-    rows = rows.withColumn("_at", F.lit(1))
+    rows = rows if isinstance(rows, ArrowPass) else ArrowPass.over(rows)
+    keeps = [name for name in rows.schema.names if name != "packed"]
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({name: batch[name] for name in keeps} | _fields(batch["packed"], layout))
+
+    raw_types = ", ".join(f"`{name}` {'binary' if kind == 'string' else kind}" for name, kind in layout.items())
+    texts = {name: F.expr(f"make_valid_utf8(string(`{name}`))") for name, kind in layout.items() if kind == "string"}
+    return rows.then(unpack, keeps, raw_types).result().withColumns(texts)
+
+
+def _fields(records: pa.Array, layout: Layout) -> dict[str, np.ndarray | pa.Array]:
+    """Read one field of all records at a time."""
+    data, bounds = raw_bytes(records)
+    at, fields = bounds[:-1], {}
     for name, kind in layout.items():
         if kind == "string":
-            is_long = f"{_signed('_at', 1)} < 0"
-            size = f"IF({is_long}, {_signed('_at + 1', 4)}, {_signed('_at', 1)})"
-            rows = rows.selectExpr("* EXCEPT (_at)", f"{size} AS _size", f"_at + IF({is_long}, 5, 1) AS _at")
-            value, width = "make_valid_utf8(string(substring(packed, _at, _size)))", "_size"
+            sizes = data[at].astype(np.int64)
+            is_long = sizes == LONG_STRING
+            sizes[is_long] = _numbers(data, at[is_long] + 1, NUMBER_TYPES["int"])
+            at = at + 1 + 4 * is_long + sizes
+            texts_and_gaps = as_binary(data, np.append(np.column_stack([at - sizes, at]), len(data)))
+            fields[name] = texts_and_gaps.take(np.arange(len(at)) * 2)
         else:
-            value, width = _signed("_at", NUMBER_BYTES[kind]), NUMBER_BYTES[kind]
-        if kind in _FLOAT_BITS:
-            java_class, _, from_bits = _FLOAT_BITS[kind]
-            value = f"{kind}(reflect('{java_class}', '{from_bits}', {value}))"
-        rows = rows.selectExpr("* EXCEPT (_at)", f"{value} AS `{name}`", f"_at + {width} AS _at").drop("_size")
-    return rows.drop("packed", "_at")
-
-
-def _signed(start: str, width: int) -> str:
-    """SQL for the big-endian two's complement number at a position of ``packed``."""
-    left_aligned = f"bigint(conv(rpad(hex(substring(packed, {start}, {width})), 16, '0'), 16, -10))"
-    return left_aligned if width == 8 else f"int(shiftright({left_aligned}, {64 - 8 * width}))"
+            fields[name], at = _numbers(data, at, NUMBER_TYPES[kind]), at + NUMBER_TYPES[kind].itemsize
+    return fields
+
+
+def _numbers(data: np.ndarray, at: np.ndarray, stored: np.dtype) -> np.ndarray:
+    return data[at[:, None] + np.arange(stored.itemsize)].ravel().view(stored).astype(stored.newbyteorder("="))
 
 
 def gzip_member(data: ColumnOrName, level: int = 6) -> Column:

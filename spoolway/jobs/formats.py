@@ -11,8 +11,9 @@ from spoolway.folders import Folder, run_together, workspace
 from spoolway.functions import binary, records
 from spoolway.functions.paths import parent
 from spoolway.functions.records import FEED_BINARY, FEED_TEXT, PERSON, Layout
+from spoolway.operators.batches import ArrowPass, Batches
 from spoolway.operators.copying import Site, copy_files
-from spoolway.operators.ordering import Ordered
+from spoolway.operators.ordering import Ordered, total
 from spoolway.operators.packing import pack
 from spoolway.operators.rolling import LINE_END, RollPolicy
 from spoolway.operators.sinks import FileSink
@@ -20,7 +21,7 @@ from spoolway.operators.writer import write_files
 from spoolway.schemas import FEED_RECORDS, require_columns
 from spoolway.sources.binary_records import read_binary_records
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE
-from spoolway.sources.gzip_text import explode_records, read_gzip_text
+from spoolway.sources.gzip_text import read_gzip_members, read_gzip_text
 from spoolway.sources.text import Texts, read_text
 from spoolway.storage import Store
 
@@ -104,13 +105,13 @@ def read_gzip_csv(files: DataFrame, source: Store, out: Folder, layout: Layout =
     return parsed
 
 
-def _feed_pieces(feeds: DataFrame, out: Folder, scratch: Folder, **forms: Column) -> DataFrame:
-    """Sort each feed's writable records once and pack them in several forms; quarantine the others."""
+def _feed_pieces(feeds: DataFrame, out: Folder, scratch: Folder, packed: Callable[[Ordered], DataFrame]) -> DataFrame:
+    """Sort each feed's writable records once, with their ``csv`` form, and pack them; quarantine the others."""
     require_columns(feeds, FEED_RECORDS, "feed records")
     stream = Ordered.of(feeds.where(_WRITABLE), ["feed_id"], ["record_id"], drop_repeats=True)
     pieces, _ = run_together(
         out.spark,
-        lambda: scratch.save("pieces", pack(stream.with_columns(**forms), data=list(forms))),
+        lambda: scratch.save("pieces", packed(stream.with_columns(csv=_line_bytes(records.format_csv(FEED_TEXT))))),
         lambda: out.save("quarantine", feeds.where(f"NOT ({_WRITABLE})").dropDuplicates(["record_id"])),
     )
     return pieces
@@ -126,24 +127,53 @@ def _write_feeds(pieces: DataFrame, out: Folder, forms: Sequence[tuple[str, str,
 def write_gzip_csv(feeds: DataFrame, out: Folder, level: int = 6) -> DataFrame:
     """Write ``files/feeds/<feed>.csv.gz`` with a plain copy beside it; return the records read back.
 
-    Pieces are compressed in parallel, as gzip members, before they meet in their file's task.
+    Pieces are compressed in parallel, as gzip members, before they meet in their file's task. The members'
+    offsets are saved as ``members``, so the files can be read in parallel too, as they are here.
     """
+
+    def compressed(stream: Ordered) -> DataFrame:
+        members = pack(stream, data=["csv"]).withColumn("gzip", binary.gzip_member("csv", level))
+        return members.withColumn("gzip_bytes", F.length("gzip"))
+
     with workspace(out.spark) as scratch:
-        pieces = _feed_pieces(feeds, out, scratch, csv=_line_bytes(records.format_csv(FEED_TEXT)))
-        pieces = pieces.withColumn("gzip", binary.gzip_member("csv", level))
-        manifest = _write_feeds(pieces, out, [("feeds", ".csv", "csv"), ("feeds", ".csv.gz", "gzip")])
-    written = manifest.where("endswith(path, '.gz')").selectExpr("feed_id", "path AS file_path")
-    texts = read_gzip_text(written, out.files, out, multiline=True)
-    read_back = records.parse_multiline_csv(explode_records(texts.pieces), FEED_TEXT)
-    return read_back.withColumnRenamed("line_no", "record_no")
+        pieces = _feed_pieces(feeds, out, scratch, compressed)
+        members, _ = run_together(
+            out.spark,
+            lambda: out.save("members", _member_index(pieces)),
+            lambda: _write_feeds(pieces, out, [("feeds", ".csv", "csv"), ("feeds", ".csv.gz", "gzip")]),
+        )
+    lines = F.posexplode(F.regexp_extract_all("text", F.lit(records.MULTILINE_RECORD), 1)).alias("index", "line_text")
+    read_back = read_gzip_members(members, out.files).select("feed_id", "records_before", lines)
+    numbered = read_back.selectExpr("feed_id", "records_before + index + 1 AS record_no", "line_text")
+    return records.parse_multiline_csv(numbered, FEED_TEXT)
+
+
+def _member_index(pieces: DataFrame) -> DataFrame:
+    sizes = Ordered.of(pieces.select("feed_id", "record_id", "row_count", "gzip_bytes"), ["feed_id"], ["record_id"])
+    return sizes.running(stop=total("gzip_bytes"), records=total("row_count")).rows.selectExpr(
+        "feed_id",
+        "concat('/feeds/', feed_id, '.csv.gz') AS file_path",
+        "stop - gzip_bytes AS start",
+        "stop",
+        "records - row_count AS records_before",
+    )
 
 
 def write_binary_feeds(feeds: DataFrame, out: Folder) -> DataFrame:
     """Write each feed as ``local/<feed>.csv``, ``local/<feed>.bin`` and ``remote/<feed>.bin`` below ``files/``."""
-    forms = {"csv": _line_bytes(records.format_csv(FEED_TEXT)), "packed": binary.format_binary(FEED_BINARY)}
+
+    def add_packed(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("packed", binary.pack_records([batch[name] for name in FEED_BINARY], FEED_BINARY))
+
+    def in_both_forms(stream: Ordered) -> DataFrame:
+        columns = [*stream.groups, "record_id", "row_count", "csv", *FEED_BINARY]
+        rows = ArrowPass.over(stream.with_columns(row_count="1L").arranged(*columns))
+        return pack(stream, data=["csv", "packed"], after=rows.then(add_packed, columns, "packed binary"))
+
     outputs = [("local", ".csv", "csv"), ("local", ".bin", "packed"), ("remote", ".bin", "packed")]
     with workspace(out.spark) as scratch:
-        return _write_feeds(_feed_pieces(feeds, out, scratch, **forms), out, outputs)
+        return _write_feeds(_feed_pieces(feeds, out, scratch, in_both_forms), out, outputs)
 
 
 def read_binary_files(

@@ -56,3 +56,35 @@ def with_group_starts(batches: Batches, columns: Sequence[str]) -> Iterator[tupl
             starts[1:] |= differs.to_numpy(zero_copy_only=False)
         last_seen = [batch[name][-1].as_py() for name in columns]
         yield batch, starts
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive stretches of these lengths begin, followed by the end of the last."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, one range after another."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values back to back, and the bounds of each value in them. Nulls are empty."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``raw_bytes``; the bytes are not copied."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values one to one. The constants are those of the SplitMix64 finaliser."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))

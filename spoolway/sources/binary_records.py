@@ -1,7 +1,7 @@
 """Reading files of packed binary records, as ``format_binary`` writes them.
 
 A record's start is only known from the end of the one before, so one task skips through each file, from
-length to length. It hands out pieces of whole records, which Spark cuts up and decodes in parallel.
+length to length. It hands out pieces of whole records, which are cut up and decoded in parallel.
 """
 
 from __future__ import annotations
@@ -11,22 +11,21 @@ import os
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spoolway.folders import Folder
-from spoolway.functions.binary import LONG_STRING, NUMBER_BYTES, parse_binary
+from spoolway.functions.binary import LONG_STRING, NUMBER_TYPES, parse_binary
 from spoolway.functions.records import Layout
+from spoolway.operators.batches import ArrowPass, Batches, as_binary, ranges, raw_bytes
 from spoolway.settings import PIECE_BYTES
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, read_exactly
 from spoolway.storage import CannotOpen, Store
 from spoolway.tasks import expand, spread
 
 _PIECE = "byte_offset bigint, records_before bigint, edges array<int>, data binary, problem string"
-_RECORDS_OF_PIECE = """inline(transform(slice(edges, 2, size(edges)), (stop, n) -> struct(
-    records_before + n + 1 AS record_no,
-    byte_offset + edges[n] AS byte_offset,
-    substring(data, edges[n] + 1, stop - edges[n]) AS packed
-)))"""
+_RECORD = "record_no bigint, byte_offset bigint, packed binary"
 
 
 class Records(NamedTuple):
@@ -46,7 +45,7 @@ def read_binary_records(
     """
     if block_size <= 0:
         raise ValueError("the block size must be positive")
-    widths = [NUMBER_BYTES.get(kind) for kind in layout.values()]
+    widths = [None if kind == "string" else NUMBER_TYPES[kind].itemsize for kind in layout.values()]
     read_bytes = max(PIECE_BYTES.get(files.sparkSession) // block_size, 1) * block_size
 
     def read(path: str) -> Iterator[tuple]:
@@ -58,11 +57,27 @@ def read_binary_records(
 
     found = expand(spread(files, "file_path"), read, ["file_path"], _PIECE)
     found = tables.save("packed", spread(found, "file_path", "byte_offset"))
-    packed = found.where("problem IS NULL").selectExpr(*files.columns, _RECORDS_OF_PIECE)
+    keeps = files.columns
+    packed = ArrowPass.over(found.where("problem IS NULL")).then(lambda found: _records(found, keeps), keeps, _RECORD)
     failures = found.where("problem IS NOT NULL").select(*files.columns, "byte_offset", "problem")
     return Records(parse_binary(packed, layout), failures)
 
 
+def _records(pieces: Batches, keeps: Sequence[str]) -> Batches:
+    """One row per record. The records are new offsets into the pieces' buffer, so no byte is copied."""
+    for batch in pieces:
+        data, bounds = raw_bytes(batch["data"])
+        counts = batch["edges"].value_lengths().to_numpy() - 1
+        piece = np.repeat(np.arange(len(counts)), counts)
+        starts = batch["edges"].flatten().to_numpy()[np.arange(len(piece)) + piece]
+        records = {
+            "record_no": ranges(batch["records_before"].to_numpy() + 1, counts),
+            "byte_offset": batch["byte_offset"].to_numpy()[piece] + starts,
+            "packed": as_binary(data, np.append(bounds[piece] + starts, len(data))),
+        }
+        yield pa.record_batch({name: batch[name].take(piece) for name in keeps} | records)
+
+
 def _pieces(handle: BinaryIO, widths: Sequence[int | None], read_bytes: int) -> Iterator[tuple]:
     length = handle.seek(0, os.SEEK_END)
     offset = records_before = needed = 0

@@ -8,12 +8,15 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spoolway.operators.batches import ArrowPass, Batches, as_binary, bounds_of, raw_bytes
 from spoolway.settings import PIECE_BYTES, SPLIT_BYTES
 from spoolway.storage import CannotOpen, Store
-from spoolway.tasks import expand, spread
+from spoolway.tasks import expand, expansion, spread
 
 DEFAULT_BLOCK_SIZE = 4096
 
@@ -42,7 +45,10 @@ def probe_files(files: DataFrame, store: Store) -> DataFrame:
 
 def read_ranges(ranges: DataFrame, store: Store, piece_bytes: int | None = None) -> DataFrame:
     """Read ``file_path`` from ``start`` to ``stop`` as ``byte_offset`` and ``data``, whole or in pieces."""
+    return _range_pieces(ranges, store, piece_bytes).result()
 
+
+def _range_pieces(ranges: DataFrame, store: Store, piece_bytes: int | None) -> ArrowPass:
     def read(path: str, start: int, stop: int) -> Iterator[tuple]:
         step = piece_bytes or max(stop - start, 1)
         with store.open(path) as handle:
@@ -50,7 +56,7 @@ def read_ranges(ranges: DataFrame, store: Store, piece_bytes: int | None = None)
                 yield offset, read_exactly(handle, offset, min(offset + step, stop))
 
     keeps = [name for name in ranges.columns if name not in ("start", "stop")]
-    return expand(spread(ranges), read, ["file_path", "start", "stop"], "byte_offset bigint, data binary", keeps)
+    return expansion(spread(ranges), read, ["file_path", "start", "stop"], "byte_offset bigint, data binary", keeps)
 
 
 def read_blocks(ranges: DataFrame, store: Store, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -68,9 +74,22 @@ def read_blocks(ranges: DataFrame, store: Store, block_size: int = DEFAULT_BLOCK
         .withColumn("start", F.expr(f"explode(sequence(bigint(start), stop - 1, {split_bytes}L))"))
         .withColumn("stop", F.expr(f"least(stop, start + {split_bytes})"))
     )
-    blocks = f"""inline(transform(sequence(0, length(data) - 1, {block_size}), at -> struct(
-        byte_offset + at AS byte_offset, substring(data, at + 1, {block_size}) AS block_bytes)))"""
-    return read_ranges(splits, store, piece_bytes).selectExpr("* EXCEPT (byte_offset, data)", blocks)
+    keeps = [name for name in ranges.columns if name not in ("start", "stop")]
+
+    def cut(batches: Batches) -> Batches:
+        """The blocks are new offsets into the pieces' buffer, so no byte is copied."""
+        for batch in batches:
+            data, bounds = raw_bytes(batch["data"])
+            counts = -(-np.diff(bounds) // block_size)
+            piece = np.repeat(np.arange(len(counts)), counts)
+            within = (np.arange(len(piece)) - bounds_of(counts)[piece]) * block_size
+            blocks = {
+                "byte_offset": batch["byte_offset"].to_numpy()[piece] + within,
+                "block_bytes": as_binary(data, np.append(bounds[piece] + within, len(data))),
+            }
+            yield pa.record_batch({name: batch[name].take(piece) for name in keeps} | blocks)
+
+    return _range_pieces(splits, store, piece_bytes).then(cut, keeps, "byte_offset bigint, block_bytes binary").result()
 
 
 def checksums(files: DataFrame, store: Store) -> DataFrame:

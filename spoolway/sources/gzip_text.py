@@ -7,32 +7,27 @@ runs in parallel. Spark's own reader would fail the job on a damaged file, or ke
 from __future__ import annotations
 
 import gzip
-import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, measured
-from spoolway.functions.records import MULTILINE_RECORD
 from spoolway.settings import PIECE_BYTES
+from spoolway.sources.blocks import read_exactly
 from spoolway.sources.text import Texts, normalise_lines, with_sizes
 from spoolway.storage import CannotOpen, Store
 from spoolway.tasks import expand, spread
 
 _PIECE = "lines_before bigint, line_count bigint, text string, problem string, status string"
-_RECORD = re.compile(MULTILINE_RECORD)
-_WHOLE_RECORDS = re.compile(f"(?:{MULTILINE_RECORD})*+".encode())
 
 
-def read_gzip_text(files: DataFrame, store: Store, tables: Folder, *, multiline: bool = False) -> Texts:
+def read_gzip_text(files: DataFrame, store: Store, tables: Folder) -> Texts:
     """Decompress each ``file_path``, joining its members, and save the UTF-8 text in ``tables``.
 
     A file that is empty, cut short, not gzip or wrong in its checksum gives no text at all, but a failure
-    whose problem starts with 'damaged'. With ``multiline``, line breaks inside quoted strings are data;
-    use ``explode_records`` on such pieces.
+    whose problem starts with 'damaged'.
     """
     piece_bytes = PIECE_BYTES.get(files.sparkSession)
 
@@ -43,10 +38,9 @@ def read_gzip_text(files: DataFrame, store: Store, tables: Folder, *, multiline:
                 if not handle.read(1):
                     raise EOFError("the file is empty")
                 handle.seek(0)
-                for data in _pieces(gzip.GzipFile(fileobj=handle, mode="rb"), piece_bytes, multiline):
-                    text = data.decode("utf-8", "replace")
-                    text = text if multiline else normalise_lines(text)
-                    line_count = len(_RECORD.findall(text)) if multiline else text.count("\n")
+                for data in _pieces(gzip.GzipFile(fileobj=handle, mode="rb"), piece_bytes):
+                    text = normalise_lines(data.decode("utf-8", "replace"))
+                    line_count = text.count("\n")
                     yield lines_before, line_count, text, None, "read"
                     lines_before += line_count
         except CannotOpen as error:
@@ -66,30 +60,27 @@ def read_gzip_text(files: DataFrame, store: Store, tables: Folder, *, multiline:
     return Texts.of(pieces, failures, files.columns)
 
 
-def explode_records(pieces: DataFrame) -> DataFrame:
-    """Like ``explode_lines``, for pieces whose records may span lines."""
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(MULTILINE_RECORD), 1))
-    return (
-        pieces.select("*", records.alias("line_no", "line_text"))
-        .withColumn("line_no", F.expr("lines_before + line_no + 1"))
-        .drop("text", "line_count", "text_bytes", "last_line_bytes")
-    )
+def read_gzip_members(members: DataFrame, store: Store) -> DataFrame:
+    """Add the UTF-8 ``text`` of the gzip member of ``file_path`` that lies between ``start`` and ``stop``.
+
+    Members are independent, so a file whose writer has noted their offsets is read by many tasks.
+    """
+
+    def read(path: str, start: int, stop: int) -> Iterator[tuple]:
+        with store.open(path) as handle:
+            yield (gzip.decompress(read_exactly(handle, start, stop)).decode("utf-8", "replace"),)
+
+    return expand(spread(members, "file_path", "start"), read, ["file_path", "start", "stop"], "text string")
 
 
-def _pieces(stream: BinaryIO, piece_bytes: int, multiline: bool) -> Iterator[bytes]:
-    """Yield a stream's bytes in pieces that end where a line or record ends."""
+def _pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+    """Yield a stream's bytes in pieces that end where a line ends."""
     held = b""
     while data := stream.read(max(piece_bytes, len(held))):
         held += data
-        if multiline:
-            end = _WHOLE_RECORDS.match(held).end()
-        else:
-            # A CR at the very end may be the first half of a CRLF.
-            end = max(held.rfind(b"\n"), held.rfind(b"\r", 0, -1)) + 1
-        if end:
+        # A CR at the very end may be the first half of a CRLF.
+        if end := max(held.rfind(b"\n"), held.rfind(b"\r", 0, -1)) + 1:
             yield held[:end]
             held = held[end:]
-    if held and multiline:
-        raise EOFError("the last record is incomplete")
     if held:
         yield held

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spoolway.operators.batches import ArrowPass
 from spoolway.settings import is_small
 
 _BATCH_BYTES = 4 << 20
@@ -42,9 +43,19 @@ def expand(
     The result has the ``keeps`` columns (by default all) and then the columns of the schema ``adds``.
     It leaves the task in Arrow batches of bounded size, however much one input row produces.
     """
+    return expansion(frame, produce, reads, adds, keeps).result()
+
+
+def expansion(
+    frame: DataFrame,
+    produce: Callable[..., Iterable[tuple]],
+    reads: Sequence[str],
+    adds: str,
+    keeps: Sequence[str] | None = None,
+) -> ArrowPass:
+    """Like ``expand``, as a pass to which further steps on the same batches can be added."""
     keeps = list(frame.columns if keeps is None else keeps)
-    added = StructType.fromDDL(adds)
-    added_fields = to_arrow_schema(added)
+    added_fields = to_arrow_schema(StructType.fromDDL(adds))
 
     def assemble(batch: pa.RecordBatch, origins: list[int], results: list[tuple]) -> pa.RecordBatch:
         rows = pa.array(origins)
@@ -66,8 +77,7 @@ def expand(
             if results:
                 yield assemble(batch, origins, results)
 
-    schema = StructType([frame.schema[name] for name in keeps] + added.fields)
-    return frame.select(*dict.fromkeys([*keeps, *reads])).mapInArrow(run, schema)
+    return ArrowPass.over(frame.select(*dict.fromkeys([*keeps, *reads]))).then(run, keeps, adds)
 
 
 def run_for_effect(frame: DataFrame) -> None:
