@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,17 @@ WRITABLE = {
 READABLE = {**WRITABLE, "UTF-16": "utf-16"}
 
 
+def register_charset(name: str, codec: str | None = None) -> None:
+    """Make another charset readable and writable, by default through Python's codec of the same name.
+
+    Files are divided at the bytes of CR and LF, so the charset must write these as ASCII does.
+    """
+    codec = codecs.lookup(codec or name).name
+    if "\r\n".encode(codec) != b"\r\n" or codec.startswith(("iso2022", "utf-7", "hz")):
+        raise ValueError(f"the lines of {name} cannot be decoded one by one")
+    WRITABLE[name.upper()] = READABLE[name.upper()] = codec
+
+
 def canonical_charset(name: ColumnOrName) -> Column:
     """A charset name in upper case; null means UTF-8."""
     return F.coalesce(F.translate(name, ascii_lowercase, ascii_uppercase), F.lit("UTF-8"))
@@ -31,12 +44,14 @@ def encode(text: Column, charset: str) -> Column:
     """The bytes of a text in a writable charset; each code point that the charset lacks becomes '?'."""
     if charset == "UTF-8":
         return text.cast("binary")
-    if charset.startswith("UTF"):
+    if charset.startswith("UTF-16"):
         return F.encode(text, charset)
+    if not _is_single_byte(WRITABLE[charset]):
+        return _encode_in_tasks(text, WRITABLE[charset])
     # Spark rejects unknown code points and has no windows-1252, so each character is first replaced by the
     # one that has the wanted byte in ISO-8859-1.
     known = bytes(range(256)).decode(WRITABLE[charset], "ignore")
-    moved = "".join(char for char in known if ord(char) > 255)
+    moved = "".join(char for char in known if ord(char) != char.encode(WRITABLE[charset])[0])
     unknown = "[^" + "".join(f"\\u{ord(char):04x}" for char in known) + "]"
     text = F.regexp_replace(text, unknown, "?")
     if moved:
@@ -44,6 +59,18 @@ def encode(text: Column, charset: str) -> Column:
     return F.encode(text, "ISO-8859-1")
 
 
+def _is_single_byte(codec: str) -> bool:
+    """True if a decoder never has to wait for another byte."""
+    return all(codecs.getincrementaldecoder(codec)("replace").decode(bytes([byte])) for byte in range(256))
+
+
+def _encode_in_tasks(text: Column, codec: str) -> Column:
+    def convert(texts: pa.Array) -> pa.Array:
+        return pa.array([one and one.encode(codec, "replace") for one in texts.to_pylist()], pa.binary())
+
+    return F.arrow_udf(convert, "binary")(text)
+
+
 def encode_by_row(text: Column, charset: Column) -> Column:
     """Like ``encode``, with the charset in a column; null where it is not a writable one."""
     return F.coalesce(*(F.when(charset == name, encode(text, name)) for name in WRITABLE))
