@@ -6,6 +6,7 @@ the old one (``manifest``, ``manifest.2``, ...), and readers take the newest tha
 
 from __future__ import annotations
 
+import atexit
 import json
 import tempfile
 import time
@@ -46,15 +47,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def intermediate_uri(spark: SparkSession, label: str) -> str:
-    """Return an unused place in the enclosing ``workspace``, or else under the shared root."""
-    return Folder(spark, _unique(_workspace_uri.get() or shared_root(spark), label)).uri
+    """Return an unused place in the enclosing ``workspace``, or else one that is cleared when the program ends."""
+    enclosing = _workspace_uri.get()
+    uri = Folder(spark, _unique(enclosing or shared_root(spark), label)).uri
+    if enclosing is None:
+        atexit.register(_remove_own, uri)
+    return uri
 
 
 def pinned(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table in shared storage, where it outlives any executor.
 
-    Unlike a checkpoint, a table is compressed, can be read column by column, and has a known size. Like
-    one, it stays after the run, unless it was made inside a ``workspace``.
+    Unlike a checkpoint, a table is compressed, can be read column by column, and has a known size. It
+    lasts as long as the enclosing ``workspace``, or else as the program.
     """
     return _stored(frame, intermediate_uri(frame.sparkSession, "table"))
 
@@ -134,6 +139,11 @@ class Folder:
         uri = self._write(name, frame.schema, frame.write.format("parquet"), partition_by)
         return self.spark.read.schema(frame.schema).parquet(uri)
 
+    def save_once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """Return a table, making and saving it first unless an earlier try has done so."""
+        saved = self.load(name)
+        return self.save(name, make()) if saved is None else saved
+
     def save_csv(self, name: str, frame: DataFrame) -> None:
         """Write ``frame`` as the newest generation of a folder of CSV files."""
         self._write(name, frame.schema, frame.write.format("csv").options(**_CSV_OPTIONS))
@@ -186,8 +196,7 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *_: object) -> None:
-        with suppress(OSError):
-            self.store._remove_root()
+        _remove_own(self.uri)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a table or subfolder another place within the folder."""
@@ -202,7 +211,7 @@ class Scratch(Folder):
         def remove(path: str) -> None:
             if ".." in path.split("/"):
                 raise ValueError(f"{path} leads out of the scratch folder")
-            with suppress(FileNotFoundError):
+            with suppress(FileNotFoundError, NotADirectoryError):
                 store._remove_file("/" + path.lstrip("/"))
 
         return remove
@@ -213,6 +222,12 @@ def _stored(frame: DataFrame, uri: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(uri)
 
 
+def _remove_own(uri: str) -> None:
+    """Remove a folder that this run has named with ``_unique``."""
+    with suppress(OSError):
+        open_store(uri)._remove_root()
+
+
 def _unique(root: str, label: str) -> str:
     return f"{root.rstrip('/')}/spoolway/{label}-{uuid.uuid4().hex}"
 

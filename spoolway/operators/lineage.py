@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import measured, pinned
+from spoolway.folders import measured, pinned_result
 from spoolway.functions import paths
 from spoolway.operators.joins import fan_out_join
 
+# A pass may join so many times as many rows as there are known pairs.
+_JOIN_GROWTH = 4
+
 
 def _fixed_file_users(configs: DataFrame) -> DataFrame:
     return configs.where("op_kind IN ('source', 'sink') AND NOT has_input AND path_param != ''")
@@ -41,18 +46,39 @@ def job_links(configs: DataFrame, home: str) -> DataFrame:
 def downstream_jobs(links: DataFrame) -> DataFrame:
     """Every pair of different jobs that a chain of links joins, with the ``hops`` of the shortest chain.
 
-    Once all chains of up to n hops are known, every shortest chain of up to 2n hops is one of exactly n
-    hops followed by a known one. So the number of passes is the logarithm of the longest chain.
+    Once all chains of up to n hops are known, every longer shortest chain is one of exactly n hops followed
+    by more. A pass appends known chains of up to a *stride* of hops. Through a thin graph the stride doubles,
+    so long chains take few passes. Through a dense one it stays at the direct links, so no join is much
+    larger than the result.
     """
+    return pinned_result(links.sparkSession, lambda: _closure(links))
+
+
+def _closure(links: DataFrame) -> DataFrame:
     pair = ["job_id", "downstream_job_id"]
-    known = newest = pinned(links.withColumn("hops", F.lit(1)))
-    reach = 1
-    while True:
+    newest, size, reach = measured(links.withColumn("hops", F.lit(1)), "count(*)", "max(hops)")
+    known, longest = newest, reach
+    while size and longest == reach:
         heads = newest.where(f"hops = {reach}").selectExpr("job_id", "downstream_job_id AS via")
-        tails = known.selectExpr("job_id AS via", "downstream_job_id", f"hops + {reach} AS hops")
-        longer = fan_out_join(heads, tails, ["via"], ["job_id"]).where("job_id != downstream_job_id").drop("via")
+        tails = known.selectExpr("job_id AS via", "downstream_job_id", "hops")
+        stride = _affordable_stride(heads, tails, _JOIN_GROWTH * size) if reach > 1 else 1
+        longer = fan_out_join(heads, tails.where(f"hops <= {stride}"), ["via"], ["job_id"])
+        longer = longer.where("job_id != downstream_job_id").selectExpr(*pair, f"hops + {reach} AS hops")
         found = known.unionByName(longer).groupBy(pair).agg(F.expr("min(hops) AS hops")).where(f"hops > {reach}")
-        newest, longest = measured(found, "max(hops)")
-        known, reach = known.unionByName(newest), 2 * reach
-        if longest != reach:
-            return known
+        newest, added, longest = measured(found, "count(*)", "max(hops)")
+        known, size, reach = known.unionByName(newest), size + added, reach + stride
+    return known
+
+
+def _affordable_stride(heads: DataFrame, tails: DataFrame, budget: int) -> int:
+    """The most hops, and at least one, that tails may have if the join is to stay within ``budget`` rows."""
+    octave = F.ceil(F.log2("hops")).alias("octave")
+    by_octave = (
+        tails.groupBy("via", octave)
+        .agg(F.count("*").alias("tails"), F.max("hops").alias("hops"))
+        .join(heads.groupBy("via").agg(F.count("*").alias("heads")), "via", "left")
+        .groupBy("octave")
+        .agg(F.max("hops"), F.expr("coalesce(sum(double(heads) * tails), 0)"))
+    )
+    _, strides, costs = zip(*sorted(by_octave.collect()))
+    return max((stride for stride, cost in zip(strides, accumulate(costs)) if cost <= budget), default=1)

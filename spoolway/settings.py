@@ -28,20 +28,23 @@ PIECE_BYTES = Setting("spark.spoolway.pieceBytes", 1 << 20)
 SPLIT_BYTES = Setting("spark.spoolway.splitBytes", 32 << 20)
 # After this many entries, a task that lists folders leaves further details and subfolders to other tasks.
 WALK_ENTRIES = Setting("spark.spoolway.walkEntries", 10_000)
+# So many requests of one group of dependent copies are carried out in memory at a time.
+FOLD_REQUESTS = Setting("spark.spoolway.foldRequests", 200_000)
 
 _SHARE_BYTES = 512 << 20
 _UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def stored_bytes(frame: DataFrame) -> int | None:
-    """Return the size of the largest table that ``frame`` reads, without running a job; None if unknown."""
-    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
-    return largest if largest < _UNKNOWN_BYTES else None
+    """Return the size of all tables that ``frame`` reads, once each, without running a job; None if unknown."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {table.semanticHash(): table for table in map(leaves.apply, range(leaves.size()))}
+    size = sum(int(table.stats().sizeInBytes()) for table in tables.values())
+    return size if size < _UNKNOWN_BYTES else None
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Tell whether every table that ``frame`` reads is known to be small."""
+    """Tell whether the tables that ``frame`` reads are known to be small, all together."""
     size = stored_bytes(frame)
     return size is not None and size < SMALL_INPUT_BYTES.get(frame.sparkSession)
 
