@@ -7,16 +7,22 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, pinned, run_together, workspace
 from spoolway.jobs import ingest, transfers, upkeep
 from spoolway.operators.copying import Copier, Name, Site
+from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.scanning import DEFAULT_SLEEP_SECONDS
+from spoolway.operators.sinks import FileSink
 from spoolway.plans.index import PLANS
 from spoolway.session import build_session
 from spoolway.sources.blocks import checksums, read_ranges
 from spoolway.sources.listing import directories, poll, require_directory, walk
 from spoolway.storage import Store, resolve_location
+from spoolway.streaming.flows import IngestFlow, ScanFlow, TextFlow, VerifiedFetchFlow
+from spoolway.streaming.pacing import PacedGenerator
+from spoolway.streaming.sink import RollingWriter
 from spoolway.streaming.watcher import FolderWatcher
 
 
@@ -79,18 +85,44 @@ def _sync(arguments: argparse.Namespace, out: Folder) -> DataFrame:
 
 def _watch(arguments: argparse.Namespace, out: Folder) -> DataFrame | None:
     """Keep reading the new and modified files of some directories."""
-    pace = {"sleep_time": arguments.sleep_time, "init_delay": arguments.init_delay}
-    store = _source(arguments, out)
-    watcher = FolderWatcher(store, arguments.dirs, out, pattern=arguments.pattern, strict=arguments.strict, **pace)
-    query = watcher.start()
-    try:
+    flow = TextFlow(_source(arguments, out), out)
+    _keep_watching(arguments, out, flow)
+    return flow.lines()
+
+
+def _roll(arguments: argparse.Namespace, out: Folder) -> DataFrame | None:
+    """Keep rolling the lines of new and modified files into files of limited size."""
+    flow = IngestFlow(_source(arguments, out), out, RollPolicy(bytes_per_file=arguments.bytes_per_file), pattern=None)
+    _keep_watching(arguments, out, flow)
+    return flow.writer.finish()
+
+
+def _fetch(arguments: argparse.Namespace, out: Folder) -> DataFrame | None:
+    """Keep copying new and modified files to another store, and check each copy."""
+    target = Site(Folder(out.spark, arguments.target).store)
+    flow = VerifiedFetchFlow(Site(_source(arguments, out)), target, "/", out)
+    _keep_watching(arguments, out, flow)
+    return flow.log.read()
+
+
+def _generate(arguments: argparse.Namespace, out: Folder) -> DataFrame | None:
+    """Write numbered lines at a steady pace, as load for a flow."""
+    sizes = out.spark.range(1).select(F.posexplode(F.lit(arguments.rows)).alias("feed", "rows"))
+    pace = {"period_ms": arguments.period_ms, "init_delay": arguments.init_delay}
+    policy = RollPolicy(rows_per_file=arguments.rows_per_file)
+    writer = RollingWriter(FileSink("%FILENUM_%TIME.txt", policy, key="feed", order=("n",), data_column="message"), out)
+    PacedGenerator(sizes, "rows", out, **pace).run(writer.write)
+    return writer.finish()
+
+
+def _keep_watching(arguments: argparse.Namespace, out: Folder, flow: ScanFlow) -> None:
+    options = {name: getattr(arguments, name) for name in ("pattern", "strict", "sleep_time", "init_delay")}
+    watcher = FolderWatcher(_source(arguments, out), arguments.dirs, out, flow, **options)
+    with watcher.running() as query:
         if arguments.until_caught_up:
             watcher.await_caught_up(query)
         else:
             query.awaitTermination()
-    finally:
-        query.stop()
-    return watcher.lines()
 
 
 def _add_command(
@@ -110,6 +142,14 @@ def _add_command(
     return command
 
 
+def _add_watching_command(commands: argparse.Action, job: Callable) -> argparse.ArgumentParser:
+    command = _add_command(commands, job, has_dirs=True)
+    command.add_argument("--sleep-time", type=float, default=DEFAULT_SLEEP_SECONDS, help="least seconds between polls")
+    command.add_argument("--init-delay", type=float, default=0.0, help="seconds before the first poll")
+    command.add_argument("--until-caught-up", action="store_true", help="stop once the files there now are done")
+    return command
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spoolway", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -137,10 +177,15 @@ def _parser() -> argparse.ArgumentParser:
     command = _add_command(commands, _sync)
     command.add_argument("--target", required=True, help="path or URI of the mirror")
 
-    command = _add_command(commands, _watch, has_dirs=True)
-    command.add_argument("--sleep-time", type=float, default=DEFAULT_SLEEP_SECONDS, help="least seconds between polls")
-    command.add_argument("--init-delay", type=float, default=0.0, help="seconds before the first poll")
-    command.add_argument("--until-caught-up", action="store_true", help="stop once the files there now are read")
+    _add_watching_command(commands, _watch)
+    _add_watching_command(commands, _roll).add_argument("--bytes-per-file", type=int, default=128 << 20)
+    _add_watching_command(commands, _fetch).add_argument("--target", required=True, help="path or URI to copy to")
+
+    command = _add_command(commands, _generate, has_source=False)
+    command.add_argument("--rows", type=int, nargs="+", required=True, help="the number of lines of each feed")
+    command.add_argument("--period-ms", type=float, required=True, help="milliseconds between two lines")
+    command.add_argument("--init-delay", type=float, default=0.0, help="seconds before the first line")
+    command.add_argument("--rows-per-file", type=int, default=100)
     return parser
 
 

@@ -55,6 +55,22 @@ def self_and_ancestors(path: ColumnOrName) -> Column:
     return F.array_union(F.array(F.lit("/")), F.array_remove(prefixes, ""))
 
 
+def normalised(path: ColumnOrName) -> Column:
+    """The one spelling of an absolute path: without empty parts, ``.`` and ``..``."""
+
+    def step(above: Column, part: Column) -> Column:
+        moved = F.when(part == "..", F.regexp_replace(above, r"/[^/]*+\z", "")).when(part.isin("", "."), above)
+        return moved.otherwise(F.concat(above, F.lit("/"), part))
+
+    walked = F.aggregate(F.split(path, "/"), F.lit(""), step, lambda whole: F.coalesce(non_empty(whole), F.lit("/")))
+    return F.when(F.rlike(path, F.lit(r"/\.{0,2}(/|\z)")), walked).otherwise(F.concat(path))
+
+
+def is_file_name(path: ColumnOrName) -> Column:
+    """False for a path that names a folder, leads upwards or holds a NUL; a sink writes no such file."""
+    return ~F.rlike(path, F.lit(r"/\.?\z|/\.\.(/|\z)|\x00"))
+
+
 def extension(name: ColumnOrName) -> Column:
     """The text after the last dot, or '' without a dot."""
     return F.regexp_extract(name, r"\.([^.]*+)\z", 1)

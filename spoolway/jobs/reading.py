@@ -68,10 +68,10 @@ def _newest(checkpoints: DataFrame, is_binary: bool) -> DataFrame:
 def resume_lines(checkpoints: DataFrame, source: Store, out: Folder) -> DataFrame:
     """Return the lines after each text reader's newest checkpoint, and save the new ``positions``."""
     readers = _newest(checkpoints, is_binary=False).select("reader_id", "file_path", "lines_done")
-    pieces = read_text(readers, source, out).pieces
-    reached = F.expr("greatest(max(lines_done), sum(line_count)) AS lines_done")
+    pieces = read_text(readers, source, out, skip_lines="lines_done").pieces
+    reached = F.expr("max(greatest(lines_done, lines_before + line_count)) AS lines_done")
     out.save("positions", pieces.groupBy("reader_id", "file_path").agg(reached))
-    return explode_lines(pieces.where("lines_before + line_count > lines_done")).where("line_no > lines_done")
+    return explode_lines(pieces)
 
 
 def resume_blocks(

@@ -6,7 +6,7 @@ import logging
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, measured, run_together, workspace
@@ -19,7 +19,7 @@ from spoolway.operators.deployments import named_sinks
 from spoolway.operators.ordering import Ordered, count
 from spoolway.operators.packing import pack
 from spoolway.operators.sinks import FileSink
-from spoolway.operators.writer import in_folder_of, save_manifest, write_files, write_named
+from spoolway.operators.writer import claim_paths, in_folder_of, save_manifest, write_files, write_named
 from spoolway.schemas import SINK_TUPLES, require_columns
 
 # The file name prefixes for consecutive buckets of rows; the last one takes all further buckets.
@@ -49,27 +49,31 @@ def write_row_named(rows: DataFrame, sink: FileSink, out: Folder) -> DataFrame:
 
 
 def report_overwrites(manifest: DataFrame, out: Folder) -> DataFrame:
-    """Return the files that remain of a manifest, with how often each was written and how many rows that lost.
+    """Return the last file of each name in a manifest, with how often it was written and how many rows that lost.
 
-    Those written more than once are saved as ``overwritten``, and a warning is logged.
+    All files that did not stay are saved as ``overwritten``, and a warning is logged. That includes those that
+    gave way to another spelling of their name.
     """
-    writes = manifest.groupBy("path").agg(
-        F.expr("count(*) AS times_written"), F.expr("sum(IF(is_final, 0, row_count)) AS rows_lost")
-    )
-    files = manifest.where("is_final").join(writes, "path")
-    _, lost = measured(files.where("times_written > 1"), "sum(rows_lost)", save=partial(out.save, "overwritten"))
+    name, last = ["sink_id", "file_name"], F.max_by(F.struct(*manifest.columns), "file_num").alias("last")
+    names = manifest.groupBy(name).agg(last, F.expr("count(*) AS times_written"), F.expr("sum(row_count) AS rows"))
+    replaced = manifest.where("status = 'replaced'")
+    _, lost = measured(replaced, "sum(row_count)", save=partial(out.save, "overwritten"))
     if lost:
         _log.warning("%d rows were lost to recurring file names; see %s/overwritten", lost, out.uri)
-    return files
+    return names.selectExpr("last.*", "times_written", "rows - last.row_count AS rows_lost")
 
 
-def write_buckets(tuples: DataFrame, out: Folder, rows_per_bucket: int = 30) -> DataFrame:
-    """Name each row's file after the bucket into which the row's number falls."""
+def bucket_name(row_number: str, rows_per_bucket: int = 30) -> Column:
+    """The name template of the bucket into which a row's number, a SQL expression from 0, falls."""
     if rows_per_bucket <= 0:
         raise ValueError("a bucket must hold at least one row")
-    bucket = F.expr(f"int(least((row_no - 1) DIV {rows_per_bucket}, {len(BUCKET_PREFIXES) - 1}))")
-    name = F.concat(F.get(F.lit(list(BUCKET_PREFIXES)), bucket), F.lit("%FILENUM_%TIME.txt"))
-    sink = FileSink(name_column="raw_name", unique_names=True)
+    bucket = F.expr(f"int(least(({row_number}) DIV {rows_per_bucket}, {len(BUCKET_PREFIXES) - 1}))")
+    return F.concat(F.get(F.lit(list(BUCKET_PREFIXES)), bucket), F.lit("%FILENUM_%TIME.txt"))
+
+
+def write_buckets(tuples: DataFrame, out: Folder, rows_per_bucket: int = 30) -> DataFrame:
+    """Name each row's file after the bucket into which the row's number falls."""
+    name, sink = bucket_name("row_no - 1", rows_per_bucket), FileSink(name_column="raw_name", unique_names=True)
     return sink.write(sink.with_payload(_data_rows(tuples).running(row_no=count()).with_columns(raw_name=name)), out)
 
 
@@ -145,8 +149,9 @@ def publish_targets(configs: DataFrame, home: str) -> DataFrame:
 def publish(configs: DataFrame, tuples: DataFrame, target: Site, out: Folder) -> DataFrame:
     """Write each sink's whole stream to its configured path in ``target``, replacing any older file.
 
-    Of several sinks with one path, the one that ends last remains. A sink whose path is a directory or
-    lies below a file is logged in ``failed`` and kept out of the manifest.
+    Of several sinks with one path, the one that ends last remains. A sink whose path is a directory, lies
+    below a file, or lies above or below the path of a sink that ends earlier, is logged in ``failed`` and kept
+    out of the manifest.
     """
     pieces = pack(_data_rows(tuples).with_columns(data=_LINE))
     endings = tuples.where("NOT is_marker").groupBy("sink_id").agg(F.expr("max(seq) AS last_seq"))
@@ -155,10 +160,12 @@ def publish(configs: DataFrame, tuples: DataFrame, target: Site, out: Folder) ->
     wanted = check_targets(wanted, catalog).join(endings, "sink_id")
     with workspace(out.spark) as scratch:
         checked = scratch.save("targets", wanted.withColumnRenamed("target_path", "path"))
-        files = checked.where("NOT target_blocked").drop("target_blocked")
+        claimed = claim_paths(checked.where("NOT target_blocked").drop("target_blocked"), ["last_seq"])
+        files, displaced = claimed.where("NOT is_displaced"), claimed.where("is_displaced")
+        failed = checked.where("target_blocked").unionByName(displaced, allowMissingColumns=True)
         manifest, _ = run_together(
             out.spark,
-            lambda: save_manifest(out, write_named(pieces, files, target.store, ["sink_id"], ["seq"], ["last_seq"])),
-            lambda: out.save("failed", checked.where("target_blocked").select("sink_id", "path")),
+            lambda: save_manifest(out, write_named(pieces, files, target.store, ["sink_id"], ["seq"])),
+            lambda: out.save("failed", failed.select("sink_id", "path")),
         )
     return manifest

@@ -16,6 +16,7 @@ from spoolway.operators.writer import Route, in_folder_of, save_manifest, write_
 from spoolway.schemas import DIR_LISTINGS, require_columns
 from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, probe_files, read_blocks, read_ranges
 from spoolway.storage import Store
+from spoolway.streaming.state import KeyedTable
 
 # For dividing work, this many bytes of raw content weigh as much as one ordinary row.
 _BYTES_PER_ROW = 256
@@ -78,6 +79,13 @@ def read_compacted(index: DataFrame, targets: Store) -> DataFrame:
 
 
 def update_history(listings: DataFrame, out: Folder) -> DataFrame:
-    """Merge polls into the stored ``history`` of files, and return it; see ``inventory.merge_polls``."""
+    """Merge polls into the stored ``history`` of files, and return it; see ``inventory.merge_polls``.
+
+    Only the directories that the polls concern are written again.
+    """
     require_columns(listings, DIR_LISTINGS, "poll log")
-    return out.save("history", merge_polls(out.load("history"), listings))
+    history = KeyedTable(out.child("history"), ["dir_path"])
+    step = f"{int(history.steps.latest_step() or 0) + 1:012d}"
+    with workspace(out.spark):
+        history.revise(step, lambda: merge_polls(history.around(listings, step), listings))
+    return history.read()

@@ -41,12 +41,12 @@ class Cuts:
         Each other key is one chunk with a negative hash as its number, which gives the sort a cheap
         first column to tell keys apart by.
         """
-        rows = rows.withColumns({"_place": self.place, CHUNK: F.lit(0)})
+        rows = rows.withColumns({"_cut_place": self.place, CHUNK: F.lit(0)})
         for points in self.levels:
-            is_past = F.when(F.get(points, CHUNK) <= F.col("_place"), 1).otherwise(0)
+            is_past = F.when(F.get(points, CHUNK) <= F.col("_cut_place"), 1).otherwise(0)
             rows = rows.withColumn(CHUNK, F.shiftleft(CHUNK, 1) + is_past)
         whole_key = -1 - F.shiftrightunsigned(self.key_hash, 33).cast("int")
-        return rows.withColumn(CHUNK, F.when(self.is_hot, F.col(CHUNK)).otherwise(whole_key)).drop("_place")
+        return rows.withColumn(CHUNK, F.when(self.is_hot, F.col(CHUNK)).otherwise(whole_key)).drop("_cut_place")
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column | None = None) -> Cuts | None:

@@ -1,126 +1,117 @@
-"""The outcome of a sequence of dependent uploads, downloads and moves, without walking through it.
+"""The outcome of a sequence of dependent uploads, downloads and moves between a local and a remote store.
 
-Whether a request succeeds depends only on the last successful request before it that touched its source
-or its target. All requests are assessed at once from a guess about the others, and again, until nothing
-changes. Each pass settles at least one more link of every chain, so short chains take a few passes,
-however many requests there are. If that is not enough, a failure is carried down whole chains of copies
-at once, by pointer doubling.
+A *place* is a path with ``/local`` or ``/remote`` in front.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import measured, pinned
+from spoolway.folders import measured, pinned, pinned_result
+from spoolway.functions.paths import parent, self_and_ancestors
 from spoolway.operators.copying import Copier, Site
-from spoolway.operators.ordering import Ordered, previous
-
-_PASSES_BETWEEN_JUMPS = 6
-# A request visits its source and its target. ``leaves_file`` says what a success leaves at that place.
-_VISITS = """stack(2,
-    source_store, source_path, true,  IF(ok AND deletes, false, NULL),
-    target_store, target_path, false, IF(ok, true, NULL)
-) AS (store, file_path, is_source, leaves_file)"""
-_REQUEST = (
-    "request_id",
-    "source_store",
-    "source_path",
-    "source_readable",
-    "deletes",
-    "target_store",
-    "target_path",
-    "target_exists",
-    "overwrites",
-)
+from spoolway.operators.joins import lookup_join
+from spoolway.operators.sequences import ABSENT, FILE, FOLDER, LOCKED, settle
+from spoolway.sources.listing import look_up
+from spoolway.storage import Store
+
+_VISITS = f"""stack(2,
+    'source', source_place, {FILE}, IF(deletes, {ABSENT}, NULL),
+    'target', target_place, IF(overwrites, {ABSENT | FILE | LOCKED}, {ABSENT}), {FILE}
+) AS (role, place, accepts, leaves)"""
 
 
 def trace_files(requests: DataFrame, uploader: Copier) -> DataFrame:
     """Return every file that exists after all requests, with the original whose content it holds.
 
     Requests with ``is_upload`` go the way of ``uploader``, and overwrite only with ``allow_overwrite``. The
-    others go the reverse way and always overwrite.
+    others go the reverse way and always overwrite. Only the stores as they were can block a target.
     """
-    settled = _settle(_possible_requests(requests, uploader))
-    last_visits = (
-        settled.selectExpr("request_id", _VISITS)
-        .where("leaves_file IS NOT NULL")
-        .groupBy("store", "file_path")
-        .agg(F.expr("max(request_id) AS request_id"), F.expr("max_by(leaves_file, request_id) AS leaves_file"))
-    )
-    written = last_visits.where("leaves_file").join(_origins(settled), "request_id")
+    changes = pinned_result(requests.sparkSession, lambda: _last_changes(requests, uploader))
     originals = _files(uploader.source, "local").unionByName(_files(uploader.target, "remote"))
-    untouched = originals.join(last_visits, ["store", "file_path"], "left_anti").selectExpr(
-        "*", "store AS origin_store", "file_path AS origin_path", "0 AS hops"
-    )
-    return untouched.unionByName(written.select(untouched.columns))
+    untouched = originals.join(changes, "place", "left_anti").selectExpr("place", "place AS origin", "0 AS hops")
+    files = untouched.unionByName(changes.where("origin IS NOT NULL"))
+    origin = _split("origin", "origin_store", "origin_path")
+    return files.selectExpr(*_split("place", "store", "file_path"), *origin, "hops")
 
 
-def _files(site: Site, store: str) -> DataFrame:
-    return site.catalog.where("NOT is_dir").selectExpr(f"'{store}' AS store", "file_path")
-
-
-def _possible_requests(requests: DataFrame, uploader: Copier) -> DataFrame:
-    uploads = uploader.plan(requests.where("is_upload"))
-    downloads = uploader.reversed().plan(requests.where("NOT is_upload"))
-    return (
-        uploads.unionByName(downloads)
-        .where("source_path IS NOT NULL AND NOT target_blocked")
-        .selectExpr(
-            "*",
-            "IF(is_upload, 'local', 'remote') AS source_store",
-            "IF(is_upload, 'remote', 'local') AS target_store",
-            "delete_source IS TRUE AS deletes",
-            "NOT is_upload OR allow_overwrite IS TRUE AS overwrites",
-        )
-        .selectExpr(*_REQUEST, "true AS ok")
+def plan_moves(requests: DataFrame, uploader: Copier, places: Store) -> tuple[DataFrame, DataFrame]:
+    """Plan requests like those of ``trace_files`` against real folders, in which new folders block targets too.
+
+    Returns the requests with their paths, places and ``status``, and for those that are 'moved' or 'copied', the
+    ``origin``: the place that has their content at present. The second table is the ``final_state`` of each
+    place that changes. The catalogs of ``uploader`` only tell which destinations are meant as directories.
+    """
+    requests = pinned(_both_ways(requests, uploader, Copier.resolve))
+    named = requests.where("source_path IS NOT NULL")
+    above = named.select("request_id", F.explode(self_and_ancestors(parent("target_place"))).alias("place"))
+    visits = named.selectExpr("request_id", _VISITS).unionByName(
+        above.selectExpr("*", "'above' AS role", f"{ABSENT | FOLDER} AS accepts", f"{FOLDER} AS leaves")
+    )
+    state = f"CASE WHEN is_dir THEN {FOLDER} WHEN is_readable THEN {FILE} ELSE {LOCKED} END AS state"
+    states = look_up(visits.select("place"), places).selectExpr("file_path AS place", state)
+    visits = lookup_join(visits, states, ["place"], ["request_id"]).fillna({"state": ABSENT})
+    # Folders stay, so those that are there already concern nobody.
+    visits = pinned(settle(visits.where(f"role != 'above' OR state != {FOLDER}")))
+
+    is_fatal = F.expr(f"bool_or(found & accepts = 0 AND (role != 'target' OR found = {FOLDER})) AS is_fatal")
+    outcomes = visits.groupBy("request_id", "ok").agg(is_fatal)
+    status = "CASE WHEN ok THEN IF(deletes, 'moved', 'copied') WHEN NOT is_fatal THEN 'conflict' ELSE 'failed' END"
+    plan = requests.join(outcomes, "request_id", "left").join(_origins(visits), "request_id", "left")
+    return plan.selectExpr(*requests.columns, f"{status} AS status", "origin"), _final_states(visits).drop("request_id")
+
+
+def _both_ways(requests: DataFrame, uploader: Copier, prepare: Callable[[Copier, DataFrame], DataFrame]) -> DataFrame:
+    uploads = prepare(uploader, requests.where("is_upload"))
+    downloads = prepare(uploader.reversed(), requests.where("NOT is_upload"))
+    return uploads.unionByName(downloads).selectExpr(
+        "*",
+        "IF(is_upload, '/local', '/remote') || source_path AS source_place",
+        "IF(is_upload, '/remote', '/local') || target_path AS target_place",
+        "delete_source IS TRUE AS deletes",
+        "NOT is_upload OR allow_overwrite IS TRUE AS overwrites",
     )
 
 
-def _settle(requests: DataFrame) -> DataFrame:
-    """Find ``ok`` for each request, and the request that wrote its source, if any, as ``parent``."""
-    requests, visits = pinned(requests), None
-    for passes in count(1):
-        rows = requests.selectExpr(*_REQUEST, "ok", _VISITS)
-        visits = visits.like(rows) if visits else Ordered.of(rows, ["store", "file_path"], ["request_id"])
-        assessed = (
-            visits.running(before=previous(F.expr("nvl2(leaves_file, struct(request_id, leaves_file), NULL)")))
-            .with_columns(
-                allowed="""IF(is_source, coalesce(before.leaves_file, source_readable),
-                              overwrites OR NOT coalesce(before.leaves_file, target_exists))"""
-            )
-            .rows.groupBy(*_REQUEST, F.expr("ok AS guess"))
-            .agg(F.expr("bool_and(allowed) AS ok"), F.expr("max(IF(is_source, before.request_id, NULL)) AS parent"))
-        )
-        requests, changed = measured(assessed, "count_if(ok != guess)")
-        if not changed:
-            return requests
-        if passes % _PASSES_BETWEEN_JUMPS == 0:
-            sound = _origins(requests).selectExpr("request_id", "NOT is_broken AS ok")
-            requests = requests.drop("ok").join(sound, "request_id", "left").fillna({"ok": False})
+def _last_changes(requests: DataFrame, uploader: Copier) -> DataFrame:
+    """Each place that the requests change, with the ``origin`` and ``hops`` of the file there at the end, if any."""
+    possible = _both_ways(requests, uploader, Copier.plan).where("source_path IS NOT NULL AND NOT target_blocked")
+    state = f"IF(IF(role = 'source', source_readable, target_exists), {FILE}, {ABSENT}) AS state"
+    visits = possible.selectExpr("request_id", "source_readable", "target_exists", _VISITS).selectExpr("*", state)
+    visits = pinned(settle(visits))
+    return _final_states(visits).join(_origins(visits), "request_id", "left").select("place", "origin", "hops")
 
 
-def _origins(settled: DataFrame) -> DataFrame:
-    """Follow each successful request's parents to the original file, doubling the distance in each pass.
+def _final_states(visits: DataFrame) -> DataFrame:
+    """Each changed place's ``final_state``, and if that is a file, the request that has put it there."""
+    last = F.expr("max(request_id) AS request_id"), F.expr("max_by(leaves, request_id) AS final_state")
+    finals = visits.where("ok AND leaves IS NOT NULL").groupBy("place").agg(*last)
+    return finals.withColumn("request_id", F.expr(f"IF(final_state = {FILE}, request_id, NULL)"))
 
-    A chain ``is_broken`` if it leads to a request that has failed, which cannot be once all are settled.
-    """
-    chains = settled.where("ok").selectExpr(
-        "request_id", "parent", "source_store AS origin_store", "source_path AS origin_path", "1 AS hops"
-    )
-    chains = chains.withColumn("is_broken", F.lit(False))
+
+def _origins(visits: DataFrame) -> DataFrame:
+    """Follow each successful request's source back to the original file, doubling the distance in each pass."""
+    sources = visits.where("ok AND role = 'source'")
+    chains = sources.selectExpr("request_id", "left_by AS parent", "place AS origin", "1 AS hops")
     while True:
-        above = chains.selectExpr("request_id AS parent", "struct(* EXCEPT (request_id)) AS above")
-        longer = chains.join(above, "parent", "left").selectExpr(
+        above = chains.selectExpr("request_id AS parent", "struct(parent, origin, hops) AS above")
+        longer = lookup_join(chains, above, ["parent"], ["request_id"]).selectExpr(
             "request_id",
             "above.parent AS parent",
-            "coalesce(above.origin_store, origin_store) AS origin_store",
-            "coalesce(above.origin_path, origin_path) AS origin_path",
+            "coalesce(above.origin, origin) AS origin",
             "hops + coalesce(above.hops, 0) AS hops",
-            "is_broken OR coalesce(above.is_broken, parent IS NOT NULL) AS is_broken",
         )
         chains, unfinished = measured(longer, "count(parent)")
         if not unfinished:
             return chains
+
+
+def _files(site: Site, store: str) -> DataFrame:
+    return site.catalog.where("NOT is_dir").selectExpr(f"'/{store}' || file_path AS place")
+
+
+def _split(place: str, store: str, path: str) -> tuple[str, str]:
+    return f"split_part({place}, '/', 2) AS {store}", f"substring({place}, locate('/', {place}, 2)) AS {path}"

@@ -73,7 +73,7 @@ def follow_deadlines(
     stream = stream.with_columns(_deadline=first, _trips="0L")
     if stream.is_split:
         entered = join_per_chunk(stream.rows, _chunk_entries(stream.hot_part(), rows_of))
-        stream = replace(stream, rows=entered).with_columns(
+        stream = replace(stream, rows=entered, outline=None).with_columns(
             _deadline="coalesce(entry_deadline, _deadline)", _trips="coalesce(entry_trips, _trips)"
         )
     groups = stream.groups

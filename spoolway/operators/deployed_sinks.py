@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spoolway.functions.paths import configured_path
 from spoolway.functions.templates import RUNTIME_COLUMNS, expand_template, format_time
 from spoolway.operators.deployments import broken_sink_rules
+from spoolway.operators.joins import lookup_join
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import roll
 from spoolway.operators.sinks import FileSink
@@ -47,6 +48,11 @@ class DeployedSinks(FileSink):
         every = rows.select("sink_id").distinct().join(known, "sink_id", "full")
         return every.fillna({"reason": "no_settings"}).where("reason != ''")
 
+    def left_out(self, rows: DataFrame) -> DataFrame:
+        judged = lookup_join(rows, self._assessed().select("sink_id", "reason"), ["sink_id"], ["seq"])
+        refused = judged.fillna({"reason": "no_settings"}).where("reason != '' AND NOT is_marker")
+        return refused.dropDuplicates(["sink_id", "seq"])
+
     def stream(self, rows: DataFrame, keep_markers: bool = False) -> Ordered:
         self.check(rows)
         policies = self._usable().selectExpr(
@@ -56,8 +62,8 @@ class DeployedSinks(FileSink):
             "coalesce(time_per_file, 0) AS seconds_per_file",
             "close_on_marker IS TRUE AS close_on_marker",
         )
-        wanted = rows.join(policies, "sink_id").where(f"NOT is_marker OR close_on_marker OR {keep_markers}")
-        return super().stream(wanted, keep_markers=True)
+        known = lookup_join(rows, policies, ["sink_id"], ["seq"], "inner")
+        return super().stream(known.where(f"NOT is_marker OR close_on_marker OR {keep_markers}"), keep_markers=True)
 
     def pieces(self, stream: Ordered, split_by: Sequence[str] = ()) -> DataFrame:
         return roll(stream, None, split_by=split_by)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spoolway.functions import paths
 from spoolway.functions.patterns import whole_name_regex
 from spoolway.functions.templates import is_bad_template
-from spoolway.operators.joins import fan_out_join
+from spoolway.operators.joins import fan_out_join, lookup_join
 from spoolway.operators.ordering import numbered
 
 _LIMITS_SET = "(int(bytes_per_file IS NOT NULL) + int(tuples_per_file IS NOT NULL) + int(time_per_file IS NOT NULL))"
@@ -124,7 +124,7 @@ def check_read_requests(requests: DataFrame, catalog: DataFrame, home: str) -> D
                      WHEN is_dir IS NULL THEN 'missing'
                      WHEN is_dir THEN 'is_directory'
                      WHEN NOT is_readable THEN 'unreadable' END"""
-    found = requested_files(requests, home).join(catalog, "file_path", "left")
+    found = lookup_join(requested_files(requests, home), catalog, ["file_path"], ["request_id"])
     return found.selectExpr("request_id", "reader_id", "file_path", f"{reason} AS reason")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spoolway.folders import pinned_if_large
 from spoolway.functions import paths
+from spoolway.operators.joins import lookup_join
 
 _VERSION = ["dir_path", "entry_name", "mtime_ms", "byte_length"]
 
@@ -51,7 +52,7 @@ def merge_polls(history: DataFrame | None, listings: DataFrame) -> DataFrame:
         F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
     )
     last_polls = polls.groupBy("dir_path").agg(F.expr("max(last_poll) AS last_poll"))
-    merged = versions.join(pinned_if_large(last_polls), "dir_path")
+    merged = lookup_join(pinned_if_large(versions), pinned_if_large(last_polls), ["dir_path"], ["entry_name"], "inner")
     return merged.selectExpr("*", "last_seen = last_poll AS is_present")
 
 

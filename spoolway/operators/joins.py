@@ -36,6 +36,15 @@ def salted_join(
     return _join_shares(rows, other, keys, spread_by, how, with_shares)
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a table that has at most one row per key and per stored row: broadcast if it is small, else salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Inner many-to-many join. Small sides can still give a large output, so then every key is salted."""
     if not (is_small(rows) and is_small(other)):

@@ -83,13 +83,15 @@ def following(value: ColumnOrName) -> Running:
 class Ordered:
     """Rows that are in the order of the ``order`` columns within each value of the ``keys`` columns.
 
-    If some key is hot, there are ``cuts`` and the rows have a ``_chunk`` column.
+    If some key is hot, there are ``cuts`` and the rows have a ``_chunk`` column. There may also be an ``outline``:
+    the hot keys' rows, read from a narrow stored copy, from which what the chunks contribute is worked out.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None = None
+    outline: Ordered | None = None
 
     @classmethod
     def of(
@@ -101,12 +103,14 @@ class Ordered:
         drop_repeats: bool = False,
         weight: Column | None = None,
         pin: bool = False,
+        outline: Sequence[str] | None = None,
     ) -> Ordered:
         """Find the hot keys of ``rows`` from a sample, and cut them into chunks.
 
         ``drop_repeats`` keeps one of the rows that share key and order; without it there must be no such
         rows. ``weight`` says how many ordinary rows' work a row stands for. ``pin`` stores a large input
-        first, for when it is costlier to compute than to read back.
+        first, for when it is costlier to compute than to read back. ``outline`` names all further columns that
+        running values and cuts will depend on, so that the others are read and shuffled only once.
         """
         stream = cls(rows, tuple(keys), tuple(order))
         if not is_small(rows):
@@ -116,6 +120,8 @@ class Ordered:
                 # No cut can part the copies of one row, but an aggregation merges them before the shuffle.
                 rows, drop_repeats = rows.dropDuplicates([*keys, *order]), False
             stream = replace(stream, cuts=cuts).like(rows)
+            if cuts and outline is not None:
+                stream = replace(stream, outline=stream._stored_outline(outline, drop_repeats))
         return stream._without_repeats() if drop_repeats else stream
 
     @property
@@ -133,32 +139,25 @@ class Ordered:
 
     def like(self, rows: DataFrame) -> Ordered:
         """Cut other rows with the same keys and order at the same points, without sampling again."""
-        return replace(self, rows=self.cuts.assign(rows) if self.is_split else rows)
+        return replace(self, rows=self.cuts.assign(rows) if self.is_split else rows, outline=None)
 
     def where(self, condition: Column | str) -> Ordered:
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), outline=self.outline and self.outline.where(condition))
 
     def with_columns(self, **columns: Column | str) -> Ordered:
         """Add or replace columns; a string is a SQL expression."""
         columns = {name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()}
-        return replace(self, rows=self.rows.withColumns(columns))
+        outline = self.outline and self.outline.with_columns(**columns)
+        return replace(self, rows=self.rows.withColumns(columns), outline=outline)
 
     def hot_part(self) -> Ordered:
-        """The rows of the keys that are cut."""
-        return self.where(self.cuts.is_hot)
+        """The rows of the keys that are cut, as far as running values and cuts need them."""
+        return self.outline or self.where(self.cuts.is_hot)
 
     def running(self, **values: Running) -> Ordered:
         """Add running values as columns. Successive calls share one shuffle and one sort."""
-        window = self._window()
-        rows = self.rows.repartition(*self.groups)
-        rows = rows.withColumns({name: value.inside(window) for name, value in values.items()})
-        if self.is_split:
-            rows = (
-                join_per_chunk(rows, self._across_chunks({f"_{name}": value for name, value in values.items()}))
-                .withColumns({name: value.merge(name, f"_{name}") for name, value in values.items()})
-                .drop(*(f"_{name}" for name in values))
-            )
-        return replace(self, rows=rows)
+        renamed = {f"_{name}": value for name, value in values.items()}
+        return self._with_running(values, self._across_chunks(renamed) if self.is_split else None)
 
     def arranged(self, *columns: str) -> DataFrame:
         """Select columns, with each chunk or whole key in one partition and in order."""
@@ -171,6 +170,26 @@ class Ordered:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
+    def _with_running(self, values: dict[str, Running], across: DataFrame | None) -> Ordered:
+        window = self._window()
+        rows = self.rows.repartition(*self.groups)
+        rows = rows.withColumns({name: value.inside(window) for name, value in values.items()})
+        if across is not None:
+            rows = (
+                join_per_chunk(rows, across)
+                .withColumns({name: value.merge(name, f"_{name}") for name, value in values.items()})
+                .drop(*(f"_{name}" for name in values))
+            )
+        return replace(self, rows=rows, outline=self.outline and self.outline._with_running(values, across))
+
+    def _stored_outline(self, columns: Sequence[str], drop_repeats: bool) -> Ordered:
+        """The hot rows with the same columns, of which only the named ones are stored; the others are null."""
+        kept = list(dict.fromkeys([*self.groups, *self.order, *columns]))
+        narrow = replace(self, rows=self.hot_part().rows.select(kept))
+        stored = pinned((narrow._without_repeats() if drop_repeats else narrow).rows)
+        blanks = {field.name: F.lit(None).cast(field.dataType) for field in self.rows.schema if field.name not in kept}
+        return replace(self, rows=stored.withColumns(blanks))
+
     def _across_chunks(self, values: dict[str, Running]) -> DataFrame:
         """What the other chunks of its key contribute to each chunk. Only hot keys are read for this."""
         chunks = Window.partitionBy(*self.keys).orderBy(CHUNK)

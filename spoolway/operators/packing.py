@@ -30,7 +30,7 @@ def pack(
     and the totals of ``sums`` and of ``row_count``, which is 1 per row unless the rows have that column.
     ``after`` is a pass that already delivers the stream's rows in order.
     """
-    identity, sums = [*stream.groups, *split_by], ["row_count", *sums]
+    identity, sums = list(dict.fromkeys([*stream.groups, *split_by])), ["row_count", *sums]
     firsts = list(dict.fromkeys([*stream.keys, *split_by, *stream.order, *firsts]))
     names = [*firsts, *lasts, *sums, *data]
     piece_bytes = PIECE_BYTES.get(stream.rows.sparkSession)

@@ -1,7 +1,8 @@
 """Deciding which file each row of an ordered stream goes to.
 
-A stream is an ``Ordered`` whose rows have a binary ``payload`` and, where the policy needs them, ``ts``,
-``is_marker`` and ``raw_name``. ``roll`` numbers the files and packs their rows into pieces for the writer.
+A stream is an ``Ordered`` whose rows have a binary ``payload``, its length as ``payload_bytes`` and, where the
+policy needs them, ``ts``, ``is_marker`` and ``raw_name``. ``roll`` numbers the files and packs their rows into
+pieces for the writer.
 """
 
 from __future__ import annotations
@@ -103,8 +104,8 @@ def roll(
     stream = with_state(stream, **(policy.settings() if policy else {})).with_columns(
         data=f"IF(is_marker, X'', concat(payload, X'{separator.hex()}'))",
         row_count="IF(is_marker, 0L, 1L)",
-        size=f"IF(is_marker, 0L, length(payload) + {max(len(separator), 1)}L)",
-        _payload_bytes="IF(is_marker, NULL, bigint(length(payload)))",
+        size=f"IF(is_marker, 0L, payload_bytes + {max(len(separator), 1)}L)",
+        _payload_bytes="IF(is_marker, NULL, payload_bytes)",
         _ends_file="is_marker AND close_on_marker",
     )
     stream = _measure(stream, policy)

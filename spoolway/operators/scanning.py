@@ -14,7 +14,7 @@ from spoolway.folders import pinned_if_large
 from spoolway.functions.paths import child
 from spoolway.functions.times import epoch_micros, seconds_as_micros
 from spoolway.operators.deadlines import trip_deadlines
-from spoolway.operators.joins import fan_out_join, salted_join
+from spoolway.operators.joins import fan_out_join, lookup_join, salted_join
 from spoolway.operators.ordering import Ordered, count, following, highest_before
 
 DEFAULT_SLEEP_SECONDS = 5.0
@@ -44,7 +44,13 @@ def _with_cursor(rows: DataFrame, cursors: DataFrame | None) -> DataFrame:
     initial = {"last_mtime_ms": 0, "last_name": "", "emitted": 0}
     if cursors is None:
         return rows.selectExpr("*", "0L AS last_mtime_ms", "'' AS last_name", "0L AS emitted")
-    return rows.join(cursors.select("dir_path", *initial), "dir_path", "left").fillna(initial)
+    return lookup_join(rows, cursors.select("dir_path", *initial), ["dir_path"], rows.columns).fillna(initial)
+
+
+def beyond_cursors(files: DataFrame, cursors: DataFrame | None, by_name: bool) -> DataFrame:
+    """The listed files that lie beyond their directory's stored cursor, with that cursor."""
+    start = f"{_PAIR} > struct(last_mtime_ms, last_name)" if by_name else "mtime_ms > last_mtime_ms"
+    return _with_cursor(files, cursors).where(start)
 
 
 def scan(listings: DataFrame, *, by_name: bool = True, cursors: DataFrame | None = None) -> DataFrame:
@@ -52,9 +58,8 @@ def scan(listings: DataFrame, *, by_name: bool = True, cursors: DataFrame | None
 
     A stored table of ``cursors`` (dir_path, last_mtime_ms, last_name, emitted) resumes an earlier scan.
     """
-    start = f"{_PAIR} > struct(last_mtime_ms, last_name)" if by_name else "mtime_ms > last_mtime_ms"
     return (
-        _in_poll_order(_with_cursor(file_versions(listings), cursors).where(start))
+        _in_poll_order(beyond_cursors(file_versions(listings), cursors, by_name))
         .with_columns(_mark=_PAIR if by_name else _TIME_MARK)
         .running(_cursor=highest_before("_mark"))
         .where("_cursor IS NULL OR _mark >= _cursor")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spoolway.operators.joins import lookup_join
 from spoolway.operators.ordering import Ordered, count, previous, total
 from spoolway.operators.sinks import FileSink
 
@@ -28,7 +29,8 @@ def rows_after(rows: DataFrame, states: DataFrame, sink: FileSink) -> DataFrame:
     known = states.select(sink.key, F.col("position").alias("_seen"), F.struct(*_STATE_FIELDS).alias("_state"))
     order = [name for name in sink.order if name in rows.columns]
     seen = ", ".join(f"_seen.{name}" for name in order) if len(sink.order) > 1 else "_seen"
-    return rows.join(known, sink.key, "left").where(f"_seen IS NULL OR ({', '.join(order)}) > ({seen})").drop("_seen")
+    marked = lookup_join(rows, known, [sink.key], order)
+    return marked.where(f"_seen IS NULL OR ({', '.join(order)}) > ({seen})").drop("_seen")
 
 
 def _without_data(pieces: DataFrame, sink: FileSink) -> DataFrame:

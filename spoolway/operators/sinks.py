@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import socket
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,21 +15,33 @@ from spoolway.folders import Folder, pinned, workspace
 from spoolway.functions.binary import gzip_member
 from spoolway.functions.charsets import WRITABLE, encode
 from spoolway.functions.templates import DEFAULT_TIME_FORMAT, expand_template, require_template
+from spoolway.operators.chunks import CHUNK
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import RollPolicy, roll
 from spoolway.operators.spooling import set_aside
 from spoolway.operators.text_rolling import roll_text
-from spoolway.operators.writer import Route, in_folder_of, save_manifest, write_named, write_pieces
+from spoolway.operators.writer import (
+    Route,
+    claim_paths,
+    in_folder_of,
+    save_manifest,
+    write_chunks,
+    write_named,
+    write_pieces,
+)
 from spoolway.storage import Store
 
 # For dividing work, this many lines within a piece of text weigh as much as one ordinary row.
 _LINES_PER_ROW = 4
+# All that the cuts depend on, besides the names in the rows.
+_STEERING = {"payload_bytes", "ts", "is_marker", "_state", *(field.name for field in fields(RollPolicy))}
 _PIECE_ONLY = ("opens", "size", "position", "numbered_names")
 # Columns of pieces and manifests, which a key or order column therefore cannot be called.
 _RESERVED = {
     *_PIECE_ONLY,
     *("payload", "data", "raw_name", "tripped", "trips", "deadline", "step", "row_count", "closed_by", "is_final"),
     *("file_num", "file_name", "path", "file_size", "content_md5", "status", "problem"),
+    *("payload_bytes", "temp_name", "temp_path", "is_displaced"),
 }
 
 
@@ -62,6 +74,9 @@ class FileSink:
     again, the later file replaces the earlier; ``unique_names`` promises that row-given names never do,
     which saves the search for them. Without a ``runtime``, its four variables stay in the name as text.
 
+    A file is written under the template ``temp_file`` in its key's folder, or else under a hidden name beside its
+    own, and renamed when it is whole.
+
     Text rows are written in ``charset`` with LF after each; with ``binary``, rows are joined as they are.
     A ``gzip_level`` makes each file a gzip file; limits still count the bytes before compression.
     """
@@ -78,12 +93,14 @@ class FileSink:
     gzip_level: int | None = None
     time_format: str = DEFAULT_TIME_FORMAT
     runtime: Runtime | None = None
+    temp_file: str | None = None
 
     def __post_init__(self) -> None:
         if (self.template is None) == (self.name_column is None):
             raise ValueError("name the files by exactly one of template and name_column")
-        if self.template is not None:
-            require_template(self.template)
+        for template in (self.template, self.temp_file):
+            if template is not None:
+                require_template(template)
         if self.charset.upper() not in WRITABLE:
             raise ValueError(f"cannot write {self.charset!r}; the charsets are {', '.join(WRITABLE)}")
         if not self.time_format:
@@ -102,7 +119,7 @@ class FileSink:
             needed[self.name_column] = "string"
         if "is_marker" in found or self.policy.close_on_marker:
             needed["is_marker"] = "boolean"
-        if "ts" in found or self.policy.seconds_per_file or "%TIME" in (self.template or "%TIME"):
+        if "ts" in found or self.policy.seconds_per_file or "%TIME" in f"{self.template or '%TIME'}{self.temp_file}":
             needed["ts"] = "timestamp_ntz"
         wrong = [f"{name} must be {kind}" for name, kind in needed.items() if found.get(name) != kind]
         wrong += [f"{name} is missing" for name in (self.key, *self.order) if name not in found]
@@ -116,6 +133,10 @@ class FileSink:
         nameless = rows.where(f"{is_data} AND coalesce({self.name_column}, '') = ''")
         return nameless.dropDuplicates([self.key, *self.order])
 
+    def left_out(self, rows: DataFrame) -> DataFrame | None:
+        """The data rows that ``stream`` leaves out, once each, with the ``reason``; None if it never does."""
+        return self.unnamed(rows).withColumn("reason", F.lit("no_name")) if self.name_column else None
+
     def stream(self, rows: DataFrame, keep_markers: bool = False) -> Ordered:
         """Put rows in order. Rows that were delivered again count once, and a null payload is empty."""
         self.check(rows)
@@ -125,7 +146,9 @@ class FileSink:
             is_marker = "false"
         if self.name_column:
             rows = rows.withColumn("raw_name", F.col(self.name_column)).where(f"{is_marker} OR raw_name != ''")
-        return self.with_payload(Ordered.of(rows, [self.key], self.order, drop_repeats=True))
+        rows = rows.withColumns(self._payload())
+        steering = [name for name in rows.columns if name in _STEERING or (name == "raw_name" and self.name_column)]
+        return Ordered.of(rows, [self.key], self.order, drop_repeats=True, outline=steering)
 
     def stream_of_text(self, pieces: DataFrame) -> Ordered:
         """Put pieces from ``read_text`` in order; the sink must write UTF-8 and its order end with ``line_no``."""
@@ -140,43 +163,60 @@ class FileSink:
             separator = b"" if self.binary else "\n".encode(WRITABLE[self.charset.upper()])
             pieces = roll(stream, self.policy, separator=separator, split_by=split_by)
         else:
-            pieces = roll_text(stream, self.policy)
+            pieces = roll_text(stream, self.policy, split_by)
         return pieces if self.gzip_level is None else pieces.withColumn("data", gzip_member("data", self.gzip_level))
 
-    def file_name(self) -> Column:
-        """The name of a file, from the columns of its first piece."""
-        template = F.lit(self.template) if self.template else "raw_name"
+    def file_name(self, template: str | None = None) -> Column:
+        """The name of a file, or what another ``template`` makes of it, from the columns of its first piece."""
+        template = template or self.template
         number = "file_num" if self.template else F.expr("numbered_names - 1")
         runtime = [F.lit(value) for value in self.runtime or ()]
-        return expand_template(template, number, F.date_format("ts", self.time_format), runtime)
+        time_text = F.date_format("ts", self.time_format)
+        return expand_template(F.lit(template) if template else "raw_name", number, time_text, runtime)
 
     def with_names(self, pieces: DataFrame) -> DataFrame:
-        """Add the ``file_name`` and ``path`` that a file has if the piece is its first."""
-        named = pieces.withColumn("file_name", self.file_name())
-        return named.withColumn("path", in_folder_of(self.key, "file_name"))
+        """Add the ``file_name`` and ``path`` that a file has if the piece is its first, and any temporary ones."""
+        named = pieces.withColumn("file_name", self.file_name()).withColumn("path", in_folder_of(self.key, "file_name"))
+        if self.temp_file is None:
+            return named
+        named = named.withColumn("temp_name", self.file_name(self.temp_file))
+        return named.withColumn("temp_path", in_folder_of(self.key, "temp_name"))
 
     def write_pieces(self, pieces: DataFrame, store: Store, in_place: bool = False) -> DataFrame:
-        """Write whole files; ``pieces`` is read twice if names can repeat. See ``writer.write_pieces``."""
+        """Write whole files; see ``writer.write_pieces``. ``in_place`` says that the pieces come straight from packing.
+
+        They are read twice if names can repeat or there is a ``temp_file``.
+        """
         file_keys = [self.key, "file_num"]
-        if self.names_can_repeat:
-            names = self.with_names(pieces.where("opens AND row_count > 0")).select(*file_keys, "file_name", "path")
-            files = write_named(pieces.drop(*_PIECE_ONLY), names, store, file_keys, self.order)
+        route = Route.SHUFFLE if self.policy.rows_per_file or self.policy.bytes_per_file else Route.SPOOL
+        if self.names_can_repeat or self.temp_file:
+            names = self.with_names(pieces.where("opens AND row_count > 0"))
+            temporary = ["temp_name", "temp_path"] if self.temp_file else []
+            names = names.select(*file_keys, "file_name", "path", *temporary)
+            claimed = claim_paths(names, file_keys) if self.names_can_repeat else names
+            files = write_named(pieces.drop(*_PIECE_ONLY), claimed, store, file_keys, self.order)
+        elif in_place and CHUNK in pieces.columns:
+            named = self.with_names(pieces).drop(*set(_PIECE_ONLY) - {"opens"})
+            files = write_chunks(named, store, file_keys, self.order, route)
         else:
-            is_bounded = self.policy.rows_per_file or self.policy.bytes_per_file
-            route = Route.IN_PLACE if in_place else Route.SHUFFLE if is_bounded else Route.SPOOL
-            files = write_pieces(self.with_names(pieces).drop(*_PIECE_ONLY), store, file_keys, self.order, route)
+            named = self.with_names(pieces).drop(*_PIECE_ONLY)
+            files = write_pieces(named, store, file_keys, self.order, Route.IN_PLACE if in_place else route)
         return files.withColumnRenamed("ts", "opened_at")
 
     def write(self, stream: Ordered | DataFrame, out: Folder) -> DataFrame:
         """Write a whole stream below ``out/files``, and save and return the manifest."""
         with workspace(out.spark):
             stream = stream if isinstance(stream, Ordered) else self.stream(stream)
-            if self.names_can_repeat:
+            if self.names_can_repeat or self.temp_file:
                 return save_manifest(out, self.write_pieces(pinned(set_aside(self.pieces(stream))), out.files))
-            return save_manifest(out, self.write_pieces(self.pieces(stream), out.files, in_place=not stream.is_split))
+            pieces = self.pieces(stream, [CHUNK] if stream.is_split else [])
+            return save_manifest(out, self.write_pieces(pieces, out.files, in_place=True))
 
     def with_payload(self, stream: Ordered) -> Ordered:
         """Add the bytes of the data column to rows that are in order already."""
+        return stream.with_columns(**self._payload())
+
+    def _payload(self) -> dict[str, Column]:
         data = F.col(self.data_column)
-        payload = data if self.binary else encode(data, self.charset.upper())
-        return stream.with_columns(payload=F.coalesce(payload, F.lit(b"")))
+        payload = F.coalesce(data if self.binary else encode(data, self.charset.upper()), F.lit(b""))
+        return {"payload": payload, "payload_bytes": F.length(payload).cast("bigint")}

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spoolway.folders import measured
 from spoolway.functions.paths import child, directory
+from spoolway.functions.times import timestamp
 from spoolway.operators.joins import fan_out_join
 from spoolway.operators.ordering import Ordered, count, following, highest_before, numbered, previous
 
 
-def _assessed(controls: DataFrame, catalog: DataFrame, home: str) -> Ordered:
+def assessed_orders(controls: DataFrame, catalog: DataFrame, home: str) -> Ordered:
+    """Each order once and in its scanner's order, with its ``dir_path`` and the columns of ``assess_controls``."""
     orders = controls.select("scanner_id", "sent_at", "control_id", directory("dir_name", home).alias("dir_path"))
     found = orders.join(catalog.selectExpr("file_path AS dir_path", "is_dir"), "dir_path", "left")
     return (
@@ -34,14 +37,15 @@ def _assessed(controls: DataFrame, catalog: DataFrame, home: str) -> Ordered:
 
 def assess_controls(controls: DataFrame, catalog: DataFrame, home: str) -> DataFrame:
     """Give each order a ``status``, the ``active_dir`` after it, and whether a strict scanner has stopped."""
-    return _assessed(controls, catalog, home).rows.select(
+    return assessed_orders(controls, catalog, home).rows.select(
         "control_id", "scanner_id", "status", "active_dir", "strict_stopped"
     )
 
 
 def control_spans(controls: DataFrame, catalog: DataFrame, home: str) -> DataFrame:
     """One row per span; ``ends_at`` is null for a scanner's last."""
-    switches = _assessed(controls, catalog, home).where("status = 'switched'").running(ends_at=following("sent_at"))
+    orders = assessed_orders(controls, catalog, home)
+    switches = orders.where("status = 'switched'").running(ends_at=following("sent_at"))
     return switches.rows.select("scanner_id", "control_id", "dir_path", "sent_at", "ends_at")
 
 
@@ -86,7 +90,10 @@ def span_polls(spans: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def _entries_beyond(seen: DataFrame, entries: DataFrame, condition: str) -> DataFrame:
-    return fan_out_join(entries, seen, ["dir_path", "polled_at"], ["entry_name"]).where(condition)
+    """Join the polls that spans see with their entries, of which only those in the polls' time range are read."""
+    seen, first, last = measured(seen, "min(polled_at)", "max(polled_at)")
+    in_range = F.col("polled_at").between(timestamp(first), timestamp(last)) if first else F.lit(False)
+    return fan_out_join(entries.where(in_range), seen, ["dir_path", "polled_at"], ["entry_name"]).where(condition)
 
 
 def scan_spans_afresh(spans: DataFrame, polls: DataFrame, entries: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.operators.batches import ArrowPass, Batches
+from spoolway.operators.batches import ArrowPass, Batches, as_binary, bounds_of, raw_bytes
 from spoolway.operators.deadlines import follow_deadlines
 from spoolway.operators.ordering import Ordered, previous, total
 from spoolway.operators.rolling import NO_LIMIT, PER_ROW, RollPolicy, pack_tripped, with_state
@@ -26,7 +26,7 @@ _LINE = (
 _LINES_PER_BATCH = 1 << 16
 
 
-def roll_text(stream: Ordered, policy: RollPolicy) -> DataFrame:
+def roll_text(stream: Ordered, policy: RollPolicy, split_by: Sequence[str] = ()) -> DataFrame:
     """Cut text pieces into files by rows or bytes. The last order column is ``line_no``, of the first line."""
     if policy.seconds_per_file or policy.close_on_marker or policy.close_on_name_change:
         raise ValueError("text from files can only be cut by rows or by bytes")
@@ -35,6 +35,7 @@ def roll_text(stream: Ordered, policy: RollPolicy) -> DataFrame:
     amount, carried = ("text_bytes", "open_size") if by_bytes else ("line_count", "open_rows")
     stream = (
         with_state(stream)
+        .with_columns(_sizes=r"transform(slice(split(text, '\n'), 1, int(line_count)), line -> octet_length(line) + 1)")
         .running(_through=total(amount), _size_before=previous("last_line_bytes"))
         .with_columns(
             _start=f"_through - {amount} + coalesce(_state.{carried}, 0)",
@@ -54,17 +55,24 @@ def roll_text(stream: Ordered, policy: RollPolicy) -> DataFrame:
                 for start, stop in zip(edges, edges[1:]):
                     yield _lines(batch[start:stop], shared, limit, by_bytes)
 
-        rows = pieces.arranged(*shared, "line_no", "line_count", "_text", "_start", "_size_before")
+        # Looking for the cuts alone takes the sizes of the lines, so their text is not shuffled for that.
+        content = "_text" if "data" in columns else "_sizes"
+        rows = pieces.arranged(*shared, "line_no", "line_count", content, "_start", "_size_before")
         return ArrowPass.over(rows).then(unfold, shared, _LINE)
 
     first_deadline = F.expr(f"IF(_was_open, {limit + by_bytes}L, NULL)")
-    return pack_tripped(stream, follow_deadlines(stream, lines_of, PER_ROW, first_deadline))
+    return pack_tripped(stream, follow_deadlines(stream, lines_of, [*PER_ROW, *split_by], first_deadline), split_by)
 
 
 def _lines(pieces: pa.RecordBatch, shared: Sequence[str], limit: int, by_bytes: bool) -> pa.RecordBatch:
     """One row per line, with the values that ``rolling`` gives a row for the same limit."""
-    text = b"".join(pieces["_text"].to_pylist())
-    offsets = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == _LF) + 1)
+    if "_text" in pieces.schema.names:
+        text, _ = raw_bytes(pieces["_text"])
+        offsets = np.append(0, np.flatnonzero(text == _LF) + 1)
+        data = as_binary(text, offsets)
+    else:
+        offsets = bounds_of(pieces["_sizes"].flatten().to_numpy())
+        data = pa.nulls(len(offsets) - 1, pa.binary())
     counts, sizes = pieces["line_count"].to_numpy(), np.diff(offsets)
     piece = np.repeat(np.arange(len(counts)), counts)
     first_lines = counts.cumsum() - counts
@@ -78,10 +86,9 @@ def _lines(pieces: pa.RecordBatch, shared: Sequence[str], limit: int, by_bytes:
     else:
         reach = base + index
         renew, next_reach = reach + limit, reach + 1
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text)]
     own = {
         "line_no": pieces["line_no"].to_numpy()[piece] + index,
-        "data": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
+        "data": data,
         "row_count": np.ones_like(sizes),
         "size": sizes,
         "_reach": reach,

@@ -7,8 +7,10 @@ one task that owns a file is what cannot be shared: streaming the pieces into it
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterator, Sequence
 from enum import Enum, auto
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spoolway.folders import Folder, workspace
-from spoolway.functions.paths import ColumnOrName, child
+from spoolway.folders import Folder, measured, pinned, workspace
+from spoolway.functions.paths import ColumnOrName, child, is_file_name, normalised
+from spoolway.operators.chunks import CHUNK
+from spoolway.operators.claims import mark_displaced
 from spoolway.operators.ordering import mark_last
 from spoolway.operators.spooling import ADDRESS, fetched, set_aside
 from spoolway.storage import CannotCreate, Store
@@ -27,6 +31,10 @@ from spoolway.tasks import spread
 
 _RESULT = "file_size bigint, content_md5 string, status string, problem string"
 _FILES_PER_BATCH = 4096
+_BATCH_BYTES = 4 << 20
+_HELD_BYTES = 160 << 20
+
+_log = logging.getLogger(__name__)
 
 
 class Route(Enum):
@@ -57,7 +65,9 @@ def write_pieces(
     'replaced'
         ``is_final`` is false: a later file has the same path, so this one is only measured.
     'failed'
-        no file can have this path; ``problem`` says why. Any other error fails the task.
+        no file can have this path, or it ``is_displaced``; ``problem`` says why. Any other error fails the task.
+
+    A file that has a ``temp_path`` is written there first. Files that share one are written one after another.
     """
     described = [field for field in pieces.schema if field.name not in ("data", ADDRESS)]
     schema = StructType(described + StructType.fromDDL(_RESULT).fields)
@@ -65,7 +75,8 @@ def write_pieces(
     if route is Route.SPOOL:
         pieces = set_aside(pieces)
     if route is not Route.IN_PLACE:
-        pieces = spread(pieces, *file_keys).sortWithinPartitions(*file_keys, *order)
+        lane = ["temp_path"] if "temp_path" in pieces.columns else file_keys
+        pieces = spread(pieces, *lane).sortWithinPartitions(*file_keys, *order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_order = fetched(piece for batch in batches for piece in batch.to_pylist())
@@ -76,6 +87,51 @@ def write_pieces(
     return pieces.mapInArrow(run, schema).withColumnsRenamed({name: f"first_{name}" for name in order})
 
 
+def write_chunks(
+    pieces: DataFrame, store: Store, file_keys: Sequence[str], order: Sequence[str], route: Route
+) -> DataFrame:
+    """Like ``write_pieces``, for pieces that come straight from packing a stream that is cut into chunks.
+
+    They need their chunk and ``opens``. A file that lies within one chunk is written there, at once. Only the
+    pieces of the files that cross the edge of a chunk take the ``route``.
+    """
+    schema = StructType(pieces.schema.fields + StructType.fromDDL(_RESULT).fields).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in _written_or_passed_on((piece for batch in batches for piece in batch.to_pylist()), store, file_keys):
+            rows.append(row)
+            size += len(row["data"] or b"")
+            if size >= _BATCH_BYTES or len(rows) >= _FILES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    done = pinned(pieces.mapInArrow(run, schema).drop(CHUNK, "opens"))
+    crossing = done.where("status IS NULL").select(pieces.drop(CHUNK, "opens").columns)
+    written = done.where("status IS NOT NULL").drop("data").withColumnsRenamed({one: f"first_{one}" for one in order})
+    return written.unionByName(write_pieces(crossing, store, file_keys, order, route))
+
+
+def _written_or_passed_on(pieces: Iterator[dict], store: Store, file_keys: Sequence[str]) -> Iterator[dict]:
+    """A file that opens in a chunk is held until the next one in that chunk shows that it has ended."""
+    held: list[dict] = []
+    for (chunk, *_), group in groupby(pieces, itemgetter(CHUNK, *file_keys)):
+        yield from filter(None, [_write_file(store, iter(held))]) if held and held[0][CHUNK] == chunk else held
+        held, size = [], 0
+        if chunk < 0:
+            yield from filter(None, [_write_file(store, group)])
+        for piece in group:
+            size += len(piece["data"])
+            if (held or piece["opens"]) and size <= _HELD_BYTES:
+                held.append(piece)
+            else:
+                yield from (*held, piece)
+                held = []
+    yield from held
+
+
 def _write_file(store: Store, pieces: Iterator[dict]) -> dict | None:
     """Stream one file's pieces into the store. Pieces that hold no rows, only markers, make no file."""
     first = next((piece for piece in pieces if piece["row_count"]), None)
@@ -91,9 +147,11 @@ def _write_file(store: Store, pieces: Iterator[dict]) -> dict | None:
         file["closed_by"] = file.get("closed_by") or piece.get("closed_by")
 
     remaining = chain([first], pieces)
-    if file.get("is_final", True):
+    if file.get("is_displaced"):
+        file["status"], file["problem"] = "failed", f"{file['path']} lies above or below an earlier file"
+    elif file.get("is_final", True):
         try:
-            with store.publish(file["path"]) as handle:
+            with store.publish(file["path"], temp_path=file.get("temp_path")) as handle:
                 for piece in remaining:
                     measure(piece)
                     handle.write(piece["data"])
@@ -105,26 +163,35 @@ def _write_file(store: Store, pieces: Iterator[dict]) -> dict | None:
     return file | {"content_md5": digest.hexdigest()}
 
 
-def write_named(
-    pieces: DataFrame,
-    files: DataFrame,
-    store: Store,
-    file_keys: Sequence[str],
-    order: Sequence[str],
-    succession: Sequence[str] | None = None,
-) -> DataFrame:
-    """Like ``write_pieces``, where several files may ask for the same path and the last one gets it.
+def claim_paths(files: DataFrame, succession: Sequence[str]) -> DataFrame:
+    """Settle, in the order of ``succession``, the clashes among files that each ask for a ``path``.
 
-    ``files`` has one row per file with its keys and ``path``. They follow each other in the order of
-    ``succession``, by default that of their keys.
+    Paths are compared as the store sees them, so ``a``, ``/a`` and ``./a`` are one. A file ``is_displaced`` if an
+    earlier one lies above or below it, and ``is_final`` if no later one has its path.
     """
-    files = mark_last(files, ["path"], succession or file_keys, "is_final")
-    return write_pieces(set_aside(pieces).join(files, list(file_keys)), store, file_keys, order)
+    files = files.withColumn("_place", F.when(is_file_name("path"), normalised("path")))
+    claimed = mark_displaced(files, F.col("_place"), succession).withColumn("_place", F.coalesce("_place", "path"))
+    return mark_last(claimed, ["_place"], succession, "is_final").drop("_place")
+
+
+def write_named(
+    pieces: DataFrame, files: DataFrame, store: Store, file_keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Like ``write_pieces``, where ``files`` has one row per file with its keys, its ``path`` and its claim."""
+    # Dealt out as the writer wants them, the pieces go through one shuffle for both the join and the write.
+    return write_pieces(spread(set_aside(pieces), *file_keys).join(files, list(file_keys)), store, file_keys, order)
 
 
 def save_manifest(out: Folder, files: DataFrame) -> DataFrame:
-    """Carry out the writes and record them, with a sub-table per status; ``status=written`` lists the files."""
-    return out.save("manifest", files, partition_by=["status"])
+    """Carry out the writes and record them, with a sub-table per status; ``status=written`` lists the files.
+
+    If any file has not stayed, a warning says so.
+    """
+    save = partial(out.save, "manifest", partition_by=["status"])
+    manifest, lost = measured(files, "count_if(status != 'written')", save=save)
+    if lost:
+        _log.warning("%d files were replaced or could not have their name; see %s/manifest", lost, out.uri)
+    return manifest
 
 
 def write_files(pieces: DataFrame, out: Folder, file_keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spoolway.plans import formats, reading, reports, scanning, sinks, streams, transfers
+from spoolway.plans import formats, live, reading, reports, scanning, sinks, streams, transfers
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (scanning, reading, formats, sinks, transfers, reports, streams)
+    for module in (scanning, reading, formats, sinks, transfers, reports, streams, live)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

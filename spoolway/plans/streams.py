@@ -82,7 +82,10 @@ def stream_dynamic_names(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_configured_sinks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole deployment of sinks as one stream, each sink by its own settings."""
+    """The whole deployment of sinks as one stream, each sink by its own settings.
+
+    Each batch reports in ``rejected`` the sinks that have unusable settings or none. Their rows go to ``quarantine``.
+    """
     sink = DeployedSinks(configs=load_table(spark, data_dir, "operator_configs"))
     return _roll(spark, data_dir, output_dir, sink).select(*sinks.NUMBERED_FILE)
 

@@ -39,6 +39,10 @@ COPY_REQUESTS = (
     "local_file string, remote_file string, allow_overwrite boolean, delete_source boolean"
 )
 TRANSFER_LOG = "log_id bigint, copier_id bigint, finished_at timestamp_ntz, message string, elapsed_ms bigint"
+FILE_VERSIONS = (
+    "version_id bigint, changed_at timestamp_ntz, dir_path string, entry_name string, "
+    "mtime_ms bigint, file_bytes binary"
+)
 
 TABLES = {
     "remote_files": REMOTE_FILES,
@@ -52,6 +56,7 @@ TABLES = {
     "feed_records": FEED_RECORDS,
     "copy_requests": COPY_REQUESTS,
     "transfer_log": TRANSFER_LOG,
+    "file_versions": FILE_VERSIONS,
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spoolway.tasks import spread
 
@@ -11,17 +12,19 @@ MESSAGE_PREFIX = "This is tuple number "
 _RUN_LENGTH = 10_000
 
 
-def numbered_records(sizes: DataFrame, size_column: str) -> DataFrame:
+def numbered_records(sizes: DataFrame, size_column: str, numbers: range = range(1 << 62)) -> DataFrame:
     """Generate records ``n`` = 0, 1, ... for each row of ``sizes``, as many as its ``size_column`` says.
 
+    Only those within ``numbers`` are made; ``streaming.pacing`` uses that to release them at a steady pace.
     They are made in runs that are dealt over the cluster, so one large size does not land on one task.
     """
     keys = [name for name in sizes.columns if name != size_column]
-    runs = sizes.where(f"{size_column} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {size_column} - 1, {_RUN_LENGTH}L)) AS _from"
+    sizes = sizes.where(f"least({size_column}, {numbers.stop}L) > {numbers.start} AND {size_column} IS NOT NULL")
+    runs = sizes.withColumn(size_column, F.least(size_column, F.lit(numbers.stop))).selectExpr(
+        "*", f"explode(sequence({numbers.start}L, {size_column} - 1, {_RUN_LENGTH}L)) AS _from"
     )
-    numbers = spread(runs, *keys, "_from").selectExpr(
+    records = spread(runs, *keys, "_from").selectExpr(
         *keys, f"explode(sequence(_from, least(_from + {_RUN_LENGTH}, {size_column}) - 1)) AS n"
     )
     message = f"concat('{MESSAGE_PREFIX}', n) AS message"
-    return numbers.selectExpr("*", message, "sqrt(n) AS n_root", "n * n AS n_square")
+    return records.selectExpr("*", message, "sqrt(n) AS n_root", "n * n AS n_square")

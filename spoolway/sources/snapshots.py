@@ -5,8 +5,10 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
@@ -39,17 +41,16 @@ def catalog_of(snapshot: DataFrame) -> DataFrame:
 def restore(snapshot: DataFrame, store: Store) -> Store:
     """Lay a snapshot out as real files and directories, with their times if it has ``mtime_ms``.
 
-    An unreadable file becomes a sparse one of its recorded length that nobody may read. A store without
-    permissions goes without it.
+    An unreadable file becomes zeros of its recorded length that nobody may read, sparse where that is possible.
     """
 
     def put(path: str, is_dir: bool, mtime_ms: int | None, length: int, content: bytes | None) -> Iterator[tuple]:
         if is_dir:
             store.make_dir(path)
-        elif content is not None or store.keeps_attributes:
+        else:
             with store.publish(path, mtime_ms, is_readable=content is not None) as handle:
                 if content is None:
-                    handle.truncate(max(length, 0))
+                    _write_zeros(handle, max(length, 0))
                 else:
                     handle.write(content)
         yield (True,)
@@ -61,6 +62,14 @@ def restore(snapshot: DataFrame, store: Store) -> Store:
     return store
 
 
+def _write_zeros(handle: BinaryIO, length: int) -> None:
+    if isinstance(handle, io.BufferedWriter):
+        handle.truncate(length)
+    else:
+        for done in range(0, length, io.DEFAULT_BUFFER_SIZE):
+            handle.write(bytes(min(length - done, io.DEFAULT_BUFFER_SIZE)))
+
+
 @contextmanager
 def restored(snapshot: DataFrame) -> Iterator[Store]:
     """Provide a snapshot as real files for the length of a ``with`` block."""

@@ -28,7 +28,10 @@ from spoolway.sources.blocks import read_exactly
 from spoolway.storage import CannotOpen, HotFiles, Store
 from spoolway.tasks import expand, spread
 
-_PIECE = "lines_before bigint, line_count bigint, text string, more_splits bigint, problem string, status string"
+_PIECE = """lines_before bigint, line_count bigint, text string, more_splits bigint, version string,
+    problem string, status string"""
+_FROM_THE_START = ("0L AS split_no", "0L AS lines_before", "string(NULL) AS version")
+_ENDLESS = 1 << 62
 _SIZES = {
     "text_bytes": "bigint(octet_length(text))",
     "last_line_bytes": r"octet_length(substring_index(text, '\n', -2)) - 1",
@@ -85,70 +88,120 @@ def normalise_lines(text: str) -> str:
     return text + "\n" if text and not text.endswith("\n") else text
 
 
-def read_text(files: DataFrame, store: Store, tables: Folder, *, charset: ColumnOrName | None = None) -> Texts:
+def read_text(
+    files: DataFrame,
+    store: Store,
+    tables: Folder,
+    *,
+    charset: ColumnOrName | None = None,
+    skip_lines: ColumnOrName | None = None,
+) -> Texts:
     """Read the file named by ``file_path`` in each row of ``files``. No two rows may be wholly equal.
 
-    ``charset`` is a column; without it, or where it is null, files are UTF-8.
+    ``charset`` is a column; without it, or where it is null, files are UTF-8. The first ``skip_lines`` of a
+    file are counted but not kept.
 
     The result is saved as the table ``text`` of ``tables``; its part ``status=skipped`` is the log of the
     files that could not be opened. An error in the middle of a file fails the job instead.
 
     One pass reads the first split of every file. Only if some file is longer do other tasks count the lines
-    of its further splits and then read them, so the text is numbered without being shuffled.
+    of its further splits and then read them into ``text_continued``, so the text is numbered without being
+    shuffled. Each of them checks that it has read the version that the first one did. A file that has changed
+    meanwhile is read again through one handle, like a short one, into ``text_reread``.
     """
-    splits = files.withColumn("charset", F.lit("UTF-8") if charset is None else canonical_charset(charset))
-    first = _read_splits(splits.selectExpr("*", "0L AS split_no", "0L AS lines_before"), store)
+    settings = {
+        "charset": F.lit("UTF-8") if charset is None else canonical_charset(charset),
+        "_skip": F.lit(0) if skip_lines is None else F.greatest(skip_lines, F.lit(0)),
+    }
+    request = [*files.columns, *settings]
+    first = _read_splits(files.withColumns(settings).selectExpr(*request, *_FROM_THE_START), store)
     found, most_splits = measured(first, "max(more_splits)", save=lambda rows: tables.save("text", rows, ["status"]))
-    pieces = found.where("status = 'read'")
     if most_splits:
-        further = _further_splits(pieces, splits.columns, store)
-        pieces = pieces.unionByName(tables.save("text_continued", _read_splits(further, store)))
-    return Texts.of(pieces, found.where("status = 'skipped'"), files.columns)
+        further = _read_splits(_further_splits(found.where("version IS NOT NULL"), request, store), store)
+        further, torn = measured(further, "count(problem)", save=lambda rows: tables.save("text_continued", rows))
+        found = found.unionByName(further)
+        if torn:
+            changed = further.where("problem IS NOT NULL").selectExpr(*request, *_FROM_THE_START).distinct()
+            stale = changed.select(F.struct(*request).alias("_request"))
+            found = found.join(stale, F.struct(*request) == F.col("_request"), "left_anti")
+            found = found.unionByName(tables.save("text_reread", _read_splits(changed, store, is_whole=True)))
+    return Texts.of(found.where("status = 'read'"), found.where("status = 'skipped'"), files.columns)
 
 
-def _read_splits(splits: DataFrame, store: Store, only_count: bool = False) -> DataFrame:
-    """Turn each split, with the ``lines_before`` it, into pieces. A file's first says how many splits follow."""
-    piece_bytes = PIECE_BYTES.get(splits.sparkSession)
-    split_bytes = max(SPLIT_BYTES.get(splits.sparkSession), 4)
-    files = HotFiles(store)
+@dataclass(frozen=True)
+class _SplitReader:
+    """Reads splits inside a task, as rows of ``_PIECE``. A file's first split says how many follow."""
+
+    store: Store
+    files: HotFiles
+    piece_bytes: int
+    split_bytes: int
 
-    def read(path: str | None, charset: str, split_no: int, lines_before: int) -> Iterator[tuple]:
+    def read(self, path: str, charset: str, skip: int, split_no: int, before: int, version: str) -> Iterator[tuple]:
+        if split_no:
+            return self._continue(path, READABLE[charset], skip, split_no, before, version)
+        return self._begin(path, READABLE.get(charset), skip)
+
+    def _begin(self, path: str | None, codec: str | None, skip: int, version: str | None = None) -> Iterator[tuple]:
         try:
-            with files.open(path) as handle:
-                if charset not in READABLE:
+            with self.files.open(path) as handle:
+                if codec is None:
                     raise CannotOpen(path, "unsupported_charset")
-                length = handle.seek(0, os.SEEK_END)
-                span = range(split_no * split_bytes, min((split_no + 1) * split_bytes, length))
-                if split_no and not span:
-                    raise OSError(f"{path} shrank while it was being read")
-                more_splits = 0 if split_no else max(length - 1, 0) // split_bytes
-                for text in decode_span(handle, READABLE[charset], span, length, piece_bytes):
-                    line_count = text.count("\n")
-                    yield lines_before, line_count, None if only_count else text, more_splits, None, "read"
-                    lines_before, more_splits = lines_before + line_count, 0
-                if not split_no and not lines_before:
-                    yield 0, 0, "", 0, None, "read"
+                more_splits = max(handle.seek(0, os.SEEK_END) - 1, 0) // self.split_bytes
+                if more_splits and version is None:
+                    # The version must be taken before the handle is opened, or it might be that of a successor.
+                    yield from self._begin(path, codec, skip, self.store.version(path))
+                    return
+                pieces = self._pieces(handle, codec, skip, 0, 0)
+                yield *next(pieces, (0, 0, "")), more_splits, version, None, "read"
+                yield from ((*piece, 0, version, None, "read") for piece in pieces)
         except CannotOpen as error:
-            if split_no:
-                raise OSError(f"{path} vanished while it was being read") from error
-            yield 0, 0, None, 0, error.reason, "skipped"
+            yield 0, 0, None, 0, None, error.reason, "skipped"
 
-    keeps = [name for name in splits.columns if name != "lines_before"]
-    return with_sizes(expand(spread(splits), read, ["file_path", "charset", "split_no", "lines_before"], _PIECE, keeps))
+    def _continue(self, path: str, codec: str, skip: int, split_no: int, before: int, version: str) -> Iterator[tuple]:
+        try:
+            with self.store.open(path) as handle:
+                for piece in self._pieces(handle, codec, skip, split_no, before):
+                    yield *piece, 0, version, None, "read"
+        except OSError:
+            if self.store.version(path) == version:
+                raise
+        if self.store.version(path) != version:
+            yield 0, 0, None, 0, version, "changed", "skipped"
+
+    def _pieces(self, handle: BinaryIO, codec: str, skip: int, split_no: int, before: int) -> Iterator[tuple]:
+        length = handle.seek(0, os.SEEK_END)
+        span = range(split_no * self.split_bytes, min((split_no + 1) * self.split_bytes, length))
+        for text in decode_span(handle, codec, span, length, self.piece_bytes):
+            count = text.count("\n")
+            skipped = min(max(skip - before, 0), count)
+            yield before + skipped, count - skipped, text.split("\n", skipped)[-1] if skipped < count else ""
+            before += count
+
+
+def _read_splits(splits: DataFrame, store: Store, is_whole: bool = False) -> DataFrame:
+    """Turn each split, with the ``lines_before`` it, into pieces."""
+    spark = splits.sparkSession
+    split_bytes = _ENDLESS if is_whole else max(SPLIT_BYTES.get(spark), 4)
+    reader = _SplitReader(store, HotFiles(store), PIECE_BYTES.get(spark), split_bytes)
+    reads = ["file_path", "charset", "_skip", "split_no", "lines_before", "version"]
+    keeps = [name for name in splits.columns if name not in ("lines_before", "version")]
+    return with_sizes(expand(spread(splits), reader.read, reads, _PIECE, keeps))
 
 
 def _further_splits(first: DataFrame, request: Sequence[str], store: Store) -> DataFrame:
     """The splits after each file's first in which a line begins, with the ``lines_before`` each."""
     further = first.where("more_splits > 0").selectExpr(
-        *request, "explode(sequence(1L, more_splits)) AS split_no", "0L AS lines_before"
+        *request, "explode(sequence(1L, more_splits)) AS split_no", "0L AS lines_before", "version"
     )
+    counted = _read_splits(further.withColumns({"_own_skip": F.col("_skip"), "_skip": F.lit(_ENDLESS)}), store)
     # This window sees one row per split of a file, not one per line.
     earlier = Window.partitionBy(*request).orderBy("split_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        first.unionByName(_read_splits(further, store, only_count=True))
-        .groupBy(*request, "split_no")
-        .agg(F.sum("line_count").alias("line_count"))
-        .select(*request, "split_no", F.sum("line_count").over(earlier).alias("lines_before"))
+        first.unionByName(counted.drop("_skip").withColumnRenamed("_own_skip", "_skip"))
+        .groupBy(*request, "split_no", "version")
+        .agg(F.expr("max(lines_before + line_count) AS line_count"))
+        .select(*request, "split_no", F.sum("line_count").over(earlier).alias("lines_before"), "version")
         .where("split_no > 0")
     )
 

@@ -10,6 +10,7 @@ import errno
 import fcntl
 import hashlib
 import io
+import json
 import math
 import os
 import posixpath
@@ -25,6 +26,7 @@ from urllib.parse import urlsplit
 from pyarrow import fs as arrow_fs
 
 TEMP_SUFFIX = ".spoolway-tmp"
+ATTRIBUTES_DIR = "/.spoolway-attributes"
 
 _NO_SUCH_PATH = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG, errno.ELOOP)
 _NAME_TAKEN = (errno.EISDIR, errno.ENOTDIR, errno.EEXIST)
@@ -52,15 +54,9 @@ class CannotCreate(OSError):
     """No file can have this name, so trying again would not help."""
 
 
-class NameTaken(CannotCreate):
-    """The name belongs to a directory or lies below a file."""
-
-
 class Store(ABC):
     """The tree of files below one root. Paths are absolute within the store and cannot leave it."""
 
-    keeps_attributes = False
-
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
@@ -84,42 +80,64 @@ class Store(ABC):
         """
         if _is_plain(dir_path):
             listed = self._entries(dir_path.rstrip("/") + "/", describe_first)
-            yield from (entry for entry in listed if not entry.file_path.endswith(TEMP_SUFFIX))
+            yield from (entry for entry in listed if not entry.file_path.endswith((TEMP_SUFFIX, ATTRIBUTES_DIR)))
 
     @contextmanager
-    def publish(self, path: str, mtime_ms: int | None = None, is_readable: bool = True) -> Iterator[BinaryIO]:
+    def publish(
+        self, path: str, mtime_ms: int | None = None, is_readable: bool = True, temp_path: str | None = None
+    ) -> Iterator[BinaryIO]:
         """Write a file under a temporary name and give it its own name, replacing an older file, on close.
 
-        Several attempts of one task may run at the same time; each has a temporary file of its own. The
-        time and the read permission are set where ``keeps_attributes`` says that this is possible.
+        The temporary name is ``temp_path``, or else a hidden one beside the file. Several attempts of one task
+        may run at the same time; one that finds the name in use takes a hidden one beside it.
         """
-        if not path.startswith("/") or path.endswith(("/", "/.")) or "\0" in path or ".." in path.split("/"):
-            raise CannotCreate(f"{path} is not a valid file name")
+        with self._temporary(path, temp_path) as temporary:
+            with self.create(temporary) as handle:
+                yield handle
+            if temp_path:
+                self.make_dir(posixpath.dirname(path))
+            self._finish(temporary, path, mtime_ms, is_readable)
+
+    @contextmanager
+    def supersede(self, path: str) -> Iterator[BinaryIO]:
+        """Write a file whose name a later one has been given: like ``publish``, but removed when it is whole."""
+        with self._temporary(path, None) as temporary:
+            with self.create(temporary) as handle:
+                yield handle
+            self._remove_file(temporary)
+
+    @contextmanager
+    def _temporary(self, path: str, temp_path: str | None) -> Iterator[str]:
+        for name in (path, temp_path or path):
+            if not name.startswith("/") or name.endswith(("/", "/.")) or "\0" in name or ".." in name.split("/"):
+                raise CannotCreate(f"{name} is not a valid file name")
         try:
-            with self._reserve_temporary(path) as temporary:
+            with self._reserve_temporary(path, temp_path) as temporary:
                 try:
-                    with self.create(temporary) as handle:
-                        yield handle
-                    self._finish(temporary, path, mtime_ms, is_readable)
+                    yield temporary
                 except BaseException:
                     with suppress(OSError):
                         self._remove_file(temporary)
                     raise
         except OSError as error:
             if error.errno in _NAME_TAKEN:
-                raise NameTaken(f"{path} is a directory or lies below a file") from error
+                raise CannotCreate(f"{path} is a directory or lies below a file") from error
             if error.errno == errno.ENAMETOOLONG:
                 raise CannotCreate(f"{path} is too long for a file name") from error
             raise
 
     @contextmanager
-    def _reserve_temporary(self, path: str) -> Iterator[str]:
-        yield _temporary_name(path, uuid.uuid4().hex)
+    def _reserve_temporary(self, path: str, wanted: str | None) -> Iterator[str]:
+        yield wanted if wanted and not self.exists(wanted) else _temporary_name(wanted or path, uuid.uuid4().hex)
 
     @abstractmethod
     def create(self, path: str) -> BinaryIO:
         """Open a file for writing in place, making the folders above it."""
 
+    @abstractmethod
+    def version(self, path: str) -> str:
+        """A text that is different after the file has been replaced, changed or removed."""
+
     @abstractmethod
     def make_dir(self, path: str) -> None:
         """Make a directory and those above it."""
@@ -146,7 +164,12 @@ class Store(ABC):
 class MountedStore(Store):
     """A folder that every executor has mounted at the same place."""
 
-    keeps_attributes = True
+    def version(self, path: str) -> str:
+        try:
+            status = os.stat(self.root + path)
+        except OSError:
+            return ""
+        return f"{status.st_size} {status.st_mtime_ns} {status.st_ctime_ns}"
 
     def create(self, path: str) -> BinaryIO:
         # Truncating an empty file would make some file systems flush it to disk when it is closed.
@@ -159,19 +182,19 @@ class MountedStore(Store):
         os.makedirs(self.root + path, exist_ok=True)
 
     @contextmanager
-    def _reserve_temporary(self, path: str) -> Iterator[str]:
+    def _reserve_temporary(self, path: str, wanted: str | None) -> Iterator[str]:
         """Use the path's usual temporary name, unless a live writer holds the lock on it.
 
         A dead writer holds no lock, so a retry or a rerun takes over and publishes what it left behind.
         """
-        usual = _temporary_name(path, "0")
+        usual = wanted or _temporary_name(path, "0")
         with self._open_for_writing(usual, "ab") as lock:
             try:
                 fcntl.flock(lock, fcntl.LOCK_EX | fcntl.LOCK_NB)
                 is_ours = os.path.samestat(os.fstat(lock.fileno()), os.stat(self.root + usual))
             except OSError:
                 is_ours = False
-            yield usual if is_ours else _temporary_name(path, uuid.uuid4().hex)
+            yield usual if is_ours else _temporary_name(usual, uuid.uuid4().hex)
 
     def _open_for_writing(self, path: str, mode: str) -> BinaryIO:
         try:
@@ -234,7 +257,11 @@ class MountedStore(Store):
 
 
 class ArrowStore(Store):
-    """A folder on HDFS, S3, GCS or Azure, reached through Arrow's file systems."""
+    """A folder on HDFS, S3, GCS or Azure, reached through Arrow's file systems.
+
+    These can set no times or permissions. A file that is published with either gets a small record of them in
+    ``ATTRIBUTES_DIR``, which listings join in. The record lapses when anyone writes the file again.
+    """
 
     def __init__(self, file_system: arrow_fs.FileSystem, root: str):
         super().__init__(root)
@@ -249,16 +276,32 @@ class ArrowStore(Store):
 
     def _finish(self, temporary: str, path: str, mtime_ms: int | None, is_readable: bool) -> None:
         self._fs.move(self._locate(temporary), self._locate(path))
+        if mtime_ms is not None or not is_readable:
+            with self.publish(_record_path(path)) as record:
+                record.write(json.dumps([self.version(path), mtime_ms, is_readable]).encode())
+
+    def version(self, path: str) -> str:
+        return _stamp(self._info(path))
 
     def _locate(self, path: str) -> str:
         return posixpath.normpath(self.root + path)
 
+    def _info(self, path: str) -> arrow_fs.FileInfo:
+        return self._fs.get_file_info(self._locate(path))
+
+    def _list(self, path: str) -> list[arrow_fs.FileInfo]:
+        return self._fs.get_file_info(arrow_fs.FileSelector(self._locate(path), allow_not_found=True))
+
     def _describe(self, path: str) -> Entry | None:
-        info = self._fs.get_file_info(self._locate(path))
-        return None if info.type == arrow_fs.FileType.NotFound else self._as_entry(path, info)
+        info = self._info(path)
+        if info.type == arrow_fs.FileType.NotFound:
+            return None
+        return self._as_entry(path, info, has_record=info.is_file and self._info(_record_path(path)).is_file)
 
     def _open(self, path: str) -> BinaryIO:
         try:
+            if self._info(_record_path(path)).is_file and (entry := self._describe(path)) and not entry.is_readable:
+                raise PermissionError(path)
             return self._fs.open_input_file(self._locate(path))
         except PermissionError as error:
             raise CannotOpen(path, "unreadable") from error
@@ -269,14 +312,21 @@ class ArrowStore(Store):
             raise CannotOpen(path, "is_directory" if entry else "missing") from error
 
     def _entries(self, prefix: str, describe_first: float) -> Iterator[Entry]:
-        folder = self._describe(prefix)
-        if folder and folder.is_dir:
-            for info in self._fs.get_file_info(arrow_fs.FileSelector(self._locate(prefix), allow_not_found=True)):
-                yield self._as_entry(prefix + info.base_name, info)
-
-    @staticmethod
-    def _as_entry(path: str, info: arrow_fs.FileInfo) -> Entry:
-        return Entry(path, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1_000_000, info.is_file)
+        if self._info(prefix).type != arrow_fs.FileType.Directory:
+            return
+        recorded = {info.base_name for info in self._list(_record_path(prefix))}
+        for index, info in enumerate(self._list(prefix)):
+            path, has_record = prefix + info.base_name, info.base_name in recorded
+            yield Entry(path) if has_record and index >= describe_first else self._as_entry(path, info, has_record)
+
+    def _as_entry(self, path: str, info: arrow_fs.FileInfo, has_record: bool) -> Entry:
+        entry = Entry(path, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1_000_000, info.is_file)
+        if has_record:
+            with self._fs.open_input_file(self._locate(_record_path(path))) as record:
+                version, mtime_ms, is_readable = json.loads(record.read())
+            if version == _stamp(info):
+                return Entry(path, False, info.size, entry.mtime_ms if mtime_ms is None else mtime_ms, is_readable)
+        return entry
 
     def _remove_file(self, path: str) -> None:
         self._fs.delete_file(self._locate(path))
@@ -352,3 +402,13 @@ def _is_plain(path: str | None) -> bool:
 def _temporary_name(path: str, tag: str) -> str:
     token = hashlib.sha256(path.encode()).hexdigest()[:24]
     return posixpath.join(posixpath.dirname(path), f".{token}.{tag}{TEMP_SUFFIX}")
+
+
+def _record_path(path: str) -> str:
+    """Where a file's attributes are recorded; the records of one directory lie together."""
+    folder, name = posixpath.split(path)
+    return f"{ATTRIBUTES_DIR}/{hashlib.sha256(posixpath.normpath(folder).encode()).hexdigest()[:32]}/{name}"
+
+
+def _stamp(info: arrow_fs.FileInfo) -> str:
+    return f"{info.size} {info.mtime_ns}"

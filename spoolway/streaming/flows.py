@@ -6,96 +6,176 @@ files and the logs at one consistent point.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, run_together, workspace
+from spoolway.folders import Folder, pinned, run_together, workspace
+from spoolway.functions.messages import error_message
 from spoolway.functions.patterns import name_matches
+from spoolway.functions.records import Layout, parse_csv
 from spoolway.jobs.ingest import TEXT_FILES, directory_sink
 from spoolway.jobs.transfers import fetch_plan
-from spoolway.operators.copying import Copier, Site, copy_files, mark_final, protect_targets
+from spoolway.operators.copying import Site, copy_in_order
 from spoolway.operators.deployments import requested_files
+from spoolway.operators.joins import lookup_join
 from spoolway.operators.ordering import Ordered, count
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.writer import in_folder_of, write_pieces
-from spoolway.sources.text import read_text
+from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE
+from spoolway.sources.file_source import FileSource
+from spoolway.sources.text import Texts, explode_lines, read_text
 from spoolway.storage import Store
 from spoolway.streaming.scanners import PollScanner
 from spoolway.streaming.sink import RollingWriter
+from spoolway.streaming.state import KeyedTable
 from spoolway.streaming.steps import StepTables
 
 
-class IngestFlow:
-    """Moves the lines of newly found text files into rolling files, one folder per directory."""
+class ScanFlow(ABC):
+    """What is done with the new and modified files in a stream of polls, be they recorded or a ``FolderWatcher``'s."""
+
+    def __init__(self, out: Folder, pattern: str | None = None):
+        self._spark, self._wanted = out.spark, name_matches(out.spark, "entry_name", pattern)
+        self.scanner = PollScanner(out)
+
+    def process(self, polls: DataFrame, step: str) -> None:
+        with workspace(self._spark) as scratch:
+            self._handle(self.scanner.scan(polls.where(self._wanted), step), step, scratch)
+
+    @abstractmethod
+    def _handle(self, found: DataFrame, step: str, scratch: Folder) -> None: ...
+
+
+class _ReadingFlow(ScanFlow):
+    """Reads the files as UTF-8 text. Those that cannot be opened are logged in ``skipped``."""
+
+    def __init__(self, source: Store, out: Folder, pattern: str | None = None):
+        super().__init__(out, pattern)
+        self._source = source
+        self.skipped = StepTables(out.child("skipped"))
+
+    def _handle(self, found: DataFrame, step: str, scratch: Folder) -> None:
+        texts = read_text(found.drop("entry_name", "byte_length"), self._source, scratch)
+        run_together(
+            self._spark, lambda: self._take(texts, step), lambda: self.skipped.put(step, lambda: texts.failures)
+        )
+
+    @abstractmethod
+    def _take(self, texts: Texts, step: str) -> None: ...
+
+
+class TextFlow(_ReadingFlow):
+    """Keeps the lines of the files in tables."""
+
+    def __init__(self, source: Store, out: Folder):
+        super().__init__(source, out)
+        self._texts = StepTables(out.child("text"))
+
+    def lines(self) -> DataFrame | None:
+        """The lines read so far, once for every time that a file was found; None before the first poll."""
+        pieces = self._texts.read()
+        return None if pieces is None else explode_lines(pieces).drop("lines_before")
+
+    def _take(self, texts: Texts, step: str) -> None:
+        self._texts.put(step, lambda: texts.pieces)
+
+
+class IngestFlow(_ReadingFlow):
+    """Moves the lines of the files into rolling files, one folder per directory."""
 
     def __init__(self, source: Store, out: Folder, policy: RollPolicy, pattern: str | None = TEXT_FILES):
+        super().__init__(source, out, pattern)
         sink = directory_sink(policy)
-        self._spark, self._source = out.spark, source
-        self._wanted = name_matches(out.spark, "entry_name", pattern)
-        self._scanner = PollScanner(out)
         self.writer = RollingWriter(sink, out, arrange=sink.stream_of_text)
-        self.skipped = StepTables(out.child("skipped"))
 
-    def process(self, polls: DataFrame, step: str) -> None:
-        found = self._scanner.scan(polls.where(self._wanted), step)
-        with workspace(self._spark) as scratch:
-            texts = read_text(found.select("dir_path", "emit_no", "file_path"), self._source, scratch)
-            run_together(
-                self._spark,
-                lambda: self.writer.write(texts.pieces, step),
-                lambda: self.skipped.put(step, lambda: texts.failures),
-            )
+    def _take(self, texts: Texts, step: str) -> None:
+        self.writer.write(texts.pieces, step)
 
 
-class FetchFlow:
-    """Copies new and modified files to the same paths beneath ``target_dir``."""
+class TableFlow(_ReadingFlow):
+    """Keeps a typed table current with CSV files. A file that comes again replaces all its rows in one step.
+
+    Lines that do not fit the ``layout`` go to ``quarantine``. Deleting a file removes nothing.
+    """
+
+    def __init__(self, source: Store, out: Folder, layout: Layout):
+        super().__init__(source, out)
+        self._layout = layout
+        self._table = KeyedTable(out.child("records"), ["file_path"])
+        self.quarantine = StepTables(out.child("quarantine"))
+
+    def current(self) -> DataFrame | None:
+        """``file_path``, ``mtime_ms``, ``line_no`` and the fields of each valid line; None before the first poll."""
+        table = self._table.read()
+        return None if table is None else table.where("line_no IS NOT NULL")
+
+    def _take(self, texts: Texts, step: str) -> None:
+        place = ["file_path", "mtime_ms", "line_no"]
+        lines = pinned(parse_csv(texts.lines().select(*place, "line_text"), self._layout))
+        # A row without a line number stands for the file itself, which replaces its old rows even with none.
+        files = texts.pieces.groupBy("file_path").agg(F.max("mtime_ms").alias("mtime_ms"))
+        records = lines.where("ok").select(*place, *self._layout)
+        records = lookup_join(records, files, files.columns, ["line_no"], "inner")
+        run_together(
+            self._spark,
+            lambda: self._table.upsert(step, lambda: records.unionByName(files, allowMissingColumns=True)),
+            lambda: self.quarantine.put(step, lambda: lines.where("NOT ok").select(*place, "line_text")),
+        )
+        self._table.tidy(step)
+
+
+class FetchFlow(ScanFlow):
+    """Copies the files to the same paths beneath ``target_dir``."""
 
     def __init__(self, source: Site, target: Site, target_dir: str, out: Folder):
+        super().__init__(out)
         self._source, self._target, self._target_dir = source, target, target_dir
-        self._scanner = PollScanner(out)
         self.log = StepTables(out.child("copy_log"))
 
-    def process(self, polls: DataFrame, step: str) -> None:
-        plan = fetch_plan(self._scanner.scan(polls, step), self._target_dir)
-        self.log.put(step, lambda: copy_files(plan, self._source, self._target))
-
     def fetched_files(self) -> DataFrame:
         """One row per file in the target folder, as its last copy left it."""
         newest = F.expr("max(struct(polled_at AS last_polled_at, file_size, content_md5)) AS newest")
         copies = self.log.read().where("ok").groupBy("target_path", "source_path")
         return copies.agg(F.expr("count(*) AS copy_count"), newest).selectExpr("* EXCEPT (newest)", "newest.*")
 
+    def _handle(self, found: DataFrame, step: str, scratch: Folder) -> None:
+        self.log.put(step, lambda: self._copied(fetch_plan(found, self._target_dir)))
 
-class CopyFlow:
-    """Carries out a stream of copy requests, whose batches ascend in ``request_id``, each exactly once.
+    def _copied(self, plan: DataFrame) -> DataFrame:
+        return copy_in_order(plan, self._source, self._target, ["polled_at"])
 
-    A target that is in the catalog or that an earlier request has made is only replaced where
-    ``allow_overwrite`` is true. A batch's plan is saved before its first copy, so that a replay does not
-    mistake its own files for conflicts.
-    """
 
-    def __init__(self, copier: Copier, out: Folder):
-        self._copier = copier
-        self._plans = StepTables(out.child("plan"))
-        self.log = StepTables(out.child("copy_log"))
+class VerifiedFetchFlow(FetchFlow):
+    """A ``FetchFlow`` that also reads each source and its copy as blocks, and fails the copy if they differ.
 
-    def process(self, requests: DataFrame, step: str) -> None:
-        plan = self._plans.put(step, lambda: self._plan(requests, self.log.read(before=step)))
-        self.log.put(step, lambda: copy_files(plan, self._copier.source, self._copier.target))
-        self._plans.discard_before(step)
+    The log gains the source's ``block_count``.
+    """
 
-    def _plan(self, requests: DataFrame, log: DataFrame | None) -> DataFrame:
-        if log is None:
-            plan = self._copier.plan(requests)
-        else:
-            made = log.where("status = 'created'").selectExpr("target_path", "true AS _was_made")
-            plan = (
-                self._copier.plan(requests.join(log, "request_id", "left_anti"))
-                .join(made, "target_path", "left")
-                .withColumn("target_exists", F.expr("target_exists OR _was_made IS TRUE"))
-                .drop("_was_made")
-            )
-        return mark_final(protect_targets(plan, ["request_id"]), ["request_id"])
+    def __init__(self, source: Site, target: Site, target_dir: str, out: Folder, block_size: int = DEFAULT_BLOCK_SIZE):
+        super().__init__(source, target, target_dir, out)
+        self._block_size = block_size
+
+    def _copied(self, plan: DataFrame) -> DataFrame:
+        log = super()._copied(plan)
+        sources = self._block_digests(log, "source_path", self._source).toDF("source_path", "block_count", "_source")
+        copies = self._block_digests(log, "target_path", self._target).toDF("target_path", "_count", "_copy")
+        mismatch = F.expr("IF(ok AND NOT _source <=> _copy, target_path || ' differs from ' || source_path, NULL)")
+        verdict = {
+            "block_count": F.expr("IF(ok, coalesce(block_count, 0), NULL)"),
+            "ok": F.col("ok") & mismatch.isNull(),
+            "problem": F.coalesce(mismatch, "problem"),
+            "message": F.coalesce(error_message(mismatch), "message"),
+        }
+        compared = log.join(sources, "source_path", "left").join(copies, "target_path", "left")
+        return compared.withColumns(verdict).drop("_source", "_count", "_copy")
+
+    def _block_digests(self, log: DataFrame, path: str, site: Site) -> DataFrame:
+        """Each copied file's number of blocks, and a digest to which they contribute from any task."""
+        files = log.where("ok").select(F.col(path).alias("file_path")).distinct()
+        blocks = FileSource(site.store, names=files).blocks(self._spark, self._block_size)
+        return blocks.groupBy("file_path").agg(F.count("*"), F.bit_xor(F.xxhash64("byte_offset", "block_bytes")))
 
 
 class RelayFlow:
@@ -107,19 +187,20 @@ class RelayFlow:
     def __init__(self, source: Store, out: Folder, home: str):
         self._spark, self._source, self._home = out.spark, source, home
         self._files = out.files
-        self._progress = StepTables(out.child("progress"))
+        self._progress = KeyedTable(out.child("progress"), ["reader_id"])
         self.manifests = StepTables(out.child("manifest"))
         self.skipped = StepTables(out.child("skipped"))
 
     def process(self, requests: DataFrame, step: str) -> None:
-        if self._progress.has(step):
+        if self._progress.steps.has(step):
             return
-        before = self._progress.latest(before=step)
+        before = self._progress.around(requests, step)
         wanted = requested_files(requests, self._home)
         if before is None:
             wanted = wanted.selectExpr("*", "0L AS files_written")
         else:
-            wanted = wanted.join(before, "reader_id", "left").where("last_request IS NULL OR request_id > last_request")
+            wanted = lookup_join(wanted, before, ["reader_id"], ["request_id"])
+            wanted = wanted.where("last_request IS NULL OR request_id > last_request")
             wanted = wanted.drop("last_request").fillna({"files_written": 0})
         with workspace(self._spark) as scratch:
             texts = read_text(wanted, self._source, scratch)
@@ -128,8 +209,8 @@ class RelayFlow:
                 lambda: self.manifests.put(step, lambda: self._write(texts.pieces.where("line_count > 0"))),
                 lambda: self.skipped.put(step, lambda: texts.failures.drop("files_written")),
             )
-        self._progress.put(step, lambda: self._advance(before, requests, manifest))
-        self._progress.discard_before(step)
+        self._progress.revise(step, lambda: self._advance(before, requests, manifest))
+        self._progress.tidy(step)
 
     def _write(self, pieces: DataFrame) -> DataFrame:
         numbered = (

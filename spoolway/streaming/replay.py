@@ -1,36 +1,64 @@
-"""Playing a recorded table back as a stream, as in a backfill."""
+"""Playing recordings back: a table as a stream, as in a backfill, and file versions into real folders."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, Scratch
+from spoolway.functions.paths import child
+from spoolway.functions.times import epoch_micros
 from spoolway.operators.ordering import portion_number
+from spoolway.sources.snapshots import restore
 from spoolway.streaming.steps import Handler, start
+from spoolway.tasks import expand, run_for_effect, spread
 
 
 class Replay(Scratch):
-    """A file ``stream`` with a table's schema, to which the table's rows are delivered unchanged, in portions."""
+    """A file ``stream`` with a table's schema, to which the table's rows are delivered unchanged, in portions.
 
-    def __init__(self, table: DataFrame, position: Column, portions: int = 3):
+    The portions ascend in ``position``. They are of about equal size, or end just before the given ``bounds``.
+    Where the table holds a row several times, the repeats come one portion late, as they would from a sender
+    that tries again.
+    """
+
+    def __init__(self, table: DataFrame, position: Column, portions: int = 3, bounds: Sequence[int] | None = None):
         super().__init__(table.sparkSession)
-        self._table, self._position, self._portions = table, position, portions
+        self._table, self._position, self._bounds = table, position, bounds
+        self._portions = portions if bounds is None else len(bounds) + 1
         self.store.make_dir("/inbox")
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(f"{self.uri}/inbox")
 
+    def deliver(self, portion: int) -> bool:
+        """Deliver one portion; False if it has no rows."""
+        if self.locate("waiting") is None:
+            self.save("waiting", self._portioned(), ["portion"])
+        if has_rows := self.store.exists(f"/waiting/portion={portion}"):
+            self.rename(f"waiting/portion={portion}", f"inbox/{portion}")
+        return has_rows
+
     def deliveries(self) -> Iterator[int]:
         """Deliver one more portion at each turn. An empty table is delivered as one empty portion."""
-        number = portion_number(self._table, self._position, self._portions)
-        self.save("waiting", self._table.withColumn("portion", number), ["portion"])
-        waiting = [f"waiting/portion={n}" for n in range(self._portions) if self.store.exists(f"/waiting/portion={n}")]
-        if not waiting:
+        portion = None
+        for portion in filter(self.deliver, range(self._portions)):
+            yield portion
+        if portion is None:
             self.save("nothing", self._table)
-        for index, portion in enumerate(waiting or ["nothing"]):
-            self.rename(portion, f"inbox/{index}")
-            yield index
+            self.rename("nothing", "inbox/0")
+            yield 0
+
+    def _portioned(self) -> DataFrame:
+        if self._bounds is None:
+            number = portion_number(self._table, self._position, self._portions)
+        else:
+            number = sum(((self._position >= bound).cast("int") for bound in self._bounds), F.lit(0))
+        rows = self._table.groupBy(self._table.columns).agg(F.count("*").alias("_copies"))
+        copies = rows.withColumn("_copy", F.expr("explode(sequence(1L, _copies))"))
+        late = F.least(number + (F.col("_copy") > 1).cast("int"), F.lit(self._portions - 1))
+        return copies.select(*self._table.columns, late.alias("portion"))
 
 
 def replay(table: DataFrame, position: Column, handle: Handler, out: Folder, portions: int = 3) -> None:
@@ -42,3 +70,35 @@ def replay(table: DataFrame, position: Column, handle: Handler, out: Folder, por
     with Replay(table, position, portions) as recording:
         for _ in recording.deliveries():
             start(recording.stream, handle, out).awaitTermination()
+
+
+class LiveFolders(Scratch):
+    """Real ``folders`` in the store ``files`` that start empty and change as a table of file versions says.
+
+    ``moments`` are the times of the changes, in microseconds.
+    """
+
+    def __init__(self, versions: DataFrame):
+        super().__init__(versions.sparkSession)
+        self._versions = versions
+        self.moments = sorted(moment for (moment,) in versions.select(epoch_micros("changed_at")).distinct().collect())
+        self.folders = self.save("folders", versions.select("dir_path").distinct())
+        restore(self.folders.selectExpr("dir_path AS file_path", "true AS is_dir"), self.files)
+
+    def play(self, moment: int) -> None:
+        """Make the changes of one moment. A version without bytes deletes its file."""
+        store, remove = self.files, self.file_remover()
+
+        def change(path: str, mtime_ms: int, content: bytes | None) -> Iterator[tuple]:
+            if content is None:
+                remove("/files" + path)
+            else:
+                with store.publish(path, mtime_ms) as handle:
+                    handle.write(content)
+            yield (True,)
+
+        due = self._versions.where(epoch_micros("changed_at") == moment)
+        due = spread(due.withColumn("file_path", child("dir_path", "entry_name")), "file_path")
+        newest = due.groupBy("file_path").agg(F.expr("max_by(struct(mtime_ms, file_bytes), version_id) AS newest"))
+        changes = newest.select("file_path", "newest.*")
+        run_for_effect(expand(changes, change, changes.columns, "changed boolean", keeps=[]))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder
-from spoolway.operators.scanning import advance_cursors, scan
+from spoolway.folders import Folder, workspace
+from spoolway.operators.scanning import advance_cursors, beyond_cursors, scan
 from spoolway.operators.switching import control_spans, file_entries, poll_index, scan_spans_onward
+from spoolway.streaming.state import KeyedTable
 from spoolway.streaming.steps import StepTables, step_after
 
 
@@ -16,21 +17,22 @@ class PollScanner:
 
     def __init__(self, out: Folder, *, by_name: bool = True):
         self._by_name = by_name
-        self._cursors = StepTables(out.child("cursors"))
+        self._cursors = KeyedTable(out.child("cursors"), ["dir_path"])
         self._emissions = StepTables(out.child("emissions"))
 
     def scan(self, polls: DataFrame, step: str) -> DataFrame:
         """Take in one batch of polls and return what it emits."""
-        before = self._cursors.latest(before=step)
+        before = self._cursors.around(polls, step)
         emitted = self._emissions.put(step, lambda: scan(polls, by_name=self._by_name, cursors=before))
-        self._cursors.put(step, lambda: advance_cursors(before, emitted))
-        self._cursors.discard_before(step)
+        self._cursors.revise(step, lambda: advance_cursors(before, emitted))
+        self._cursors.tidy(step)
         return emitted
 
     def finds_nothing(self, polls: DataFrame, step: str) -> bool:
         """Tell whether a step can be left out, because it has not begun and would emit nothing."""
-        before = self._cursors.latest(before=step)
-        return not self.has_begun(step) and scan(polls, by_name=self._by_name, cursors=before).isEmpty()
+        if self.has_begun(step):
+            return False
+        return beyond_cursors(polls.where("NOT is_dir"), self._cursors.around(polls, step), self._by_name).isEmpty()
 
     def has_begun(self, step: str) -> bool:
         return self._emissions.has(step)
@@ -43,27 +45,32 @@ class SwitchingScanner:
     """Follows a stream of control rows over a recorded poll log, with one cursor per scanner.
 
     A span's polls are known when the next span begins, so each scanner's last span stays open from batch
-    to batch, until ``finish``.
+    to batch, until ``finish``. The log's entries are stored once in time order, and a batch reads only the
+    stretch that its spans cover.
     """
 
     def __init__(self, listings: DataFrame, catalog: DataFrame, home: str, out: Folder):
         self._catalog, self._home = catalog, home
-        self._entries = file_entries(listings)
+        by_time = file_entries(listings.repartitionByRange("polled_at", "dir_path", "entry_name"))
+        self._entries = out.save("entries", by_time.sortWithinPartitions("polled_at"))
         self._polls = out.save("polls", poll_index(listings, self._entries))
-        self._spans, self._emissions, self._cursors = (
-            StepTables(out.child(name)) for name in ("spans", "emissions", "cursors")
-        )
+        self._spans, self._cursors = (KeyedTable(out.child(name), ["scanner_id"]) for name in ("spans", "cursors"))
+        self._emissions = StepTables(out.child("emissions"))
 
     def follow(self, controls: DataFrame, step: str) -> None:
         """Take in one batch of control rows."""
-        spans = self._spans.put(step, lambda: self._find_spans(controls, self._spans.latest(before=step)))
-        self._scan(spans.where("ends_at IS NOT NULL"), step)
-        self._spans.discard_before(step)
+
+        def find_spans() -> DataFrame:
+            return self._find_spans(controls, self._spans.around(controls, step)).withColumn("step", F.lit(step))
+
+        self._scan(self._spans.revise(step, find_spans).where(f"step = '{step}' AND ends_at IS NOT NULL"), step)
+        self._spans.tidy(step)
 
     def finish(self) -> DataFrame | None:
         """End the control stream: scan each last span to the end of the log, and return all emissions."""
-        if last_step := self._spans.latest_step():
-            self._scan(self._spans.latest().where("ends_at IS NULL"), step_after(last_step))
+        if last_step := self._spans.steps.latest_step():
+            with workspace(self._entries.sparkSession):
+                self._scan(self._spans.read().where("ends_at IS NULL"), step_after(last_step))
         return self._emissions.read()
 
     def _find_spans(self, controls: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -79,9 +86,9 @@ class SwitchingScanner:
         return control_spans(controls, self._catalog, self._home)
 
     def _scan(self, spans: DataFrame, step: str) -> None:
-        before = self._cursors.latest(before=step)
+        before = self._cursors.around(spans, step)
         emitted = self._emissions.put(step, lambda: scan_spans_onward(spans, self._polls, self._entries, before))
         every = emitted if before is None else emitted.unionByName(before)
         newest = F.expr("max(struct(emit_no, control_id, file_path, mtime_ms)) AS newest")
-        self._cursors.put(step, lambda: every.groupBy("scanner_id").agg(newest).select("scanner_id", "newest.*"))
-        self._cursors.discard_before(step)
+        self._cursors.revise(step, lambda: every.groupBy("scanner_id").agg(newest).select("scanner_id", "newest.*"))
+        self._cursors.tidy(step)

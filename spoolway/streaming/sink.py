@@ -12,6 +12,7 @@ from spoolway.functions.times import timestamp, utc_now
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.sink_state import closed_states, rows_after, states_after
 from spoolway.operators.sinks import FileSink
+from spoolway.streaming.state import HighWater, KeyedTable
 from spoolway.streaming.steps import StepTables, step_after
 
 
@@ -20,8 +21,9 @@ class RollingWriter:
 
     Not every store can append, so the content of an open file waits as pieces in ``out/open``, each written
     once. When the file closes it is assembled below ``out/files`` and gets its row in ``out/manifest``. A
-    row at or before its key's last position is a repeat and is dropped; one that should name its file and
-    does not goes to ``out/quarantine``.
+    row at or before its key's last position is a repeat and is dropped. A row that the sink leaves out, such as
+    one that should name its file and does not, goes to ``out/quarantine``, once, and is counted by key and
+    reason in ``out/rejected``.
 
     ``arrange`` puts a batch in order; by default it is the sink's ``stream``.
     """
@@ -31,32 +33,40 @@ class RollingWriter:
         self._arrange = arrange or sink.stream
         self._spark = out.spark
         self._files = out.files
-        self._pieces, self._states, self._open, self._manifests, self.quarantine = (
-            StepTables(out.child(name)) for name in ("pieces", "state", "open", "manifest", "quarantine")
+        self._states = KeyedTable(out.child("state"), [sink.key])
+        self._quarantined = HighWater(out.child("quarantined"), sink.order, sink.key)
+        self._pieces, self._open, self._manifests, self.quarantine, self.rejected = (
+            StepTables(out.child(name)) for name in ("pieces", "open", "manifest", "quarantine", "rejected")
         )
 
     def is_done(self, step: str) -> bool:
         return self._manifests.has(step) and self._open.has(step)
 
-    def write(self, batch: DataFrame, step: str, expired: str = "false") -> None:
+    def last_step(self) -> str | None:
+        return self._states.steps.latest_step()
+
+    def write(self, batch: DataFrame, step: str, expired: str | None = None) -> None:
         """Take in one batch. ``expired`` is a SQL condition on a file's first ``ts`` that closes it now."""
         if self.is_done(step):
             return
-        sink, before = self._sink, self._states.latest(before=step)
+        if (left_out := self._sink.left_out(batch)) is not None:
+            self._set_aside(left_out, step)
+        sink, keys = self._sink, batch.select(self._sink.key)
+        if expired and (every := self._states.read(step)) is not None:
+            keys = keys.union(every.withColumn("ts", F.col("opened_at")).where(expired).select(sink.key))
+        before = self._states.around(keys, step)
         rows = batch if before is None else rows_after(batch, before, sink)
-        if sink.name_column:
-            self.quarantine.put(step, lambda: sink.unnamed(rows.drop("_state")))
         pieces = self._pieces.put(step, lambda: sink.pieces(self._arrange(rows)))
         states, closed_since, open_since = measured(
-            states_after(pieces, before, sink, step, expired),
+            states_after(pieces, before, sink, step, expired or "false"),
             "min(closed_since)",
             "min(open_since)",
-            save=lambda after: self._states.put(step, lambda: after),
+            save=lambda after: self._states.revise(step, lambda: after),
         )
 
         file = [sink.key, "file_num"]
         closing = pieces.join(states, file, "left_anti")
-        if closed_since is not None:
+        if closed_since is not None and self._open.read(closed_since, step) is not None:
             closing = closing.unionByName(self._held_pieces(before.join(states, file, "left_anti"), closed_since, step))
         run_together(
             self._spark,
@@ -64,23 +74,25 @@ class RollingWriter:
             lambda: self._open.put(step, lambda: pieces.join(states, file, "left_semi")),
         )
         self._pieces.discard_before(step_after(step))
-        self._states.discard_before(step)
-        self._open.discard_before(open_since or step)
+        self._states.tidy(step)
+        # Only a step that holds all keys tells since when any file has been open.
+        if self._open.latest_step(before=open_since or step) and self._states.is_whole(step):
+            self._open.discard_before(states.agg(F.min("open_since")).first()[0] or step)
 
     def finish(self) -> DataFrame | None:
         """End the stream: close the files still open, and return the manifest. Later batches begin new files."""
-        last_step = self._states.latest_step()
+        last_step = self.last_step()
         if last_step is None:
             return None
         step = step_after(last_step)
         if not self.is_done(step.removesuffix("-end")):
             raise RuntimeError("the last batch was interrupted; restart the query before finishing")
-        before = self._states.latest(before=step)
+        before = self._states.read(step)
         open_since = before.agg(F.min("open_since")).first()[0]
         if open_since is not None:
             with workspace(self._spark):
                 self._publish(step, self._held_pieces(before, open_since, step), "end")
-        self._states.put(step, lambda: closed_states(before))
+        self._states.overwrite(step, lambda: closed_states(before))
         return self.manifest()
 
     def manifest(self) -> DataFrame | None:
@@ -89,7 +101,14 @@ class RollingWriter:
 
     def states(self) -> DataFrame | None:
         """Where each key stands now; None before the first batch."""
-        return self._states.latest()
+        return self._states.read()
+
+    def _set_aside(self, rows: DataFrame, step: str) -> None:
+        rows = self.quarantine.put(step, lambda: self._quarantined.unseen(rows, step))
+        totals = rows.groupBy(self._sink.key, "reason").agg(F.count("*").alias("row_count"))
+        run_together(
+            self._spark, lambda: self.rejected.put(step, lambda: totals), lambda: self._quarantined.advance(rows, step)
+        )
 
     def _held_pieces(self, states: DataFrame, since: str, step: str) -> DataFrame:
         """What earlier steps hold for the files that are open in ``states``."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,9 +33,12 @@ class StepTables:
     def has(self, step: str) -> bool:
         return self._folder.locate(step) is not None
 
+    def get(self, step: str) -> DataFrame | None:
+        return self._folder.load(step)
+
     def put(self, step: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Return the step's table, making and saving it first unless an earlier try has done so."""
-        return self._folder.load(step) if self.has(step) else self._folder.save(step, make())
+        return self._folder.save_once(step, make)
 
     def latest_step(self, before: str | None = None) -> str | None:
         """The last step, or the last one before another, that has a complete table."""
@@ -51,7 +55,10 @@ class StepTables:
 
     def discard_before(self, step: str) -> None:
         """Remove the earlier tables that this object has written. Those of former runs stay."""
-        self._folder.discard(lambda written: written < step)
+        self.discard(lambda written: written < step)
+
+    def discard(self, is_obsolete: Callable[[str], bool]) -> None:
+        self._folder.discard(is_obsolete)
 
     def _begun(self, since: str, before: str | None) -> list[str]:
         steps = {entry.file_path[1:].partition(".")[0] for entry in self._folder.store.entries("/") if entry.is_dir}
@@ -75,6 +82,21 @@ def start(stream: DataFrame, handle: Handler, out: Folder, interval_seconds: flo
     return writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds").start()
 
 
+def stop_after(stream: DataFrame, handle: Handler, out: Folder) -> None:
+    """Call ``handle`` for the next batch and stop the query inside that batch, which therefore comes again."""
+    handled = []
+
+    def handle_and_stop(batch: DataFrame, step: str) -> None:
+        handled.append(handle(batch, step))
+        raise InterruptedError("the query was stopped inside a batch")
+
+    try:
+        start(stream, handle_and_stop, out).awaitTermination()
+    except StreamingQueryException:
+        if not handled:
+            raise
+
+
 def await_condition(query: StreamingQuery, condition: Callable[[], bool]) -> None:
     """Wait until ``condition`` holds; raise if the query fails or ends first."""
     while not condition():

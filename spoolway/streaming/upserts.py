@@ -5,32 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spoolway.folders import Folder
-from spoolway.streaming.steps import StepTables
+from spoolway.streaming.state import KeyedTable
 
 
 class UpsertTable:
-    """A table of which each batch of changed rows makes a new version."""
+    """A table in which each batch of changed rows replaces the rows with the same keys."""
 
     def __init__(self, folder: Folder, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._versions = StepTables(folder)
+        self._table = KeyedTable(folder, keys)
 
     def upsert(self, changes: DataFrame, step: str) -> None:
-        if self._versions.has(step):
+        if self._table.steps.has(step):
             # A replayed batch must still be computed, or Spark would not save the aggregation's state.
             changes.count()
-        self._versions.put(step, lambda: self._merged(changes, self._versions.latest(before=step)))
-        self._versions.discard_before(step)
+        self._table.upsert(step, lambda: changes)
+        self._table.tidy(step)
 
     def current(self) -> DataFrame | None:
-        return self._versions.latest()
-
-    def _merged(self, changes: DataFrame, before: DataFrame | None) -> DataFrame:
-        if before is None:
-            return changes
-        values = [name for name in changes.columns if name not in self._keys]
-        both = changes.withColumn("_is_new", F.lit(True)).unionByName(before.withColumn("_is_new", F.lit(False)))
-        return both.groupBy(self._keys).agg(*(F.max_by(name, "_is_new").alias(name) for name in values))
+        return self._table.read()

@@ -6,22 +6,21 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from spoolway.folders import Folder, run_together, workspace
+from spoolway.folders import Folder, workspace
 from spoolway.functions.patterns import name_matches
 from spoolway.operators.scanning import DEFAULT_SLEEP_SECONDS
 from spoolway.sources.listing import directories, poll, require_directory
-from spoolway.sources.text import explode_lines, read_text
 from spoolway.storage import Store
-from spoolway.streaming.scanners import PollScanner
-from spoolway.streaming.steps import StepTables, await_condition, start, ticks
+from spoolway.streaming.flows import ScanFlow, TextFlow
+from spoolway.streaming.polling import Poller
 
-_TICKS_PER_SLEEP = 10
 
+class FolderWatcher(Poller):
+    """Polls folders, and hands each new or modified file to a ``flow``, exactly once.
 
-class FolderWatcher:
-    """Polls folders at least ``sleep_time`` seconds apart, and reads each new or modified file as text.
+    By default that is a ``TextFlow``, which keeps the files' lines. Other flows roll the lines into files, copy
+    the files or load them into a table.
 
     Listing and reading happen on the executors. Unlike Spark's file stream, the watcher sees hidden files
     and reads a file again when it has changed. ``folders`` is a list or a ``dir_path`` table; a folder that
@@ -29,6 +28,7 @@ class FolderWatcher:
 
     A file that changed less than ``settle_time`` seconds before a poll waits for the next. So the cursor
     cannot pass a file that appears while its folder is being listed, or jump to a time ahead of the clock.
+    With None, files are taken whatever their time.
     """
 
     def __init__(
@@ -36,64 +36,52 @@ class FolderWatcher:
         source: Store,
         folders: Sequence[str] | DataFrame,
         out: Folder,
+        flow: ScanFlow | None = None,
         *,
         pattern: str | None = None,
         sleep_time: float = DEFAULT_SLEEP_SECONDS,
         init_delay: float = 0.0,
-        settle_time: float = 1.0,
+        settle_time: float | None = 1.0,
         strict: bool = False,
     ):
-        if not (sleep_time >= 0 and init_delay >= 0 and settle_time >= 0):
-            raise ValueError("sleep_time, init_delay and settle_time must not be negative")
-        self._source, self._out, self._strict = source, out, strict
-        self._sleep_time, self._init_delay, self._settle_time = sleep_time, init_delay, settle_time
+        super().__init__(out, sleep_time, init_delay)
+        if not (settle_time or 0) >= 0:
+            raise ValueError("settle_time must not be negative")
+        self._source, self._strict, self._settle_time = source, strict, settle_time
         self._wanted = name_matches(out.spark, "entry_name", pattern)
-        self._scanner = PollScanner(out)
-        self._texts = StepTables(out.child("text"))
-        self.skipped = StepTables(out.child("skipped"))
-        self._read_until = 0.0
-        self.switch(folders)
+        self._has_polled = False
+        self.flow = flow or TextFlow(source, out)
+        switched = out.load("folders")
+        self._folders = self._checked(folders) if switched is None else switched
 
     def switch(self, folders: Sequence[str] | DataFrame) -> None:
-        """Watch other folders from now on, beginning with a poll at once. Each folder keeps its cursor."""
-        if not isinstance(folders, DataFrame):
-            for folder in folders if self._strict else ():
-                require_directory(self._source, folder)
-            folders = directories(self._out.spark, *folders)
-        self._folders, self._next_poll = folders.select("dir_path"), 0.0
-
-    def start(self) -> StreamingQuery:
-        self._next_poll = time.monotonic() + self._init_delay
-        return start(ticks(self._out.spark), self._tick, self._out, self._sleep_time / _TICKS_PER_SLEEP)
-
-    def read_new_files(self, step: str) -> None:
-        """List the folders once, and read what is new. After the first, a poll that finds nothing leaves no table."""
-        horizon = time.time() - self._settle_time
-        settled = f"mtime_ms < {int(horizon * 1000)}"
-        with workspace(self._out.spark) as scratch:
+        """Watch other folders from now on, after a restart too, and poll at once. Each folder keeps its cursor."""
+        self._folders = self._out.save("folders", self._checked(folders))
+        self._next_poll = self._first_poll
+
+    def read_new_files(self, step: str) -> float:
+        """List the folders once, hand on what is new, and return the time up to which that covers all changes.
+
+        After the first, a poll that finds nothing leaves no table.
+        """
+        horizon = time.time() - (self._settle_time or 0)
+        settled = "true" if self._settle_time is None else f"mtime_ms < {int(horizon * 1000)}"
+        with workspace(self._out.spark):
             listed = poll(self._folders, self._source).where(self._wanted).where(settled)
-            if not (self._read_until and self._scanner.finds_nothing(listed, step)):
-                found = self._scanner.scan(listed, step)
-                texts = read_text(found.drop("entry_name", "byte_length"), self._source, scratch)
-                run_together(
-                    self._out.spark,
-                    lambda: self._texts.put(step, lambda: texts.pieces),
-                    lambda: self.skipped.put(step, lambda: texts.failures),
-                )
-        self._read_until = horizon
-
-    def await_caught_up(self, query: StreamingQuery) -> None:
-        """Wait until every file that has been written by now is read."""
-        now = time.time()
-        await_condition(query, lambda: self._read_until > now)
-
-    def lines(self) -> DataFrame | None:
-        """The lines read so far, once for every time that a file was found; None before the first poll."""
-        pieces = self._texts.read()
-        return None if pieces is None else explode_lines(pieces).drop("lines_before")
-
-    def _tick(self, _: DataFrame, step: str) -> None:
-        # A step that a crash interrupted has to be completed, due or not: its cursor may have moved.
-        if time.monotonic() >= self._next_poll or self._scanner.has_begun(step):
-            self._next_poll = time.monotonic() + self._sleep_time
-            self.read_new_files(step)
+            if not (self._has_polled and self.flow.scanner.finds_nothing(listed, step)):
+                self.flow.process(listed, step)
+        self._has_polled = True
+        return horizon
+
+    def _checked(self, folders: Sequence[str] | DataFrame) -> DataFrame:
+        if isinstance(folders, DataFrame):
+            return folders.select("dir_path")
+        for folder in folders if self._strict else ():
+            require_directory(self._source, folder)
+        return directories(self._out.spark, *folders)
+
+    def _poll(self, orders: DataFrame, step: str) -> float:
+        return self.read_new_files(step)
+
+    def _has_begun(self, step: str) -> bool:
+        return self.flow.scanner.has_begun(step)

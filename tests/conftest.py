@@ -5,6 +5,7 @@ import pytest
 from spoolway import settings
 from spoolway.folders import Folder
 from spoolway.session import build_session
+from tests.helpers import Crash
 
 # With these, a few dozen rows make a hot key and a few hundred bytes a long file.
 FINE_GRAIN = {
@@ -46,9 +47,34 @@ def fine_spark(spark):
 
 @pytest.fixture(scope="session")
 def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture
 def out(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def despite_crashes(monkeypatch):
+    """Run an action again and again, letting it crash right after each table that it has not saved before."""
+    saved, real_save = set(), Folder.save
+
+    def save(folder, name, *arguments):
+        table = real_save(folder, name, *arguments)
+        if type(folder) is Folder and (folder.uri, name) not in saved:
+            saved.add((folder.uri, name))
+            raise Crash
+        return table
+
+    def run(action):
+        while True:
+            try:
+                return action()
+            except Crash:
+                continue
+
+    monkeypatch.setattr(Folder, "save", save)
+    return run

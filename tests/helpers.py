@@ -7,6 +7,10 @@ from pathlib import Path
 from spoolway.storage import open_store
 
 
+class Crash(Exception):
+    """Stands for the end of the process, at a point that a test chooses."""
+
+
 def _comparable(value):
     return repr(value) if isinstance(value, float) else bytes(value) if isinstance(value, bytearray) else value
 

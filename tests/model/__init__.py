@@ -1,6 +1,6 @@
 """Brute-force versions of the plans: plain loops over small tables, one row after another, without Spark."""
 
-from tests.model import files, reports, scans, sinks, transfers
+from tests.model import files, live, reports, scans, sinks, transfers
 from tests.model.common import MODELS, Tables
 
-__all__ = ["MODELS", "Tables", "files", "reports", "scans", "sinks", "transfers"]
+__all__ = ["MODELS", "Tables", "files", "live", "reports", "scans", "sinks", "transfers"]

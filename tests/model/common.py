@@ -133,3 +133,7 @@ def by_bytes(items, limit, length=lambda line: len(line.encode())):
             files.append([])
             size = 0
     return files
+
+
+def are_nested(path, other):
+    return path.startswith(other + "/") or other.startswith(path + "/")

@@ -2,10 +2,11 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import timedelta
 from math import isfinite, log1p
 from statistics import mean, median
 
-from tests.model.common import grouped
+from tests.model.common import grouped, text_totals
 from tests.model.reports import transfers
 from tests.model.scans import sightings
 from tests.model.sinks import streams, totals
@@ -85,3 +86,18 @@ def stream_roll_wall_clock(t, rows):
             held, rest = rest[: file.row_count], rest[file.row_count :]
             assert (file.first_seq, file.row_count, file.file_size, file.content_md5) == totals(held)
         assert not rest
+
+
+@law
+def stream_paced_generator(t, rows):
+    prefixes, expected = ("firstFile", "secondFile", "thirdFile", "fourthFile", "restFile"), defaultdict(list)
+    for feed, records in grouped(t.rows("feed_records", "record_id"), "feed_id").items():
+        for number in range(len(records)):
+            expected[feed, min(number // 30, 4)].append(number)
+    assert sorted(row[:2] for row in rows) == sorted(expected) and len({row[5:7] for row in rows}) <= 1
+    for row in rows:
+        numbers = expected[row[:2]]
+        first_due, last_due = (row.started_at + timedelta(milliseconds=numbers[at] * row.period_ms) for at in (0, -1))
+        assert row[2:5] == text_totals([f"This is tuple number {number}" for number in numbers])
+        assert row.period_ms > 0 and first_due <= row.opened_at <= row.closed_at and last_due <= row.closed_at
+        assert row.file_name == f"{prefixes[row.file_num]}{row.file_num}_{row.opened_at:%Y%m%d_%H%M%S}.txt"

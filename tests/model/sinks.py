@@ -6,6 +6,7 @@ from decimal import Decimal
 from itertools import groupby
 
 from tests.model.common import (
+    are_nested,
     by_bytes,
     by_count,
     configured,
@@ -237,9 +238,13 @@ def sink_publish(t):
             path = configured(config.path_param).replace("%FILENUM", "0")
             if not is_blocked(t.remote, path):
                 published.append((rows[config.operator_id][-1].seq, config.operator_id, path))
-    winners = {path: sink for _, sink, path in sorted(published)}
+    winners = {}
+    for _, sink, path in sorted(published):
+        if not any(are_nested(path, other) for other in winners):
+            winners[path] = sink
     for _, sink, path in published:
-        yield sink, path, *totals(rows[sink])[2:], path in t.remote, winners[path] == sink
+        if path in winners:
+            yield sink, path, *totals(rows[sink])[2:], path in t.remote, winners[path] == sink
 
 
 @model

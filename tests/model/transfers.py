@@ -1,9 +1,12 @@
 """Copying files, request by request."""
 
+from types import SimpleNamespace
+
 from tests.model.common import (
     LOCAL_HOME,
     REMOTE_HOME,
     SERVER,
+    are_nested,
     by_count,
     content,
     digest,
@@ -41,7 +44,12 @@ def outcome(data, source, target):
 
 @model
 def upload_files(t):
+    written = set()
     for request, source, target, data in requests(t, True):
+        if data is not None and any(are_nested(target, other) for other in written):
+            data = None
+        if data is not None:
+            written.add(target)
         yield request.request_id, source, target, *outcome(data, source, f"{SERVER}{target}")
 
 
@@ -168,3 +176,19 @@ def copy_sequence_replay(t):
             if request.delete_source:
                 del files[source]
     return ((*place, *origin) for place, origin in files.items())
+
+
+@model
+def stream_move_files(t):
+    stores = dict(t.local), dict(t.remote)
+    for request in t.rows("copy_requests", "request_id"):
+        (sources, targets), (source, target, _) = stores[:: 1 if request.is_upload else -1], resolved(t, request)
+        if content(sources, source) is None or is_blocked(targets, target):
+            yield request.request_id, source, target, "failed", None, None
+        elif request.is_upload and target in targets and not request.allow_overwrite:
+            yield request.request_id, source, target, "conflict", None, None
+        else:
+            targets |= {target[:at]: SimpleNamespace(is_dir=True) for at, char in enumerate(target) if char == "/"}
+            targets[target] = sources.pop(source) if request.delete_source else sources[source]
+            status = "moved" if request.delete_source else "copied"
+            yield request.request_id, source, target, status, *digest(targets[target].file_bytes)

@@ -158,6 +158,7 @@ class Recording:
         rows = []
         files = sorted(path for path, row in self.remote.items() if not row["is_dir"])
         templates = ["out/%FILENUM.txt", "%HOST/%PROCID-%PEID-%PELAUNCHNUM-%TIME", "same.txt", "%DATE", files[0] + "/x"]
+        templates += ["same.txt/below", "out"]
         for number in range(240):
             kind = "sink" if number < 60 else self.pick(["scan", "source", "source", "sink", "copy"])
             paths = REMOTE_DIRS if kind == "scan" else [*templates, "/data"] if number < 60 else files[:40]
@@ -176,7 +177,7 @@ class Recording:
             row["name_pattern"] = self.pick(PATTERNS)
             row["sleep_time"] = self.pick([None, 0.0, 3600.0, 20000.5, -1.0, NAN, 1e300])
             row["init_delay"] = self.pick([None, None, 0.0, 0.1, 7200.0, -5.0, INF])
-            row["temp_file"] = self.pick([None, None, "", "tmp/%PEID", "tmp/%X"])
+            row["temp_file"] = self.pick([None, None, "", "tmp/%PEID", "tmp/%X", "/%TIME/%FILENUM", "out/x", "../"])
             row["time_format"] = self.pick([None, "", "yyyy/MM/dd'T'HH", "HHmmssSSS", "yyyyyMMM"])
             row["charset_name"] = self.pick([None, "utf-16le", "UTF-16BE", "ISO-8859-1", "windows-1252", "UTF-16", ""])
             row["close_on_marker"] = self.flag()
@@ -237,8 +238,8 @@ class Recording:
         remote = [*list(self.remote)[:14], *REMOTE_DIRS, *(f"/user/flow/new/{n}" for n in range(8))]
 
         def name(paths, home):
-            odd = [None, "", "/fresh/", paths[0] + "/below", paths[0] + "/"]
-            return self.pick(odd) if self.chance(0.12) else self.pick(paths).removeprefix(self.pick(["", home + "/"]))
+            odd = [None, "", "/fresh/", paths[0] + "/below", paths[0] + "/", "/fresh", self.pick(paths) + "/deeper/x"]
+            return self.pick(odd) if self.chance(0.17) else self.pick(paths).removeprefix(self.pick(["", home + "/"]))
 
         rows = [
             (self.new_id(), self.hot_id(9), self.moment(), self.chance(0.6))
@@ -260,6 +261,19 @@ class Recording:
             rows.append((self.new_id(), self.hot_id(9), self.moment(), message, self.pick([elapsed] * 60 + [0, -4])))
         return self.with_repeats([*rows, (self.new_id(), 55, START, "1 bytes successfully copied from a to b .", 0)])
 
+    def file_versions(self):
+        rows = []
+        for hours in range(6, 72, 12):
+            for _ in range(45):
+                suffix = self.pick(["txt", "log", "csv", "csv", "bin", "LOG"])
+                file = self.pick(REMOTE_DIRS), f"{self.pick(STEMS[::2])}.{suffix}"
+                mtime_ms = self.pick([0, 1, hours, hours, hours + 1, hours + 1, hours + 13])
+                content = None if self.chance(0.15) else self.text(self.log_line).encode() + b"\xe2\x82"
+                if content and suffix == "csv":
+                    content = self.text(lambda: ",".join(self.person())).encode()
+                rows.append((self.new_id(), START + timedelta(hours=hours), *file, mtime_ms, content))
+        return self.with_repeats(rows)
+
 
 def write_recording(folder, seed=1, is_empty=False):
     """Write all tables into ``folder``, their rows in no particular order."""

@@ -59,3 +59,18 @@ def test_copy_and_sync(run, tmp_path):
 def test_watch(run, capsys):
     run("watch", "--dirs", "/d", "--sleep-time", "0.5", "--until-caught-up")
     assert "two|" in capsys.readouterr().out
+
+
+def test_roll(run, out):
+    run("roll", "--dirs", "/d", "--bytes-per-file", "4", "--sleep-time", "0.5", "--until-caught-up")
+    assert written(out) == {"/d/output0.txt": b"one\n", "/d/output1.txt": b"two\n"}
+
+
+def test_fetch(run, out):
+    run("fetch", "--dirs", "/d", "--target", out.files.root, "--sleep-time", "0.5", "--until-caught-up")
+    assert written(out) == FILES
+
+
+def test_generate(out):
+    main(["generate", "--output", out.uri, "--rows", "3", "1", "--period-ms", "1", "--rows-per-file", "2"])
+    assert sorted(data.count(b"\n") for data in written(out).values()) == [1, 1, 2]

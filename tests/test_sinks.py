@@ -170,3 +170,24 @@ def test_publishing_replaces_the_target_and_logs_what_cannot_be_published(spark,
     assert files_in(store) == {"/home/old0": b"1\n", "/file": b"in the way", "/new/deep/name": b"4\n"}
     assert {row.sink_id: row.status for row in manifest.collect()} == {1: "written", 2: "replaced", 4: "written"}
     assert out.load("failed").collect() == [(3, "/file/below")]
+
+
+def test_name_clashes_are_settled_in_stream_order_and_reported(spark, out, caplog):
+    names = ["a.txt", "/a.txt", "./a.txt", "d", "d/x", "e/x", "e"]
+    manifest = FileSink(name_column="raw_name").write(tuples(spark, "1234567", names), out)
+    assert written(out) == {"/1/a.txt": b"3\n", "/1/d": b"4\n", "/1/e/x": b"6\n"}
+    statuses = [row.status for row in manifest.orderBy("file_num").collect()]
+    assert statuses == ["replaced", "replaced", "written", "written", "failed", "written", "failed"]
+    assert sinks.report_overwrites(manifest, out).count() == 7 and out.load("overwritten").count() == 2
+    assert "4 files were replaced" in caplog.text and "2 rows were lost" in caplog.text
+
+
+def test_a_file_is_written_at_its_temporary_path_and_nowhere_near_its_target(spark, tmp_path):
+    class WatchedStore(MountedStore):
+        def _finish(self, temporary, *arguments):
+            assert temporary == "/1/tmp/open" and all(name.isdigit() for name in os.listdir(f"{self.root}/1/out"))
+            super()._finish(temporary, *arguments)
+
+    sink, store = FileSink("out/%FILENUM", RollPolicy(1), temp_file="tmp/open"), WatchedStore(str(tmp_path))
+    sink.write_pieces(sink.pieces(sink.stream(tuples(spark, "abcdef"))), store).collect()
+    assert files_in(store) == {f"/1/out/{number}": f"{line}\n".encode() for number, line in enumerate("abcdef")}

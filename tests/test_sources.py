@@ -2,6 +2,9 @@
 
 import gzip
 import io
+import os
+import time
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -9,7 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spoolway.folders import Folder
+from spoolway.functions import charsets
 from spoolway.jobs import ingest, reading
+from spoolway.operators.sinks import FileSink
 from spoolway.schemas import DIR_LISTINGS, READ_CHECKPOINTS
 from spoolway.sources.file_source import FileSource
 from spoolway.sources.gzip_text import read_gzip_text
@@ -136,3 +141,47 @@ def test_resumed_readers_save_their_positions_and_report_lost_files(spark, out,
     reading.resume_blocks(saved, store, out)
     positions = out.load("positions").select("reader_id", "bytes_done", "problem").collect()
     assert sorted(positions) == [(2, 6, None), (3, 4, "missing")]
+
+
+@pytest.mark.parametrize("opens_before", [2, 9])
+@pytest.mark.parametrize("new_lines", [13, 200, 300])
+def test_a_long_file_replaced_between_passes_comes_out_as_one_version(fine_spark, tmp_path, opens_before, new_lines):
+    class ChangingStore(MountedStore):
+        def open(self, path):
+            with open(f"{self.root}/opens", "ab") as opens:
+                opens.write(b".")
+                is_due = opens.tell() > opens_before
+            with suppress(FileNotFoundError):
+                if is_due:
+                    os.replace(f"{self.root}/next", self.root + path)
+            return super().open(path)
+
+    root = make_store(tmp_path / "in", {"/f": b"old line\n" * 200, "/next": b"new line\n" * new_lines}).root
+    lines = read_text(names(fine_spark, "/f"), ChangingStore(root), Folder(fine_spark, f"{tmp_path}/out")).lines()
+    assert sorted(lines.select("line_no", "line_text").collect()) == [(n + 1, "new line") for n in range(new_lines)]
+
+
+def test_skipped_lines_are_not_stored(fine_spark, tmp_path):
+    store, out = make_store(tmp_path / "in", {"/f": b"done\n" * 500 + b"due"}), Folder(fine_spark, f"{tmp_path}/out")
+    texts = read_text(names(fine_spark, "/f").selectExpr("*", "500 AS done"), store, out, skip_lines="done")
+    assert texts.lines().select("line_no", "line_text").collect() == [(501, "due")]
+    assert "".join(row.text for name in ("text", "text_continued") for row in out.load(name).collect()) == "due\n"
+
+
+def test_a_source_waits_for_its_start_delay(spark, tmp_path):
+    started = time.monotonic()
+    FileSource(make_store(tmp_path, {"/f": b""}), file="/f", init_delay=1.5).blocks(spark)
+    assert time.monotonic() - started >= 1.5
+
+
+@pytest.mark.parametrize(("charset", "text"), [("koi8-r", "да ©"), ("Shift_JIS", "日本語")])
+def test_a_registered_charset_is_written_and_read(spark, out, monkeypatch, charset, text):
+    for table in (charsets.READABLE, charsets.WRITABLE):
+        monkeypatch.setitem(table, charset.upper(), None)
+    charsets.register_charset(charset)
+    rows = spark.createDataFrame([(1, 1, text + "📦"), (1, 2, "")], "sink_id long, seq long, line_text string")
+    FileSink("f", charset=charset).write(rows, out)
+    assert written(out) == {"/1/f": f"{text}?\n\n".encode(charset)}
+    assert FileSource(out.files, file="/1/f").text(out, charset).lines().first().line_text == text + "?"
+    with pytest.raises(ValueError):
+        charsets.register_charset("utf-32")

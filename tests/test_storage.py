@@ -9,8 +9,10 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 
 from spoolway.folders import Folder, Scratch, measured, pinned, shared_root, workspace
+from spoolway.plans.index import PLANS
 from spoolway.storage import ArrowStore, CannotCreate, CannotOpen, HotFiles, MountedStore, open_store, resolve_location
-from tests.helpers import files_in, make_store
+from tests.helpers import assert_same_rows, files_in, make_store
+from tests.model import MODELS, Tables
 
 FILES = {"/d/.hidden": b"h", "/d/_empty": b"", "/d/50% + [x].gz": b"raw", "/d/sub/deep": b"deep"}
 
@@ -152,3 +154,22 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_every_store_keeps_a_time_and_a_permission_until_the_file_is_written_again(store):
+    with store.publish("/d/dated", mtime_ms=5, is_readable=False) as handle:
+        handle.write(b"x")
+    assert ("/d/dated", False, 1, 5, False) in set(store.entries("/d")) & {store.describe("/d/dated")}
+    assert [entry.file_path for entry in store.entries("/")] == ["/d"]
+    with pytest.raises(CannotOpen, match="unreadable"):
+        store.open("/d/dated")
+    with store.publish("/d/dated") as handle:
+        handle.write(b"again")
+    assert store.describe("/d/dated").is_readable and store.describe("/d/dated").mtime_ms > 5
+
+
+@pytest.mark.parametrize("name", ["list_directories", "scan_and_upload", "mirror_sync"])
+def test_plans_that_list_folders_work_through_arrow_file_systems(spark, test_data_dir, monkeypatch, name):
+    monkeypatch.setattr("spoolway.folders.open_store", lambda uri: ArrowStore(LocalFileSystem(), open_store(uri).root))
+    data_dir = f"{test_data_dir}/sf0.001"
+    assert_same_rows(PLANS[name](spark, data_dir).collect(), MODELS[name](Tables(data_dir)))

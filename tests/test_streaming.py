@@ -7,49 +7,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder
+from spoolway.folders import Scratch
+from spoolway.operators.copying import Copier, Name, Site
+from spoolway.operators.deployed_sinks import DeployedSinks
 from spoolway.operators.metrics import hourly_copy_counters
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.sinks import FileSink
-from spoolway.schemas import DIR_LISTINGS, READ_REQUESTS, TRANSFER_LOG
-from spoolway.streaming.flows import IngestFlow, RelayFlow
+from spoolway.schemas import COPY_REQUESTS, DIR_LISTINGS, OPERATOR_CONFIGS, READ_REQUESTS, SCAN_CONTROLS, TRANSFER_LOG
+from spoolway.streaming.copiers import CopyFlow, MoveFlow
+from spoolway.streaming.flows import FetchFlow, IngestFlow, RelayFlow
 from spoolway.streaming.replay import Replay
+from spoolway.streaming.scanners import SwitchingScanner
 from spoolway.streaming.sink import RollingWriter
 from spoolway.streaming.steps import start
 from spoolway.streaming.upserts import UpsertTable
 from spoolway.streaming.wall_clock import WallClockWriter
 from spoolway.streaming.watcher import FolderWatcher
-from tests.helpers import make_store, written
+from tests.helpers import Crash, files_in, make_store, written
 from tests.test_sinks import MARKER, NOON, tuples
 
 
-class Crash(Exception):
-    pass
-
-
-@pytest.fixture
-def despite_crashes(monkeypatch):
-    """Run an action again and again, letting it crash right after each table that it has not saved before."""
-    saved, real_save = set(), Folder.save
-
-    def save(folder, name, *arguments):
-        table = real_save(folder, name, *arguments)
-        if type(folder) is Folder and (folder.uri, name) not in saved:
-            saved.add((folder.uri, name))
-            raise Crash
-        return table
-
-    def run(action):
-        while True:
-            try:
-                return action()
-            except Crash:
-                continue
-
-    monkeypatch.setattr(Folder, "save", save)
-    return run
-
-
 def test_open_files_continue_through_crashes_late_repeats_and_empty_batches(spark, out, despite_crashes):
     sink = FileSink("%FILENUM", RollPolicy(bytes_per_file=6, close_on_marker=True))
     rows = tuples(spark, [MARKER, "a", "b", "c", "d", MARKER, "e"])
@@ -151,14 +128,98 @@ def test_a_watcher_reads_new_and_changed_files_once_across_a_switch_and_a_restar
                 watcher.await_caught_up(query)
         finally:
             query.stop()
-        return [row.line_text for row in watcher.lines().orderBy("polled_at", "emit_no", "line_no").collect()]
+        return [row.line_text for row in watcher.flow.lines().orderBy("polled_at", "emit_no", "line_no").collect()]
 
     def move_on(watcher):
         make_store(tmp_path / "in", {"/e/c.txt": b"elsewhere"})
         watcher.switch(["/e"])
 
     assert watch(move_on) == ["one", "elsewhere"]
-    make_store(tmp_path / "in", {"/d/.a.txt": b"one\ntwo"})
-    assert watch() == ["one", "elsewhere", "one", "two"]
+    make_store(tmp_path / "in", {"/d/.a.txt": b"one\ntwo", "/e/c.txt": b"still there"})
+    assert watch(lambda watcher: watcher.switch(["/d"])) == ["one", "elsewhere", "still there", "one", "two"]
     with pytest.raises(FileNotFoundError):
-        FolderWatcher(store, ["/gone"], out, strict=True)
+        FolderWatcher(store, ["/gone"], out.child("other"), strict=True)
+
+
+def test_a_replay_brings_the_repeats_of_a_row_in_a_later_batch(spark, out):
+    batches = []
+    with Replay(spark.range(4).union(spark.range(1)), F.col("id"), portions=2) as recording:
+        for _ in recording.deliveries():
+            start(recording.stream, lambda rows, _: batches.append(sorted(rows.collect())), out).awaitTermination()
+    assert batches == [[(0,), (1,)], [(0,), (2,), (3,)]]
+
+
+def test_a_nameless_row_at_the_end_of_a_batch_is_quarantined_once(spark, out, despite_crashes):
+    rows = tuples(spark, ["a", "nameless", "b"], ["n", None, "n"])
+    for step, batch in enumerate(["seq < 2", "seq > 0"]):
+        sink = FileSink(name_column="raw_name")
+        despite_crashes(lambda: RollingWriter(sink, out).write(rows.where(batch), str(step)))
+    assert [row.seq for row in RollingWriter(FileSink("a"), out).quarantine.read().collect()] == [1]
+
+
+def test_the_rows_of_sinks_that_cannot_run_are_reported_and_kept(spark, out):
+    settings = [dict(operator_id=1, op_kind="sink", has_input=False, path_param="f", tuples_per_file=-1)]
+    writer = RollingWriter(DeployedSinks(configs=spark.createDataFrame(settings, OPERATOR_CONFIGS)), out)
+    for step in "01":
+        writer.write(tuples(spark, "ab").union(tuples(spark, "c", sink_id=2, first_seq=2)), step)
+    assert sorted(writer.rejected.read().collect()) == [(1, "negative_limit", 2), (2, "no_settings", 1)]
+    assert sorted(row.line_text for row in writer.quarantine.read().collect()) == ["a", "b", "c"]
+
+
+def copy_requests(spark, rows):
+    return spark.createDataFrame([(number, 1, NOON, *row) for number, row in enumerate(rows)], COPY_REQUESTS)
+
+
+def test_a_copier_neither_repeats_a_request_nor_conflicts_with_itself(spark, out, tmp_path, despite_crashes):
+    local = Site(make_store(tmp_path / "in", {"/a": b"A", "/b": b"B"}))
+    copier = Copier(local, Site(out.files), Name(column="local_file"), Name(column="remote_file"))
+    rows = [(True, "a", "t", False, False), (True, "b", "t", False, False), (True, "b", "u", False, False)]
+    for step, end in enumerate([1, 3]):
+        despite_crashes(lambda: CopyFlow(copier, out).process(copy_requests(spark, rows[:end]), str(step)))
+    log = CopyFlow(copier, out).log.read().orderBy("request_id")
+    assert [row.status for row in log.collect()] == ["created", "conflict", "created"]
+    assert written(out) == {"/t": b"A", "/u": b"B"}
+
+
+def test_moves_both_ways_lose_no_file_wherever_they_are_stopped(spark, out, despite_crashes):
+    moves = [
+        (True, "a", "spare", "moved"),
+        (False, "a", "b", "moved"),
+        (True, "c", "spare", "conflict"),
+        (True, "c", "n" * 300, "failed"),
+        (True, "d", "b/below", "moved"),
+        (False, "back", "spare", "moved"),
+        (True, "back", "b", "failed"),
+    ]
+    rows = [(*move[:3], False, True) for move in moves]
+    no_folders = Site(catalog=spark.sql("SELECT '/' AS file_path, true AS is_dir"))
+    copier = Copier(no_folders, no_folders, Name(column="local_file"), Name(column="remote_file"))
+    with Scratch(spark) as stores:
+        make_store(stores.store.root, {"/local/a": b"A", "/remote/b": b"B", "/local/c": b"C", "/local/d": b"D"})
+        for step, end in enumerate([5, 7]):
+            despite_crashes(lambda: MoveFlow(copier, stores, out).process(copy_requests(spark, rows[:end]), str(step)))
+        expected = {"/local/a": b"B", "/local/back": b"A", "/local/c": b"C", "/remote/b/below": b"D"}
+        assert files_in(stores.store) == expected
+    log = MoveFlow(copier, stores, out).log.read().orderBy("request_id").collect()
+    assert [row.status for row in log] == [move[3] for move in moves]
+    assert [row.message.startswith("ERROR :") for row in log] == [move[3] != "moved" for move in moves]
+
+
+def test_a_fetched_poll_counts_once_in_whatever_batch_it_returns(spark, out, tmp_path, despite_crashes):
+    sites = Site(make_store(tmp_path / "in", {"/d/a": b"A"})), Site(out.files)
+    polls = [("/d", NOON + timedelta(hours=hour), "a", False, 1, hour) for hour in (1, 2)]
+    for step in range(2):
+        batch = spark.createDataFrame(polls[: step + 1], DIR_LISTINGS)
+        despite_crashes(lambda: FetchFlow(*sites, "/to", out).process(batch, str(step)))
+    assert FetchFlow(*sites, "/to", out).fetched_files().first().copy_count == 2 and written(out) == {"/to/d/a": b"A"}
+
+
+def test_a_switching_scanner_emits_once_through_crashes_and_late_repeats(spark, out, despite_crashes):
+    polls = spark.createDataFrame([(path, NOON, "f", False, 1, ord(path[1])) for path in ("/d", "/e")], DIR_LISTINGS)
+    orders = [(number, 1, NOON + timedelta(hours=number), name) for number, name in enumerate("de")]
+    catalog = polls.selectExpr("dir_path AS file_path", "true AS is_dir")
+    scanner = despite_crashes(lambda: SwitchingScanner(polls, catalog, "/", out))
+    for step, batch in enumerate([orders[:1], orders, orders[:1]]):
+        despite_crashes(lambda: scanner.follow(spark.createDataFrame(batch, SCAN_CONTROLS), str(step)))
+    emissions = despite_crashes(scanner.finish).select("emit_no", "file_path")
+    assert sorted(emissions.collect()) == [(1, "/d/f"), (2, "/e/f")]
