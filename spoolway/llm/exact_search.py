@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from spoolway.folders import measured, pinned
 from spoolway.llm.mtree import MTree, Sphere
-from spoolway.llm.support.arrays import as_lists, as_struct, batch_function, bounds_of
+from spoolway.llm.support.arrays import as_lists, as_struct, batch_function
 from spoolway.llm.support.frames import bounded_sample, settle
 from spoolway.llm.support.vectors import TILE_SIZE, TileSearch, as_matrix, usable_vectors
+from spoolway.operators.batches import bounds_of
 
 _MIN_REGIONS = 8
 _ROWS_AT_ONCE = 512

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import pinned, workspace
-from spoolway.llm.support.arrays import as_binary, as_struct, code_points, mix, raw_bytes, text_function, text_slices
+from spoolway.llm.support.arrays import as_struct, code_points, text_function, text_slices
 from spoolway.llm.support.frames import with_derived
+from spoolway.operators.batches import as_binary, mix, raw_bytes
 
 UNDETERMINED = "und"
 

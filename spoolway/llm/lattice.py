@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from spoolway.llm.support.arrays import as_lists, bounds_of, code_points, raw_bytes
+from spoolway.llm.support.arrays import as_lists, code_points
+from spoolway.operators.batches import bounds_of, raw_bytes
 
 # One more than the last code point: stands between fragments, and is in no piece.
 _GAP = 0x110000

@@ -15,8 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spoolway.llm.minhash import Banding, sliding_minimum
-from spoolway.llm.support.arrays import as_lists, as_struct, bounds_of, ranges, text_function
+from spoolway.llm.support.arrays import as_lists, as_struct, text_function
 from spoolway.llm.support.words import Shingler, Words
+from spoolway.operators.batches import bounds_of, ranges
 
 SPANS = "array<struct<start:int,end:int>>"
 

@@ -11,25 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one. The constants are those of the SplitMix64 finaliser."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive stretches of these lengths begin, followed by the end of the last."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
+from spoolway.operators.batches import bounds_of
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices of several ranges, one range after another."""
-    bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+SLICE_BYTES = 1 << 20
 
 
 def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
@@ -40,20 +24,6 @@ def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts back to back, and the bounds of each text in them. Nulls are empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The inverse of ``raw_bytes``; the bytes are not copied."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
 def code_points(data: np.ndarray) -> np.ndarray:
     """Decode well-formed UTF-8."""
     return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import measured, pinned
-from spoolway.llm.support.components import connected_components, relabelled
 from spoolway.llm.support.frames import join_groups
+from spoolway.operators.components import connected_components, relabelled
 from spoolway.settings import Setting
 
 # So many members of one bucket are compared in memory; fewer if they are heavy.

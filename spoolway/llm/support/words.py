@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from spoolway.llm.support.arrays import bounds_of, mix, ranges
+from spoolway.operators.batches import bounds_of, mix, ranges
 
 _BASE = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)

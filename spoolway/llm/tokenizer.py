@@ -17,8 +17,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from spoolway.llm.lattice import Lattice, Vocabulary
-from spoolway.llm.support.arrays import as_binary, as_lists, bounds_of, raw_bytes, text_function
+from spoolway.llm.support.arrays import as_lists, text_function
 from spoolway.llm.support.expressions import let
+from spoolway.operators.batches import as_binary, bounds_of, raw_bytes
 
 _SLICE_BYTES = 2 << 20
 _ENCODED = """ids array<int>, score double,
