@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spoolway.folders import pinned
 from spoolway.llm.support.arrays import text_function
 from spoolway.llm.support.buckets import Buckets
-from spoolway.llm.support.frames import join_groups, seniority, settle, spare_name
+from spoolway.llm.support.frames import join_groups, seniority, settle, sift, spare_name
 
 _SEED = 42
 # The votes of so many shingles fit in 16-bit counters.
@@ -69,11 +69,13 @@ class SimHash:
 
         Rows without an id come last, a hash of the row settles equal ids, and a repeated row stays once.
         """
-        claim = F.struct(seniority(self.id_col).alias("id"), _row_hash(docs).alias("row"))
-        prints = docs.select(claim.alias("claim"), self.fingerprint().alias("fingerprint"))
-        name = spare_name()
-        firsts = settle(docs.sparkSession, lambda: _first_claims(self._classes(prints)).select("first")).toDF(name)
-        return docs.withColumn(name, claim).dropDuplicates([name]).join(firsts, name, "left_semi").drop(name)
+        claim = {spare_name(): seniority(self.id_col), spare_name(): _row_hash(docs)}
+        (rank, row_hash), stays = claim, spare_name()
+        prints = docs.select(F.struct(*claim.values()).alias("claim"), self.fingerprint().alias("fingerprint"))
+        contested = settle(docs.sparkSession, lambda: self._contested(prints)).toDF(rank, row_hash, stays)
+        doubtful, single = sift(docs.withColumns(claim), F.col(row_hash), contested.select(row_hash))
+        winners = doubtful.dropDuplicates([*claim]).join(contested.where(~F.col(stays)), [*claim], "left_anti")
+        return single.drop(*claim).union(winners.drop(*claim))
 
     def components(self, fingerprints: DataFrame) -> DataFrame:
         """Return ``node`` and ``component`` for those of the distinct values in ``node`` that have a link."""
@@ -85,10 +87,16 @@ class SimHash:
 
         return Buckets(pinned(self._postings(fingerprints))).components(similar)
 
+    def _contested(self, prints: DataFrame) -> DataFrame:
+        """The claims of the rows that go or are repeated, and whether one such row ``stays``."""
+        claims = self._with_first_claim(prints).groupBy("claim", F.expr("claim = first AS stays")).count()
+        return claims.where("count > 1 OR NOT stays").select("claim.*", "stays")
+
     def _with_first_claim(self, prints: DataFrame) -> DataFrame:
         prints = pinned(prints.withColumn("row", F.monotonically_increasing_id()))
         classes = pinned(self._classes(prints))
-        firsts = join_groups(classes, _first_claims(classes), "component", "node")
+        firsts = classes.groupBy("component").agg(F.min("claim").alias("first"), F.count("*").alias("size"))
+        firsts = join_groups(classes, firsts, "component", "node")
         firsts = firsts.selectExpr("node AS fingerprint", "copies AS size", "first")
         return join_groups(prints, firsts, "fingerprint", "row").drop("row")
 
@@ -127,10 +135,6 @@ class SimHash:
         return postings.select(F.explode("buckets").alias("bucket"), "node", F.lit(1).alias("weight"))
 
 
-def _first_claims(classes: DataFrame) -> DataFrame:
-    return classes.groupBy("component").agg(F.min("claim").alias("first"), F.count("*").alias("size"))
-
-
 def _mask(low: int, high: int) -> str:
     return f"shiftleft(shiftrightunsigned(-1L, {64 - (high - low)}), {low})"
 

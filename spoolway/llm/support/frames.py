@@ -8,12 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoolway.folders import measured, pinned_result
+from spoolway.folders import measured, pinned, pinned_result
 
 LAST_ID = (1 << 63) - 1
 
 _MIN_SHARE_ROWS = 256
 _MAX_SALTED_KEYS = 250_000
+_MAX_BITMAP_WORDS = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,14 +43,41 @@ def bounded_sample(frame: DataFrame, total: int, limit: int, *by: str) -> DataFr
     return frame.where(F.pmod(lot, F.lit(max(total, 1))) < 2 * limit + 64).orderBy(lot, *by).limit(limit)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows into those whose ``key`` may be in the one column of a stored table, and those whose key is not.
+
+    The latter need not go through the shuffle of a join with that table. The test is a broadcast bitmap of at
+    most 2^20 words of 64 bits. With more keys than that can tell apart, all rows are in the first part.
+    """
+    count = wanted.count()
+    if count > _MAX_BITMAP_WORDS * 32:
+        return rows, rows.limit(0)
+    words, word, bits = min(count // 4 + 1, _MAX_BITMAP_WORDS), spare_name(), spare_name()
+
+    def address(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+        return F.pmod(hashed, F.lit(words)), bit
+
+    own_word, own_bit = address(F.col("key"))
+    bitmap = pinned(wanted.toDF("key").groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits)))
+    own_word, own_bit = address(key)
+    tested = rows.join(F.broadcast(bitmap), own_word == F.col(word), "left")
+    is_set = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(own_bit) != 0
+    return tested.where(is_set).drop(word, bits), tested.where(~is_set).drop(word, bits)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, *, is_sparse: bool = False) -> DataFrame:
     """Inner join of rows with a summary of their groups, which has one row per ``key`` and the group's ``size``.
 
     A large group is dealt into shares by a hash of ``spread_by``, and its summary goes to every share. A
     share is no smaller than 1/250,000 of all rows, which bounds the broadcast list of salted keys.
+    ``is_sparse`` says that most rows have no group, and are worth sifting out first.
     """
     groups, total, largest = measured(groups, "coalesce(sum(size), 0)", "coalesce(max(size), 0)")
     share = max(_MIN_SHARE_ROWS, total // _MAX_SALTED_KEYS)
+    if is_sparse and total:
+        rows, _ = sift(rows, F.col(key), groups.select(key))
     if largest <= share:
         return (rows if total else rows.limit(0)).join(groups.drop("size"), key)
     groups = groups.withColumn("shares", F.ceil(F.col("size") / share)).drop("size")

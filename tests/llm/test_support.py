@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spoolway.llm.support.buckets import Buckets
 from spoolway.llm.support.expressions import running
-from spoolway.llm.support.frames import bounded_sample, join_groups, settle
+from spoolway.llm.support.frames import bounded_sample, join_groups, settle, sift
 from spoolway.llm.support.words import Shingler, Words
 from spoolway.operators.components import connected_components
 from tests.llm.corpus import components, words_of
@@ -48,6 +48,12 @@ def test_a_hot_group_is_joined_in_many_tasks(crowded_spark):
     assert sum(loads) == 30_000 and max(loads) < 10_000
 
 
+def test_sifting_loses_no_row_and_spares_most_others_the_join(spark):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 50)
+    doubtful, spared = ({row.id for row in part.collect()} for part in sift(rows, F.col("id"), wanted))
+    assert doubtful >= set(range(0, 20_000, 50)) and len(doubtful) < 2000 and len(spared) == 20_000 - len(doubtful)
+
+
 def test_only_the_result_of_a_job_stays_in_shared_storage(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("spoolway/*"))
