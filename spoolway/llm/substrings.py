@@ -22,7 +22,7 @@ from spoolway.folders import pinned
 from spoolway.llm import passages
 from spoolway.llm.minhash import Banding, jaccard_matrix
 from spoolway.llm.support.buckets import Buckets
-from spoolway.llm.support.frames import join_groups, seniority, settle, spare_name, with_derived
+from spoolway.llm.support.frames import join_groups, seniority, settle, sift, spare_name, with_derived
 
 # A text is known by the document that owns it and a hash, since ids may repeat or be missing.
 _TEXT = ["owner", "text_hash"]
@@ -68,15 +68,17 @@ class SubstringDedup:
         text, found = F.col(self.text_col), spare_name()
         owner, text_hash = seniority(self.id_col), F.xxhash64(text)
         texts = docs.select(owner.alias("owner"), text_hash.alias("text_hash"), text.alias("text"))
-        repeats = settle(docs.sparkSession, lambda: self._repeats(texts)).select(F.struct("*").alias(found))
+        repeats = settle(docs.sparkSession, lambda: self._repeats(texts))
+        doubtful, clean = sift(docs, text_hash, repeats.select("text_hash"))
         same_text = (owner == F.col(found)["owner"]) & (text_hash == F.col(found)["text_hash"])
-        joined, spans = docs.join(repeats, same_text, "left"), F.col(found)["spans"]
+        joined = doubtful.join(repeats.select(F.struct("*").alias(found)), same_text, "left")
+        spans, nothing = F.col(found)["spans"], F.array().cast(passages.SPANS)
 
         def outputs(cut: Column) -> dict[str, Column]:
-            removed = F.coalesce(cut["removed"], F.array().cast(passages.SPANS))
-            return {self.text_col: F.coalesce(cut["text"], text), removed_col: removed}
+            return {self.text_col: F.coalesce(cut["text"], text), removed_col: F.coalesce(cut["removed"], nothing)}
 
-        return with_derived(joined, passages.cut(F.when(spans.isNotNull(), text), spans), outputs).drop(found)
+        treated = with_derived(joined, passages.cut(F.when(spans.isNotNull(), text), spans), outputs).drop(found)
+        return treated.union(clean.withColumn(removed_col, nothing))
 
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """The word ranges (``spans``) to cut from each text that has any."""
@@ -109,8 +111,10 @@ class SubstringDedup:
         """The ``hashes`` of the shingles of paragraphs, which have a ``node``, and of the windows of runs."""
         length = F.when(F.col("node").isNull(), self.min_words).otherwise(self.shingle_words).alias("length")
         wanted = parts.groupBy(_TEXT).agg(F.collect_set(F.struct("start", "end", length, "node")).alias("part"))
+        wanted = pinned(wanted)
+        texts, _ = sift(texts, F.col("text_hash"), wanted.select("text_hash"))
         return (
-            texts.join(pinned(wanted), _TEXT)
+            texts.join(wanted, _TEXT)
             .dropDuplicates(_TEXT)
             .select(*_TEXT, "part", passages.shingle_hashes(F.col("text"), F.col("part")).alias("hashes"))
             .select(*_TEXT, F.inline(F.arrays_zip("part", "hashes")))
@@ -148,7 +152,7 @@ def _colliding_runs(sketches: DataFrame) -> DataFrame:
     runs = sketches.select(*_TEXT, "row", F.inline("runs"))
     totals = (F.min("text_hash") < F.max("text_hash")).alias("is_shared"), F.count("*").alias("size")
     shared = runs.groupBy("min_hash").agg(*totals).where("is_shared").drop("is_shared")
-    return join_groups(runs, shared, "min_hash", "row").select(_SPAN)
+    return join_groups(runs, shared, "min_hash", "row", is_sparse=True).select(_SPAN)
 
 
 def _later_paragraphs(paragraphs: DataFrame, distinct: DataFrame, components: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class Buckets:
             .agg(F.min("bucket").alias("bucket"))
             .drop("roster")
         )
-        members = join_groups(postings, shared, "bucket", "node").withColumn("block", _dealt("blocks"))
+        members = join_groups(postings, shared, "bucket", "node", is_sparse=True).withColumn("block", _dealt("blocks"))
         self._members, self._in_split_buckets = measured(members, "count_if(blocks > 1)")
 
     def nodes(self) -> DataFrame:
