@@ -38,15 +38,15 @@ def settle(visits: DataFrame) -> DataFrame:
     ``visits`` has ``request_id``, ``place``, ``accepts``, ``leaves`` and the place's initial ``state``.
     """
     visits = pinned(visits)
-    pending, verdicts = visits.selectExpr("*", f"{_BEFORE_ALL}L AS since", "boolean(NULL) AS ok"), []
+    pending, rulings = visits.selectExpr("*", f"{_BEFORE_ALL}L AS since", "boolean(NULL) AS ok"), []
     for passes in count(1):
         pending, unsettled = measured(_assessed(pending), "count_if(ok IS NULL)")
         if unsettled and passes >= _PASSES_BEFORE_FOLDING:
             pending, unsettled = measured(_folded(pending), "count_if(ok IS NULL)")
-        verdicts.append(pending.where("ok IS NOT NULL").select("request_id", "ok"))
+        rulings.append(pending.where("ok IS NOT NULL").select("request_id", "ok"))
         if not unsettled:
             break
-    judged = visits.join(reduce(DataFrame.union, verdicts).distinct(), "request_id")
+    judged = visits.join(reduce(DataFrame.union, rulings).distinct(), "request_id")
     return (
         Ordered.of(judged, ["place"], ["request_id"], pin=True)
         .running(_last=previous(F.expr(_LAST_WRITE)))
@@ -61,7 +61,7 @@ def _assessed(pending: DataFrame) -> DataFrame:
     kinds = (ABSENT, FILE, FOLDER)
     may_leave = "IF(ok IS NULL AND leaves = {}, request_id, NULL)"
     open_writes = {f"_{kind}": previous(F.expr(may_leave.format(kind))) for kind in kinds}
-    verdict = F.min("_allowed").over(Window.partitionBy("request_id"))
+    ruling = F.min("_allowed").over(Window.partitionBy("request_id"))
     return (
         Ordered.of(pending.where("ok IS NOT FALSE"), ["place", "since"], ["request_id"])
         .running(_last=previous(F.expr(_LAST_WRITE)), **open_writes)
@@ -69,8 +69,8 @@ def _assessed(pending: DataFrame) -> DataFrame:
         .with_columns(state="coalesce(_last.leaves, state)", since="coalesce(_last.request_id, since)")
         .with_columns(_possible=" | ".join(["state", *(f"IF(_{kind} >= since, {kind}, 0)" for kind in kinds)]))
         .with_columns(_allowed="CASE _possible & accepts WHEN 0 THEN -1 WHEN _possible THEN 1 ELSE 0 END")
-        .rows.withColumn("_verdict", verdict)
-        .selectExpr(*_VISIT, "nullif(_verdict, 0) > 0 AS ok")
+        .rows.withColumn("_ruling", ruling)
+        .selectExpr(*_VISIT, "nullif(_ruling, 0) > 0 AS ok")
     )
 
 

@@ -78,7 +78,7 @@ class MoveFlow:
 
     def copy(self, requests: DataFrame, step: str) -> None:
         """The first half of a batch: plan it, and carry out and log all its copies."""
-        plan = self._plans.put(step, lambda: self._plan(self._progress.unseen(requests, step)))
+        plan = self._plans.put(step, lambda: self._plan(self._progress.unseen(requests, step), step))
         endangered = plan.where("read_from != origin")
         aside = endangered.selectExpr("origin AS source_path", "read_from AS target_path").distinct()
         kept = self._kept.put(step, lambda: copy_files(aside, self._places, self._places))
@@ -97,15 +97,15 @@ class MoveFlow:
         for tables in (self._plans, self._kept, self._cleared):
             tables.discard_before(step)
 
-    def _plan(self, requests: DataFrame) -> DataFrame:
+    def _plan(self, requests: DataFrame, step: str) -> DataFrame:
         local, remote = (self._working_copy.child(name).store for name in ("local", "remote"))
         source, target = replace(self._uploader.source, store=local), replace(self._uploader.target, store=remote)
         plan, endings = plan_moves(requests, replace(self._uploader, source=source, target=target), self._places.store)
         for place in ("origin", "source_place", "target_place"):
             ends_as = endings.toDF(place, f"{place.removesuffix('_place')}_ends_as")
             plan = lookup_join(pinned_if_large(plan), ends_as, [place], _ORDER)
-        read_from = f"IF(origin_ends_as IN ({FILE}, {FOLDER}), '/aside/' || sha2(origin, 256), origin) AS read_from"
-        return plan.selectExpr("*", read_from)
+        aside = f"'/aside/{step}-' || sha2(origin, 256)"
+        return plan.selectExpr("*", f"IF(origin_ends_as IN ({FILE}, {FOLDER}), {aside}, origin) AS read_from")
 
     def _carried_out(self, plan: DataFrame) -> DataFrame:
         problem = """CASE WHEN source_path IS NULL THEN 'a file name is missing'

@@ -162,14 +162,14 @@ class VerifiedFetchFlow(FetchFlow):
         sources = self._block_digests(log, "source_path", self._source).toDF("source_path", "block_count", "_source")
         copies = self._block_digests(log, "target_path", self._target).toDF("target_path", "_count", "_copy")
         mismatch = F.expr("IF(ok AND NOT _source <=> _copy, target_path || ' differs from ' || source_path, NULL)")
-        verdict = {
+        findings = {
             "block_count": F.expr("IF(ok, coalesce(block_count, 0), NULL)"),
             "ok": F.col("ok") & mismatch.isNull(),
             "problem": F.coalesce(mismatch, "problem"),
             "message": F.coalesce(error_message(mismatch), "message"),
         }
         compared = log.join(sources, "source_path", "left").join(copies, "target_path", "left")
-        return compared.withColumns(verdict).drop("_source", "_count", "_copy")
+        return compared.withColumns(findings).drop("_source", "_count", "_copy")
 
     def _block_digests(self, log: DataFrame, path: str, site: Site) -> DataFrame:
         """Each copied file's number of blocks, and a digest to which they contribute from any task."""

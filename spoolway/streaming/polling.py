@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 from abc import ABC, abstractmethod
@@ -45,7 +46,8 @@ class Poller(ABC):
             yield query
         finally:
             with self._gate:
-                query.stop()
+                self._next_poll, self._wanted_until = math.inf, 0.0
+            query.stop()
 
     @contextmanager
     def holding_still(self, query: StreamingQuery) -> Iterator[None]:
