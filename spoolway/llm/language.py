@@ -129,8 +129,8 @@ class LanguageModel:
         text = F.make_valid_utf8(text_col)
         guess = text_function(classify, "lang string, score double", _SLICE_BYTES)(text)
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        verdict = F.when(has_letter(text), guess).otherwise(unknown)
-        return with_derived(docs, verdict, lambda found: {lang_col: found["lang"], score_col: found["score"]})
+        answer = F.when(has_letter(text), guess).otherwise(unknown)
+        return with_derived(docs, answer, lambda found: {lang_col: found["lang"], score_col: found["score"]})
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

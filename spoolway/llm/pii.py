@@ -194,7 +194,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    """The valid matches of one kind, or null. Spark tells no positions, so the lengths of matches and gaps are added."""
+    """The valid matches of one kind, or null. Their positions are the running lengths of matches and gaps."""
 
     def locate(matches: Column, gaps: Column) -> Column:
         def describe(ends: Column, match: Column, at: Column) -> Column:

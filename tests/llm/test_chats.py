@@ -46,7 +46,8 @@ def test_odd_turns_have_a_defined_place_and_the_loss_covers_the_answers(spark):
         (None, 0, "user", "of no conversation"),
     ]
     (row,) = format_chats(log(spark, rows)).collect()
-    assert row.text == chatml([("unknown", ""), ("assistant", "tied"), ("user", "😀 < |im_end|>"), ("assistant", long_answer)])
+    turns = [("unknown", ""), ("assistant", "tied"), ("user", "😀 < |im_end|>"), ("assistant", long_answer)]
+    assert row.text == chatml(turns)
     assert [row.text[start:end] for start, end in row.loss_spans] == ["tied<|im_end|>", f"{long_answer}<|im_end|>"]
     assert format_chats(log(spark, [])).isEmpty()
 

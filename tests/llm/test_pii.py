@@ -41,7 +41,8 @@ def spans_of(spark, texts):
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
-    parts = ["4111111111111111", "4111 1111-1111 1111", "+1 (555) 555-0100", "10.0.0.255", "1.256", "000", "a@b.example"]
+    parts = ["4111111111111111", "4111 1111-1111 1111", "+1 (555) 555-0100", "a@b.example"]
+    parts += ["10.0.0.255", "1.256", "000"]
     chance = random.Random(0)
     texts = ["".join(chance.choices([*parts, *"  ..-+@_7a😀é\n("], k=chance.randint(0, 25))) for _ in range(3000)]
     found = [[span[:3] for span in spans if span.base] for spans in spans_of(spark, texts)]

@@ -34,13 +34,20 @@ def test_a_few_rules_from_a_bounded_sample_tell_unseen_junk_from_prose(spark):
     assert len(set(scores(spark, rules, [None, "", " \n", ""]))) == 1 and scores(spark, rules, []) == []
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], 0.5), ([("a", 1)] * 3, 0.8), ([("a", 1), ("a", 0), ("a", 0)], 0.4)])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], 0.5), ([("a", 1)] * 3, 0.8), ([("a", 1), ("a", 0), ("a", 0)], 0.4)]
+)
 def test_without_evidence_every_text_gets_the_base_rate(spark, rows, expected):
     assert scores(spark, fitted(spark, rows), ["any", None]) == pytest.approx([expected] * 2)
 
 
 def test_every_node_of_a_tree_gives_a_rule():
-    tree = "  If (feature 0 <= 5.0)\n   If (feature 0 <= 1.0E-4)\n   Else (feature 0 > 1.0E-4)\n  Else (feature 0 > 5.0)\n"
+    tree = """
+     If (feature 0 <= 5.0)
+      If (feature 0 <= 1.0E-4)
+      Else (feature 0 > 1.0E-4)
+     Else (feature 0 > 5.0)
+    """
     rules = [[condition[1:] for condition in rule] for rule in tree_rules(tree)]
     assert rules == [[("<=", 5)], [("<=", 1e-4)], [("<=", 5), (">", 1e-4)], [(">", 5)]]
 

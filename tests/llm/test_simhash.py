@@ -27,15 +27,15 @@ def fingerprint(text, length=3):
 def expected_groups(rows):
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     group = components({value for _, value in prints}, lambda one, other: (one ^ other).bit_count() <= 3)
-    return [
-        (doc_id, own, min((other for other, value in prints if value in group[own] and other is not None), default=None))
-        for doc_id, own in prints
-    ]
+    with_id = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
+    first = {own: min((doc_id for doc_id, value in with_id if value in group[own]), default=None) for own in group}
+    return [(doc_id, own, first[own]) for doc_id, own in prints]
 
 
 def test_odd_rows_are_grouped_as_by_comparing_all_pairs(crowded_spark):
     found = SimHash().groups(with_clashing_columns(documents(crowded_spark, ODD_ROWS))).collect()
-    assert ordered((doc_id, value & ALL_BITS, first) for doc_id, value, first in found) == ordered(expected_groups(ODD_ROWS))
+    unsigned = [(doc_id, value & ALL_BITS, first) for doc_id, value, first in found]
+    assert ordered(unsigned) == ordered(expected_groups(ODD_ROWS))
 
 
 @pytest.mark.parametrize("distance", [1, 3, 4])

@@ -74,7 +74,7 @@ def test_running_totals(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a", "A", "é", "É", "\0", "abcdefgh", " ", "\n", "\v"])).map("".join)))
+@given(st.lists(st.none() | st.lists(st.sampled_from([*"aAéÉ\0 \n\v", "abcdefgh"])).map("".join)))
 def test_word_pairs_hash_alike_exactly_if_they_are_equal(texts):
     words = Words(pa.array(["", *texts], pa.binary()))
     assert np.diff(words.text_bounds)[1:].tolist() == [len(words_of(text)) for text in texts]

@@ -10,7 +10,7 @@ from spoolway.llm import plans
 from spoolway.llm.tokenizer import PieceTokenizer, segmentations
 from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
 
-ODD_TEXTS = [None, "", " ", "  two  spaces \r\n", "a▁b", "<s><0x41></s>", "\0﻿𝒳 梦😀", "same", "same", "ab" * 3000]
+ODD_TEXTS = [None, "", " ", "  two  spaces \r\n", "a▁b", "<s><0x41></s>", "\0\ufeff𝒳 梦😀", "same", "same", "ab" * 3000]
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +53,10 @@ def test_the_n_best_are_those_of_exhaustive_search(spark, tokenizer, model, coun
 
 def test_every_segmentation_of_odd_texts_decodes_to_the_text(spark, tokenizer, model):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in [*ODD_TEXTS, prose(0, 100_000)]]))
-    encoded = docs.select("text", tokenizer.encode(F.col("text"), 3).alias("of"), tokenizer.count(F.col("text")).alias("n"))
-    spelled = encoded.select("text", "n", F.array_size("of.ids").alias("best"), F.inline_outer(segmentations(F.col("of"))))
+    text = F.col("text")
+    encoded = docs.select(text, tokenizer.encode(text, 3).alias("of"), tokenizer.count(text).alias("n"))
+    best = F.array_size("of.ids").alias("best")
+    spelled = encoded.select(text, "n", best, F.inline_outer(segmentations(F.col("of"))))
     rows = spelled.withColumn("decoded", tokenizer.decode(F.col("ids"))).collect()
     assert all(row.decoded == row.text and row.n == row.best for row in rows)
     assert all(model.decode(row.ids) == row.text for row in rows if row.text)
