@@ -146,11 +146,9 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's four best segmentations, and whether decoding the best restores its text."""
-    tokenizer = load_tokenizer(spark, model_path)
-    docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", "text", tokenizer.encode(F.col("text"), n_best=4).alias("encoded"))
-    round_trip = tokenizer.decode(F.col("encoded.ids")).eqNullSafe(F.col("text")).alias("round_trip")
-    return encoded.select("doc_id", F.array_size("encoded.ids").alias("n_tokens"), "encoded.*", round_trip)
+    encoded = load_tokenizer(spark, model_path).encode(F.col("text"), n_best=4, verify=True)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", encoded.alias("encoded"))
+    return docs.select("doc_id", F.array_size("encoded.ids").alias("n_tokens"), "encoded.*")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -42,22 +42,28 @@ class PieceTokenizer:
     def __init__(self, spark: SparkSession, model_path: str):
         self._shared = spark.sparkContext.broadcast(tuple(Vocabulary.load(model_path)))
 
-    def encode(self, text: Column, n_best: int = 1) -> Column:
+    def encode(self, text: Column, n_best: int = 1, verify: bool = False) -> Column:
         """A struct of the best segmentation's ``ids`` and ``score``, and up to ``n_best - 1`` ``alternatives``.
 
         These come best first. Each has its ``score`` and the ``edits`` that make it: ``ids`` to put in place of
         the best ones from ``start`` up to ``end``. ``segmentations`` spells them out.
+
+        With ``verify``, the same task decodes the best ids again, and ``round_trip`` tells whether that gave the text.
         """
         if n_best < 1:
             raise ValueError("n_best must be positive")
         shared = self._shared
 
         def compute(texts: pa.Array) -> pa.Array:
-            batch = _Segmented(Vocabulary(*shared.value), texts)
-            fields = [batch.ids(), pa.array(batch.scores), batch.alternatives(n_best - 1)]
-            return pa.StructArray.from_arrays(fields, ["ids", "score", "alternatives"], mask=texts.is_null())
-
-        return text_function(compute, _ENCODED, _SLICE_BYTES)(F.make_valid_utf8(text))
+            vocabulary = Vocabulary(*shared.value)
+            batch = _Segmented(vocabulary, texts)
+            fields = {"ids": batch.ids(), "score": batch.scores, "alternatives": batch.alternatives(n_best - 1)}
+            if verify:
+                fields["round_trip"] = pc.equal(_surfaces(vocabulary, fields["ids"]), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=texts.is_null())
+
+        returns = f"{_ENCODED}, round_trip boolean" if verify else _ENCODED
+        return text_function(compute, returns, _SLICE_BYTES)(F.make_valid_utf8(text))
 
     def count(self, text: Column) -> Column:
         """The number of ids in the best segmentation."""
