@@ -52,7 +52,7 @@ class Polytopes:
         self._axes = [1 << (min(full_bits, bits - used) - 1) for used in range(0, bits, full_bits)]
         shape = (tables, len(self._axes), _ROTATION_ROUNDS, self._dimensions, 1)
         self._signs = np.random.default_rng(seed).choice([-1.0, 1.0], shape)
-        self.bucket_count = tables << bits
+        self.bucket_count, self.is_coarsest = tables << bits, bits == full_bits
 
     def homes(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
@@ -90,7 +90,8 @@ class CrossPolytopeSearch:
     """Finds about ``recall`` of each query's ``k`` largest inner products.
 
     Every row is indexed, in ``tables`` tables with buckets of about ``bucket_rows`` rows. The number of
-    probes is fitted on at most ``sample_queries`` queries.
+    probes is fitted on at most ``sample_queries`` queries. Where it would exceed ``max_probes``, the buckets are
+    made larger instead.
     """
 
     k: int = 20
@@ -98,12 +99,14 @@ class CrossPolytopeSearch:
     tables: int = 6
     bucket_rows: int = 1024
     sample_queries: int = 256
+    max_probes: int = 1024
     seed: int = 1
     id_col: str = "vec_id"
     vector_col: str = "embedding"
 
     def __post_init__(self) -> None:
-        if min(self.k, self.tables, self.bucket_rows, self.sample_queries) < 1 or not 0 < self.recall <= 1:
+        counts = self.k, self.tables, self.bucket_rows, self.sample_queries, self.max_probes
+        if min(counts) < 1 or not 0 < self.recall <= 1:
             raise ValueError("all counts must be positive, and recall must lie in (0, 1]")
 
     def search(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -120,13 +123,13 @@ class CrossPolytopeSearch:
         sizes = "count(*)", "coalesce(max(size(vector)), 1)"
         rows, row_count, row_width = measured(usable_vectors(vectors, self.id_col, self.vector_col, False), *sizes)
         queries, query_count, width = measured(usable_vectors(queries, self.id_col, self.vector_col, False), *sizes)
-        polytopes = Polytopes(max(width, row_width), self.tables, row_count / self.bucket_rows, self.seed)
-        tiles = TileSearch(self.k, polytopes.width, "double")
+        rows, queries, tiles = _real(rows), _real(queries), TileSearch(self.k, max(width, row_width), "double")
 
-        index = pinned(_real(rows).withColumn("buckets", _buckets(polytopes)))
-        queries = _real(queries)
-        sample = pinned(bounded_sample(queries, query_count, self.sample_queries, "id"))
-        probe_count, recall = self._fit_probes(polytopes, sample, tiles.exhaustive(index, sample), index)
+        sample = bounded_sample(queries, query_count, self.sample_queries, "id").toArrow()
+        truth = tiles.scan(rows, sample).selectExpr("query_id", "vec_id AS id")
+        neighbours = rows.join(F.broadcast(pinned(truth)), "id").toArrow()
+        polytopes, probe_count, recall = self._fit(sample, neighbours, tiles.width, row_count)
+        index = pinned(rows.withColumn("buckets", _buckets(polytopes)))
         probes = pinned(queries.withColumn("buckets", _buckets(polytopes, probe_count)))
 
         found = tiles.ranked(tiles.hits(_posted(index), _posted(probes)))
@@ -137,26 +140,32 @@ class CrossPolytopeSearch:
             found = found.join(served, "query_id", "left_semi").unionByName(tiles.exhaustive(index, starved))
         return found.withColumn("sample_recall", F.lit(recall))
 
-    def _fit_probes(
-        self, polytopes: Polytopes, sample: DataFrame, truth: DataFrame, index: DataFrame
-    ) -> tuple[int, float]:
-        """The least number of probes that finds enough of the sample's true neighbours, and the share found."""
-        wanted = F.broadcast(truth.selectExpr("query_id", "vec_id AS id"))
-        neighbours = index.join(wanted, "id").select("query_id", "buckets").toArrow()
-        if not len(neighbours):
-            return 1, 1.0
-        asking = sample.toArrow()
-        query_ids, vectors = asking["id"].to_numpy(), as_matrix(asking["vector"], polytopes.width)
-        owners, homes = neighbours["query_id"].to_numpy(), as_matrix(neighbours["buckets"], self.tables)
-        count, enough = self.tables, math.ceil(self.recall * len(owners))
+    def _fit(self, sample: pa.Table, neighbours: pa.Table, width: int, row_count: int) -> tuple[Polytopes, int, float]:
+        """The finest hashing under which few enough probes find the sample's true neighbours.
+
+        Also returns the least such number of probes, and the share of the neighbours that they find.
+        """
+        buckets, enough = row_count / self.bucket_rows, math.ceil(self.recall * len(neighbours))
         while True:
-            count = min(4 * count, polytopes.bucket_count)
-            needed = np.full(len(owners), np.inf)
-            for query_id, probes in zip(query_ids, polytopes.probes(vectors, count)):
-                meets = (homes[owners == query_id, :, None] == probes).any(axis=1)
-                needed[owners == query_id] = np.where(meets.any(axis=1), meets.argmax(axis=1) + 1, np.inf)
-            if (least := np.sort(needed)[enough - 1]) <= count:
-                return int(least), float(np.mean(needed <= least))
+            polytopes = Polytopes(width, self.tables, buckets, self.seed)
+            if not enough:
+                return polytopes, 1, 1.0
+            limit = polytopes.bucket_count if polytopes.is_coarsest else min(self.max_probes, polytopes.bucket_count)
+            needed = _probes_needed(polytopes, sample, neighbours, limit)
+            if (least := np.sort(needed)[enough - 1]) <= limit:
+                return polytopes, int(least), float(np.mean(needed <= least))
+            buckets /= 4
+
+
+def _probes_needed(polytopes: Polytopes, sample: pa.Table, neighbours: pa.Table, limit: int) -> np.ndarray:
+    """For each neighbour, the number of the first probe of its query that meets it; infinite beyond ``limit``."""
+    owners, homes = neighbours["query_id"].to_numpy(), polytopes.homes(as_matrix(neighbours["vector"], polytopes.width))
+    sequences = polytopes.probes(as_matrix(sample["vector"], polytopes.width), limit)
+    needed = np.full(len(owners), np.inf)
+    for query_id, probes in zip(sample["id"].to_numpy(), sequences):
+        meets = (homes[owners == query_id, :, None] == probes).any(axis=1)
+        needed[owners == query_id] = np.where(meets.any(axis=1), meets.argmax(axis=1) + 1, np.inf)
+    return needed
 
 
 def _best(buckets: np.ndarray, promise: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

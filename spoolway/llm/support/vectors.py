@@ -9,8 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spoolway.folders import measured
+from spoolway.operators.batches import Batches
 from spoolway.settings import Setting
 
 # A task holds about so many rows and so many queries of a bucket at a time.
@@ -116,15 +119,17 @@ class TileSearch:
     score_type: str
     explore: Callable[[Leaders], None] = compare_all
 
+    @property
+    def _hit_columns(self) -> str:
+        return f"query_id long, vec_id long, score {self.score_type}"
+
     def hits(self, rows: DataFrame, probes: DataFrame) -> DataFrame:
         """Return ``query_id``, ``vec_id`` and ``score``, up to ``k`` per query and tile.
 
         Both frames have ``bucket``, ``id`` and ``vector``. Probes may have a ``floor`` that hits must reach.
         """
         k, width, explore = self.k, self.width, self.explore
-        nothing = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64()}).append(
-            pa.field("score", pa.int64() if self.score_type == "long" else pa.float64())
-        )
+        nothing = to_arrow_schema(StructType.fromDDL(self._hit_columns))
 
         def search(tile_rows: pa.Table, tile_probes: pa.Table) -> pa.Table:
             if not len(tile_rows) or not len(tile_probes):
@@ -137,14 +142,25 @@ class TileSearch:
         grid = _grid(rows, probes)
         row_tiles = _tiles(rows, grid, _own("row_blocks"), _every("probe_blocks"))
         probe_tiles = _tiles(probes, grid, _every("row_blocks"), _own("probe_blocks"), floor)
-        schema = f"query_id long, vec_id long, score {self.score_type}"
-        return row_tiles.cogroup(probe_tiles).applyInArrow(search, schema)
+        return row_tiles.cogroup(probe_tiles).applyInArrow(search, self._hit_columns)
 
     def exhaustive(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
         """The exact top ``k`` of each query, by comparing it with all rows."""
         everything = F.lit(0).alias("bucket"), "id", "vector"
         return self.ranked(self.hits(rows.select(*everything), queries.select(*everything)))
 
+    def scan(self, rows: DataFrame, queries: pa.Table) -> DataFrame:
+        """Like ``exhaustive`` for a few queries, which go to the rows, so that these are not shuffled."""
+        k, width = self.k, self.width
+        probes = queries.append_column("floor", pa.nulls(len(queries), pa.float64()))
+
+        def search(batches: Batches) -> Batches:
+            for batch in filter(len, batches if len(probes) else ()):
+                compare_all(leaders := Leaders(pa.table(batch), probes, width, k))
+                yield from leaders.hits().to_batches()
+
+        return self.ranked(rows.select("id", "vector").mapInArrow(search, self._hit_columns))
+
     def ranked(self, hits: DataFrame) -> DataFrame:
         """Keep each query's ``k`` best distinct hits, with their ``rank`` from 1; ties go to the smaller id."""
         rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -72,9 +72,11 @@ def test_with_few_rows_all_are_found(spark, searcher, count):
     assert search(searcher, spark, list(vectors.items())) == list(brute_force(vectors, range(0, count, 5), 20))
 
 
-def test_recall_holds_for_queries_outside_the_fitted_sample(spark):
+@pytest.mark.parametrize("max_probes", [1024, 100])
+def test_recall_holds_outside_the_fitted_sample_with_fine_or_coarsened_buckets(spark, max_probes):
     matrix = np.random.default_rng(1).normal(size=(4000, 24)).astype(np.float32)
-    found = search(CrossPolytopeSearch(bucket_rows=16, sample_queries=50), spark, list(enumerate(matrix.tolist())))
+    searcher = CrossPolytopeSearch(bucket_rows=16, sample_queries=50, max_probes=max_probes)
+    found = search(searcher, spark, list(enumerate(matrix.tolist())))
     scores = matrix.astype(float) @ matrix.T
     np.fill_diagonal(scores, -np.inf)
     twentieth = np.sort(scores, axis=1)[:, -20]
