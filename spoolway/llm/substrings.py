@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import pinned
+from spoolway.folders import Scratch, pinned
 from spoolway.llm import passages
 from spoolway.llm.minhash import Banding, jaccard_matrix
 from spoolway.llm.support.buckets import Buckets
@@ -82,24 +82,21 @@ class SubstringDedup:
 
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """The word ranges (``spans``) to cut from each text that has any."""
-        sketch = passages.sketch(F.col("text"), self.min_words, self.shingle_words, self.banding)
-        sketches = pinned(
-            texts.select(*_TEXT, F.unhex(F.md5("text")).alias("text_digest"), sketch.alias("sketch"))
-            .select(*_TEXT, "text_digest", "sketch.*", F.monotonically_increasing_id().alias("row"))
-            .where(F.col("n_words") >= self.min_words)
-        )
-        wholes = sketches.selectExpr(*_TEXT, "0 AS start", "n_words AS end", "text_digest", "row")
-        copies = pinned(_later_holders(wholes, "text_digest", "row"))
-
-        paragraphs = sketches.select(*_TEXT, "row", F.inline("paragraphs"))
-        distinct = pinned(_distinct_paragraphs(paragraphs))
-        weight = F.ceil((F.col("end") - F.col("start")) / _WORDS_PER_WEIGHT).alias("weight")
-        buckets = Buckets(distinct.select(F.explode("bands").alias("bucket"), "node", weight))
+        # The min-hashes are the bulkiest tables, and go before the full hashes of the colliding parts come.
+        with Scratch(texts.sparkSession) as min_hashes:
+            sketches = min_hashes.save("sketches", self._sketches(texts))
+            wholes = sketches.selectExpr(*_TEXT, "0 AS start", "n_words AS end", "text_digest", "row")
+            copies = pinned(_later_holders(wholes, "text_digest", "row"))
+            runs = pinned(_colliding_runs(sketches).join(copies, _TEXT, "left_anti"))
+
+            paragraphs = sketches.select(*_TEXT, "row", F.inline("paragraphs"))
+            distinct = min_hashes.save("paragraphs", _distinct_paragraphs(paragraphs))
+            weight = F.ceil((F.col("end") - F.col("start")) / _WORDS_PER_WEIGHT).alias("weight")
+            buckets = Buckets(distinct.select(F.explode("bands").alias("bucket"), "node", weight))
+            paragraphs, distinct = pinned(paragraphs.drop("bands")), pinned(distinct.drop("bands"))
 
         suspects = distinct.join(buckets.nodes(), "node").select(*_SPAN, "node")
-        runs = _colliding_runs(sketches).join(copies, _TEXT, "left_anti")
         hashed = pinned(self._hashed(texts, suspects.unionByName(runs, allowMissingColumns=True)))
-
         shingle_sets = hashed.where("node IS NOT NULL").select("node", F.array_distinct("hashes").alias("payload"))
         threshold = self.similarity
         components = buckets.components(lambda sets: jaccard_matrix(sets) >= threshold, shingle_sets)
@@ -107,6 +104,14 @@ class SubstringDedup:
         spans = spans.unionByName(self._later_windows(hashed.where("node IS NULL")))
         return spans.groupBy(_TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
+    def _sketches(self, texts: DataFrame) -> DataFrame:
+        sketch = passages.sketch(F.col("text"), self.min_words, self.shingle_words, self.banding)
+        return (
+            texts.select(*_TEXT, F.unhex(F.md5("text")).alias("text_digest"), sketch.alias("sketch"))
+            .select(*_TEXT, "text_digest", "sketch.*", F.monotonically_increasing_id().alias("row"))
+            .where(F.col("n_words") >= self.min_words)
+        )
+
     def _hashed(self, texts: DataFrame, parts: DataFrame) -> DataFrame:
         """The ``hashes`` of the shingles of paragraphs, which have a ``node``, and of the windows of runs."""
         length = F.when(F.col("node").isNull(), self.min_words).otherwise(self.shingle_words).alias("length")
