@@ -1,8 +1,9 @@
 """Packing documents into training sequences by conflict-constrained best-fit.
 
 A document is cut only where it is longer than a sequence. Its pieces are dealt at random into shards of
-bounded size, which spreads a hot source or a large cluster of duplicates evenly. Each shard is packed from
-its largest piece down, every piece into the tightest bin that it fits and has no conflict with.
+bounded size, which spreads a hot source or a large cluster of duplicates evenly. In each shard, every
+piece goes into the tightest bin that it fits and has no conflict with. The pieces of the commonest source go
+first, since each needs a bin of its own anyway; the others follow from the largest down and fill those bins.
 """
 
 from __future__ import annotations
@@ -125,11 +126,16 @@ def _label(name: str | None) -> Column:
     return (F.lit(None) if name is None else F.col(name)).cast("string")
 
 
+def _coded(labels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each label as a number, and how often each number occurs. Null is 0 and is not counted."""
+    codes = labels.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+    return codes, np.bincount(codes, codes > 0)
+
+
 def _bitmaps(labels: pa.ChunkedArray, first_bit: int) -> list[int]:
     """One bit for each label that occurs more than once; the others cannot conflict and get none."""
-    codes = labels.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
-    is_shared = np.bincount(codes) > 1
-    is_shared[0] = False
+    codes, counts = _coded(labels)
+    is_shared = counts > 1
     bits = np.cumsum(is_shared) - is_shared + first_bit
     return [shared << bit for shared, bit in zip(is_shared[codes].tolist(), bits[codes].tolist())]
 
@@ -137,6 +143,8 @@ def _bitmaps(labels: pa.ChunkedArray, first_bit: int) -> list[int]:
 def _pack_shard(pieces: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
     pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    codes, counts = _coded(pieces["source"])
+    pieces = pieces.take(np.argsort((codes != counts.argmax()) | (counts.max() < 2), kind="stable"))
     sources = _bitmaps(pieces["source"], 0)
     clusters = _bitmaps(pieces["cluster"], max(sources).bit_length())
     marks = [source | cluster for source, cluster in zip(sources, clusters)]

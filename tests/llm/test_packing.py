@@ -39,7 +39,8 @@ def test_each_item_takes_the_tightest_compatible_bin(pieces):
 
 def test_every_token_of_odd_rows_is_packed_once(spark, crowded_spark):
     chance = random.Random(0)
-    rows = [(at, chance.randint(1, 150), chance.choice(["hot", "hot", "a", "b", "c", None]), at % 3 and at) for at in range(600)]
+    sources = ["hot", "hot", "a", "b", "c", None]
+    rows = [(at, chance.randint(1, 150), chance.choice(sources), at % 3 and at) for at in range(600)]
     rows += [(700, None, "a", 1), (701, 0, "a", 1), (702, -3, "a", 1), (None, 5, None, None), (703, 20_001, "a", None)]
     rows += [(704, 7, None, 704)] * 300
     packer = BestFitPacker(capacity=100, shard_pieces=200)
@@ -52,9 +53,18 @@ def test_every_token_of_odd_rows_is_packed_once(spark, crowded_spark):
     assert packer.pack(items(spark, [])).isEmpty()
 
 
+def test_a_source_with_a_third_of_the_rows_is_packed_almost_optimally(spark):
+    chance = random.Random(1)
+    rows = [(at, int(chance.lognormvariate(6.3, 0.8)), f"s{at % 19}" if at % 3 else "hot", None) for at in range(3000)]
+    pieces = BestFitPacker().pack(items(spark, rows)).collect()
+    fewest_possible = sum(piece.source == "hot" or piece.n_tokens == 2048 for piece in pieces)
+    assert len(checked_bins(pieces, 2048)) <= 1.01 * fewest_possible
+
+
 def test_constraints_can_be_lifted(spark):
     docs = items(spark, [(at, 10, "one", 1) for at in range(4)])
-    packers = BestFitPacker(40), BestFitPacker(40, source_col=None), BestFitPacker(40, source_col=None, cluster_col=None)
+    lifted = {}, {"source_col": None}, {"source_col": None, "cluster_col": None}
+    packers = [BestFitPacker(40, **options) for options in lifted]
     assert [packer.pack(docs).select("bin_id").distinct().count() for packer in packers] == [4, 4, 1]
 
 
