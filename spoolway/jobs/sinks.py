@@ -130,7 +130,7 @@ def run_configured(configs: DataFrame, tuples: DataFrame, out: Folder) -> DataFr
     """Run every sink that has a name template by its own limit and marker setting, in one pass.
 
     Sinks with unusable settings, or with rows but no settings, go to ``rejected``. Every file is written
-    under a temporary name first, whether or not its sink asks for that.
+    under a temporary name first: its sink's ``temp_file``, or else a hidden one.
     """
     sink = DeployedSinks(configs=configs)
     sink.check(tuples)

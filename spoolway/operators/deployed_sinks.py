@@ -8,27 +8,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.functions.paths import configured_path
+from spoolway.functions.paths import configured_path, is_file_name
 from spoolway.functions.templates import RUNTIME_COLUMNS, expand_template, format_time
 from spoolway.operators.deployments import broken_sink_rules
 from spoolway.operators.joins import lookup_join
 from spoolway.operators.ordering import Ordered
 from spoolway.operators.rolling import roll
 from spoolway.operators.sinks import FileSink
+from spoolway.operators.writer import in_folder_of
 from spoolway.schemas import OPERATOR_CONFIGS, SINK_TUPLES, require_columns
 
 # The rules without which it is unclear how a sink should name or cut its files.
 _ESSENTIAL_RULES = ["no_name", "two_limits", "negative_limit"]
 
 
-def configured_name() -> Column:
+def configured_name(template: str = "path_param") -> Column:
     """A file's name from its ``file_num``, its first ``ts``, and its sink's settings."""
-    return expand_template("path_param", "file_num", format_time("ts", "time_format"), RUNTIME_COLUMNS)
+    return expand_template(template, "file_num", format_time("ts", "time_format"), RUNTIME_COLUMNS)
+
+
+def configured_temp_path() -> Column:
+    """The path of ``temp_name`` in the sink's folder; null if no file can have it or the sink may not use one."""
+    path = in_folder_of("sink_id", "temp_name")
+    return F.when(is_file_name(path) & F.expr("is_consistent IS NOT TRUE"), path)
 
 
 @dataclass(frozen=True, kw_only=True)
 class DeployedSinks(FileSink):
-    """Writes each sink's rows as UTF-8 by the sink's own limit, marker setting and name template."""
+    """Writes each sink's rows as UTF-8 by the sink's own limit, marker setting and name templates."""
 
     configs: DataFrame
 
@@ -69,8 +76,13 @@ class DeployedSinks(FileSink):
         return roll(stream, None, split_by=split_by)
 
     def with_names(self, pieces: DataFrame) -> DataFrame:
-        named = pieces.join(self._usable(), "sink_id").withColumn("file_name", configured_name())
-        return named.withColumn("path", F.concat_ws("", F.lit("/"), "sink_id", configured_path("file_name", "/")))
+        named = lookup_join(pieces, self._usable(), ["sink_id"], ["file_num"], "inner")
+        named = named.withColumns({"file_name": configured_name(), "temp_name": configured_name("temp_file")})
+        path = F.concat_ws("", F.lit("/"), "sink_id", configured_path("file_name", "/"))
+        return named.withColumns({"path": path, "temp_path": configured_temp_path()})
+
+    def _pieces_in_place(self, stream: Ordered) -> None:
+        """Files that share a temporary path have to meet in one task."""
 
     def _assessed(self) -> DataFrame:
         faults = F.array_join(F.array_intersect(broken_sink_rules(), F.lit(_ESSENTIAL_RULES)), ", ")

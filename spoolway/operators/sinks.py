@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, pinned, workspace
+from spoolway.folders import Folder, measured, pinned, workspace
 from spoolway.functions.binary import gzip_member
 from spoolway.functions.charsets import WRITABLE, encode
 from spoolway.functions.templates import DEFAULT_TIME_FORMAT, expand_template, require_template
@@ -29,19 +29,22 @@ from spoolway.operators.writer import (
     write_named,
     write_pieces,
 )
+from spoolway.settings import is_small
 from spoolway.storage import Store
 
 # For dividing work, this many lines within a piece of text weigh as much as one ordinary row.
 _LINES_PER_ROW = 4
 # All that the cuts depend on, besides the names in the rows.
 _STEERING = {"payload_bytes", "ts", "is_marker", "_state", *(field.name for field in fields(RollPolicy))}
+_MAX_BROADCAST_FILES = 500_000
+_NAMES = ("file_name", "path", "temp_name", "temp_path")
 _PIECE_ONLY = ("opens", "size", "position", "numbered_names")
 # Columns of pieces and manifests, which a key or order column therefore cannot be called.
 _RESERVED = {
     *_PIECE_ONLY,
     *("payload", "data", "raw_name", "tripped", "trips", "deadline", "step", "row_count", "closed_by", "is_final"),
-    *("file_num", "file_name", "path", "file_size", "content_md5", "status", "problem"),
-    *("payload_bytes", "temp_name", "temp_path", "is_displaced"),
+    *("file_num", "file_size", "content_md5", "status", "problem", "payload_bytes", "is_displaced"),
+    *_NAMES,
 }
 
 
@@ -148,7 +151,9 @@ class FileSink:
             rows = rows.withColumn("raw_name", F.col(self.name_column)).where(f"{is_marker} OR raw_name != ''")
         rows = rows.withColumns(self._payload())
         steering = [name for name in rows.columns if name in _STEERING or (name == "raw_name" and self.name_column)]
-        return Ordered.of(rows, [self.key], self.order, drop_repeats=True, outline=steering)
+        stream = Ordered.of(rows, [self.key], self.order, drop_repeats=True, outline=steering)
+        # Where the payload travels, its length need not.
+        return replace(stream, rows=stream.rows.withColumn("payload_bytes", F.expr("bigint(length(payload))")))
 
     def stream_of_text(self, pieces: DataFrame) -> Ordered:
         """Put pieces from ``read_text`` in order; the sink must write UTF-8 and its order end with ``line_no``."""
@@ -183,34 +188,60 @@ class FileSink:
         return named.withColumn("temp_path", in_folder_of(self.key, "temp_name"))
 
     def write_pieces(self, pieces: DataFrame, store: Store, in_place: bool = False) -> DataFrame:
-        """Write whole files; see ``writer.write_pieces``. ``in_place`` says that the pieces come straight from packing.
+        """Write whole files; see ``writer.write_pieces``.
 
-        They are read twice if names can repeat or there is a ``temp_file``.
+        ``in_place`` says that the pieces come straight from packing, and that no clash of names is left to settle.
+        Otherwise they are read twice if names can repeat or there is a ``temp_file``.
         """
         file_keys = [self.key, "file_num"]
         route = Route.SHUFFLE if self.policy.rows_per_file or self.policy.bytes_per_file else Route.SPOOL
-        if self.names_can_repeat or self.temp_file:
-            names = self.with_names(pieces.where("opens AND row_count > 0"))
-            temporary = ["temp_name", "temp_path"] if self.temp_file else []
-            names = names.select(*file_keys, "file_name", "path", *temporary)
-            claimed = claim_paths(names, file_keys) if self.names_can_repeat else names
-            files = write_named(pieces.drop(*_PIECE_ONLY), claimed, store, file_keys, self.order)
-        elif in_place and CHUNK in pieces.columns:
+        if in_place and CHUNK in pieces.columns:
             named = self.with_names(pieces).drop(*set(_PIECE_ONLY) - {"opens"})
             files = write_chunks(named, store, file_keys, self.order, route)
-        else:
+        elif in_place or not (self.names_can_repeat or self.temp_file):
             named = self.with_names(pieces).drop(*_PIECE_ONLY)
             files = write_pieces(named, store, file_keys, self.order, Route.IN_PLACE if in_place else route)
+        else:
+            files = write_named(pieces.drop(*_PIECE_ONLY), self._claims(pieces), store, file_keys, self.order)
         return files.withColumnRenamed("ts", "opened_at")
 
     def write(self, stream: Ordered | DataFrame, out: Folder) -> DataFrame:
         """Write a whole stream below ``out/files``, and save and return the manifest."""
         with workspace(out.spark):
             stream = stream if isinstance(stream, Ordered) else self.stream(stream)
-            if self.names_can_repeat or self.temp_file:
-                return save_manifest(out, self.write_pieces(pinned(set_aside(self.pieces(stream))), out.files))
-            pieces = self.pieces(stream, [CHUNK] if stream.is_split else [])
-            return save_manifest(out, self.write_pieces(pieces, out.files, in_place=True))
+            if (pieces := self._pieces_in_place(stream)) is not None:
+                return save_manifest(out, self.write_pieces(pieces, out.files, in_place=True))
+            return save_manifest(out, self.write_pieces(pinned(set_aside(self.pieces(stream))), out.files))
+
+    def _pieces_in_place(self, stream: Ordered) -> DataFrame | None:
+        """The pieces, ready to be written where they are packed; None if they have to be shuffled again.
+
+        Clashes of names are settled beforehand, on the rows without their payload, and the losers are broadcast.
+        For a small stream, the second shuffle is cheaper than that.
+        """
+        file_keys, by_chunk = [self.key, "file_num"], [CHUNK] if stream.is_split else []
+        if self.temp_file:
+            return None
+        if not self.names_can_repeat:
+            return self.pieces(stream, by_chunk)
+        if is_small(stream.rows):
+            return None
+        sizes = "payload_bytes" if self.policy.bytes_per_file else "0L"
+        hollow = stream.with_columns(payload="X''", payload_bytes=sizes) if "payload" in stream.rows.columns else stream
+        claims = self._claims(self.pieces(hollow))
+        losers = claims.where("is_displaced OR NOT is_final").select(*file_keys, "is_displaced", "is_final")
+        losers, count = measured(losers, "count(*)")
+        if count > _MAX_BROADCAST_FILES:
+            return None
+        claimed = self.pieces(stream, by_chunk).join(F.broadcast(losers), file_keys, "left")
+        return claimed.fillna({"is_displaced": False, "is_final": True})
+
+    def _claims(self, pieces: DataFrame) -> DataFrame:
+        """One row per file with its names and, if these can repeat, what ``claim_paths`` makes of them."""
+        file_keys = [self.key, "file_num"]
+        firsts = self.with_names(pieces.where("opens AND row_count > 0"))
+        names = firsts.select(*file_keys, *(name for name in _NAMES if name in firsts.columns))
+        return claim_paths(names, file_keys) if self.names_can_repeat else names
 
     def with_payload(self, stream: Ordered) -> Ordered:
         """Add the bytes of the data column to rows that are in order already."""

@@ -75,7 +75,7 @@ def write_pieces(
     if route is Route.SPOOL:
         pieces = set_aside(pieces)
     if route is not Route.IN_PLACE:
-        lane = ["temp_path"] if "temp_path" in pieces.columns else file_keys
+        lane = [F.coalesce("temp_path", "path")] if "temp_path" in pieces.columns else file_keys
         pieces = spread(pieces, *lane).sortWithinPartitions(*file_keys, *order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +178,11 @@ def write_named(
     pieces: DataFrame, files: DataFrame, store: Store, file_keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Like ``write_pieces``, where ``files`` has one row per file with its keys, its ``path`` and its claim."""
-    # Dealt out as the writer wants them, the pieces go through one shuffle for both the join and the write.
-    return write_pieces(spread(set_aside(pieces), *file_keys).join(files, list(file_keys)), store, file_keys, order)
+    pieces = set_aside(pieces)
+    if "temp_path" not in files.columns:
+        # Dealt out as the writer wants them, the pieces go through one shuffle for both the join and the write.
+        pieces = spread(pieces, *file_keys)
+    return write_pieces(pieces.join(files, list(file_keys)), store, file_keys, order)
 
 
 def save_manifest(out: Folder, files: DataFrame) -> DataFrame:

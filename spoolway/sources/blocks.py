@@ -109,3 +109,25 @@ def checksums(files: DataFrame, store: Store) -> DataFrame:
 
     adds = "file_size bigint, content_md5 string, content_crc32 bigint"
     return expand(spread(files, "file_path"), digest, ["file_path"], adds)
+
+
+def compare_blocks(pairs: DataFrame, source: Store, target: Store, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Read each ``source_path`` as blocks beside its ``target_path``; add ``block_count`` and ``is_identical``.
+
+    Each file is read through one handle, so one that changes or vanishes meanwhile merely fails the comparison.
+    """
+    if block_size <= 0:
+        raise ValueError("the block size must be positive")
+
+    def compare(source_path: str, target_path: str) -> Iterator[tuple]:
+        count, is_identical = 0, True
+        try:
+            with source.open(source_path) as original, target.open(target_path) as copy:
+                while block := original.read(block_size):
+                    count, is_identical = count + 1, is_identical and copy.read(len(block)) == block
+                yield count, is_identical and not copy.read(1)
+        except CannotOpen:
+            yield None, False
+
+    paths = ["source_path", "target_path"]
+    return expand(spread(pairs, *paths), compare, paths, "block_count bigint, is_identical boolean")

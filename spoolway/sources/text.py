@@ -147,12 +147,13 @@ class _SplitReader:
             with self.files.open(path) as handle:
                 if codec is None:
                     raise CannotOpen(path, "unsupported_charset")
-                more_splits = max(handle.seek(0, os.SEEK_END) - 1, 0) // self.split_bytes
+                length = handle.seek(0, os.SEEK_END)
+                more_splits = max(length - 1, 0) // self.split_bytes
                 if more_splits and version is None:
                     # The version must be taken before the handle is opened, or it might be that of a successor.
                     yield from self._begin(path, codec, skip, self.store.version(path))
                     return
-                pieces = self._pieces(handle, codec, skip, 0, 0)
+                pieces = _numbered(self._texts(handle, length, codec, 0), 0, skip)
                 yield *next(pieces, (0, 0, "")), more_splits, version, None, "read"
                 yield from ((*piece, 0, version, None, "read") for piece in pieces)
         except CannotOpen as error:
@@ -161,22 +162,26 @@ class _SplitReader:
     def _continue(self, path: str, codec: str, skip: int, split_no: int, before: int, version: str) -> Iterator[tuple]:
         try:
             with self.store.open(path) as handle:
-                for piece in self._pieces(handle, codec, skip, split_no, before):
-                    yield *piece, 0, version, None, "read"
+                texts = self._texts(handle, handle.seek(0, os.SEEK_END), codec, split_no)
+                yield from ((*piece, 0, version, None, "read") for piece in _numbered(texts, before, skip))
         except OSError:
             if self.store.version(path) == version:
                 raise
         if self.store.version(path) != version:
             yield 0, 0, None, 0, version, "changed", "skipped"
 
-    def _pieces(self, handle: BinaryIO, codec: str, skip: int, split_no: int, before: int) -> Iterator[tuple]:
-        length = handle.seek(0, os.SEEK_END)
+    def _texts(self, handle: BinaryIO, length: int, codec: str, split_no: int) -> Iterator[str]:
         span = range(split_no * self.split_bytes, min((split_no + 1) * self.split_bytes, length))
-        for text in decode_span(handle, codec, span, length, self.piece_bytes):
-            count = text.count("\n")
-            skipped = min(max(skip - before, 0), count)
-            yield before + skipped, count - skipped, text.split("\n", skipped)[-1] if skipped < count else ""
-            before += count
+        return decode_span(handle, codec, span, length, self.piece_bytes)
+
+
+def _numbered(texts: Iterator[str], before: int, skip: int) -> Iterator[tuple[int, int, str]]:
+    """Each text with the lines before it and in it, less those of its lines that are among a file's first ``skip``."""
+    for text in texts:
+        count = text.count("\n")
+        skipped = min(max(skip - before, 0), count)
+        yield before + skipped, count - skipped, text.split("\n", skipped)[-1] if skipped < count else ""
+        before += count
 
 
 def _read_splits(splits: DataFrame, store: Store, is_whole: bool = False) -> DataFrame:

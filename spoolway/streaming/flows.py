@@ -23,8 +23,7 @@ from spoolway.operators.joins import lookup_join
 from spoolway.operators.ordering import Ordered, count
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.writer import in_folder_of, write_pieces
-from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE
-from spoolway.sources.file_source import FileSource
+from spoolway.sources.blocks import DEFAULT_BLOCK_SIZE, compare_blocks
 from spoolway.sources.text import Texts, explode_lines, read_text
 from spoolway.storage import Store
 from spoolway.streaming.scanners import PollScanner
@@ -158,24 +157,14 @@ class VerifiedFetchFlow(FetchFlow):
         self._block_size = block_size
 
     def _copied(self, plan: DataFrame) -> DataFrame:
-        log = super()._copied(plan)
-        sources = self._block_digests(log, "source_path", self._source).toDF("source_path", "block_count", "_source")
-        copies = self._block_digests(log, "target_path", self._target).toDF("target_path", "_count", "_copy")
-        mismatch = F.expr("IF(ok AND NOT _source <=> _copy, target_path || ' differs from ' || source_path, NULL)")
+        compared = compare_blocks(super()._copied(plan), self._source.store, self._target.store, self._block_size)
+        mismatch = F.expr("IF(ok AND NOT is_identical, target_path || ' differs from ' || source_path, NULL)")
         findings = {
-            "block_count": F.expr("IF(ok, coalesce(block_count, 0), NULL)"),
-            "ok": F.col("ok") & mismatch.isNull(),
+            "ok": F.expr("ok AND is_identical"),
             "problem": F.coalesce(mismatch, "problem"),
             "message": F.coalesce(error_message(mismatch), "message"),
         }
-        compared = log.join(sources, "source_path", "left").join(copies, "target_path", "left")
-        return compared.withColumns(findings).drop("_source", "_count", "_copy")
-
-    def _block_digests(self, log: DataFrame, path: str, site: Site) -> DataFrame:
-        """Each copied file's number of blocks, and a digest to which they contribute from any task."""
-        files = log.where("ok").select(F.col(path).alias("file_path")).distinct()
-        blocks = FileSource(site.store, names=files).blocks(self._spark, self._block_size)
-        return blocks.groupBy("file_path").agg(F.count("*"), F.bit_xor(F.xxhash64("byte_offset", "block_bytes")))
+        return compared.withColumns(findings).drop("is_identical")
 
 
 class RelayFlow:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import Folder, run_together, workspace
-from spoolway.functions.paths import is_file_name, normalised
-from spoolway.functions.templates import RUNTIME_COLUMNS, expand_template, format_time
+from spoolway.functions.paths import normalised
+from spoolway.operators.deployed_sinks import configured_name, configured_temp_path
 from spoolway.operators.joins import lookup_join
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.sinks import FileSink
@@ -31,11 +31,9 @@ class _OwnTemporaryNames(FileSink):
     def with_names(self, pieces: DataFrame) -> DataFrame:
         """A temporary name that no file can have, or that lies among the finished files, gives way to the sink's."""
         named = lookup_join(super().with_names(pieces), self.settings, ["sink_id"], ["file_num"])
-        own_name = expand_template("temp_file", "file_num", format_time("ts", "time_format"), RUNTIME_COLUMNS)
-        own = in_folder_of("sink_id", own_name)
-        is_usable = is_file_name(own) & ~normalised(own).rlike("^/[^/]+/out(/|$)")
-        temp_path = F.when(is_usable, own).otherwise(F.col("temp_path"))
-        return named.withColumns({"temp_name": own_name, "temp_path": temp_path})
+        named, own = named.withColumn("temp_name", configured_name("temp_file")), configured_temp_path()
+        is_apart = ~normalised(own).rlike("^/[^/]+/out(/|$)")
+        return named.withColumn("temp_path", F.when(is_apart, own).otherwise(F.col("temp_path")))
 
 
 class HandoverFlow:
@@ -49,10 +47,10 @@ class HandoverFlow:
     def __init__(self, configs: DataFrame, out: Folder, policy: RollPolicy):
         require_columns(configs, OPERATOR_CONFIGS, "operator settings")
         wanting = configs.where("op_kind = 'sink' AND temp_file != ''").withColumnRenamed("operator_id", "sink_id")
-        usable = wanting.where("is_consistent IS NOT TRUE").select("sink_id", "temp_file", "time_format", "runtime")
+        wanting = wanting.select("sink_id", "temp_file", "time_format", "runtime", "is_consistent")
         self._settings, _ = run_together(
             out.spark,
-            lambda: out.save("settings", usable),
+            lambda: out.save("settings", wanting.where("is_consistent IS NOT TRUE")),
             lambda: out.save("refused", wanting.where("is_consistent").select("sink_id", "temp_file")),
         )
         names = {"template": "out/output-%FILENUM.txt", "temp_file": "unfinished/%FILENUM"}

@@ -1,20 +1,22 @@
 """A key that holds a third of the rows is shared among tasks, with exactly the results of one long pass."""
 
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from spoolway.folders import workspace
 from spoolway.operators.chunks import CHUNK
+from spoolway.operators.components import connected_components
 from spoolway.operators.deadlines import trip_deadlines
-from spoolway.operators.joins import fan_out_join, salted_join
+from spoolway.operators.joins import fan_out_join, lookup_join, salted_join
 from spoolway.operators.ordering import Ordered, count, following, highest_before, previous, total
 from spoolway.operators.spooling import fetched, set_aside
 from spoolway.settings import MAX_CHUNK_ROWS
 from tests.conftest import FINE_GRAIN
 from tests.helpers import assert_same_rows
+from tests.test_query_shapes import plan_of
 
 SCHEMA = "key string, seq bigint, value bigint"
 
@@ -114,3 +116,19 @@ def test_only_the_addresses_of_large_pieces_are_left_to_shuffle(fine_spark):
         left = [row.asDict(recursive=True) for row in set_aside(pieces).collect()]
         assert max(len(piece["data"] or b"") for piece in left) == 2
         assert [piece["data"] for piece in fetched(left)] == contents
+
+
+def test_a_lookup_broadcasts_a_small_table_and_salts_a_large_one(spark, fine_spark):
+    for session, join in ((spark, "BroadcastHashJoin"), (fine_spark, "SortMergeJoin")):
+        rows = session.range(900).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
+        table = session.range(-1, 9).toDF("key")
+        joined = lookup_join(rows, table, ["key"], ["id"], "inner").withColumn("task", F.spark_partition_id())
+        hot = [row.task for row in joined.collect() if row.key < 0]
+        assert len(hot) == 300 and len(set(hot)) > 1 and join in plan_of(joined)
+
+
+def test_a_long_chain_and_a_hub_are_each_one_component(fine_spark):
+    links = [*pairwise(range(3000)), *((-1, -leaf) for leaf in range(2, 2000)), (9000, 9001), (9001, 9000)]
+    labels = connected_components(fine_spark.createDataFrame(links, "a long, b long").repartition(7))
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in found) == [list(range(-1999, 0)), list(range(3000)), [9000, 9001]]

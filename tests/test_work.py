@@ -48,17 +48,22 @@ def work_done(spark):
             totals.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteBytes())
 
 
-@pytest.mark.parametrize("policy", [RollPolicy(bytes_per_file=10_000), RollPolicy(rows_per_file=10)])
-def test_a_hot_sink_shuffles_its_payload_about_once(spark, cluster, tmp_path, policy):
+@pytest.mark.parametrize(
+    "sink",
+    [FileSink("%FILENUM", RollPolicy(0, 10_000)), FileSink("%FILENUM", RollPolicy(10)), FileSink(name_column="name")],
+    ids=["bytes", "rows", "names"],
+)
+def test_a_hot_sink_shuffles_its_payload_about_once(spark, cluster, tmp_path, sink):
     noise = "array_join(transform(sequence(1, 16), part -> sha2(concat(id, '-', part), 256)), '') AS line_text"
     rows = spark.range(20_000).selectExpr("IF(id % 4 > 0, 0, id % 97) AS sink_id", "id AS seq", noise)
+    rows = rows.selectExpr("*", "string(IF(sink_id = 0, seq DIV 10, 0)) AS name", "TIMESTAMP_NTZ '2024-03-04' AS ts")
     rows.write.parquet(f"{tmp_path}/in")
     outs, shuffled = [Folder(session, f"{tmp_path}/{id(session)}") for session in (spark, cluster)], []
     for out in outs:
         with work_done(spark) as work:
-            FileSink("%FILENUM", policy).write(out.spark.read.parquet(f"{tmp_path}/in"), out)
+            sink.write(out.spark.read.parquet(f"{tmp_path}/in"), out)
         shuffled.append(work["shuffled"])
-    assert written(outs[0]) == written(outs[1]) and shuffled[0] < shuffled[1] < 1.15 * shuffled[0]
+    assert written(outs[0]) == written(outs[1]) and 20_000 * 1024 < shuffled[1] < 1.2 * 20_000 * 1024
 
 
 def test_the_cuts_of_a_hot_sink_are_planned_from_a_narrow_copy(cluster, tmp_path):
