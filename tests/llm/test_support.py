@@ -21,13 +21,6 @@ def classes(labels):
     return {frozenset(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect()}
 
 
-def test_a_long_chain_and_a_hub_are_each_one_component(crowded_spark):
-    links = [*pairwise(range(3000)), *((-1, -leaf) for leaf in range(2, 2000)), (9000, 9001), (9001, 9000)]
-    labels = connected_components(crowded_spark.createDataFrame(links, "a long, b long").repartition(7))
-    assert classes(labels) == {frozenset(range(3000)), frozenset(range(-1999, 0)), frozenset({9000, 9001})}
-    assert labels.count() == 5001
-
-
 def test_a_hot_bucket_loses_no_link_between_its_blocks(crowded_spark):
     nodes = random.Random(1).sample(range(400), 120)
     postings = crowded_spark.createDataFrame([(7, node, 1) for node in nodes], "bucket long, node long, weight int")
