@@ -58,12 +58,12 @@ def test_a_hot_sink_shuffles_its_payload_about_once(spark, cluster, tmp_path, si
     rows = spark.range(20_000).selectExpr("IF(id % 4 > 0, 0, id % 97) AS sink_id", "id AS seq", noise)
     rows = rows.selectExpr("*", "string(IF(sink_id = 0, seq DIV 10, 0)) AS name", "TIMESTAMP_NTZ '2024-03-04' AS ts")
     rows.write.parquet(f"{tmp_path}/in")
-    outs, shuffled = [Folder(session, f"{tmp_path}/{id(session)}") for session in (spark, cluster)], []
-    for out in outs:
-        with work_done(spark) as work:
-            sink.write(out.spark.read.parquet(f"{tmp_path}/in"), out)
-        shuffled.append(work["shuffled"])
-    assert written(outs[0]) == written(outs[1]) and 20_000 * 1024 < shuffled[1] < 1.2 * 20_000 * 1024
+    plain, split = Folder(spark, f"{tmp_path}/plain"), Folder(cluster, f"{tmp_path}/split")
+    sink.write(spark.read.parquet(f"{tmp_path}/in"), plain)
+    with work_done(spark) as work:
+        sink.write(cluster.read.parquet(f"{tmp_path}/in"), split)
+    assert written(split) == written(plain)
+    assert work["shuffled"] == pytest.approx(20_000 * 1024, rel=0.15)
 
 
 def test_the_cuts_of_a_hot_sink_are_planned_from_a_narrow_copy(cluster, tmp_path):
