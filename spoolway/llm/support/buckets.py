@@ -22,7 +22,7 @@ from spoolway.operators.components import connected_components, relabelled
 from spoolway.settings import Setting
 
 # So many members of one bucket are compared in memory; fewer if they are heavy.
-BLOCK_SIZE = Setting("spark.spoolway.llm.blockSize", 512)
+BLOCK_SIZE = Setting("spark.spoolway.llm.blockSize", 128)
 
 type Verifier = Callable[[pa.Array], np.ndarray]
 
