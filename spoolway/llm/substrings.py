@@ -27,7 +27,8 @@ from spoolway.llm.support.frames import join_groups, seniority, settle, sift, sp
 # A text is known by the document that owns it and a hash, since ids may repeat or be missing.
 _TEXT = ["owner", "text_hash"]
 _SPAN = [*_TEXT, "start", "end"]
-_WORDS_PER_WEIGHT = 2000
+# What a paragraph's shingle set weighs in a block of a bucket.
+_WEIGHT = "6 + (end - start) DIV 250 AS weight"
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,7 @@ class SubstringDedup:
 
             paragraphs = sketches.select(*_TEXT, "row", F.inline("paragraphs"))
             distinct = min_hashes.save("paragraphs", _distinct_paragraphs(paragraphs))
-            weight = F.ceil((F.col("end") - F.col("start")) / _WORDS_PER_WEIGHT).alias("weight")
-            buckets = Buckets(distinct.select(F.explode("bands").alias("bucket"), "node", weight))
+            buckets = Buckets(distinct.selectExpr("explode(bands) AS bucket", "node", _WEIGHT))
             paragraphs, distinct = pinned(paragraphs.drop("bands")), pinned(distinct.drop("bands"))
 
         suspects = distinct.join(buckets.nodes(), "node").select(*_SPAN, "node")

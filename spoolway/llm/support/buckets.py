@@ -21,8 +21,8 @@ from spoolway.llm.support.frames import join_groups
 from spoolway.operators.components import connected_components, relabelled
 from spoolway.settings import Setting
 
-# So many members of one bucket are compared in memory; fewer if they are heavy.
-BLOCK_SIZE = Setting("spark.spoolway.llm.blockSize", 128)
+# Members of one bucket are compared in memory in blocks of about this weight.
+BLOCK_SIZE = Setting("spark.spoolway.llm.blockSize", 1024)
 
 type Verifier = Callable[[pa.Array], np.ndarray]
 
@@ -30,7 +30,7 @@ type Verifier = Callable[[pa.Array], np.ndarray]
 class Buckets:
     """The buckets that two or more nodes share, from postings of ``bucket``, ``node`` and ``weight``.
 
-    A weight is 1 for an ordinary node and more for one with a large payload. Of buckets with the same
+    A weight is 1 for a node that is its own payload, and grows with a payload. Of buckets with the same
     members, as the bands of one pair of near copies are, only one is kept.
     """
 
