@@ -84,7 +84,7 @@ def resume_blocks(
     readers = _newest(checkpoints, is_binary=True)
     found = probe_files(readers.selectExpr("reader_id", "file_path", "greatest(bytes_done, 0) AS start"), source)
     positions = out.save("positions", found.selectExpr("*", "greatest(start, file_length) AS bytes_done"))
-    ranges = positions.selectExpr("reader_id", "file_path", "start", "file_length AS stop")
+    ranges = positions.selectExpr("reader_id", "file_path", "start", "file_length AS stop", "_version")
     return read_blocks(ranges, source, block_size)
 
 

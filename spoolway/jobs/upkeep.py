@@ -30,7 +30,7 @@ def archive_blocks(
     policy = RollPolicy(bytes_per_file=bytes_per_file)
     sink = FileSink("output%FILENUM.bin", policy, key="dir_path", order=order, data_column="block_bytes", binary=True)
     found = probe_files(files.select("file_path", "mtime_ms", parent("file_path").alias("dir_path")), source)
-    ranges = found.selectExpr("dir_path", "mtime_ms", "file_path", "0L AS start", "file_length AS stop")
+    ranges = found.selectExpr("dir_path", "mtime_ms", "file_path", "0L AS start", "file_length AS stop", "_version")
     with workspace(out.spark) as scratch:
         blocks = scratch.save("blocks", read_blocks(ranges, source, block_size))
         in_order = Ordered.of(blocks, ["dir_path"], order, weight=F.lit(1 + block_size // _BYTES_PER_ROW))

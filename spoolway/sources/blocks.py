@@ -20,6 +20,8 @@ from spoolway.tasks import expand, expansion, spread
 
 DEFAULT_BLOCK_SIZE = 4096
 
+_EXTENT = ("start", "stop", "_version")
+
 
 def read_exactly(handle: BinaryIO, start: int, stop: int) -> bytes:
     """Read a range that the file is known to have. A short read is an error, never a shorter result."""
@@ -31,16 +33,17 @@ def read_exactly(handle: BinaryIO, start: int, stop: int) -> bytes:
 
 
 def probe_files(files: DataFrame, store: Store) -> DataFrame:
-    """Try to open each ``file_path``; add its ``file_length``, or the ``problem`` with it."""
+    """Try to open each ``file_path``; add its ``file_length`` and ``_version``, or the ``problem`` with it."""
 
     def probe(path: str | None) -> Iterator[tuple]:
         try:
+            version = store.version(path)
             with store.open(path) as handle:
-                yield handle.seek(0, os.SEEK_END), None
+                yield handle.seek(0, os.SEEK_END), version, None
         except CannotOpen as error:
-            yield None, error.reason
+            yield None, None, error.reason
 
-    return expand(spread(files), probe, ["file_path"], "file_length bigint, problem string")
+    return expand(spread(files), probe, ["file_path"], "file_length bigint, _version string, problem string")
 
 
 def read_ranges(ranges: DataFrame, store: Store, piece_bytes: int | None = None) -> DataFrame:
@@ -49,20 +52,24 @@ def read_ranges(ranges: DataFrame, store: Store, piece_bytes: int | None = None)
 
 
 def _range_pieces(ranges: DataFrame, store: Store, piece_bytes: int | None) -> ArrowPass:
-    def read(path: str, start: int, stop: int) -> Iterator[tuple]:
+    def read(path: str, start: int, stop: int, version: str | None = None) -> Iterator[tuple]:
         step = piece_bytes or max(stop - start, 1)
         with store.open(path) as handle:
             for offset in range(start, max(stop, start + 1), step):
                 yield offset, read_exactly(handle, offset, min(offset + step, stop))
+        if version is not None and store.version(path) != version:
+            raise OSError(f"{path} changed while it was being read")
 
-    keeps = [name for name in ranges.columns if name not in ("start", "stop")]
-    return expansion(spread(ranges), read, ["file_path", "start", "stop"], "byte_offset bigint, data binary", keeps)
+    reads = ["file_path", *(name for name in _EXTENT if name in ranges.columns)]
+    keeps = [name for name in ranges.columns if name not in _EXTENT]
+    return expansion(spread(ranges), read, reads, "byte_offset bigint, data binary", keeps)
 
 
 def read_blocks(ranges: DataFrame, store: Store, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Read ranges as ``byte_offset`` and ``block_bytes``, in blocks counted from ``start``.
 
-    Only a range's last block can be short, and none is empty. A long range is shared among many tasks.
+    Only a range's last block can be short, and none is empty. A long range is shared among many tasks. If it
+    has the ``_version`` that ``probe_files`` found, a file that has changed since is an error and never comes out torn.
     """
     if block_size <= 0:
         raise ValueError("the block size must be positive")
@@ -74,7 +81,7 @@ def read_blocks(ranges: DataFrame, store: Store, block_size: int = DEFAULT_BLOCK
         .withColumn("start", F.expr(f"explode(sequence(bigint(start), stop - 1, {split_bytes}L))"))
         .withColumn("stop", F.expr(f"least(stop, start + {split_bytes})"))
     )
-    keeps = [name for name in ranges.columns if name not in ("start", "stop")]
+    keeps = [name for name in ranges.columns if name not in _EXTENT]
 
     def cut(batches: Batches) -> Batches:
         """The blocks are new offsets into the pieces' buffer, so no byte is copied."""

@@ -42,7 +42,8 @@ class FileSource:
     def blocks(self, spark: SparkSession, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
         """Read the files as ``block_bytes``, with ``block_no`` and ``byte_offset`` counted from 0."""
         files = self._files(spark)
-        ranges = probe_files(files, self.store).selectExpr(*files.columns, "0L AS start", "file_length AS stop")
+        found = probe_files(files, self.store)
+        ranges = found.selectExpr(*files.columns, "0L AS start", "file_length AS stop", "_version")
         blocks = read_blocks(ranges, self.store, block_size)
         return blocks.withColumn("block_no", F.expr(f"byte_offset DIV {block_size}"))
 

@@ -28,9 +28,9 @@ from spoolway.sources.blocks import read_exactly
 from spoolway.storage import CannotOpen, HotFiles, Store
 from spoolway.tasks import expand, spread
 
-_PIECE = """lines_before bigint, line_count bigint, text string, more_splits bigint, version string,
+_PIECE = """lines_before bigint, line_count bigint, text string, more_splits bigint, _version string,
     problem string, status string"""
-_FROM_THE_START = ("0L AS split_no", "0L AS lines_before", "string(NULL) AS version")
+_FROM_THE_START = ("0L AS split_no", "0L AS lines_before", "string(NULL) AS _version")
 _ENDLESS = 1 << 62
 _SIZES = {
     "text_bytes": "bigint(octet_length(text))",
@@ -117,7 +117,7 @@ def read_text(
     first = _read_splits(files.withColumns(settings).selectExpr(*request, *_FROM_THE_START), store)
     found, most_splits = measured(first, "max(more_splits)", save=lambda rows: tables.save("text", rows, ["status"]))
     if most_splits:
-        further = _read_splits(_further_splits(found.where("version IS NOT NULL"), request, store), store)
+        further = _read_splits(_further_splits(found.where("_version IS NOT NULL"), request, store), store)
         further, torn = measured(further, "count(problem)", save=lambda rows: tables.save("text_continued", rows))
         found = found.unionByName(further)
         if torn:
@@ -189,24 +189,24 @@ def _read_splits(splits: DataFrame, store: Store, is_whole: bool = False) -> Dat
     spark = splits.sparkSession
     split_bytes = _ENDLESS if is_whole else max(SPLIT_BYTES.get(spark), 4)
     reader = _SplitReader(store, HotFiles(store), PIECE_BYTES.get(spark), split_bytes)
-    reads = ["file_path", "charset", "_skip", "split_no", "lines_before", "version"]
-    keeps = [name for name in splits.columns if name not in ("lines_before", "version")]
+    reads = ["file_path", "charset", "_skip", "split_no", "lines_before", "_version"]
+    keeps = [name for name in splits.columns if name not in ("lines_before", "_version")]
     return with_sizes(expand(spread(splits), reader.read, reads, _PIECE, keeps))
 
 
 def _further_splits(first: DataFrame, request: Sequence[str], store: Store) -> DataFrame:
     """The splits after each file's first in which a line begins, with the ``lines_before`` each."""
     further = first.where("more_splits > 0").selectExpr(
-        *request, "explode(sequence(1L, more_splits)) AS split_no", "0L AS lines_before", "version"
+        *request, "explode(sequence(1L, more_splits)) AS split_no", "0L AS lines_before", "_version"
     )
     counted = _read_splits(further.withColumns({"_own_skip": F.col("_skip"), "_skip": F.lit(_ENDLESS)}), store)
     # This window sees one row per split of a file, not one per line.
     earlier = Window.partitionBy(*request).orderBy("split_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
         first.unionByName(counted.drop("_skip").withColumnRenamed("_own_skip", "_skip"))
-        .groupBy(*request, "split_no", "version")
+        .groupBy(*request, "split_no", "_version")
         .agg(F.expr("max(lines_before + line_count) AS line_count"))
-        .select(*request, "split_no", F.sum("line_count").over(earlier).alias("lines_before"), "version")
+        .select(*request, "split_no", F.sum("line_count").over(earlier).alias("lines_before"), "_version")
         .where("split_no > 0")
     )
 

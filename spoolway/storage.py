@@ -73,6 +73,10 @@ class Store(ABC):
     def exists(self, path: str) -> bool:
         return self.describe(path) is not None
 
+    def version(self, path: str) -> str:
+        """A text that is different after the file has been replaced, changed or removed."""
+        return self._version(path) if _is_plain(path) else ""
+
     def entries(self, dir_path: str, describe_first: float = math.inf) -> Iterator[Entry]:
         """List a directory, hidden and empty files too. A missing path or a file counts as empty.
 
@@ -134,10 +138,6 @@ class Store(ABC):
     def create(self, path: str) -> BinaryIO:
         """Open a file for writing in place, making the folders above it."""
 
-    @abstractmethod
-    def version(self, path: str) -> str:
-        """A text that is different after the file has been replaced, changed or removed."""
-
     @abstractmethod
     def make_dir(self, path: str) -> None:
         """Make a directory and those above it."""
@@ -145,6 +145,9 @@ class Store(ABC):
     @abstractmethod
     def _finish(self, temporary: str, path: str, mtime_ms: int | None, is_readable: bool) -> None: ...
 
+    @abstractmethod
+    def _version(self, path: str) -> str: ...
+
     @abstractmethod
     def _describe(self, path: str) -> Entry | None: ...
 
@@ -164,13 +167,6 @@ class Store(ABC):
 class MountedStore(Store):
     """A folder that every executor has mounted at the same place."""
 
-    def version(self, path: str) -> str:
-        try:
-            status = os.stat(self.root + path)
-        except OSError:
-            return ""
-        return f"{status.st_size} {status.st_mtime_ns} {status.st_ctime_ns}"
-
     def create(self, path: str) -> BinaryIO:
         # Truncating an empty file would make some file systems flush it to disk when it is closed.
         handle = self._open_for_writing(path, "ab")
@@ -210,6 +206,13 @@ class MountedStore(Store):
             os.chmod(self.root + temporary, stat.S_IWUSR)
         os.replace(self.root + temporary, self.root + path)
 
+    def _version(self, path: str) -> str:
+        try:
+            status = os.stat(self.root + path)
+        except OSError:
+            return ""
+        return f"{status.st_size} {status.st_mtime_ns} {status.st_ctime_ns}"
+
     def _describe(self, path: str) -> Entry | None:
         try:
             return self._as_entry(path, os.stat(self.root + path))
@@ -278,9 +281,9 @@ class ArrowStore(Store):
         self._fs.move(self._locate(temporary), self._locate(path))
         if mtime_ms is not None or not is_readable:
             with self.publish(_record_path(path)) as record:
-                record.write(json.dumps([self.version(path), mtime_ms, is_readable]).encode())
+                record.write(json.dumps([self._version(path), mtime_ms, is_readable]).encode())
 
-    def version(self, path: str) -> str:
+    def _version(self, path: str) -> str:
         return _stamp(self._info(path))
 
     def _locate(self, path: str) -> str:

@@ -11,11 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spoolway.folders import Folder
+from spoolway.folders import Folder, pinned
 from spoolway.functions import charsets
 from spoolway.jobs import ingest, reading
 from spoolway.operators.sinks import FileSink
 from spoolway.schemas import DIR_LISTINGS, READ_CHECKPOINTS
+from spoolway.sources.blocks import probe_files, read_blocks
 from spoolway.sources.file_source import FileSource
 from spoolway.sources.gzip_text import read_gzip_text
 from spoolway.sources.listing import directories, poll, require_directory, walk
@@ -185,3 +186,11 @@ def test_a_registered_charset_is_written_and_read(spark, out, monkeypatch, chars
     assert FileSource(out.files, file="/1/f").text(out, charset).lines().first().line_text == text + "?"
     with pytest.raises(ValueError):
         charsets.register_charset("utf-32")
+
+
+def test_the_blocks_of_a_file_that_has_changed_since_it_was_probed_are_refused(spark, tmp_path):
+    store = make_store(tmp_path, {"/f": b"old"})
+    found = pinned(probe_files(names(spark, "/f"), store))
+    make_store(tmp_path, {"/f": b"newer"})
+    with pytest.raises(Exception, match="changed while it was being read"):
+        read_blocks(found.selectExpr("file_path", "0L AS start", "file_length AS stop", "_version"), store).collect()
