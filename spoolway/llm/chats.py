@@ -10,6 +10,8 @@ Turns are ordered by number, null first, and ties by role and the text's SHA-256
 Texts of any length count whole, and an empty table gives an empty result.
 
 A conversation is handled in parts of ``part_turns`` turn numbers, so a huge one is spread over many tasks.
+Tied, null or negative numbers and repeated rows can crowd a part all the same. If one has more than four times
+``part_turns`` rows, the turns of that conversation are numbered afresh from 0, in the same order.
 """
 
 from __future__ import annotations
@@ -20,13 +22,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolway.folders import pinned
+from spoolway.folders import measured, pinned
 from spoolway.llm.support.expressions import running
 from spoolway.llm.support.frames import settle
+from spoolway.operators.joins import lookup_join
+from spoolway.operators.ordering import numbered
 
 PART_TURNS = 1024
 
 _PART = ["conv_id", "part"]
+_ORDER = ["turn", "role", "digest"]
+_MAX_CROWDING = 4
 # Two independent 64-bit hashes make one of 128 bits.
 _HALVES = ("low", "high")
 
@@ -59,16 +65,7 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
 
     Roles and texts are compared, not turn numbers. Of equal conversations, the smallest id stays.
     """
-
-    def build() -> DataFrame:
-        steps = pinned(_hashed_turns(_cleaned(turns, part_turns)))
-        prefixes = pinned(_prefix_hashes(steps))
-        key = ["position", *_HALVES]
-        wholes = prefixes.where("is_whole").groupBy(key).agg(F.min("conv_id").alias("conv_id"))
-        maximal = wholes.join(prefixes.where("NOT is_whole").select(key).distinct(), key, "left_anti")
-        return steps.select(_PART).distinct().join(maximal, "conv_id", "left_semi")
-
-    return settle(turns.sparkSession, build)
+    return _maximal(_divided(turns, part_turns))
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
@@ -79,10 +76,10 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     whose texts make the whole in the order of ``part``.
     """
     header, body = template.header(F.col("role")).alias("header"), template.body(F.col("text")).alias("body")
+    turns = _divided(turns, part_turns)
     parts = (
-        _cleaned(turns, part_turns)
-        .repartition(*_PART)
-        .join(maximal_conversations(turns, part_turns), _PART, "left_semi")
+        turns.repartition(*_PART)
+        .join(_maximal(turns), _PART, "left_semi")
         .groupBy(_PART)
         .agg(F.sort_array(F.collect_set(F.struct("turn", "role", _digest(), header, body))).alias("turns"))
     )
@@ -101,6 +98,32 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     )
 
 
+def _maximal(turns: DataFrame) -> DataFrame:
+    def build() -> DataFrame:
+        steps = pinned(_hashed_turns(turns))
+        prefixes = pinned(_prefix_hashes(steps))
+        key = ["position", *_HALVES]
+        wholes = prefixes.where("is_whole").groupBy(key).agg(F.min("conv_id").alias("conv_id"))
+        maximal = wholes.join(prefixes.where("NOT is_whole").select(key).distinct(), key, "left_anti")
+        return steps.select(_PART).distinct().join(maximal, "conv_id", "left_semi")
+
+    return settle(turns.sparkSession, build)
+
+
+def _divided(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns in parts of bounded size. Finding the crowded conversations reads no text."""
+    turns = _cleaned(turns, part_turns)
+    crowded = turns.groupBy(_PART).count().where(F.col("count") > _MAX_CROWDING * part_turns)
+    crowded, found = measured(crowded.selectExpr("conv_id", "true AS is_crowded").distinct(), "count(*)")
+    if not found:
+        return turns
+    # Repeats are merged first, since no salt could part them.
+    marked = pinned(lookup_join(pinned(turns.distinct()), crowded, ["conv_id"], ["turn", "role", "text"]))
+    renumbered = numbered(marked.where("is_crowded").select("*", _digest()), ["conv_id"], _ORDER, "number")
+    renumbered = _cleaned(renumbered.withColumn("turn", F.col("number") - 1), part_turns)
+    return marked.where("is_crowded IS NULL").drop("is_crowded").unionByName(pinned(renumbered))
+
+
 def _cleaned(turns: DataFrame, part_turns: int) -> DataFrame:
     return turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",

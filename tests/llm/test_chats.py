@@ -1,5 +1,6 @@
 """All chat turns here are made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -52,6 +53,24 @@ def test_odd_turns_have_a_defined_place_and_the_loss_covers_the_answers(spark):
     assert format_chats(log(spark, [])).isEmpty()
 
 
+def test_tied_null_and_negative_numbers_and_repeats_crowd_no_part(fine_spark):
+    tied = sorted((f"say {at}" for at in range(60)), key=lambda text: hashlib.sha256(text.encode()).digest())
+    chats = {
+        1: [(None, "user", text) for text in tied],
+        2: [(at - 30, "assistant", f"say {at}") for at in range(30)],
+        3: [(5, "user", "again")],
+        4: [(at, "user", text) for at, text in enumerate(tied[:9])],
+        5: [(8, "user", "calm")],
+    }
+    rows = [(conv_id, *turn) for conv_id, chat in chats.items() for turn in chat] + [(3, *chats[3][0])] * 50
+    parts = sorted(format_chats(log(fine_spark, rows[::-1]), part_turns=4).collect())
+    found = {}
+    for row in parts:
+        found[row.conv_id] = found.get(row.conv_id, "") + row.text
+    assert found == {conv_id: chatml(turn[1:] for turn in chats[conv_id]) for conv_id in (1, 2, 3, 5)}
+    assert max(row.n_turns for row in parts) == 4 and parts[-1].part == 2
+
+
 def test_the_plan_matches_its_sql_without_python(spark, corpus_dir):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW conversations AS FROM '{corpus_dir}/conversations.parquet'")
