@@ -8,11 +8,14 @@ second-best paths lose least, so the A-star search runs through just those.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ from spoolway.llm.support.expressions import let
 from spoolway.operators.batches import as_binary, bounds_of, raw_bytes
 
 _SLICE_BYTES = 2 << 20
+_WORD_MARK = "▁"
+# A noncharacter, and so in no piece: it keeps the space that the encoder puts in front away from a fragment.
+_FENCE = "\U0010ffff"
 _ENCODED = """ids array<int>, score double,
     alternatives array<struct<score:double,edits:array<struct<start:int,end:int,ids:array<int>>>>>"""
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": pa.list_(pa.int32())})
@@ -33,6 +39,7 @@ class PieceTokenizer:
 
     For a unigram model that is SentencePiece's own result. The scores of a BPE model are negated merge ranks,
     and the best path can differ from what merging gives; any SentencePiece decoder reads it all the same.
+    ``standard_ids`` gives SentencePiece's own result for either kind, which a trained language model expects.
 
     Decoding restores every text exactly: a literal ``▁`` is spelled in bytes. Null gives null, the empty
     text has no ids, and texts of any length are taken whole. A result depends on its text alone, ties
@@ -41,6 +48,7 @@ class PieceTokenizer:
 
     def __init__(self, spark: SparkSession, model_path: str):
         self._shared = spark.sparkContext.broadcast(tuple(Vocabulary.load(model_path)))
+        self._model_file = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def encode(self, text: Column, n_best: int = 1, verify: bool = False) -> Column:
         """A struct of the best segmentation's ``ids`` and ``score``, and up to ``n_best - 1`` ``alternatives``.
@@ -75,6 +83,24 @@ class PieceTokenizer:
 
         return text_function(compute, "long", _SLICE_BYTES)(F.make_valid_utf8(text))
 
+    def standard_ids(self, text: Column) -> Column:
+        """The ids that the model's own encoder gives, but for a literal ``▁``, which it would turn into a space."""
+        shared, model_file = self._shared, self._model_file
+
+        def compute(texts: pa.Array) -> pa.Array:
+            return _standard_ids(Vocabulary(*shared.value), model_file.value, texts)
+
+        return text_function(compute, "array<int>", _SLICE_BYTES)(F.make_valid_utf8(text))
+
+    def standard_count(self, text: Column) -> Column:
+        """The number of ``standard_ids``, which for this need not leave the task."""
+        shared, model_file = self._shared, self._model_file
+
+        def compute(texts: pa.Array) -> pa.Array:
+            return pc.list_value_length(_standard_ids(Vocabulary(*shared.value), model_file.value, texts))
+
+        return text_function(compute, "int", _SLICE_BYTES)(F.make_valid_utf8(text))
+
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids.
 
@@ -112,16 +138,8 @@ class _Segmented:
     """A batch of texts as a sequence of fragments, each of which points into the lattice of the distinct ones."""
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array):
-        data, bounds = raw_bytes(texts)
-        is_filled = np.diff(bounds) > 0
-        data, bounds = np.insert(data, bounds[:-1][is_filled], ord(" ")), bounds + bounds_of(is_filled)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~vocabulary.joins[(data[:-1].astype(np.uint16) << 8) | data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        fragments = as_binary(data, cuts).dictionary_encode()
-        self._fragments, self._text_bounds = fragments.indices.to_numpy(), np.searchsorted(cuts, bounds)
-        self._lattice = Lattice(vocabulary, fragments.dictionary)
+        fragments, self._text_bounds = _fragments(vocabulary, texts)
+        self._fragments, self._lattice = fragments.indices.to_numpy(), Lattice(vocabulary, fragments.dictionary)
         self._paths = self._lattice.best_paths()
         self._first_ids = bounds_of(np.diff(self._paths.offsets.to_numpy())[self._fragments])
         self.id_bounds = self._first_ids[self._text_bounds]
@@ -146,6 +164,40 @@ class _Segmented:
         ]
 
 
+def _fragments(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The fragments of all texts, each text with a space in front, and where each text's fragments begin."""
+    data, bounds = raw_bytes(texts)
+    is_filled = np.diff(bounds) > 0
+    data, bounds = np.insert(data, bounds[:-1][is_filled], ord(" ")), bounds + bounds_of(is_filled)
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.joins[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+@lru_cache(maxsize=1)
+def _encoder(model_file: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model_file)
+
+
+def _standard_ids(vocabulary: Vocabulary, model_file: bytes, texts: pa.Array) -> pa.ListArray:
+    encoder = _encoder(model_file)
+    fence_length = len(encoder.encode(_FENCE))
+
+    def spell(parts: list[str]) -> list[list[int]]:
+        return [ids[fence_length:] for ids in encoder.encode([_FENCE + part for part in parts], num_threads=1)]
+
+    fragments, text_bounds = _fragments(vocabulary, texts)
+    distinct = fragments.dictionary.cast(pa.string())
+    spelled, mark = spell(distinct.to_pylist()), vocabulary.byte_ids[list(_WORD_MARK.encode())].tolist()
+    for at in np.flatnonzero(pc.match_substring(distinct, _WORD_MARK)):
+        first, *rest = spell(distinct[at].as_py().split(_WORD_MARK))
+        spelled[at] = first + [one for ids in rest for one in mark + ids]
+    paths = pa.array(spelled, pa.list_(pa.int32())).take(fragments.indices)
+    return pc.if_else(texts.is_valid(), as_lists(paths.offsets.to_numpy()[text_bounds], paths.flatten()), None)
+
+
 def _least(regrets: np.ndarray, limit: int) -> np.ndarray:
     """The positions, in order, of up to ``limit`` smallest finite values; of equal ones, the first."""
     if not limit or not len(regrets):

@@ -64,6 +64,17 @@ def test_every_segmentation_of_odd_texts_decodes_to_the_text(spark, tokenizer, m
     assert docs.limit(0).select(tokenizer.encode(F.col("text"))).isEmpty()
 
 
+def test_standard_ids_are_those_of_the_models_own_encoder(crowded_spark, tokenizer, model, corpus_dir):
+    corpus = plans.read_table(crowded_spark, corpus_dir, "documents").select("doc_id", "text")
+    odd = documents(crowded_spark, [(None, text) for text in [*ODD_TEXTS, "▁", "▁▁ a▁", *[None, ""] * 30]])
+    ids, count = tokenizer.standard_ids(F.col("text")), tokenizer.standard_count(F.col("text"))
+    encoded = with_clashing_columns(corpus.union(odd)).select("text", ids.alias("ids"), count.alias("n"))
+    for text, ids, n, decoded in encoded.withColumn("decoded", tokenizer.decode(F.col("ids"))).collect():
+        assert decoded == text and n == (None if text is None else len(ids))
+        assert text is None or "▁" in text or ids == model.encode(text)
+    assert encoded.limit(0).isEmpty()
+
+
 def test_a_result_does_not_depend_on_its_batch(spark, crowded_spark, tokenizer):
     texts = [prose(seed, 6) * 3 for seed in range(60)] + [None] * 30 + [""] * 30
     assert n_best(spark, tokenizer, texts, 4) == n_best(crowded_spark, tokenizer, texts[::-1], 4)[::-1]
