@@ -153,7 +153,7 @@ def piece_segmentations(spark: SparkSession, data_dir: str, model_path: str | No
 
 def packed_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Where every document's tokens lie in sequences of 2,048, none of which repeats a source or a text."""
-    return pack_documents(read_table(spark, data_dir, "documents"), load_tokenizer(spark, model_path).count)
+    return pack_documents(read_table(spark, data_dir, "documents"), load_tokenizer(spark, model_path).standard_count)
 
 
 def _in_fold(folds: int, fold: int) -> Column:

@@ -70,8 +70,8 @@ def test_constraints_can_be_lifted(spark):
 
 def test_the_plan_packs_tightly_and_its_sequences_hold_the_documents(spark, corpus_dir):
     placements = plans.packed_documents(spark, corpus_dir)
-    encoded = plans.load_tokenizer(spark).encode(F.col("text"))
-    tokens = plans.read_table(spark, corpus_dir, "documents").select("doc_id", encoded["ids"].alias("ids"))
+    encoded = plans.load_tokenizer(spark).standard_ids(F.col("text"))
+    tokens = plans.read_table(spark, corpus_dir, "documents").select("doc_id", encoded.alias("ids"))
     ids, bins = dict(tokens.collect()), checked_bins(placements.collect(), 2048)
     sequences = assemble_sequences(placements, tokens).collect()
     for row in sequences:
