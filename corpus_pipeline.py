@@ -60,7 +60,7 @@ def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all tokens in sequences of 2,048, one row per piece. Null and empty texts have none."""
-    return pack_documents(docs, load_tokenizer(spark).count)
+    return pack_documents(docs, load_tokenizer(spark).standard_count)
 
 
 STAGES = [
