@@ -12,17 +12,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import measured, pinned
+from spoolway.folders import pinned, run_together
 from spoolway.llm.support.arrays import as_lists, batch_function
 from spoolway.llm.support.frames import bounded_sample, settle
-from spoolway.llm.support.vectors import TileSearch, as_matrix, usable_vectors
+from spoolway.llm.support.vectors import TileSearch, as_matrix
+from spoolway.llm.support.workload import Workload, usable_vectors
 
 _ROTATION_ROUNDS = 3
 # In fewer dimensions, sign flips and Hadamard transforms make too few different rotations.
@@ -89,9 +90,9 @@ class Polytopes:
 class CrossPolytopeSearch:
     """Finds about ``recall`` of each query's ``k`` largest inner products.
 
-    Every row is indexed, in ``tables`` tables with buckets of about ``bucket_rows`` rows. The number of
+    Every vector is indexed, in ``tables`` tables with buckets of about ``bucket_rows`` rows. The number of
     probes is fitted on at most ``sample_queries`` queries. Where it would exceed ``max_probes``, the buckets are
-    made larger instead.
+    made larger instead. The recall is then measured on as many queries again, other ones as far as there are.
     """
 
     k: int = 20
@@ -120,45 +121,48 @@ class CrossPolytopeSearch:
         return settle(vectors.sparkSession, lambda: self._search(vectors, queries))
 
     def _search(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
-        sizes = "count(*)", "coalesce(max(size(vector)), 1)"
-        rows, row_count, row_width = measured(usable_vectors(vectors, self.id_col, self.vector_col, False), *sizes)
-        queries, query_count, width = measured(usable_vectors(queries, self.id_col, self.vector_col, False), *sizes)
-        rows, queries, tiles = _real(rows), _real(queries), TileSearch(self.k, max(width, row_width), "double")
-
-        sample = bounded_sample(queries, query_count, self.sample_queries, "id").toArrow()
-        truth = tiles.scan(rows, sample).selectExpr("query_id", "vec_id AS id")
-        neighbours = rows.join(F.broadcast(pinned(truth)), "id").toArrow()
-        polytopes, probe_count, recall = self._fit(sample, neighbours, tiles.width, row_count)
-        index = pinned(rows.withColumn("buckets", _buckets(polytopes)))
-        probes = pinned(queries.withColumn("buckets", _buckets(polytopes, probe_count)))
-
-        found = tiles.ranked(tiles.hits(_posted(index), _posted(probes)))
-        found, complete = measured(found, f"count_if(rank = {self.k})")
-        if complete < query_count:
-            served = found.where(F.col("rank") == self.k).select("query_id")
-            starved = pinned(queries.join(served, F.col("id") == F.col("query_id"), "left_anti"))
-            found = found.join(served, "query_id", "left_semi").unionByName(tiles.exhaustive(index, starved))
-        return found.withColumn("sample_recall", F.lit(recall))
-
-    def _fit(self, sample: pa.Table, neighbours: pa.Table, width: int, row_count: int) -> tuple[Polytopes, int, float]:
-        """The finest hashing under which few enough probes find the sample's true neighbours.
-
-        Also returns the least such number of probes, and the share of the neighbours that they find.
-        """
-        buckets, enough = row_count / self.bucket_rows, math.ceil(self.recall * len(neighbours))
+        work = Workload(self._prepared(vectors), self._prepared(queries), self.k)
+        tiles = TileSearch(work.depth, work.width, work.row_count, "double")
+
+        sample = bounded_sample(work.queries, work.query_count, 2 * self.sample_queries, "id").toArrow()
+        truth = replace(tiles, k=self.k).ranked(tiles.scan(work.rows, sample).where("query_id <> vec_id"))
+        neighbours = work.rows.join(F.broadcast(pinned(truth.selectExpr("query_id", "vec_id AS id"))), "id").toArrow()
+        polytopes, probe_count = self._fit(sample[: self.sample_queries], neighbours, work.width, work.row_count)
+        needed = _probes_needed(polytopes, sample[-self.sample_queries :], neighbours, probe_count)
+        recall = float(np.mean(needed <= probe_count)) if len(needed) else 1.0
+
+        index, probes = run_together(
+            vectors.sparkSession,
+            lambda: pinned(work.rows.withColumn("buckets", _buckets(polytopes))),
+            lambda: pinned(work.distinct_queries.withColumn("buckets", _buckets(polytopes, probe_count))),
+        )
+        found = tiles.best(index, probes)
+        if found.where(F.col("rank") == work.depth).count() < work.distinct_count:
+            starved = pinned(tiles.with_floors(work.distinct_queries, found).where("floor IS NULL"))
+            found = tiles.exhaustive(work.rows, starved, found)
+        return work.answers(found).withColumn("sample_recall", F.lit(recall))
+
+    def _prepared(self, frame: DataFrame) -> DataFrame:
+        """Single precision stays, since it halves the shuffle; any other type of component becomes a double."""
+        rows = usable_vectors(frame, self.id_col, self.vector_col, allow_zero=False)
+        is_single = dict(rows.dtypes)["vector"] == "array<float>"
+        return rows if is_single else rows.withColumn("vector", F.col("vector").cast("array<double>"))
+
+    def _fit(self, sample: pa.Table, neighbours: pa.Table, width: int, row_count: int) -> tuple[Polytopes, int]:
+        """The finest hashing under which few enough probes find the sample's true neighbours, and their number."""
+        buckets = row_count / self.bucket_rows
         while True:
             polytopes = Polytopes(width, self.tables, buckets, self.seed)
-            if not enough:
-                return polytopes, 1, 1.0
             limit = polytopes.bucket_count if polytopes.is_coarsest else min(self.max_probes, polytopes.bucket_count)
-            needed = _probes_needed(polytopes, sample, neighbours, limit)
-            if (least := np.sort(needed)[enough - 1]) <= limit:
-                return polytopes, int(least), float(np.mean(needed <= least))
+            needed = np.sort(_probes_needed(polytopes, sample, neighbours, limit))
+            if (least := needed[math.ceil(self.recall * len(needed)) - 1] if len(needed) else 1) <= limit:
+                return polytopes, int(least)
             buckets /= 4
 
 
 def _probes_needed(polytopes: Polytopes, sample: pa.Table, neighbours: pa.Table, limit: int) -> np.ndarray:
-    """For each neighbour, the number of the first probe of its query that meets it; infinite beyond ``limit``."""
+    """For each neighbour of a sampled query, the number of the first probe to meet it; infinite beyond ``limit``."""
+    neighbours = neighbours.filter(np.isin(neighbours["query_id"], sample["id"]))
     owners, homes = neighbours["query_id"].to_numpy(), polytopes.homes(as_matrix(neighbours["vector"], polytopes.width))
     sequences = polytopes.probes(as_matrix(sample["vector"], polytopes.width), limit)
     needed = np.full(len(owners), np.inf)
@@ -173,12 +177,6 @@ def _best(buckets: np.ndarray, promise: np.ndarray, count: int) -> tuple[np.ndar
     return np.take_along_axis(buckets, order, axis=1), np.take_along_axis(promise, order, axis=1)
 
 
-def _real(rows: DataFrame) -> DataFrame:
-    """Single precision stays, since it halves the shuffle; any other type of component becomes a double."""
-    is_single = dict(rows.dtypes)["vector"] == "array<float>"
-    return rows if is_single else rows.withColumn("vector", F.col("vector").cast("array<double>"))
-
-
 def _buckets(polytopes: Polytopes, probe_count: int | None = None) -> Column:
     """The buckets that ``vector`` lies in, or with a count, those that it probes."""
 
@@ -188,7 +186,3 @@ def _buckets(polytopes: Polytopes, probe_count: int | None = None) -> Column:
         return as_lists(np.arange(len(buckets) + 1) * buckets.shape[1], buckets.ravel())
 
     return batch_function(compute, "array<long>")("vector")
-
-
-def _posted(rows: DataFrame) -> DataFrame:
-    return rows.select(F.explode("buckets").alias("bucket"), "id", "vector")

@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import measured, pinned
+from spoolway.folders import pinned, run_together
 from spoolway.llm.mtree import MTree, Sphere
 from spoolway.llm.support.arrays import as_lists, as_struct, batch_function
 from spoolway.llm.support.frames import bounded_sample, settle
-from spoolway.llm.support.vectors import TILE_SIZE, TileSearch, as_matrix, usable_vectors
+from spoolway.llm.support.vectors import TILE_SIZE, Leaders, TileSearch, as_matrix
+from spoolway.llm.support.workload import Workload, usable_vectors
 from spoolway.operators.batches import bounds_of
 
 _MIN_REGIONS = 8
@@ -60,49 +61,54 @@ class MTreeSearch:
         return settle(vectors.sparkSession, lambda: self._search(vectors, queries))
 
     def _search(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
-        longest = "coalesce(max(greatest(size(vector), 1)), 1)"
-        square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        rows = self._prepared(vectors).withColumn("square", square)
-        rows, count, row_width, squared_radius = measured(rows, "count(*)", longest, "max(square)")
-        queries, query_width = measured(self._prepared(queries), longest)
-        tiles = self._tile_search(max(row_width, query_width))
-        if not count:
-            return tiles.exhaustive(rows, queries)
-
+        work = Workload(self._prepared(vectors), self._prepared(queries), self.k)
+        tiles = self._tile_search(work)
+        if not work.row_count:
+            return tiles.exhaustive(work.rows, work.distinct_queries)
+
+        root = self._root_page(work)
+        rows, queries = run_together(
+            vectors.sparkSession,
+            lambda: pinned(root.routed(work.rows, is_query=False)),
+            lambda: pinned(root.routed(work.distinct_queries, is_query=True)),
+        )
+        radii = dict(rows.groupBy(F.col("buckets")[0]).agg(F.max("distance")).collect())
+        at_home = tiles.best(rows, queries)
+        abroad = F.array_except(root.within_reach(radii), "buckets").alias("buckets")
+        visits = pinned(tiles.with_floors(queries, at_home).select("id", "vector", abroad))
+        return work.answers(tiles.best(rows, visits, at_home))
+
+    def _root_page(self, work: Workload) -> _RootPage:
         # Regions aim at half a tile, so that most need only one.
-        wanted = max(math.ceil(2 * count / TILE_SIZE.get(rows.sparkSession)), _MIN_REGIONS)
-        routers = bounded_sample(rows, count, min(wanted, self.max_regions), "id").select("vector")
-        root = _RootPage(routers, Sphere(squared_radius), tiles.width)
-        rows = pinned(rows.withColumn("route", root.nearest(is_query=False)).select("id", "vector", "route.*"))
-        radii = dict(rows.groupBy("bucket").agg(F.max("distance")).collect())
-
-        queries = pinned(queries.withColumn("bucket", root.nearest(is_query=True)["bucket"]))
-        at_home = pinned(tiles.ranked(tiles.hits(rows, queries)))
-        floors = at_home.where(F.col("rank") == self.k).selectExpr("query_id AS id", "double(score) AS floor")
-        visits = pinned(queries.join(floors, "id", "left").withColumn("open", root.within_reach(radii)))
-        visits = visits.selectExpr("id", "vector", "floor", "explode(array_remove(open, bucket)) AS bucket")
-        return tiles.ranked(at_home.drop("rank").unionByName(tiles.hits(rows, visits)))
+        wanted = max(math.ceil(2 * work.row_count / TILE_SIZE.get(work.rows.sparkSession)), _MIN_REGIONS)
+        routers = bounded_sample(work.rows, work.row_count, min(wanted, self.max_regions), "id").select("vector")
+        square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+        return _RootPage(routers, Sphere(work.rows.agg(F.max(square)).first()[0]), work.width)
 
     def _prepared(self, frame: DataFrame) -> DataFrame:
         real, scale = F.col("vector").cast("array<double>"), self.scale
         vector = real if scale is None else F.transform(real, lambda x: F.floor(scale * x))
         return usable_vectors(frame, self.id_col, self.vector_col, allow_zero=True).withColumn("vector", vector)
 
-    def _tile_search(self, width: int) -> TileSearch:
+    def _tile_search(self, work: Workload) -> TileSearch:
         shape, score_type = (self.leaf_size, self.fanout), "double" if self.scale is None else "long"
-        return TileSearch(self.k, width, score_type, lambda leaders: MTree(leaders.rows, *shape).search(leaders))
+
+        def explore(leaders: Leaders) -> None:
+            MTree(leaders.rows, *shape).search(leaders)
+
+        return TileSearch(work.depth, work.width, work.row_count, score_type, explore)
 
 
 class _RootPage:
-    """The routing rows of the regions, as column functions of ``vector``."""
+    """The routing rows of the regions, which tasks compare with the ``vector`` of a row or a query."""
 
     def __init__(self, routers: DataFrame, sphere: Sphere, width: int):
         points = sphere.lift(np.unique(as_matrix(routers.toArrow()["vector"], width), axis=0).astype(float))
         self._points, self._count = routers.sparkSession.sparkContext.broadcast(points), len(points)
         self._sphere, self._width = sphere, width
 
-    def nearest(self, is_query: bool) -> Column:
-        """The nearest region (``bucket``), and the ``distance`` to its routing row."""
+    def routed(self, frame: DataFrame, is_query: bool) -> DataFrame:
+        """Give each vector the nearest region as its ``buckets``, and the ``distance`` to that routing row."""
         points, sphere, width = self._points, self._sphere, self._width
 
         def compute(vectors: pa.Array) -> pa.Array:
@@ -113,7 +119,9 @@ class _RootPage:
                 distances = sphere.between(sphere.lift(matrix), points.value)
             return as_struct(bucket=distances.argmin(axis=1), distance=distances.min(axis=1))
 
-        return batch_function(compute, "bucket long, distance double", _ROWS_AT_ONCE)("vector")
+        route = batch_function(compute, "bucket long, distance double", _ROWS_AT_ONCE)("vector")
+        routed = frame.withColumn("route", route)
+        return routed.select("id", "vector", F.array("route.bucket").alias("buckets"), "route.distance")
 
     def within_reach(self, radii: dict[int, float]) -> Column:
         """The regions that may hold a row whose score is at least the query's ``floor``."""

@@ -1,24 +1,28 @@
-"""What the vector searches share: cleaning the input, searching buckets in tiles, and ranking the hits."""
+"""What the vector searches share: searching buckets in tiles, and ranking the hits."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spoolway.folders import measured
+from spoolway.folders import Scratch, measured, pinned
 from spoolway.operators.batches import Batches
 from spoolway.settings import Setting
 
 # A task holds about so many rows and so many queries of a bucket at a time.
 TILE_SIZE = Setting("spark.spoolway.llm.tileSize", 8192)
+# One wave of tiles shuffles about twice as many vectors as there are rows, but no fewer than this.
+MIN_WAVE_SIZE = Setting("spark.spoolway.llm.minWaveSize", 1 << 18)
 
+_TILE = ("bucket", "row_block", "probe_block")
 _MAX_BROADCAST_BUCKETS = 250_000
 _PAIRS_AT_ONCE = 1 << 19
 _PRODUCTS_AT_ONCE = 1 << 20
@@ -26,15 +30,6 @@ _PRODUCTS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-11
 
 
-def usable_vectors(frame: DataFrame, id_col: str, vector_col: str, allow_zero: bool) -> DataFrame:
-    """Return ``id`` and ``vector`` for the rows with an id and only finite components; of an id, the least vector."""
-    rows = frame.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    usable = F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    if not allow_zero:
-        usable &= F.exists("vector", lambda x: x != 0)
-    return rows.where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
-
-
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows of 64-bit integers or floats, the shorter ones filled with zeros."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -65,12 +60,11 @@ class Leaders:
         vectors, ids, step = self.rows[rows].T, self._row_ids[rows], max(_PAIRS_AT_ONCE // len(rows), 1)
         for start in range(0, len(queries), step):
             some = queries[start : start + step]
-            is_other = self._query_ids[some, None] != ids
-            rough, bars = np.where(is_other, self.queries[some] @ vectors, -np.inf), self.floors[some]
+            rough, bars = self.queries[some] @ vectors, self.floors[some]
             if len(rows) > self._k:
                 crowded = np.count_nonzero(rough >= bars[:, None], axis=1) > self._k
                 bars[crowded] = np.partition(rough[crowded], -self._k, axis=1)[:, -self._k]
-            asking, hit = np.nonzero((rough >= (bars - self._margins[some])[:, None]) & is_other)
+            asking, hit = np.nonzero(rough >= (bars - self._margins[some])[:, None])
             if len(hit):
                 if self._scores.dtype == np.int64 and np.abs(rough[asking, hit]).max() >= 2.0**63:
                     raise OverflowError("an inner product does not fit in 64 bits")
@@ -108,14 +102,19 @@ def compare_all(leaders: Leaders) -> None:
 
 @dataclass(frozen=True)
 class TileSearch:
-    """Finds the ``k`` best rows, other than the query's own, in each bucket that a query probes.
+    """Finds a query's ``k`` best rows among those that share a bucket with it.
 
     A bucket with too many rows or probes is cut both ways into tiles, so no task holds a hot bucket whole.
     ``explore`` decides which pairs of a tile are compared.
+
+    A vector is sent to each of its tiles, which can add up to many times the ``row_count`` of the table. So the
+    tiles are searched in waves. Only one wave's shuffle is on disk at a time, and each starts from the scores
+    that the earlier ones have reached.
     """
 
     k: int
     width: int
+    row_count: int
     score_type: str
     explore: Callable[[Leaders], None] = compare_all
 
@@ -123,34 +122,34 @@ class TileSearch:
     def _hit_columns(self) -> str:
         return f"query_id long, vec_id long, score {self.score_type}"
 
-    def hits(self, rows: DataFrame, probes: DataFrame) -> DataFrame:
-        """Return ``query_id``, ``vec_id`` and ``score``, up to ``k`` per query and tile.
+    def best(self, rows: DataFrame, queries: DataFrame, found: DataFrame | None = None) -> DataFrame:
+        """Return the ``ranked`` hits as a stored table, taking in those already ``found``.
 
-        Both frames have ``bucket``, ``id`` and ``vector``. Probes may have a ``floor`` that hits must reach.
+        Rows and queries are stored tables of ``id``, ``vector`` and an array of ``buckets``.
         """
-        k, width, explore = self.k, self.width, self.explore
-        nothing = to_arrow_schema(StructType.fromDDL(self._hit_columns))
-
-        def search(tile_rows: pa.Table, tile_probes: pa.Table) -> pa.Table:
-            if not len(tile_rows) or not len(tile_probes):
-                return nothing.empty_table()
-            leaders = Leaders(tile_rows, tile_probes, width, k)
-            explore(leaders)
-            return leaders.hits()
-
-        floor = (F.col("floor") if "floor" in probes.columns else F.lit(None)).cast("double").alias("floor")
-        grid = _grid(rows, probes)
-        row_tiles = _tiles(rows, grid, _own("row_blocks"), _every("probe_blocks"))
-        probe_tiles = _tiles(probes, grid, _every("row_blocks"), _own("probe_blocks"), floor)
-        return row_tiles.cogroup(probe_tiles).applyInArrow(search, self._hit_columns)
-
-    def exhaustive(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
-        """The exact top ``k`` of each query, by comparing it with all rows."""
-        everything = F.lit(0).alias("bucket"), "id", "vector"
-        return self.ranked(self.hits(rows.select(*everything), queries.select(*everything)))
+        grid, volume = _grid(rows, queries)
+        waves = max(math.ceil(volume / max(2 * self.row_count, MIN_WAVE_SIZE.get(rows.sparkSession))), 1)
+
+        def after(wave: int, before: DataFrame | None) -> DataFrame:
+            is_due = F.pmod(F.xxhash64(*_TILE), F.lit(waves)) == wave
+            if before is None:
+                return self.ranked(self._hits(rows, queries.withColumn("floor", F.lit(None)), grid, is_due))
+            hits = self._hits(rows, self.with_floors(queries, before), grid, is_due)
+            return self.ranked(before.drop("rank").unionByName(hits))
+
+        with Scratch(rows.sparkSession) as interim:
+            for wave in range(waves - 1):
+                found = interim.save(str(wave), after(wave, found))
+                interim.discard(lambda name, latest=wave: int(name) < latest)
+            return pinned(after(waves - 1, found))
+
+    def exhaustive(self, rows: DataFrame, queries: DataFrame, found: DataFrame | None = None) -> DataFrame:
+        """Like ``best``, comparing each query with all rows."""
+        everything = "id", "vector", F.array(F.lit(0)).alias("buckets")
+        return self.best(rows.select(*everything), queries.select(*everything), found)
 
     def scan(self, rows: DataFrame, queries: pa.Table) -> DataFrame:
-        """Like ``exhaustive`` for a few queries, which go to the rows, so that these are not shuffled."""
+        """The hits of a few queries in each batch of all rows. The queries go to the rows, which are not shuffled."""
         k, width = self.k, self.width
         probes = queries.append_column("floor", pa.nulls(len(queries), pa.float64()))
 
@@ -159,24 +158,46 @@ class TileSearch:
                 compare_all(leaders := Leaders(pa.table(batch), probes, width, k))
                 yield from leaders.hits().to_batches()
 
-        return self.ranked(rows.select("id", "vector").mapInArrow(search, self._hit_columns))
+        return rows.select("id", "vector").mapInArrow(search, self._hit_columns)
 
     def ranked(self, hits: DataFrame) -> DataFrame:
         """Keep each query's ``k`` best distinct hits, with their ``rank`` from 1; ties go to the smaller id."""
         rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k).distinct()
 
+    def with_floors(self, queries: DataFrame, found: DataFrame) -> DataFrame:
+        """Add the ``floor`` that a further hit must reach: the k-th score found, or null if there are fewer."""
+        floors = found.where(F.col("rank") == self.k).selectExpr("query_id AS id", "double(score) AS floor")
+        return queries.join(floors, "id", "left")
+
+    def _hits(self, rows: DataFrame, queries: DataFrame, grid: DataFrame, is_due: Column) -> DataFrame:
+        """Return ``query_id``, ``vec_id`` and ``score``, up to ``k`` per query in each tile that is due."""
+        k, width, explore = self.k, self.width, self.explore
+        nothing = to_arrow_schema(StructType.fromDDL(self._hit_columns))
+
+        def search(tile_rows: pa.Table, tile_probes: pa.Table) -> pa.Table:
+            if not len(tile_rows) or not len(tile_probes):
+                return nothing.empty_table()
+            leaders = Leaders(tile_rows, tile_probes, width, k)
+            explore(leaders)
+            return leaders.hits()
+
+        floor = F.col("floor").cast("double")
+        row_tiles = _tiles(rows, grid, _own("row_blocks"), _every("probe_blocks")).where(is_due)
+        probe_tiles = _tiles(queries, grid, _every("row_blocks"), _own("probe_blocks"), floor).where(is_due)
+        return row_tiles.groupBy(*_TILE).cogroup(probe_tiles.groupBy(*_TILE)).applyInArrow(search, self._hit_columns)
+
 
-def _grid(rows: DataFrame, probes: DataFrame) -> DataFrame:
-    """The buckets that need more than one tile, with their numbers of blocks; broadcast if they are few."""
-    size = TILE_SIZE.get(rows.sparkSession)
-    both = rows.selectExpr("bucket", "true AS is_row").unionByName(probes.selectExpr("bucket", "false AS is_row"))
-    blocks = both.groupBy("bucket").agg(
-        F.expr(f"greatest(ceil(count_if(is_row) / {size}), 1)").alias("row_blocks"),
-        F.expr(f"greatest(ceil(count_if(NOT is_row) / {size}), 1)").alias("probe_blocks"),
-    )
-    grid, count = measured(blocks.where("row_blocks > 1 OR probe_blocks > 1"), "count(*)")
-    return F.broadcast(grid) if count <= _MAX_BROADCAST_BUCKETS else grid
+def _grid(rows: DataFrame, queries: DataFrame) -> tuple[DataFrame, int]:
+    """The buckets that need more than one tile, broadcast if they are few, and the number of vectors in all tiles."""
+    size, bucket = TILE_SIZE.get(rows.sparkSession), "explode(buckets) AS bucket"
+    both = rows.selectExpr(bucket, "true AS is_row").union(queries.selectExpr(bucket, "false AS is_row"))
+    counts = both.groupBy("bucket").agg(F.count_if("is_row").alias("n_rows"), F.expr("count_if(NOT is_row) AS probes"))
+    blocks = f"greatest(ceil(n_rows / {size}), 1) AS row_blocks", f"greatest(ceil(probes / {size}), 1) AS probe_blocks"
+    is_cut, volume = "row_blocks > 1 OR probe_blocks > 1", "sum(n_rows * probe_blocks + probes * row_blocks)"
+    grid, cut, total = measured(counts.selectExpr("*", *blocks), f"count_if({is_cut})", f"coalesce({volume}, 0)")
+    grid = grid.where(is_cut).select("bucket", "row_blocks", "probe_blocks")
+    return F.broadcast(grid) if cut <= _MAX_BROADCAST_BUCKETS else grid, total
 
 
 def _own(blocks: str) -> Column:
@@ -187,7 +208,7 @@ def _every(blocks: str) -> Column:
     return F.expr(f"explode(sequence(0L, coalesce({blocks}, 1) - 1))")
 
 
-def _tiles(side: DataFrame, grid: DataFrame, row_block: Column, probe_block: Column, *more: Column) -> GroupedData:
-    tile = {"bucket": F.col("bucket"), "row_block": row_block, "probe_block": probe_block}
+def _tiles(side: DataFrame, grid: DataFrame, row_block: Column, probe_block: Column, *more: Column) -> DataFrame:
+    tile = dict(zip(_TILE, (F.col("bucket"), row_block, probe_block)))
     columns = [column.alias(name) for name, column in {**tile, "id": F.col("id"), "vector": F.col("vector")}.items()]
-    return side.join(grid, "bucket", "left").select(*columns, *more).groupBy(*tile)
+    return side.withColumn("bucket", F.explode("buckets")).join(grid, "bucket", "left").select(*columns, *more)

@@ -9,7 +9,8 @@ from spoolway.llm import plans
 from spoolway.llm.cross_polytope import CrossPolytopeSearch, Polytopes, hadamard
 from spoolway.llm.exact_search import MTreeSearch
 from spoolway.llm.mtree import MTree
-from spoolway.llm.support.vectors import Leaders, compare_all
+from spoolway.llm.support.vectors import MIN_WAVE_SIZE, Leaders, TileSearch, compare_all
+from spoolway.llm.support.workload import Workload
 from tests.llm.corpus import with_clashing_columns
 
 UNUSABLE = [(900, None), (905, [1.0, None]), (910, [math.nan, 1.0]), (915, [-math.inf]), (None, [9.0, 9.0])]
@@ -72,6 +73,33 @@ def test_with_few_rows_all_are_found(spark, searcher, count):
     assert search(searcher, spark, list(vectors.items())) == list(brute_force(vectors, range(0, count, 5), 20))
 
 
+def test_a_group_of_copies_is_searched_as_a_few_rows_and_one_query(spark):
+    rows = spark.range(3000).selectExpr("id", "array(IF(id % 3 = 0, -1, id)) AS vector")
+    work = Workload(rows, rows, k=4)
+    assert sorted(row.id for row in work.rows.where("id % 3 = 0").collect()) == [0, 3, 6, 9, 12]
+    assert (work.row_count, work.query_count, work.distinct_count) == (2005, 3000, 2001)
+
+
+@pytest.mark.parametrize("searcher", [MTreeSearch(k=3), CrossPolytopeSearch(k=3, recall=1.0, sample_queries=400)])
+def test_every_copy_gets_its_own_answer_without_itself(spark, searcher):
+    vectors = {key: [3.0, 3.0] if key % 7 else [math.sin(key), math.cos(key)] for key in range(1600)}
+    vectors = {key: np.float32(vector).tolist() for key, vector in vectors.items()}
+    assert search(searcher, spark, list(vectors.items())) == list(brute_force(vectors, range(0, 1600, 5), 3))
+
+
+def test_searching_in_waves_changes_no_result(spark):
+    vectors = dict(enumerate(np.random.default_rng(4).integers(-2, 3, (60, 3)).tolist()))
+    results = []
+    for wave_size in (1, 1000):
+        session = spark.newSession()
+        session.conf.set(MIN_WAVE_SIZE.key, wave_size)
+        rows = session.createDataFrame(vectors.items(), "id long, vector array<long>")
+        indexed = rows.selectExpr("*", "array(id % 7) AS buckets")
+        probing = rows.selectExpr("*", "sequence(0L, 6L) AS buckets")
+        results.append(sorted(TileSearch(5, 3, len(vectors), "long").best(indexed, probing).collect()))
+    assert results[0] == results[1] and len(results[0]) == 300
+
+
 @pytest.mark.parametrize("max_probes", [1024, 100])
 def test_recall_holds_outside_the_fitted_sample_with_fine_or_coarsened_buckets(spark, max_probes):
     matrix = np.random.default_rng(1).normal(size=(4000, 24)).astype(np.float32)
