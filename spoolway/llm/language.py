@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spoolway.folders import pinned, workspace
 from spoolway.llm.support.arrays import as_struct, code_points, text_function, text_slices
-from spoolway.llm.support.frames import with_derived
+from spoolway.llm.support.frames import bound_text_batches, with_derived
 from spoolway.operators.batches import as_binary, mix, raw_bytes
 
 UNDETERMINED = "und"
@@ -86,6 +86,7 @@ class LanguageModel:
         The model has at most ``max_languages`` times ``ngrams.size`` numbers. More languages are an error.
         Without any such row, the model knows no language.
         """
+        bound_text_batches(docs.sparkSession)
         text = F.make_valid_utf8(text_col)
         labelled = docs.where(F.col(lang_col).isNotNull() & has_letter(text))
         labelled = labelled.select(F.col(lang_col).cast("string").alias("lang"), text.alias("text"))
@@ -117,6 +118,7 @@ class LanguageModel:
         ngrams, languages, log_priors = self.ngrams, pa.array(self.languages, pa.string()), self.log_priors
         if not self.languages:
             return docs.withColumns({lang_col: F.lit(UNDETERMINED), score_col: F.lit(0.0)})
+        bound_text_batches(docs.sparkSession)
         matrix = docs.sparkSession.sparkContext.broadcast(self.log_probabilities)
 
         def classify(texts: pa.Array) -> pa.Array:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolway.folders import measured
+from spoolway.llm.support.frames import bound_text_batches
 
 _ITEM = ["doc_id", "source", "cluster", "length"]
 _PIECE = "doc_id long, piece long, token_start long, n_tokens int, source string, cluster string"
@@ -80,6 +81,7 @@ class BestFitPacker:
 
 def pack_documents(docs: DataFrame, count_tokens: Callable[[Column], Column], capacity: int = 2048) -> DataFrame:
     """Pack rows of ``doc_id``, ``text`` and ``source``, where equal texts make a cluster of duplicates."""
+    bound_text_batches(docs.sparkSession)
     cluster, length = F.md5("text").alias("cluster"), count_tokens(F.col("text")).alias("n_tokens")
     return BestFitPacker(capacity).pack(docs.select("doc_id", "source", cluster, length))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spoolway.folders import pinned
 from spoolway.llm.support.arrays import text_function
 from spoolway.llm.support.buckets import Buckets
-from spoolway.llm.support.frames import join_groups, seniority, settle, sift, spare_name
+from spoolway.llm.support.frames import bound_text_batches, join_groups, seniority, settle, sift, spare_name
 
 _SEED = 42
 # The votes of so many shingles fit in 16-bit counters.
@@ -60,6 +60,7 @@ class SimHash:
         ``component_id`` is the smallest id that links lead to, and null only if none of those rows has an id.
         Other columns are ignored.
         """
+        bound_text_batches(docs.sparkSession)
         prints = docs.select(F.col(self.id_col).alias("claim"), self.fingerprint().alias("fingerprint"))
         grouped = settle(docs.sparkSession, lambda: self._with_first_claim(prints))
         return grouped.select(F.col("claim").alias(self.id_col), "fingerprint", F.col("first").alias("component_id"))
@@ -71,6 +72,7 @@ class SimHash:
         """
         claim = {spare_name(): seniority(self.id_col), spare_name(): _row_hash(docs)}
         (rank, row_hash), stays = claim, spare_name()
+        bound_text_batches(docs.sparkSession)
         prints = docs.select(F.struct(*claim.values()).alias("claim"), self.fingerprint().alias("fingerprint"))
         contested = settle(docs.sparkSession, lambda: self._contested(prints)).toDF(rank, row_hash, stays)
         doubtful, single = sift(docs.withColumns(claim), F.col(row_hash), contested.select(row_hash))

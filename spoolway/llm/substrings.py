@@ -22,7 +22,7 @@ from spoolway.folders import Scratch, pinned
 from spoolway.llm import passages
 from spoolway.llm.minhash import Banding, jaccard_matrix
 from spoolway.llm.support.buckets import Buckets
-from spoolway.llm.support.frames import join_groups, seniority, settle, sift, spare_name, with_derived
+from spoolway.llm.support.frames import bound_text_batches, join_groups, seniority, settle, sift, spare_name, with_derived
 
 # A text is known by the document that owns it and a hash, since ids may repeat or be missing.
 _TEXT = ["owner", "text_hash"]
@@ -66,6 +66,7 @@ class SubstringDedup:
 
         A column of that name is replaced; all others pass through. An empty table gives an empty table.
         """
+        bound_text_batches(docs.sparkSession)
         text, found = F.col(self.text_col), spare_name()
         owner, text_hash = seniority(self.id_col), F.xxhash64(text)
         texts = docs.select(owner.alias("owner"), text_hash.alias("text_hash"), text.alias("text"))

@@ -1,9 +1,11 @@
 """The documents and the address in them are made up for the test."""
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from spoolway.folders import Folder
+from spoolway.llm.support.frames import bound_text_batches
 from tests.llm.corpus import prose, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -40,3 +42,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, "no label", None, None, None)]])
 def test_an_empty_or_unlabelled_corpus_passes_through(spark, tmp_path, rows):
     assert [len(stage) for stage in run(spark, tmp_path, rows)] == [len(rows)] * 5
+
+
+@pytest.mark.parametrize("name", ["language_id", "simhash_near_dedup", "substring_dedup", "best_fit_packing"])
+def test_a_stage_that_runs_python_has_texts_handed_over_in_small_batches(spark, name):
+    session = spark.newSession()
+    dict(corpus_pipeline.STAGES)[name](session, session.createDataFrame([(1, "text", "en", "a", 4)], SCHEMA), "")
+
+    def sizes(batches):
+        return (pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]}) for batch in batches)
+
+    texts = session.range(0, 3000, 1, 1).selectExpr("repeat('word ', 1000) || id AS text")
+    batches = texts.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(rows for rows, _ in batches) == 3000 and max(size for _, size in batches) < 3 << 20
+
+
+def test_a_batch_size_that_the_session_has_chosen_stays(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", 1000)
+    bound_text_batches(session)
+    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "1000"
