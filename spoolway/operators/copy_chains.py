@@ -38,30 +38,49 @@ def trace_files(requests: DataFrame, uploader: Copier) -> DataFrame:
     return files.selectExpr(*_split("place", "store", "file_path"), *origin, "hops")
 
 
-def plan_moves(requests: DataFrame, uploader: Copier, places: Store) -> tuple[DataFrame, DataFrame]:
+def plan_moves(requests: DataFrame, uploader: Copier, places: Store) -> DataFrame:
     """Plan requests like those of ``trace_files`` against real folders, in which new folders block targets too.
 
     Returns the requests with their paths, places and ``status``, and for those that are 'moved' or 'copied', the
-    ``origin``: the place that has their content at present. The second table is the ``final_state`` of each
-    place that changes. The catalogs of ``uploader`` only tell which destinations are meant as directories.
+    ``origin``: the place that has their content at present. ``origin_ends_as``, ``source_ends_as`` and
+    ``target_ends_as`` are the final states of these places, if they change. The catalogs of ``uploader`` only
+    tell which destinations are meant as directories.
     """
     requests = pinned(_both_ways(requests, uploader, Copier.resolve))
-    named = requests.where("source_path IS NOT NULL")
-    above = named.select("request_id", F.explode(self_and_ancestors(parent("target_place"))).alias("place"))
-    visits = named.selectExpr("request_id", _VISITS).unionByName(
-        above.selectExpr("*", "'above' AS role", f"{ABSENT | FOLDER} AS accepts", f"{FOLDER} AS leaves")
-    )
-    state = f"CASE WHEN is_dir THEN {FOLDER} WHEN is_readable THEN {FILE} ELSE {LOCKED} END AS state"
-    states = look_up(visits.select("place"), places).selectExpr("file_path AS place", state)
-    visits = lookup_join(visits, states, ["place"], ["request_id"]).fillna({"state": ABSENT})
-    # Folders stay, so those that are there already concern nobody.
-    visits = pinned(settle(visits.where(f"role != 'above' OR state != {FOLDER}")))
+    visits = pinned(settle(_real_visits(requests.where("source_path IS NOT NULL"), places)))
+    endings = pinned(_final_states(visits).selectExpr("place", "final_state AS ends_as"))
+    origins = lookup_join(_origins(visits), endings.toDF("origin", "origin_ends_as"), ["origin"], ["request_id"])
 
     is_fatal = F.expr(f"bool_or(found & accepts = 0 AND (role != 'target' OR found = {FOLDER})) AS is_fatal")
-    outcomes = visits.groupBy("request_id", "ok").agg(is_fatal)
+    ends = [F.expr(f"max(IF(role = '{role}', ends_as, NULL)) AS {role}_ends_as") for role in ("source", "target")]
+    outcomes = lookup_join(visits, endings, ["place"], ["request_id"]).groupBy("request_id")
+    outcomes = outcomes.agg(F.bool_and("ok").alias("ok"), is_fatal, *ends)
     status = "CASE WHEN ok THEN IF(deletes, 'moved', 'copied') WHEN NOT is_fatal THEN 'conflict' ELSE 'failed' END"
-    plan = requests.join(outcomes, "request_id", "left").join(_origins(visits), "request_id", "left")
-    return plan.selectExpr(*requests.columns, f"{status} AS status", "origin"), _final_states(visits).drop("request_id")
+    plan = requests.join(outcomes, "request_id", "left").join(origins, "request_id", "left")
+    return plan.selectExpr(
+        *requests.columns, f"{status} AS status", "origin", "origin_ends_as", "source_ends_as", "target_ends_as"
+    )
+
+
+def _real_visits(requests: DataFrame, places: Store) -> DataFrame:
+    """The visits to both ends of each request and to the folders that it must make, with their present ``state``."""
+    ends = requests.selectExpr("request_id", _VISITS)
+    homes = requests.select("request_id", parent("target_place").alias("folder"))
+    ancestry = pinned(homes.select("folder").distinct().withColumn("place", F.explode(self_and_ancestors("folder"))))
+    state = f"CASE WHEN is_dir THEN {FOLDER} WHEN is_readable THEN {FILE} ELSE {LOCKED} END AS state"
+    found = look_up(ends.select("place").union(ancestry.select("place")), places)
+
+    def with_state(rows: DataFrame, spread_by: str) -> DataFrame:
+        states = found.selectExpr("file_path AS place", state)
+        return lookup_join(rows, states, ["place"], [spread_by]).fillna({"state": ABSENT})
+
+    # Folders stay, so those that are there already concern nobody.
+    lacking = with_state(ancestry, "folder").where(f"state != {FOLDER}")
+    lacking = pinned(lacking.groupBy("folder").agg(F.collect_list(F.struct("place", "state")).alias("lacking")))
+    above = lookup_join(homes, lacking, ["folder"], ["request_id"], "inner").selectExpr(
+        "request_id", "inline(lacking)", "'above' AS role", f"{ABSENT | FOLDER} AS accepts", f"{FOLDER} AS leaves"
+    )
+    return with_state(ends, "request_id").unionByName(above)
 
 
 def _both_ways(requests: DataFrame, uploader: Copier, prepare: Callable[[Copier, DataFrame], DataFrame]) -> DataFrame:
@@ -93,20 +112,25 @@ def _final_states(visits: DataFrame) -> DataFrame:
 
 
 def _origins(visits: DataFrame) -> DataFrame:
-    """Follow each successful request's source back to the original file, doubling the distance in each pass."""
+    """Follow each successful request's source back to the original file, doubling the distance in each pass.
+
+    Only the requests that read what another has written take part in the passes.
+    """
     sources = visits.where("ok AND role = 'source'")
-    chains = sources.selectExpr("request_id", "left_by AS parent", "place AS origin", "1 AS hops")
-    while True:
-        above = chains.selectExpr("request_id AS parent", "struct(parent, origin, hops) AS above")
+    direct = pinned(sources.where("left_by IS NULL").selectExpr("request_id", "place AS origin"))
+    chains = pinned(sources.where("left_by IS NOT NULL").selectExpr("request_id", "left_by AS parent", "1 AS hops"))
+    advanced = True
+    while advanced:
+        above = chains.selectExpr("request_id AS parent", "struct(parent, hops) AS above")
         longer = lookup_join(chains, above, ["parent"], ["request_id"]).selectExpr(
             "request_id",
-            "above.parent AS parent",
-            "coalesce(above.origin, origin) AS origin",
+            "coalesce(above.parent, parent) AS parent",
             "hops + coalesce(above.hops, 0) AS hops",
+            "above IS NOT NULL AS has_advanced",
         )
-        chains, unfinished = measured(longer, "count(parent)")
-        if not unfinished:
-            return chains
+        chains, advanced = measured(longer, "count_if(has_advanced)")
+    traced = lookup_join(chains, direct.toDF("parent", "origin"), ["parent"], ["request_id"])
+    return direct.selectExpr("*", "1 AS hops").union(traced.selectExpr("request_id", "origin", "hops + 1"))
 
 
 def _files(site: Site, store: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolway.folders import Folder, Scratch, pinned_if_large
+from spoolway.folders import Folder, Scratch
 from spoolway.functions.messages import error_message, success_message
 from spoolway.operators.copy_chains import plan_moves
 from spoolway.operators.copying import (
@@ -23,7 +23,6 @@ from spoolway.operators.copying import (
     refuse_nested,
     remove_files,
 )
-from spoolway.operators.joins import lookup_join
 from spoolway.operators.sequences import ABSENT, FILE, FOLDER
 from spoolway.streaming.state import HighWater
 from spoolway.streaming.steps import StepTables
@@ -100,10 +99,7 @@ class MoveFlow:
     def _plan(self, requests: DataFrame, step: str) -> DataFrame:
         local, remote = (self._working_copy.child(name).store for name in ("local", "remote"))
         source, target = replace(self._uploader.source, store=local), replace(self._uploader.target, store=remote)
-        plan, endings = plan_moves(requests, replace(self._uploader, source=source, target=target), self._places.store)
-        for place in ("origin", "source_place", "target_place"):
-            ends_as = endings.toDF(place, f"{place.removesuffix('_place')}_ends_as")
-            plan = lookup_join(pinned_if_large(plan), ends_as, [place], _ORDER)
+        plan = plan_moves(requests, replace(self._uploader, source=source, target=target), self._places.store)
         aside = f"'/aside/{step}-' || sha2(origin, 256)"
         return plan.selectExpr("*", f"IF(origin_ends_as IN ({FILE}, {FOLDER}), {aside}, origin) AS read_from")
 

@@ -1,24 +1,28 @@
 """How much jobs read and shuffle, by the counts of their finished plans. All rows here are made up for the tests."""
 
+import os
 import random
 from collections import Counter
 from contextlib import contextmanager
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from spoolway import settings
-from spoolway.folders import Folder
-from spoolway.operators.copying import Copier, Name, Site
+from spoolway.folders import Folder, Scratch
+from spoolway.operators.copy_chains import plan_moves
+from spoolway.operators.copying import Copier, Name, Site, remove_files
 from spoolway.operators.lineage import downstream_jobs
 from spoolway.operators.rolling import RollPolicy
 from spoolway.operators.sequences import ABSENT, FILE, FOLDER, settle
 from spoolway.operators.sinks import FileSink
+from spoolway.sources.listing import look_up
 from spoolway.streaming.copiers import CopyFlow
 from spoolway.streaming.sink import RollingWriter
 from spoolway.streaming.state import KeyedTable
-from tests.helpers import make_store, written
+from tests.helpers import files_in, make_store, written
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +112,52 @@ def test_a_copier_does_not_read_its_log_again(spark, out, tmp_path):
     assert read[3] <= read[1] + 5
 
 
+def test_a_large_working_copy_is_removed_by_tasks_which_follow_no_link(spark, tmp_path, monkeypatch):
+    session, removed_here = spark.newSession(), []
+    session.conf.set("spark.spoolway.removeEntries", 20)
+    shared, foreign = Path(spark.conf.get("spark.checkpoint.dir")), make_store(tmp_path, {"/d/file": b"stays"})
+    before = set(shared.glob("spoolway/*"))
+
+    def counted(remove):
+        return lambda path, **options: removed_here.append(path) or remove(path, **options)
+
+    with Scratch(session) as scratch:
+        make_store(scratch.store.root, {f"/top/{n % 30 if n % 2 else 'hot'}/{n}.dat": b"" for n in range(600)})
+        os.symlink(tmp_path / "d", f"{scratch.store.root}/top/hot/link")
+        for name in ("remove", "unlink"):
+            monkeypatch.setattr(os, name, counted(getattr(os, name)))
+    assert sum(str(path).endswith(".dat") for path in removed_here) <= 20
+    assert set(shared.glob("spoolway/*")) == before and files_in(foreign) == {"/d/file": b"stays"}
+
+
+def test_distinct_files_are_looked_up_and_deleted_by_several_tasks(spark):
+    paths = spark.range(200).selectExpr("'/' || id AS path")
+    with Scratch(spark) as scratch:
+        make_store(scratch.store.root, {f"/{number}": b"" for number in range(200)})
+        assert len(look_up(paths, scratch.store).inputFiles()) > 1
+        removed = remove_files(paths.distinct(), scratch).select(F.spark_partition_id()).collect()
+        assert len(removed) == 200 and len(set(removed)) > 1 and not files_in(scratch.store)
+
+
+def test_one_long_chain_does_not_make_a_plan_rewrite_all_other_requests(spark, tmp_path):
+    places, work_by_length = make_store(tmp_path, {"/local/0": b"A", "/remote/other": b""}), {}
+    sites = (Site(make_store(tmp_path / name, {})) for name in ("local", "remote"))
+    uploader = Copier(*sites, Name(column="local"), Name(column="remote"))
+    for length in (2, 32):
+        requests = spark.range(2000).selectExpr(
+            "id AS request_id",
+            f"id >= {length} OR id % 2 = 0 AS is_upload",
+            f"string(IF(id < {length}, (id + 1) DIV 2, 0)) AS local",
+            f"string(IF(id < {length}, id DIV 2, id)) AS remote",
+            "false AS allow_overwrite",
+            "false AS delete_source",
+        )
+        with work_done(spark) as work_by_length[length]:
+            plan = plan_moves(requests, uploader, places)
+    assert work_by_length[32]["written"] < work_by_length[2]["written"] + 2000
+    assert plan.groupBy("status", "origin").count().collect() == [("copied", "/local/0", 2000)]
+
+
 def test_a_chain_of_a_thousand_dependent_moves_settles_in_a_few_passes(spark):
     source = "'a' || ((id + 1) DIV 2)", FILE, ABSENT, FILE
     target = "'t' || (id DIV 2)", ABSENT, FILE, ABSENT
